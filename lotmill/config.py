@@ -39,7 +39,8 @@ class Settings:
     """Rules shared by all jobs.
 
     The current year is a setting, not a reading of the clock, so that running a job again
-    gives the same ages and the same valid production years.
+    gives the same ages and the same valid production years. With `training_only_averages`,
+    models get brand and model price averages to which no held-out listing has contributed.
     """
 
     current_year: int = 2024
@@ -52,6 +53,7 @@ class Settings:
     default_market_price: float = 5000.0
     folds: int = 5
     seed: int = 42
+    training_only_averages: bool = False
     forest: ForestSettings = ForestSettings()
 
     @property

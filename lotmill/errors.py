@@ -1,13 +1,17 @@
-"""Errors that tell an operator what is wrong with a job's input."""
+"""Errors that tell whoever runs a job what is wrong with its input."""
 
 
-class MissingInputError(FileNotFoundError):
+class InputError(Exception):
+    """The job cannot run on what it was given."""
+
+
+class MissingInputError(InputError, FileNotFoundError):
     """A table, folder or saved model that the job needs is not there."""
 
 
-class SchemaError(ValueError):
+class SchemaError(InputError, ValueError):
     """The input lacks a column, has one of the wrong type, or has two of one name."""
 
 
-class NoTrainingDataError(ValueError):
+class NoTrainingDataError(InputError, ValueError):
     """No listing is left to fit a model on."""

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.config import SEASONS
@@ -17,6 +17,15 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def listing_day(rows: DataFrame) -> Column:
+    """The rows' `listing_date` as a date, whatever its type; null if it cannot be read or there is none."""
+    sql_type = dict(rows.dtypes).get("listing_date")
+    if sql_type is None:
+        return F.lit(None).cast("date")
+    convert = {"string": parse_day, "timestamp": utc_day}.get(sql_type, F.to_date)
+    return convert(F.col("listing_date"))
+
+
 def stand_in_day(key: Column, first: date, last: date, seed: int) -> Column:
     """A day from `first` to `last`, spread evenly and always the same for one key and seed."""
     offset = F.pmod(F.xxhash64(F.lit(seed), key), F.lit((last - first).days + 1))

@@ -12,7 +12,10 @@ _OTHER_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
 WHITE_SPACE = "".join(map(chr, _LATIN_SPACES + _OTHER_SPACES))
 
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_TITLE_CASED_ASCII = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@]++)*+\z"
+_FIRST_GAP = r"^(\P{IsWhite_Space}++)\p{IsWhite_Space}++"
+# Most names: capitalised Latin words and numbers, with at most one space or hyphen between them.
+_TIDY_WORD = "(?:[A-Z][a-zß-öø-ÿ]*+(?![A-Z])|[0-9.]++)"
+_TIDY_NAME = rf"^{_TIDY_WORD}(?:[ -]?+{_TIDY_WORD})*+\z"
 _NOT_ALPHANUMERIC = "[^a-z0-9]+"
 
 
@@ -26,20 +29,22 @@ def fold(text: Column) -> Column:
     return F.lower(strip(text))
 
 
-def split_first_word(text: Column) -> Column:
-    """An array of the first word and, if there is more, the rest with its inner spacing kept."""
-    return F.split(strip(text), r"\p{IsWhite_Space}+", 2)
-
-
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: "arvel-doss 4x4" becomes "Arvel-Doss 4X4".
 
     `initcap` starts a word only after a space, so each run borrows one for the conversion.
-    Most names need no change and skip it.
     """
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
-    converted = F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
-    return F.when(text.rlike(_TITLE_CASED_ASCII), text).otherwise(converted)
+    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+
+
+def tidy_name(name: Column) -> Column:
+    """The name stripped and title-cased, with one plain space after its first word if it has more.
+
+    Most names are like that already, and skip the conversion.
+    """
+    converted = title_case(F.regexp_replace(strip(name), _FIRST_GAP, "$1 "))
+    return F.when(name.rlike(_TIDY_NAME), name).otherwise(converted)
 
 
 def snake_case(text: Column) -> Column:
@@ -54,8 +59,8 @@ def snake_case_name(name: str) -> str:
 
 def position_in(text: Column, values: Sequence[str]) -> Column:
     """The zero-based position of the text among a few values, null if it is not one of them."""
-    position = F.array_position(F.lit(list(values)).cast("array<string>"), text)
-    return (F.nullifzero(position) - 1).cast("int")
+    keys, positions = F.lit(list(values)).cast("array<string>"), F.lit(list(range(len(values)))).cast("array<int>")
+    return F.try_element_at(F.map_from_arrays(keys, positions), text)
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:

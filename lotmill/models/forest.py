@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.errors import NoTrainingDataError
-from lotmill.schemas import MODEL_FEATURES, TARGET
+from lotmill.schemas import MODEL_FEATURES, TARGET, present
 from lotmill.session import concurrently
 from lotmill.sources.files import Location
 from lotmill.sources.scratch import checkpoint
 
+_GROVES = 8
+
 # Every task sends split statistics for every open node, however few rows it has, so tasks are kept large.
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 1_000_000
 
-# Each grove caches the training rows for itself. Together they may cache this many; beyond it there is one grove.
-_MAX_GROVES = 8
-_CACHED_ROWS = 16_000_000
+# Each grove caches the training rows while it is fitted, so only enough run at once to keep the cores this busy.
+_TASKS_PER_CORE = 2
 
-# Memory for the split statistics of one pass, shared among the groves. More of it means fewer passes.
+# Memory for the split statistics of one pass, shared among the running groves. More of it means fewer passes.
 _STATISTICS_MB = 512
 
+# Rows that are close in these features take the same paths through the trees, which then stay in the CPU's cache.
+_LOCALITY = ("year", "model_average_price", "km_driven")
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -55,32 +59,17 @@ class ForestModel:
         count, lowest, highest = examples.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
         if not count:
             raise NoTrainingDataError("there are no listings to fit the random forest on")
-        laid_out = examples.repartition(math.ceil(count / _ROWS_PER_TASK), "listing_id")
-        training = checkpoint(_assemble(laid_out.sortWithinPartitions("listing_id"), features).select("_vector", TARGET))
-        shape = settings.forest
-        grove_count = max(1, min(_MAX_GROVES, shape.trees, _CACHED_ROWS // count))
-        seeds = random.Random(settings.seed)
-        estimators = [
-            RandomForestRegressor(
-                featuresCol="_vector",
-                labelCol=TARGET,
-                predictionCol=f"_grove_{number}",
-                numTrees=len(range(number, shape.trees, grove_count)),
-                maxDepth=shape.max_depth,
-                minInstancesPerNode=shape.min_rows_per_leaf,
-                featureSubsetStrategy="all",
-                seed=seeds.getrandbits(48) if number else settings.seed,
-                cacheNodeIds=True,
-                maxMemoryInMB=_STATISTICS_MB // grove_count,
-            )
-            for number in range(grove_count)
-        ]
-        groves = concurrently(examples.sparkSession, *(partial(estimator.fit, training) for estimator in estimators))
-        return cls(tuple(features), tuple(groves), (lowest, highest))
+        tasks = math.ceil(count / _ROWS_PER_TASK)
+        laid_out = _with_similar_rows_together(examples.repartition(tasks, "listing_id"), "listing_id")
+        training = checkpoint(_assemble(laid_out, features).select("_vector", TARGET))
+        spark = examples.sparkSession
+        running = min(_GROVES, math.ceil(spark.sparkContext.defaultParallelism * _TASKS_PER_CORE / tasks))
+        fits = [partial(estimator.fit, training) for estimator in _estimators(settings, _STATISTICS_MB // running)]
+        return cls(tuple(features), tuple(concurrently(spark, *fits, at_most=running)), (lowest, highest))
 
     def predict(self, rows: DataFrame, output: str = "predicted_price") -> DataFrame:
         """The mean over all trees, which rounding may not push out of the range of training prices."""
-        voted = _assemble(rows, self.features)
+        voted = _assemble(rows if rows.isStreaming else _with_similar_rows_together(rows), self.features)
         for grove in self.groves:
             voted = grove.transform(voted)
         trees = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
@@ -108,5 +97,30 @@ class ForestModel:
         return cls(tuple(features), tuple(concurrently(folder.spark, *reads)), tuple(parameters["price_range"]))
 
 
+def _estimators(settings: Settings, statistics_mb: int) -> list[RandomForestRegressor]:
+    """One estimator per grove. MLlib adds partition numbers to a seed, so the groves' seeds lie far apart."""
+    shape, seeds = settings.forest, random.Random(settings.seed)
+    return [
+        RandomForestRegressor(
+            featuresCol="_vector",
+            labelCol=TARGET,
+            predictionCol=f"_grove_{number}",
+            numTrees=len(range(number, shape.trees, _GROVES)),
+            maxDepth=shape.max_depth,
+            minInstancesPerNode=shape.min_rows_per_leaf,
+            featureSubsetStrategy="all",
+            seed=seeds.getrandbits(48) if number else settings.seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=statistics_mb,
+        )
+        for number in range(min(_GROVES, shape.trees))
+    ]
+
+
+def _with_similar_rows_together(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    order = [*present(rows, _LOCALITY), *tie_breakers]
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_vector").transform(rows)

@@ -43,7 +43,8 @@ def _month_equations(priced: DataFrame, months: list[int]) -> tuple[np.ndarray,
         (F.sum("log_sum") / F.sum("n")).alias("group_mean"),
         F.map_from_entries(F.collect_list(F.struct("month", F.struct("n", "log_sum")))).alias("cells"),
     )
-    shares = F.transform(F.lit(months), lambda month: F.zeroifnull(F.try_element_at("cells", month).n) / F.col("group_n"))
+    size = F.col("group_n")
+    shares = F.transform(F.lit(months), lambda month: F.zeroifnull(F.try_element_at("cells", month).n) / size)
     linking = groups.where(F.size("cells") > 1).withColumn("shares", array_to_vector(shares))
     per_month = linking.select("shares", "group_mean", F.explode("cells").alias("month", "cell")).groupBy("month")
     equations = per_month.agg(

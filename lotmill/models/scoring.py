@@ -7,10 +7,10 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.numbers import at_least, round_half_even
 from lotmill.functions.text import fold
 from lotmill.models.store import PriceModel
+from lotmill.operators.features import average_prices
 from lotmill.operators.lookups import attach
 from lotmill.operators.requests import add_request_features, valid_requests
-from lotmill.session import concurrently
-from lotmill.sources.scratch import Measured, measure
+from lotmill.schemas import AVERAGE_COLUMNS
 
 
 def answer(requests: DataFrame, model: PriceModel, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,19 +28,18 @@ def answer(requests: DataFrame, model: PriceModel, settings: Settings = DEFAULTS
 def compare_with_market(
     requests: DataFrame, listings: DataFrame, model: PriceModel, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Price each valid request twice: with the default averages, and with those of its brand and model."""
-    brands, models = concurrently(
-        listings.sparkSession, lambda: _market_prices(listings, "brand"), lambda: _market_prices(listings, "model")
-    )
-    rows = model.predict(add_request_features(valid_requests(requests, settings), settings), "_default")
-    for key, prices in (("brand", brands), ("model", models)):
-        matched = attach(rows.withColumn(key, fold(F.col(key))), prices, [key])
-        feature = f"{key}_average_price"
-        rows = matched.withColumn(feature, F.coalesce("market_average", feature)).drop("market_average")
+    """Price each valid request twice: with the default averages, and with those of its brand and model.
+
+    Brands and models match however they are cased or padded.
+    """
+    folded = {key: fold(F.col(key)) for key in AVERAGE_COLUMNS}
+    featured = add_request_features(valid_requests(requests.withColumns(folded), settings), settings)
+    priced = model.predict(featured, "_default").drop(*AVERAGE_COLUMNS.values())
+    matched = attach(priced, *average_prices(listings.withColumns(folded)))
+    rows = matched.fillna(settings.default_market_price, list(AVERAGE_COLUMNS.values()))
     return model.predict(rows, "_market").select(
         "request_id",
-        "brand_average_price",
-        "model_average_price",
+        *AVERAGE_COLUMNS.values(),
         _quote("_default").alias("default_price"),
         _quote("_market").alias("market_price"),
     )
@@ -48,9 +47,3 @@ def compare_with_market(
 
 def _quote(prediction: str) -> Column:
     return round_half_even(at_least(F.col(prediction), 0.0), 2)
-
-
-def _market_prices(listings: DataFrame, key: str) -> Measured:
-    """The mean price in whole euros per brand or model, however it is cased or padded."""
-    spellings = listings.groupBy(fold(F.col(key)).alias(key))
-    return measure(spellings.agg(F.rint(F.avg("selling_price")).alias("market_average")))

@@ -66,6 +66,11 @@ def _error_metrics(*names: str, rounded: bool) -> list[Column]:
     return [metrics[name].alias(name) for name in names]
 
 
+def accuracy(model: PriceModel, examples: DataFrame) -> dict[str, float | None]:
+    """A model's `mae`, `rmse` and `r2_score` on some examples, rounded as they are reported."""
+    return model.predict(examples).agg(*_error_metrics(*_ACCURACY, rounded=True)).first().asDict()
+
+
 @dataclass(frozen=True)
 class Comparison:
     """Both models, and how each did on the held-out listings."""
@@ -106,18 +111,14 @@ def compare_models(examples: DataFrame, settings: Settings = DEFAULTS) -> Compar
     """Fit the linear model and the forest on the same training rows, and test both."""
     features = present(examples, MODEL_FEATURES)
     train, test = holdout_split(examples, settings)
-    *models, train_samples = concurrently(
+    held_out = is_held_out(settings)
+    *models, sizes = concurrently(
         examples.sparkSession,
         lambda: LinearModel.fit(train, features),
         lambda: ForestModel.fit(train, features, settings),
-        train.count,
+        examples.agg(F.count_if(~held_out), F.count_if(held_out)).first,
     )
-    metrics = {}
-    for model in models:
-        errors = model.predict(test).agg(F.count("*"), F.struct(*_error_metrics(*_ACCURACY, rounded=True)))
-        test_samples, figures = errors.first()
-        metrics[model.name] = figures.asDict()
-    return Comparison(tuple(models), metrics, train_samples, test_samples)
+    return Comparison(tuple(models), {model.name: accuracy(model, test) for model in models}, *sizes)
 
 
 def cross_validate_linear(examples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,5 +1,6 @@
 """The cleaning steps put together: for a bulk delivery, and for listings that arrive later."""
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from lotmill.config import CATEGORIES, DEFAULTS, Settings
 from lotmill.functions.conditions import holds
-from lotmill.functions.dates import parse_day
+from lotmill.functions.dates import listing_day
+from lotmill.functions.fences import Fences
 from lotmill.functions.rules import plausible_ranges, range_problems
 from lotmill.operators import cleaning, routing
 from lotmill.operators.cleaning import COPIES, NUMBERS, ROW_NO, TEXTS, Fills
-from lotmill.operators.quantiles import Fences
-from lotmill.operators.ranking import number_rows
+from lotmill.operators.ranking import number_by_key, number_rows
 from lotmill.schemas import LISTING, present
 from lotmill.session import concurrently
 from lotmill.sources.scratch import materialize
@@ -31,6 +32,7 @@ class CleaningStatistics:
 
     fills: Fills
     fences: Fences
+    replacements: Mapping[str, str]
 
     @classmethod
     def of_stored(cls, listings: DataFrame, settings: Settings = DEFAULTS) -> "CleaningStatistics":
@@ -40,11 +42,11 @@ class CleaningStatistics:
             lambda: cleaning.learn_fills(listings.select(*NUMBERS, *TEXTS)),
             lambda: cleaning.learn_fences(listings, settings),
         )
-        return cls(fills, fences)
+        return cls(fills, fences, {name: fills[name] for name in CATEGORIES})
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "CleaningStatistics":
-        return cls(document["fills"], Fences(**document["fences"]))
+        return cls(document["fills"], Fences(**document["fences"]), document["replacements"])
 
     def to_document(self) -> dict[str, Any]:
         return asdict(self)
@@ -52,9 +54,9 @@ class CleaningStatistics:
     def clean(self, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The believable arrivals, cleaned. A date that cannot be read stays empty."""
         plausible = cleaning.keep_plausible(self._with_numbers(arrivals), settings)
-        filled = cleaning.fill_missing(cleaning.split_names(plausible), self.fills)
-        fixed = cleaning.fix_categories(filled, {name: self.fills[name] for name in CATEGORIES})
-        return cleaning.cap_prices(fixed, self.fences).withColumn("listing_date", parse_day(F.col("listing_date")))
+        fixed = cleaning.fix_categories(cleaning.split_names(plausible), self.replacements)
+        filled = cleaning.fill_missing(fixed, {**self.fills, **self.replacements})
+        return cleaning.cap_prices(filled, self.fences).withColumn("listing_date", listing_day(arrivals))
 
     def dropped(self, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The arrivals that `clean` leaves out, as they came, with their `reasons`."""
@@ -76,52 +78,53 @@ class _Step(NamedTuple):
 class DeliveryCleaner:
     """Cleans a bulk delivery with statistics learned from that delivery.
 
-    Repeats are removed and texts normalised once, into a scratch table. Each statistic is then a
-    scan of a few of its columns, made when it is first needed. Rows count as repeats by all their
-    columns, but a caller that needs only some afterwards can say so with `keep`.
+    Repeats are removed, texts normalised and dates parsed once, into a scratch table. Each statistic
+    is then a scan of a few of its columns, made when it is first needed. Rows count as repeats by all
+    their columns, but a caller that needs only some afterwards can say so with `keep`.
     """
 
     def __init__(self, raw: DataFrame, settings: Settings = DEFAULTS, keep: tuple[str, ...] | None = None):
         self._settings = settings
         distinct = cleaning.drop_repeats(cleaning.standardize_column_names(raw))
         normalized = cleaning.normalize_categories(cleaning.split_names(distinct))
-        self._distinct = materialize(normalized.select(*keep, COPIES) if keep else normalized)
+        parsed = normalized.withColumn("listing_date", listing_day(normalized))
+        self._distinct = materialize(parsed.select(*present(parsed, keep), COPIES) if keep else parsed)
 
     @cached_property
-    def fills(self) -> Fills:
+    def _fills(self) -> Fills:
         """Medians and modes of the distinct rows, before any is dropped."""
         return cleaning.learn_fills(self._distinct)
 
     @cached_property
     def _plausible(self) -> DataFrame:
-        return cleaning.keep_plausible(cleaning.fill_missing(self._distinct, self.fills), self._settings)
+        return cleaning.keep_plausible(cleaning.fill_missing(self._distinct.drop(COPIES), self._fills), self._settings)
 
     @cached_property
-    def fences(self) -> Fences:
-        """The price fences of the believable rows."""
-        return cleaning.learn_fences(self._plausible, self._settings)
-
-    @cached_property
-    def replacements(self) -> dict[str, str]:
-        """The most common valid categories of the believable rows."""
-        return cleaning.learn_replacements(self._plausible)
-
     def statistics(self) -> CleaningStatistics:
-        return CleaningStatistics(self.fills, self.fences)
+        """The fills, and the price fences and most common valid categories of the believable rows."""
+        plausible = self._plausible
+        fences, replacements = concurrently(
+            plausible.sparkSession,
+            lambda: cleaning.learn_fences(plausible, self._settings),
+            lambda: cleaning.learn_replacements(plausible),
+        )
+        return CleaningStatistics(self._fills, fences, replacements)
 
     def survivors(self) -> DataFrame:
-        """The believable rows, filled, with capped prices and valid categories; dates are as delivered."""
-        plausible = self._plausible.drop(COPIES)
-        fences, replacements = concurrently(plausible.sparkSession, lambda: self.fences, lambda: self.replacements)
-        return cleaning.fix_categories(cleaning.cap_prices(plausible, fences), replacements)
+        """The believable rows, filled, with capped prices and valid categories. Unreadable dates are null."""
+        return self._corrected(self._plausible)
 
     def listings(self) -> DataFrame:
         """The survivors with a date each, numbered in order of delivery or, failing that, of content."""
-        survivors = self.survivors().drop("listing_id")
-        numbered = number_rows(survivors, present(survivors, [ROW_NO]) or survivors.columns, "listing_id")
-        dated = cleaning.repair_dates(numbered, present(numbered, [ROW_NO, "listing_id"])[0], self._settings)
+        plausible = self._plausible
+        numbered, _ = concurrently(plausible.sparkSession, lambda: _with_listing_id(plausible), lambda: self.statistics)
+        key = ROW_NO if ROW_NO in numbered.columns else "listing_id"
+        dated = cleaning.repair_dates(self._corrected(numbered), key, self._settings)
         return dated.select(*present(dated, LISTING), *(name for name in dated.columns if name not in LISTING))
 
+    def _corrected(self, rows: DataFrame) -> DataFrame:
+        return cleaning.fix_categories(cleaning.cap_prices(rows, self.statistics.fences), self.statistics.replacements)
+
     def step_counts(self) -> list[dict[str, Any]]:
         """For each step in order: rows before and after it, and rows and values changed. Takes one scan."""
         rows, steps = self._traced()
@@ -149,8 +152,8 @@ class DeliveryCleaner:
     def _traced(self) -> tuple[DataFrame, list[_Step]]:
         """All distinct rows taken through the steps without dropping any, and the steps that apply."""
         every_row, nothing = F.lit(True), F.lit(0)
-        texts = {name: value for name, value in self.fills.items() if name in TEXTS}
-        numbers = {name: value for name, value in self.fills.items() if name not in TEXTS}
+        texts = {name: value for name, value in self._fills.items() if name in TEXTS}
+        numbers = {name: value for name, value in self._fills.items() if name not in TEXTS}
         rows = cleaning.fill_missing(self._distinct, numbers, count_as="_numbers_filled")
         steps = [_Step("duplicates", every_row, nothing), _Step("fill_numbers", every_row, F.col("_numbers_filled"))]
         if texts:
@@ -159,9 +162,17 @@ class DeliveryCleaner:
         ranges = plausible_ranges(self._settings)
         steps += [_Step(_RANGE_STEPS[name], holds(ranges[name]), nothing) for name in present(rows, ranges)]
         if "selling_price" in rows.columns:
-            steps.append(_Step("cap_prices", every_row, self.fences.excludes(F.col("selling_price")).cast("int")))
+            is_outlier = self.statistics.fences.excludes(F.col("selling_price"))
+            steps.append(_Step("cap_prices", every_row, is_outlier.cast("int")))
         if present(rows, CATEGORIES):
-            rows = cleaning.fix_categories(rows, self.replacements, count_as="_replaced")
+            rows = cleaning.fix_categories(rows, self.statistics.replacements, count_as="_replaced")
             steps.append(_Step("categories", every_row, F.col("_replaced")))
-        steps.append(_Step("dates", every_row, F.isnull(cleaning.delivered_date(rows)).cast("int")))
+        steps.append(_Step("dates", every_row, F.isnull("listing_date").cast("int")))
         return rows, steps
+
+
+def _with_listing_id(rows: DataFrame) -> DataFrame:
+    rows = rows.drop("listing_id")
+    if ROW_NO in rows.columns:
+        return number_by_key(rows, ROW_NO, "listing_id")
+    return number_rows(rows, rows.columns, "listing_id")

@@ -10,16 +10,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType
 
 from lotmill.config import CATEGORIES, DEFAULTS, UNKNOWN, VALID_VALUES, Settings
 from lotmill.errors import SchemaError
 from lotmill.functions.conditions import all_of, how_many
-from lotmill.functions.dates import parse_day, stand_in_day
+from lotmill.functions.dates import listing_day, stand_in_day
+from lotmill.functions.fences import Fences
 from lotmill.functions.rules import plausible_ranges, valid_spelling
-from lotmill.functions.text import snake_case_name, split_first_word, strip, title_case
+from lotmill.functions.text import snake_case_name, strip, tidy_name, title_case
 from lotmill.operators.profiling import most_common
-from lotmill.operators.quantiles import Fences, exact_quantiles
+from lotmill.operators.quantiles import exact_quantiles
 from lotmill.schemas import present
 from lotmill.session import concurrently
 
@@ -62,11 +63,14 @@ def split_names(rows: DataFrame) -> DataFrame:
     """
     if "name" not in rows.columns:
         return rows
-    first, rest = F.get("_pieces", 0), F.get("_pieces", 1)
-    pieces = {"brand": F.when(first == "", UNKNOWN).otherwise(first), "model": F.coalesce(rest, F.lit(UNKNOWN))}
-    split = rows.withColumn("_pieces", split_first_word(F.col("name"))).withColumns(pieces).drop("_pieces")
-    titled = split.withColumns({name: title_case(F.col(name)) for name in pieces})
-    return _nan_text_as_null(titled, list(pieces))
+    first = F.substring_index("_tidy", " ", 1)
+    gap = F.instr("_tidy", " ")
+    pieces = {
+        "brand": F.when(F.col("_tidy") == "", UNKNOWN).otherwise(first),
+        "model": F.when(gap > 0, F.substr("_tidy", gap + 1)).otherwise(UNKNOWN),
+    }
+    split = rows.withColumn("_tidy", tidy_name(F.col("name"))).withColumns(pieces).drop("_tidy")
+    return _nan_text_as_null(split, list(pieces))
 
 
 def normalize_categories(rows: DataFrame) -> DataFrame:
@@ -159,17 +163,8 @@ def fix_categories(rows: DataFrame, replacements: Mapping[str, str], count_as: s
     return spelt.withColumns(fixed).drop(*(f"_valid_{name}" for name in names))
 
 
-def delivered_date(rows: DataFrame) -> Column:
-    """The date that a row came with; null if it cannot be read or the delivery has no dates."""
-    if "listing_date" not in rows.columns:
-        return F.lit(None).cast("date")
-    if isinstance(rows.schema["listing_date"].dataType, StringType):
-        return parse_day(F.col("listing_date"))
-    return F.col("listing_date").cast("date")
-
-
 def repair_dates(rows: DataFrame, key: str = ROW_NO, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every row a `listing_date`: its own, kept in `parsed_date`, or one that follows from its key."""
     stand_in = stand_in_day(F.col(key), settings.first_stand_in_day, settings.last_stand_in_day, settings.seed)
-    parsed = rows.withColumn("parsed_date", delivered_date(rows))
+    parsed = rows.withColumn("parsed_date", listing_day(rows))
     return parsed.withColumn("listing_date", F.coalesce("parsed_date", stand_in))

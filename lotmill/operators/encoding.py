@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from lotmill.config import CATEGORIES, VALID_VALUES
 from lotmill.functions.text import position_in
-from lotmill.operators.lookups import attach, derived_lookup
+from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.profiling import value_counts
 from lotmill.operators.ranking import rank_within
 from lotmill.schemas import CODE_COLUMNS, present
 from lotmill.session import small_frame
-from lotmill.sources.scratch import Measured, measure
+from lotmill.sources.scratch import measure
 
 _MAX_INLINE_VALUES = 200
 
@@ -47,27 +47,32 @@ class JoinedCodes:
     """Codes that stay a distributed table, for when a faulty feed has filled a category with free text."""
 
     categories: list[str]
-    codes: Measured
+    codes: Lookup
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        for name in self.categories:
-            own = self.codes.frame.where(F.col("column_name") == name)
-            lookup = own.select(F.col("value").alias(name), F.col("training_code").alias(CODE_COLUMNS[name]))
-            rows = attach(rows, derived_lookup(self.codes, lookup), [name])
-        return rows
+        return attach(rows, *map(self._codes_of, self.categories))
 
     def dictionary(self) -> DataFrame:
         return self.codes.frame
 
+    def _codes_of(self, name: str) -> Lookup:
+        own = self.codes.frame.where(F.col("column_name") == name)
+        codes = own.select(F.col("value").alias(name), F.col("training_code").alias(CODE_COLUMNS[name]))
+        return self.codes.reduced_to(codes, [name])
 
-def learn_codes(listings: DataFrame) -> InlineCodes | JoinedCodes:
+
+Codes = InlineCodes | JoinedCodes
+
+
+def learn_codes(listings: DataFrame) -> Codes:
     """The training codes of a table, applicable to any rows. Null and unseen values get no code."""
     values = {name: [] for name in present(listings, CODE_COLUMNS)}
     if values:
         counts = value_counts(listings, list(values))
         lowest = counts.orderBy("value").take(_MAX_INLINE_VALUES + 1)
         if len(lowest) > _MAX_INLINE_VALUES:
-            return JoinedCodes(list(values), measure(_with_training_code(counts).drop("row_count")))
+            codes = _with_training_code(counts).drop("row_count")
+            return JoinedCodes(list(values), Lookup.of(codes, ["column_name", "value"]))
         for row in lowest:
             values[row.column_name].append(row.value)
     return InlineCodes(listings.sparkSession, values)

@@ -2,27 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotmill.config import DEFAULTS, Settings
+from lotmill.config import CATEGORIES, DEFAULTS, Settings
 from lotmill.functions import listing
-from lotmill.functions.dates import month_number, season
-from lotmill.operators.encoding import InlineCodes, JoinedCodes, learn_codes
-from lotmill.operators.lookups import attach, derived_lookup
+from lotmill.functions.dates import listing_day, month_number, season
+from lotmill.operators.encoding import Codes, learn_codes
+from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.quantiles import QUARTILES, exact_quantiles
-from lotmill.schemas import LISTING_FEATURES, MODEL_FEATURES, TARGET, present, require_columns
+from lotmill.schemas import AVERAGE_COLUMNS, LISTING_FEATURES, MODEL_FEATURES, TARGET, present, require_columns
 from lotmill.session import concurrently
-from lotmill.sources.scratch import Measured, measure
+
+_REQUIRED = ("year", "selling_price", "km_driven", "brand", "model")
 
 # The month number under which listings without a date are grouped; no real date has it.
 _UNDATED = -(2**31) + 1
 
 
-def average_prices(listings: DataFrame, key: str) -> Measured:
-    """`<key>_average_price`, the mean price of each value of the key, in whole euros."""
-    return measure(listings.groupBy(key).agg(F.rint(F.avg("selling_price")).alias(f"{key}_average_price")))
+def average_prices(listings: DataFrame) -> list[Lookup]:
+    """The mean price of each brand and of each model, in whole euros. A model is pooled across brands."""
+    mean = F.rint(F.avg("selling_price"))
+    averages = {key: listings.groupBy(key).agg(mean.alias(name)) for key, name in AVERAGE_COLUMNS.items()}
+    return concurrently(listings.sparkSession, *(partial(Lookup.of, means, [key]) for key, means in averages.items()))
 
 
 def segment_edges(listings: DataFrame) -> list[float | None]:
@@ -30,48 +34,61 @@ def segment_edges(listings: DataFrame) -> list[float | None]:
     return exact_quantiles(listings, ["selling_price"], QUARTILES.values())["selling_price"]
 
 
+def add_usage(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the car's age, its whole kilometres per year, and its log mileage."""
+    return rows.withColumns(
+        {
+            "car_age": listing.car_age(settings),
+            "mileage_per_year": F.rint(listing.mileage_per_year(settings)),
+            "log_mileage": F.log1p("km_driven"),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class Market:
-    """What the model features need to know about a whole table of listings."""
+    """What features need to know about a whole table of listings."""
 
-    brand_prices: Measured
-    model_prices: Measured
-    codes: InlineCodes | JoinedCodes
+    averages: list[Lookup]
+    codes: Codes
+    edges: list[float | None]
 
     @classmethod
     def of(cls, listings: DataFrame) -> "Market":
-        statistics = concurrently(
-            listings.sparkSession,
-            lambda: average_prices(listings, "brand"),
-            lambda: average_prices(listings, "model"),
-            lambda: learn_codes(listings),
+        statistics = (partial(learn, listings) for learn in (average_prices, learn_codes, segment_edges))
+        return cls(*concurrently(listings.sparkSession, *statistics))
+
+    def add_features(self, rows: DataFrame, settings: Settings = DEFAULTS, more: Sequence[Lookup] = ()) -> DataFrame:
+        """Add all features but the calendar's to listings, be they of that table or new, and `more` facts."""
+        used = add_usage(attach(rows, *self.averages, *more), settings)
+        return self.codes.encode(used).withColumns(
+            {
+                "mileage_per_year": F.col("mileage_per_year").try_cast("bigint"),
+                "log_price": F.log1p("selling_price"),
+                "price_segment": listing.price_segment(self.edges),
+                "mileage_bucket": listing.mileage_bucket(),
+            }
         )
-        return cls(*statistics)
-
-    def add_model_features(self, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-        """Add the model features to listings, be they of that table or new."""
-        priced = attach(attach(rows, self.model_prices, ["model"]), self.brand_prices, ["brand"])
-        usage = {
-            "car_age": listing.car_age(settings),
-            "mileage_per_year": F.rint(listing.mileage_per_year(settings)).try_cast("bigint"),
-            "log_mileage": F.log1p("km_driven"),
-        }
-        return self.codes.encode(priced).withColumns(usage)
 
 
-def add_segments(rows: DataFrame, edges: Sequence[float | None]) -> DataFrame:
-    """Add the price segment and the mileage bucket."""
-    return rows.withColumns({"price_segment": listing.price_segment(edges), "mileage_bucket": listing.mileage_bucket()})
+def engineer(listings: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The listings with their nineteen features, and the dictionary of category codes that was used.
 
+    A table without dates, or without one of the categories, goes without the features made from them.
+    """
+    require_columns(listings, _REQUIRED, "feature engineering")
+    market, (dated, monthly_levels) = concurrently(
+        listings.sparkSession, lambda: Market.of(listings), lambda: _calendar(listings)
+    )
+    featured = market.add_features(dated, settings, more=monthly_levels)
+    return featured.select(*listings.columns, *present(featured, LISTING_FEATURES)), market.codes.dictionary()
 
-def add_calendar(listings: DataFrame) -> DataFrame:
-    """Add month, year and season, and the price level and supply of the month, overall and for the brand.
 
-    Listings without a date form one month. A table without dates is returned as it is.
-    """
+def _calendar(listings: DataFrame) -> tuple[DataFrame, list[Lookup]]:
+    """The listings with month, year and season, and each month's price level and supply, overall and by brand."""
     if "listing_date" not in listings.columns:
-        return listings
-    day = F.col("listing_date")
+        return listings, []
+    day = listing_day(listings)
     dated = listings.withColumns(
         {
             "listing_month": F.month(day),
@@ -80,62 +97,56 @@ def add_calendar(listings: DataFrame) -> DataFrame:
             "_month": F.coalesce(month_number(day), F.lit(_UNDATED)),
         }
     )
-    sums = dated.groupBy("brand", "_month").agg(F.sum(TARGET).alias("turnover"), F.count(TARGET).alias("listings"))
-    brand_months = measure(sums)
-    for prefix, keys in (("brand_monthly", ["brand", "_month"]), ("monthly", ["_month"])):
-        levels = brand_months.frame.groupBy(*keys).agg(
-            F.rint(F.try_divide(F.sum("turnover"), F.sum("listings"))).alias(f"{prefix}_average_price"),
-            F.sum("listings").alias(f"{prefix}_listing_count"),
-        )
-        dated = attach(dated, derived_lookup(brand_months, levels), keys)
-    return dated.drop("_month")
+    brand_month = ["brand", "_month"]
+    sums = dated.groupBy(brand_month).agg(F.sum(TARGET).alias("turnover"), F.count(TARGET).alias("listings"))
+    totals = Lookup.of(sums, brand_month)
 
+    def level(prefix: str, turnover: Column, count: Column) -> list[Column]:
+        mean = F.rint(F.try_divide(turnover, count))
+        return [mean.alias(f"{prefix}_average_price"), count.alias(f"{prefix}_listing_count")]
 
-def engineer(listings: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
-    """The listings with their nineteen features, and the dictionary of category codes that was used."""
-    require_columns(listings, ["year", "selling_price", "km_driven", "brand", "model"], "feature engineering")
-    market, edges, dated = concurrently(
-        listings.sparkSession,
-        lambda: Market.of(listings),
-        lambda: segment_edges(listings),
-        lambda: add_calendar(listings),
+    overall = totals.frame.groupBy("_month").agg(*level("monthly", F.sum("turnover"), F.sum("listings")))
+    by_brand = totals.frame.select(*brand_month, *level("brand_monthly", F.col("turnover"), F.col("listings")))
+    return dated, [totals.reduced_to(overall, ["_month"]), totals.reduced_to(by_brand, brand_month)]
+
+
+def add_holdout_averages(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add brand and model price averages from training listings only, so that no test price leaks in.
+
+    A brand or model that training has not seen gets the mean of all training listings, and false in
+    `brand_seen` or `model_seen`.
+    """
+    training = listings.where(~listing.is_held_out(settings))
+    averages, (overall,) = concurrently(
+        listings.sparkSession, lambda: average_prices(training), training.agg(F.rint(F.avg(TARGET))).first
     )
-    featured = add_segments(market.add_model_features(dated, settings), edges).withColumn("log_price", F.log1p(TARGET))
-    return featured.select(*listings.columns, *present(featured, LISTING_FEATURES)), market.codes.dictionary()
+    seen = {f"{key}_seen": F.isnotnull(name) for key, name in AVERAGE_COLUMNS.items()}
+    filled = {name: F.coalesce(name, F.lit(overall)) for name in AVERAGE_COLUMNS.values()}
+    return attach(listings, *averages).withColumns(seen | filled)
 
 
-def complete_examples(featured: DataFrame, keep: Sequence[str] = ("listing_id",)) -> DataFrame:
-    """The model features and the price of the listings for which all of them are defined."""
-    variables = [*present(featured, MODEL_FEATURES), TARGET]
-    return featured.dropna(subset=variables).select(*keep, *variables)
+def with_defined_features(listings: DataFrame) -> DataFrame:
+    """The listings that have a price and for which every model feature can be computed."""
+    has_log_mileage = F.col("km_driven") > -1
+    return listings.where(has_log_mileage).dropna(subset=present(listings, [*_REQUIRED, *CATEGORIES]))
 
 
 def model_examples(
     listings: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ("listing_id",)
 ) -> DataFrame:
-    """`complete_examples` straight from listings, without the features that no model uses."""
-    listings = listings.drop("name", "listing_date")
-    return complete_examples(Market.of(listings).add_model_features(listings, settings), keep)
+    """The model features and the price of the listings for which all of them are defined."""
+    require_columns(listings, _REQUIRED, "a price model")
 
+    def with_averages() -> DataFrame:
+        if settings.training_only_averages:
+            return add_holdout_averages(listings, settings)
+        return attach(listings, *average_prices(listings))
 
-def holdout_averages(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Brand and model price averages from training listings only, so that no test price leaks in.
+    priced, codes = concurrently(listings.sparkSession, with_averages, lambda: learn_codes(listings))
+    featured = add_usage(codes.encode(with_defined_features(priced)), settings)
+    return featured.select(*keep, *present(featured, MODEL_FEATURES), TARGET)
 
-    A brand or model that training has not seen gets the mean of all training listings.
-    """
-    training = listings.where(~listing.is_held_out(settings))
-    brand_prices, model_prices, (overall,) = concurrently(
-        listings.sparkSession,
-        lambda: average_prices(training, "brand"),
-        lambda: average_prices(training, "model"),
-        training.agg(F.rint(F.avg(TARGET))).first,
-    )
-    cars = listings.select("listing_id", "brand", "model")
-    priced = attach(attach(cars, model_prices, ["model"]), brand_prices, ["brand"])
-    averages = {key: f"{key}_average_price" for key in ("brand", "model")}
-    return priced.select(
-        "listing_id",
-        listing.is_held_out(settings).alias("is_test"),
-        *(F.coalesce(average, F.lit(overall)).alias(average) for average in averages.values()),
-        *(F.isnotnull(average).alias(f"{key}_seen") for key, average in averages.items()),
-    )
+
+def examples_of_features(featured: DataFrame) -> DataFrame:
+    """`model_examples` from a feature table that is already built."""
+    return featured.select("listing_id", *present(featured, MODEL_FEATURES), TARGET).dropna()

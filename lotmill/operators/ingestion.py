@@ -7,9 +7,8 @@ from lotmill.functions.conditions import holds
 from lotmill.functions.delimited import split_fields, unquote
 from lotmill.functions.numbers import parse_decimal, parse_whole
 from lotmill.functions.text import snake_case
-from lotmill.operators.lookups import attach
+from lotmill.operators.lookups import Lookup, attach
 from lotmill.schemas import RAW_LISTING
-from lotmill.sources.scratch import measure
 
 # Field contents with which senders mark a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -65,7 +64,7 @@ class ParsedFiles:
             F.array_size("names").alias("header_width"),
             *((F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in RAW_LISTING),
         )
-        self._lines = attach(lines, measure(layouts), ["file_id"])
+        self._lines = attach(lines, Lookup.of(layouts, ["file_id"]))
         self._is_data = F.col("line_no") > F.col("header_line_no")
         self._has_text = self._is_data & (F.col("line") != "")
         self._fields_lacking = F.col("header_width") - F.array_size(split_fields(F.col("line")))

@@ -1,67 +1,98 @@
-"""Joining per-key facts onto rows when one key may hold a large share of them."""
+"""Joining per-key facts onto rows, when there may be any number of keys and one may hold most rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotmill.sources.scratch import Measured, checkpoint, measure
+from lotmill.functions.conditions import all_of, any_of
+from lotmill.limits import broadcast_max_bytes
+from lotmill.sources.scratch import checkpoint, measure, row_bytes
 
-BROADCAST_SETTING = "spark.lotmill.broadcastMaxBytes"
-_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+@dataclass(frozen=True)
+class Lookup:
+    """Facts about keys, in one row or a fixed few per key, with an upper bound on their size."""
 
-def fits_broadcast(table: Measured) -> bool:
-    """Whether the table's measured size allows a copy on every executor."""
-    limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_MAX_BYTES))
-    return table.size_bytes <= int(limit)
+    frame: DataFrame
+    keys: list[str]
+    size_bytes: int
 
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute the facts once and measure them."""
+        table = measure(facts)
+        return cls(table.frame, list(keys), table.size_bytes)
 
-def broadcast_if_small(table: Measured) -> DataFrame:
-    """The table as the side of a join without hot keys: broadcast if it fits, else shuffled."""
-    return F.broadcast(table.frame) if fits_broadcast(table) else table.frame.hint("merge")
+    @property
+    def facts(self) -> list[str]:
+        return [name for name in self.frame.columns if name not in self.keys]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= broadcast_max_bytes(self.frame.sparkSession)
 
-def derived_lookup(source: Measured, smaller: DataFrame) -> Measured:
-    """Bound the size of a filter or roll-up of `source`. Only that of a large source is measured anew."""
-    return Measured(smaller, source.rows, source.size_bytes) if fits_broadcast(source) else measure(smaller)
+    def reduced_to(self, smaller: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """A filter, projection or roll-up of this lookup. Only that of a large one is measured anew."""
+        return Lookup(smaller, list(keys), self.size_bytes) if self.fits_broadcast else Lookup.of(smaller, keys)
 
+    def join_side(self) -> DataFrame:
+        """The facts for a plain join with rows that have no hot key: broadcast if they fit, else shuffled."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
 
-def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a lookup with one row per key onto `rows`, as a left, inner, semi or anti join.
 
-    A small lookup is broadcast and the rows stay where they are. With a large one both sides are
-    shuffled, and the rows of each hot key are spread over as many tasks as their share calls for.
-    """
-    if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(lookup.frame), list(keys), how)
-    else:
-        joined = _salted_join(rows, lookup.frame, keys, how)
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def with_ways(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Left-join the numeric facts of some lookups onto the rows.
 
-    # The salt follows from the row's content, so a retried task sends each row the same way.
-    left = with_ways(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), ways).alias("_salt"))
-    right = with_ways(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt"))
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more than a share of the rows, and into how many shares each divides.
-
-    A share is a quarter of an even shuffle partition, so there are fewer such keys than four
-    times the number of partitions, however many keys there are.
+    A small lookup is broadcast whole. Of a large one, only the part for the rows' frequent keys is.
+    So rows with frequent keys always stay where they are, and those that are shuffled have no hot key.
+    """
+    small = [lookup for lookup in lookups if lookup.fits_broadcast]
+    large = [lookup for lookup in lookups if not lookup.fits_broadcast]
+    joined = _attach_large(rows, large) if large else rows
+    for lookup in small:
+        joined = joined.join(F.broadcast(lookup.frame), lookup.keys, "left")
+    return joined.select(*rows.columns, *(name for lookup in lookups for name in lookup.facts))
+
+
+def keep_listed(rows: DataFrame, listed: Lookup) -> DataFrame:
+    """The rows whose key is in the lookup: a semi-join by way of `attach`."""
+    marks = replace(listed, frame=listed.frame.select(*listed.keys, F.lit(True).alias("_listed")))
+    return attach(rows, marks).where("_listed").drop("_listed")
+
+
+def _attach_large(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Serve the frequent keys of all lookups in place, then shuffle the rows that still lack something."""
+    slots = {f"_facts_{number}": lookup for number, lookup in enumerate(lookups)}
+    served, lacking = rows, {}
+    for slot, lookup in slots.items():
+        frequent = _frequent_part(lookup, rows).select(*lookup.keys, F.struct(*lookup.facts).alias(slot))
+        served = served.join(F.broadcast(frequent), lookup.keys, "left")
+        lacking[slot] = F.isnull(slot) & all_of(map(F.isnotnull, lookup.keys))
+
+    rest = served.where(any_of(lacking.values()))
+    # A row with a rare model may have a hot brand. It passes the brand's join on a route of its own.
+    own_route = F.xxhash64(*(key for lookup in lookups for key in lookup.keys))
+    for slot, lookup in slots.items():
+        key_route = F.xxhash64(*lookup.keys)
+        facts = lookup.frame.select(*lookup.keys, key_route.alias("_route"), F.struct(*lookup.facts).alias("_found"))
+        routed = rest.withColumn("_route", F.when(lacking[slot], key_route).otherwise(own_route))
+        joined = routed.join(facts.hint("merge"), [*lookup.keys, "_route"], "left")
+        rest = joined.withColumn(slot, F.coalesce(slot, "_found")).drop("_route", "_found")
+
+    complete = served.where(~any_of(lacking.values())).unionByName(rest)
+    return complete.select(*rows.columns, *(f"{slot}.*" for slot in slots))
+
+
+def _frequent_part(lookup: Lookup, rows: DataFrame) -> DataFrame:
+    """The rows' frequent keys with their facts, which are null for a key that the lookup lacks.
+
+    A key is frequent if its share of the rows is at least the share of the broadcast limit that it
+    takes up. The shares add up to one, so all frequent keys together stay within the limit.
     """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    ways = counts.select("_key_hash", F.ceil(F.col("count") / total * shares).alias("_ways"))
-    return checkpoint(ways.where(F.col("_ways") > 1))
+    counts = rows.groupBy(*lookup.keys).count()
+    allowance = F.col("count") / counts.agg(F.sum("count")).scalar() * broadcast_max_bytes(rows.sparkSession)
+    keys = checkpoint(counts.where(row_bytes(lookup.frame) <= allowance).drop("count"))
+    known = lookup.frame.join(F.broadcast(keys), lookup.keys, "left_semi")
+    return checkpoint(keys.join(F.broadcast(known), lookup.keys, "left"))

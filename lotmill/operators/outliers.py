@@ -1,32 +1,27 @@
-"""Price outliers per group, by the interquartile rule."""
+"""Prices that stand out from those of their group."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
-from lotmill.functions.numbers import at_least
-from lotmill.operators.lookups import attach
-from lotmill.operators.quantiles import QUARTILES, fence_bounds, grouped_quantiles, ranked_values, value_at
+from lotmill.functions.fences import fence_bounds
+from lotmill.operators.group_quantiles import grouped_quantiles
+from lotmill.operators.lookups import Lookup, attach
+from lotmill.operators.quantiles import QUARTILES
 from lotmill.operators.ranking import top_per_group
-from lotmill.session import small_frame
-from lotmill.sources.scratch import checkpoint, measure
-
-_TRIM_SCHEMA = (
-    "year bigint, rounds int, kept bigint, removed bigint, lower_bound double, upper_bound double, avg_price double"
-)
 
 
 def box_statistics(listings: DataFrame, key: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The numbers behind a box plot of price per group: quartiles, whiskers and outlier counts."""
-    quartiles = measure(grouped_quantiles(listings, [key], "selling_price", QUARTILES))
+    quartiles = Lookup.of(grouped_quantiles(listings, [key], "selling_price", QUARTILES), [key])
     price = F.col("selling_price")
     low, high = fence_bounds(F.col("q1"), F.col("q3"), settings.iqr_multiplier)
-    prices = attach(listings.groupBy(key, price).count(), quartiles, [key], "inner")
+    prices = attach(listings.select(key, price).dropna(), quartiles)
     return prices.groupBy(key, F.col("value_count").alias("listing_count"), *QUARTILES).agg(
         F.least("q1", F.min(F.when(price >= low, price))).alias("whisker_low"),
         F.greatest("q3", F.max(F.when(price <= high, price))).alias("whisker_high"),
-        F.sum(F.when(price < low, F.col("count")).otherwise(0)).alias("outliers_low"),
-        F.sum(F.when(price > high, F.col("count")).otherwise(0)).alias("outliers_high"),
+        F.count_if(price < low).alias("outliers_low"),
+        F.count_if(price > high).alias("outliers_high"),
     )
 
 
@@ -37,50 +32,9 @@ def underpriced(listings: DataFrame, per_brand: int = 10, min_comparables: int =
     medians = grouped_quantiles(priced, comparable, "selling_price", {"median_price": 0.5})
     trusted = medians.withColumnRenamed("value_count", "comparables").where(F.col("comparables") >= min_comparables)
     bargains = (
-        attach(priced, measure(trusted), comparable, "inner")
+        attach(priced, Lookup.of(trusted, comparable))
         .withColumn("price_ratio", F.col("selling_price") / F.col("median_price"))
         .where(F.col("price_ratio") < 1)
     )
     best = top_per_group(bargains, ["brand"], ["price_ratio", "listing_id"], per_brand)
     return best.select("brand", "rank", "listing_id", "selling_price", "median_price", "price_ratio", "comparables")
-
-
-def trim_until_stable(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per production year, remove prices outside the fences again and again until none is left outside.
-
-    Trimming only ever shortens the sorted prices at their ends. So distinct prices are ranked once,
-    and a pass needs no more state than the span of ranks that each unsettled year has left.
-    """
-    spark = raw.sparkSession
-    price = F.col("selling_price")
-    in_scope = F.col("year").between(settings.min_year, settings.max_year) & (price > 0) & (price < float("inf"))
-    ranked = checkpoint(ranked_values(raw.where(in_scope), ["year"], "selling_price"))
-    remaining = ranked.withColumns({"first_rank": F.lit(0), "kept": F.col("group_weight")})
-    settled, passes = [], 0
-    while True:
-        outcomes = [row.asDict() for row in _trim_once(remaining, settings).collect()]
-        settled += [{**outcome, "rounds": passes} for outcome in outcomes if outcome["is_stable"]]
-        unsettled = [outcome for outcome in outcomes if not outcome["is_stable"]]
-        if not unsettled:
-            return small_frame(spark, sorted(settled, key=lambda outcome: outcome["year"]), _TRIM_SCHEMA)
-        one_per_year = F.broadcast(small_frame(spark, unsettled, "year bigint, first_rank bigint, kept bigint"))
-        in_span = (F.col("weight_before") - F.col("first_rank")).between(0, F.col("kept") - 1)
-        remaining = ranked.join(one_per_year, "year").where(in_span)
-        passes += 1
-
-
-def _trim_once(remaining: DataFrame, settings: Settings) -> DataFrame:
-    """One row per valid production year: its fences, and the span of ranks inside them."""
-    q1, q3 = (value_at(F.col("first_rank") + (F.col("kept") - 1) * p, "selling_price") for p in (0.25, 0.75))
-    low, high = fence_bounds(q1, q3, settings.iqr_multiplier)
-    one_per_year = remaining.groupBy("year").agg(at_least(low, 0.0).alias("lower_bound"), high.alias("upper_bound"))
-    inside = F.col("selling_price").between(F.col("lower_bound"), F.col("upper_bound"))
-    copies = F.when(inside, F.col("copies"))
-    fenced = remaining.join(F.broadcast(one_per_year), "year")
-    return fenced.groupBy("year", "lower_bound", "upper_bound").agg(
-        F.bool_and(inside).alias("is_stable"),
-        F.min(F.when(inside, F.col("weight_before"))).alias("first_rank"),
-        F.sum(copies).alias("kept"),
-        (F.max("group_weight") - F.sum(copies)).alias("removed"),
-        (F.sum(copies * F.col("selling_price")) / F.sum(copies)).alias("avg_price"),
-    )

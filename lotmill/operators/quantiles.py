@@ -1,29 +1,33 @@
-"""Exact quantiles of any amount of data, and the outlier fences that follow from them.
+"""Exact quantiles of whole columns, of any length.
 
-Spark's `percentile` and `median` gather all distinct values of a group in the memory of one
-task. The operators here give the same answers without doing so.
+Spark's `percentile` and `median` gather all distinct values in the memory of one task. The same
+answers follow from a few histograms, each of which narrows down where the wanted values lie.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotmill.functions.conditions import holds
-from lotmill.operators.ranking import running_totals
-from lotmill.sources.scratch import measure
-
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The first histogram has cells 0.8% wide: a few thousand for prices, under 200,000 for any doubles.
 _CELLS_PER_LOG_UNIT = 128
 _CELLS_PER_ZOOM = 4096
 
 
+def coarse_cell(value: Column) -> Column:
+    """A number's histogram cell, 0.8% wide. Prices take up a thousand or so, all doubles under 200,000."""
+    return F.signum(value) * F.rint(F.log1p(F.abs(value.cast("double"))) * _CELLS_PER_LOG_UNIT)
+
+
+def fine_cell(value: Column, low: Column | float, high: Column | float) -> Column:
+    """A number's cell when the range from `low` to `high` is divided evenly."""
+    return F.floor((value - low) / (high - low) * _CELLS_PER_ZOOM)
+
+
 class OrderStatistics(NamedTuple):
     """A column's number of values, and the value at each zero-based rank that was asked for."""
 
@@ -50,9 +54,7 @@ def order_statistics(
     histograms are shuffled and collected. Nulls are skipped.
     """
     values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value")).dropna(subset="value")
-    value = F.col("value")
-    log_cell = F.signum(value) * F.rint(F.log1p(F.abs(value.cast("double"))) * _CELLS_PER_LOG_UNIT)
-    coarse = _histograms(values, F.col("column"), log_cell)
+    coarse = _histograms(values, F.col("column"), coarse_cell(F.col("value")))
     sizes = [sum(cell.size for cell in coarse[column]) for column in range(len(columns))]
     targets = {
         (column, rank): _locate(coarse[column], rank)
@@ -89,10 +91,7 @@ def _zoom(values: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]]
     places = [
         F.when(
             (F.col("column") == cell.column) & value.between(cell.low, cell.high),
-            F.struct(
-                F.lit(number).alias("histogram"),
-                F.floor((value - cell.low) / (cell.high - cell.low) * _CELLS_PER_ZOOM).alias("cell"),
-            ),
+            F.struct(F.lit(number).alias("histogram"), fine_cell(value, cell.low, cell.high).alias("cell")),
         )
         for number, cell in enumerate(cells)
     ]
@@ -131,63 +130,3 @@ def exact_quantiles(
     doubles = rows.select([F.col(name).cast("double") for name in columns])
     statistics = order_statistics(doubles, columns, neighbours)
     return {name: [interpolate(found, p) for p in probabilities] for name, found in statistics.items()}
-
-
-def ranked_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct values with their `copies`, `weight_before` and `group_weight`."""
-    counts = rows.dropna(subset=[*keys, column]).groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    return running_totals(measure(counts), keys, [column], F.col("copies"))
-
-
-def value_at(position: Column, column: str) -> Column:
-    """Aggregate `ranked_values` to the value at a zero-based rank, which may lie between two.
-
-    A value counts by how much of the span from `position` to `position + 1` its copies cover.
-    """
-    first = F.col("weight_before")
-    overlap = F.least(first + F.col("copies") - position, F.lit(1)) - F.greatest(first - position, F.lit(0))
-    return F.sum(F.when(overlap > 0, overlap * F.col(column)))
-
-
-def grouped_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float]
-) -> DataFrame:
-    """One row per group: its `value_count` and a column for each named, interpolated quantile."""
-    last_rank = F.col("group_weight") - 1
-    quantiles = [value_at(last_rank * p, column).alias(name) for name, p in probabilities.items()]
-    return ranked_values(rows, keys, column).groupBy(*keys).agg(F.sum("copies").alias("value_count"), *quantiles)
-
-
-def fence_bounds(q1, q3, multiplier: float):
-    """Tukey's lower and upper fence, for quartiles given as numbers or as columns."""
-    reach = (q3 - q1) * multiplier
-    return q1 - reach, q3 + reach
-
-
-@dataclass(frozen=True)
-class Fences:
-    """The range of ordinary prices. Without prices all fields are None and nothing is outside."""
-
-    q1: float | None = None
-    q3: float | None = None
-    lower: float | None = None
-    upper: float | None = None
-
-    @classmethod
-    def around(cls, q1: float | None, q3: float | None, multiplier: float) -> "Fences":
-        if q1 is None or q3 is None:
-            return cls()
-        lower, upper = fence_bounds(q1, q3, multiplier)
-        return cls(q1, q3, max(0.0, lower), upper)
-
-    def excludes(self, price: Column) -> Column:
-        return holds((price < self.lower) | (price > self.upper))
-
-    def clip(self, price: Column) -> Column:
-        return F.when(price < self.lower, self.lower).when(price > self.upper, self.upper).otherwise(price)
-
-    def bound_columns(self) -> list[Column]:
-        return [
-            F.lit(self.lower).cast("double").alias("lower_bound"),
-            F.lit(self.upper).cast("double").alias("upper_bound"),
-        ]

@@ -5,21 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotmill.operators.lookups import broadcast_if_small
+from lotmill.limits import task_max_rows
+from lotmill.operators.lookups import Lookup
 from lotmill.session import small_frame
 from lotmill.sources.scratch import Measured, checkpoint, materialize, measure
 
-WINDOW_SETTING = "spark.lotmill.windowMaxRows"
-_WINDOW_MAX_ROWS = 500_000
-
 # monotonically_increasing_id holds the position in its low 33 bits and the partition above them.
 _POSITION_BITS = 33
 
+# Unique keys that differ only in these low bits form a block, which so holds at most 4096 rows.
+_BLOCK_BITS = 12
+
 Order = Sequence[Column | str]
 
 
+def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Put a gap-free number in front of the rows, counting from 1 in the order of a unique integer key.
+
+    A scan of the keys tells at which number each block of them starts. The rows themselves are
+    shuffled once, by block, and need no intermediate copy.
+    """
+    blocks = rows.withColumn("_block", F.zeroifnull(F.shiftright(key, _BLOCK_BITS)))
+    sizes = measure(blocks.groupBy("_block").count())
+    starts = running_totals(sizes, [], ["_block"], F.col("count")).select("_block", "weight_before")
+    started = blocks.join(Lookup(starts, ["_block"], sizes.size_bytes).join_side(), "_block")
+    number = F.col("weight_before") + F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    return started.select(number.alias(name), *rows.columns)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Put a gap-free number in front of the rows, counting from `start` in an order without ties.
+    """Put a gap-free number in front of the rows, counting from `start` in any order without ties.
 
     A distributed sort leaves consecutive ranges in consecutive partitions. Only the size of each
     partition is collected, to shift the positions inside it.
@@ -48,7 +63,7 @@ def running_totals(table: Measured, keys: Sequence[str], order: Order, weight: C
     piece_keys = [*keys, "_piece"]
     piece_weights = pieces.groupBy(*piece_keys).agg(F.sum(weight).alias("_weight"))
     starts = _windowed_totals(piece_weights, keys, ["_piece"], F.col("_weight")).drop("_weight")
-    started = pieces.join(broadcast_if_small(measure(starts)), piece_keys)
+    started = pieces.join(Lookup.of(starts, piece_keys).join_side(), piece_keys)
     within_piece = _weight_before(piece_keys, order, weight)
     return started.withColumn("weight_before", F.col("weight_before") + within_piece).drop("_piece")
 
@@ -72,7 +87,7 @@ def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 
 def _groups_fit_a_task(table: Measured, keys: Sequence[str]) -> bool:
-    limit = int(table.frame.sparkSession.conf.get(WINDOW_SETTING, str(_WINDOW_MAX_ROWS)))
+    limit = task_max_rows(table.frame.sparkSession)
     return table.rows <= limit or table.frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 

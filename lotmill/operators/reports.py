@@ -15,6 +15,7 @@ from lotmill.operators.ranking import top, top_per_group
 from lotmill.operators.series import price_series
 from lotmill.schemas import present
 from lotmill.session import concurrently, small_frame
+from lotmill.sources.scratch import checkpoint
 
 _SUMMARY_NUMBERS = ("selling_price", "km_driven", "year")
 _SUMMARY_TEXTS = ("brand", "fuel", "transmission", "seller_type", "owner")
@@ -148,7 +149,7 @@ def summarize(listings: DataFrame, top_values: int = 5) -> dict[str, Any]:
 def _frequencies(listings: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict[str, Any]]:
     found = {name: {"unique_values": 0, "top_values": {}} for name in columns}
     if columns:
-        counts = value_counts(listings, columns)
+        counts = checkpoint(value_counts(listings, columns))
         commonest = top_per_group(counts, ["column_name"], [F.desc("row_count"), "value"], limit)
         leaders, varieties = concurrently(
             listings.sparkSession, commonest.collect, counts.groupBy("column_name").count().collect

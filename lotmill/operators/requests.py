@@ -12,7 +12,7 @@ from lotmill.functions.text import fold, labels_where
 from lotmill.operators import routing
 from lotmill.operators.encoding import scoring_code
 from lotmill.operators.profiling import stack_records
-from lotmill.schemas import CODE_COLUMNS, REQUEST_FIELDS, ddl
+from lotmill.schemas import AVERAGE_COLUMNS, CODE_COLUMNS, REQUEST_FIELDS, ddl
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -23,9 +23,10 @@ _STANDARD_JSON = {
 
 def parse_bodies(bodies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each JSON body as valid, with its typed fields; invalid, with its `bad_fields`; or malformed."""
-    sent = _with_json_fields(bodies)
-    typed = sent.withColumns({name: _decode(F.col("json")[name], kind) for name, kind in REQUEST_FIELDS.items()})
-    faults = {name: F.col("json")[name].isNotNull() & F.isnull(name) for name in sorted(REQUEST_FIELDS)}
+    values = {name: F.col("json")[name] for name in REQUEST_FIELDS}
+    texts = _with_json_fields(bodies).withColumns({name: value.try_cast("string") for name, value in values.items()})
+    typed = texts.withColumns({name: _decode(values[name], F.col(name), kind) for name, kind in REQUEST_FIELDS.items()})
+    faults = {name: values[name].isNotNull() & F.isnull(name) for name in sorted(REQUEST_FIELDS)}
     for (name, _), applies in request_problems(settings).items():
         faults[name] |= applies
     is_object = F.isnotnull("json")
@@ -49,9 +50,8 @@ def _with_json_fields(bodies: DataFrame) -> DataFrame:
     return parsed.withColumn("json", F.when(is_single_value, F.col("_parsed.request"))).drop("_parsed")
 
 
-def _decode(value: Column, sql_type: str) -> Column:
-    """A JSON value as text or as a whole number; null if it is of another kind."""
-    text = value.try_cast("string")
+def _decode(value: Column, text: Column, sql_type: str) -> Column:
+    """A JSON value, given with its text, as a string or as a whole number; null if it is of another kind."""
     is_string = F.schema_of_variant(value) == "STRING"
     if sql_type == "string":
         return F.when(is_string, text)
@@ -79,8 +79,7 @@ def add_request_features(requests: DataFrame, settings: Settings = DEFAULTS) ->
             "car_age": listing.years_since_production(settings),
             "mileage_per_year": listing.mileage_per_year(settings),
             "log_mileage": F.log1p("km_driven"),
-            "brand_average_price": default_price,
-            "model_average_price": default_price,
+            **dict.fromkeys(AVERAGE_COLUMNS.values(), default_price),
             **{feature: scoring_code(F.col(name), name) for name, feature in CODE_COLUMNS.items()},
         }
     )

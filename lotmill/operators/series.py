@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
-from lotmill.functions.dates import month_label, month_number
+from lotmill.functions.dates import listing_day, month_label, month_number
 from lotmill.functions.listing import car_age
 from lotmill.functions.numbers import round_half_even
-from lotmill.operators.quantiles import grouped_quantiles
+from lotmill.operators.group_quantiles import grouped_quantiles
 from lotmill.schemas import require_columns
 
 BRAND_MONTH = ["brand", "year_month"]
@@ -30,7 +30,8 @@ BRAND_MONTHLY_MEASURES = ("avg_price", "listing_count", "avg_mileage", "median_p
 def with_month(listings: DataFrame) -> DataFrame:
     """The dated listings, with the number of their calendar `month`."""
     require_columns(listings, ["listing_date"], "a monthly series")
-    return listings.where(F.isnotnull("listing_date")).withColumn("month", month_number(F.col("listing_date")))
+    day = listing_day(listings)
+    return listings.where(day.isNotNull()).withColumn("month", month_number(day))
 
 
 def price_series(
@@ -53,7 +54,7 @@ def price_series(
     dated, group = with_month(listings), [*keys, "month"]
     series = dated.groupBy(*group).agg(*(aggregates[name].alias(name) for name in measures if name != "median_price"))
     if "median_price" in measures:
-        series = series.join(grouped_quantiles(dated, group, "selling_price", {"median_price": 0.5}), group)
+        series = series.join(grouped_quantiles(dated, group, "selling_price", {"median_price": 0.5}), group, "left")
     rounded = [name if name == "listing_count" else round_half_even(F.col(name), 2).alias(name) for name in measures]
     return series.select(*keys, month_label(F.col("month")).alias("year_month"), *rounded)
 

@@ -9,15 +9,19 @@ from pyspark.sql.types import NumericType
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.dates import month_label
+from lotmill.functions.fences import Fences
 from lotmill.functions.listing import price_segment
 from lotmill.functions.text import fold
 from lotmill.operators.profiling import stack_records
-from lotmill.operators.quantiles import QUARTILES, Fences
+from lotmill.operators.quantiles import QUARTILES
 from lotmill.operators.series import with_month
 
 # Sketches are sized this many times finer than the error that is promised, as merging adds to it.
 _SAFETY_FACTOR = 5
 
+# One task merges the sketches of a whole table, so no more than this many are built, however large it is.
+_MAX_SKETCHES = 8192
+
 
 def approx_quantiles(value: str, probabilities: float | Sequence[float], rank_error: float) -> Column:
     """Aggregate to values whose rank is off by at most `rank_error` of the count."""
@@ -32,8 +36,12 @@ def approx_distinct(value: str, relative_error: float) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_registers))
 
 
+def _sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    return rows.coalesce(_MAX_SKETCHES).select(*aggregates)
+
+
 def _price_quartiles(rows: DataFrame, rank_error: float) -> list[float | None]:
-    estimates = rows.agg(approx_quantiles("selling_price", list(QUARTILES.values()), rank_error)).first()[0]
+    estimates = _sketch(rows, approx_quantiles("selling_price", list(QUARTILES.values()), rank_error)).first()[0]
     return estimates or [None] * len(QUARTILES)
 
 
@@ -79,7 +87,7 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
         for name in columns
     ]
-    return rows.select(stack_records(records))
+    return _sketch(rows, stack_records(records))
 
 
 def monthly_quartiles(listings: DataFrame) -> DataFrame:
@@ -108,9 +116,9 @@ def frequent_names(raw: DataFrame, min_share: float = 0.005, share_error: float
     """
     names = raw.select(F.nullif(fold(F.col("name")), F.lit("")).alias("name_key")).dropna()
     most_that_qualify = math.ceil(1 / (min_share - share_error))
-    # The sketch's error is at most 3.5 rows in as many as it tracks names.
-    tracked = math.ceil(3.5 * _SAFETY_FACTOR / share_error)
+    # Merged or not, the sketch is off by at most 3.5 rows in as many as it tracks names.
+    tracked = math.ceil(3.5 / (share_error / 2))
     leaders = F.call_function("approx_top_k", "name_key", F.lit(most_that_qualify), F.lit(tracked))
-    sketched = names.agg(leaders.alias("leaders"), F.count("*").alias("total_names"))
+    sketched = _sketch(names, leaders.alias("leaders"), F.count("*").alias("total_names"))
     estimates = sketched.select(F.inline("leaders").alias("name_key", "approx_count"), "total_names")
     return estimates.where(F.col("approx_count") >= F.col("total_names") * (min_share - share_error / 2))

@@ -7,9 +7,9 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.dates import month_label
 from lotmill.functions.rules import update_problems
 from lotmill.operators import routing, series
-from lotmill.operators.lookups import attach, broadcast_if_small, derived_lookup
+from lotmill.operators.lookups import Lookup, keep_listed
 from lotmill.schemas import LISTING
-from lotmill.sources.scratch import Measured, measure
+from lotmill.sources.scratch import materialize
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:
@@ -33,28 +33,29 @@ def unusable_updates(updates: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return routing.rejected(updates, update_problems(settings)).distinct()
 
 
-def merge(stored: DataFrame, winners: Measured) -> DataFrame:
+def merge(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored listings with the winning updates upserted, and the `action` and `update_id` of each.
 
     While the updated ids fit a broadcast, the stored table is not shuffled at all.
     """
-    updated_ids = _ids(winners)
-    kept = stored.join(updated_ids, "listing_id", "left_anti").withColumn("action", F.lit("kept"))
-    replaced = stored.join(updated_ids, "listing_id", "left_semi")
-    actions = derived_lookup(winners, replaced.select("listing_id", F.lit("updated").alias("action")))
-    changed = winners.frame.join(broadcast_if_small(actions), "listing_id", "left").fillna({"action": "inserted"})
+    winners, updated = _with_ids(winners)
+    kept = stored.join(updated.join_side(), "listing_id", "left_anti").withColumn("action", F.lit("kept"))
+    replaced = stored.join(updated.join_side(), "listing_id", "left_semi")
+    marks = updated.reduced_to(replaced.select("listing_id", F.lit(True).alias("was_stored")), updated.keys)
+    action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    changed = winners.join(marks.join_side(), "listing_id", "left").withColumn("action", action)
     return kept.unionByName(changed, allowMissingColumns=True).select(*LISTING, "action", "update_id")
 
 
-def series_changes(stored: DataFrame, winners: Measured, brand_series: DataFrame) -> DataFrame:
+def series_changes(stored: DataFrame, winners: DataFrame, brand_series: DataFrame) -> DataFrame:
     """New figures for just the brand-months that the winning updates enter or leave."""
-    updated_ids = _ids(winners)
-    used = ["listing_id", "brand", "listing_date", "selling_price", "km_driven"]
-    old, new = stored.select(used), winners.frame.select(used)
-    moved = old.join(updated_ids, "listing_id", "left_semi").unionByName(new)
-    touched = measure(series.with_month(moved).select("brand", "month").distinct())
-    merged = old.join(updated_ids, "listing_id", "left_anti").unionByName(new)
-    rebuilt = series.brand_monthly(attach(series.with_month(merged), touched, ["brand", "month"], "left_semi"))
+    used, brand_month = ["listing_id", "brand", "listing_date", "selling_price", "km_driven"], ["brand", "month"]
+    old, (new, updated) = stored.select(used), _with_ids(winners.select(used))
+    moved = old.join(updated.join_side(), "listing_id", "left_semi").unionByName(new)
+    touched = Lookup.of(series.with_month(moved).select(brand_month).distinct(), brand_month)
+    untouched_listings = old.join(updated.join_side(), "listing_id", "left_anti")
+    affected = keep_listed(series.with_month(untouched_listings.unionByName(new)), touched)
+    rebuilt = series.brand_monthly(materialize(affected.drop("listing_id", "month")))
     previous = brand_series.select(*series.BRAND_MONTH, F.col("listing_count").alias("previous_count"))
     compared = (
         touched.frame.withColumn("year_month", month_label(F.col("month")))
@@ -77,5 +78,7 @@ def apply_series_changes(brand_series: DataFrame, changes: DataFrame) -> DataFra
     return untouched.unionByName(changes.where(F.col("action") != "deleted").select(brand_series.columns))
 
 
-def _ids(winners: Measured) -> DataFrame:
-    return broadcast_if_small(derived_lookup(winners, winners.frame.select("listing_id")))
+def _with_ids(winners: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The winners, computed once, and their ids. Ids are unique on both sides, so no join on them is skewed."""
+    computed = Lookup.of(winners, ["listing_id"])
+    return computed.frame, computed.reduced_to(computed.frame.select("listing_id"), computed.keys)

@@ -1,5 +1,5 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns its result.
 
 Jobs that publish something also take an `output_dir`; without one they write to a new folder
-inside the cluster's shared folder. `sql/` states the same results in plain SQL, for the tests.
+inside the cluster's shared folder. The `_sql` modules state the same results in plain SQL, for the tests.
 """

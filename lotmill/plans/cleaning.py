@@ -10,7 +10,7 @@ from lotmill.functions.rules import range_problems
 from lotmill.operators import cleaning, routing
 from lotmill.operators.cleaners import DeliveryCleaner
 from lotmill.operators.cleaning import NUMBERS, ROW_NO, TEXTS
-from lotmill.operators.outliers import trim_until_stable
+from lotmill.operators.trimming import trim_until_stable
 from lotmill.session import concurrently, small_frame
 from lotmill.sources.tables import CLEANED_TABLE, RAW_LISTINGS, read_table
 from lotmill.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def publish_cleaned(raw: DataFrame, warehouse: Warehouse, settings: Settings) ->
         warehouse.spark, lambda: warehouse.publish(CLEANED_TABLE, listings), cleaner.step_counts
     )
     warehouse.write_report(CLEANING_REPORT, steps)
-    warehouse.write_report(CLEANING_STATISTICS, cleaner.statistics().to_document())
+    warehouse.write_report(CLEANING_STATISTICS, cleaner.statistics.to_document())
     return cleaned, steps
 
 
@@ -51,7 +51,7 @@ def cleaning_statistics(
 ) -> DataFrame:
     """Report the medians, modes and price fences that cleaning learns, and save them for later batches."""
     raw = read_table(spark, data_dir, RAW_LISTINGS)
-    statistics = DeliveryCleaner(raw, settings, keep=(*NUMBERS, *TEXTS)).statistics()
+    statistics = DeliveryCleaner(raw, settings, keep=(*NUMBERS, *TEXTS)).statistics
     Warehouse(spark, output_dir).write_report(CLEANING_STATISTICS, statistics.to_document())
     fills, fences = statistics.fills, statistics.fences
     columns = [

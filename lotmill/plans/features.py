@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotmill.config import DEFAULTS, Settings
+from lotmill.functions.listing import is_held_out
 from lotmill.models.training import correlations
 from lotmill.operators import features
 from lotmill.operators.encoding import compare_codes
+from lotmill.schemas import AVERAGE_COLUMNS
 from lotmill.session import concurrently
 from lotmill.sources.tables import FEATURE_TABLE, PRICE_REQUESTS, read_listings, read_table
 from lotmill.sources.warehouse import Warehouse
@@ -38,7 +40,9 @@ def category_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_price_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the brand and model price features from training listings only."""
-    return features.holdout_averages(read_listings(spark, data_dir), settings)
+    priced = features.add_holdout_averages(read_listings(spark, data_dir), settings)
+    is_test = is_held_out(settings).alias("is_test")
+    return priced.select("listing_id", is_test, *AVERAGE_COLUMNS.values(), "brand_seen", "model_seen")
 
 
 def feature_price_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

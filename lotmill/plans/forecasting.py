@@ -7,7 +7,7 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.models.price_index import mix_adjusted_index
 from lotmill.operators import forecasting, series
 from lotmill.operators.cleaners import DeliveryCleaner
-from lotmill.operators.cleaning import NUMBERS, delivered_date
+from lotmill.operators.cleaning import NUMBERS
 from lotmill.session import concurrently
 from lotmill.sources.tables import BRAND_MONTHLY_TABLE, MONTHLY_TABLE, RAW_LISTINGS, read_listings, read_table
 from lotmill.sources.warehouse import Warehouse
@@ -39,8 +39,7 @@ def publish_series(listings: DataFrame, warehouse: Warehouse, settings: Settings
 def monthly_series_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Go from a raw delivery straight to the monthly series, using only real listing dates."""
     raw = read_table(spark, data_dir, RAW_LISTINGS)
-    survivors = DeliveryCleaner(raw, settings, keep=(*NUMBERS, "listing_date")).survivors()
-    return series.monthly(survivors.withColumn("listing_date", delivered_date(survivors)), settings)
+    return series.monthly(DeliveryCleaner(raw, settings, keep=(*NUMBERS, "listing_date")).survivors(), settings)
 
 
 def brand_month_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:

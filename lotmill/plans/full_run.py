@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotmill.config import DEFAULTS, Settings
 from lotmill.models.store import BEST_MODEL, manifest_of
 from lotmill.operators.cleaning import standardize_column_names
-from lotmill.operators.features import complete_examples
+from lotmill.operators.features import examples_of_features, model_examples
 from lotmill.operators.quality import validate
 from lotmill.plans.cleaning import CLEANING_REPORT, CLEANING_STATISTICS, publish_cleaned
 from lotmill.plans.features import CATEGORY_CODES, publish_features
@@ -30,6 +30,7 @@ from lotmill.session import small_frame
 from lotmill.sources import tables
 from lotmill.sources.deliveries import read_csv_lines
 from lotmill.sources.files import Location
+from lotmill.sources.scratch import materialize
 from lotmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -126,7 +127,10 @@ def _build_series(run: Run) -> Counts:
 
 
 def _train(run: Run) -> Counts:
-    examples = complete_examples(run.warehouse.read_table(tables.FEATURE_TABLE))
+    if run.settings.training_only_averages:
+        examples = materialize(model_examples(run.cleaned_listings(), run.settings))
+    else:
+        examples = examples_of_features(run.warehouse.read_table(tables.FEATURE_TABLE))
     comparison = publish_best_model(examples, run.warehouse, run.settings)
     best = comparison.best.name
     figures = {"best_r2": comparison.metrics[best]["r2_score"], "best_mae": comparison.metrics[best]["mae"]}

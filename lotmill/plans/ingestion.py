@@ -5,14 +5,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lotmill.operators.ingestion import ParsedFiles, audit_headers
-from lotmill.operators.lookups import attach
+from lotmill.operators.lookups import Lookup, keep_listed
 from lotmill.operators.profiling import profile
 from lotmill.schemas import LISTING
 from lotmill.session import concurrently
 from lotmill.sources import tables
 from lotmill.sources.batches import AppendTable
 from lotmill.sources.deliveries import read_csv_lines
-from lotmill.sources.scratch import measure
 from lotmill.sources.warehouse import Warehouse
 
 MALFORMED_LINES = "malformed_lines"
@@ -85,10 +84,11 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     run = ledger.next_batch()
     if run:
-        new_files = measure(lines.select("file_id").distinct().join(ledger.read(), "file_id", "left_anti"))
-        if not new_files.rows:
+        unlisted = lines.select("file_id").distinct().join(ledger.read(), "file_id", "left_anti")
+        new_files = Lookup.of(unlisted, ["file_id"])
+        if new_files.frame.isEmpty():
             return ledger.read()
-        lines = attach(lines, new_files, ["file_id"], "left_semi")
+        lines = keep_listed(lines, new_files)
     files = ParsedFiles(lines)
     concurrently(
         warehouse.spark, lambda: raw.write(files.listings(), run), lambda: malformed.write(files.malformed(), run)
@@ -112,7 +112,9 @@ def report_raw_table(raw: DataFrame, warehouse: Warehouse) -> dict[str, Any]:
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.FILE_LINES) if csv_path is None else read_csv_lines(spark, csv_path)
+    if csv_path is None:
+        return tables.read_table(spark, data_dir, tables.FILE_LINES)
+    return read_csv_lines(spark, csv_path)
 
 
 def _profile_content(raw: DataFrame) -> DataFrame:

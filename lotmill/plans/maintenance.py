@@ -10,7 +10,7 @@ from lotmill.operators.ranking import number_rows
 from lotmill.schemas import LISTING
 from lotmill.session import concurrently
 from lotmill.sources.batches import AppendTable
-from lotmill.sources.scratch import checkpoint, measure
+from lotmill.sources.scratch import checkpoint
 from lotmill.sources.tables import BRAND_MONTHLY_TABLE, INCOMING_LISTINGS, LISTING_UPDATES, read_listings, read_table
 from lotmill.sources.warehouse import Warehouse
 
@@ -52,10 +52,9 @@ def merge_listing_updates(
 ) -> DataFrame:
     """Upsert dealers' latest usable versions into a copy of the stored listings, setting unusable ones aside."""
     feed = read_table(spark, data_dir, LISTING_UPDATES)
-    winners = measure(updates.winning_updates(feed, settings))
     merged, _ = Warehouse(spark, output_dir).replace_tables(
         {
-            MERGED_LISTINGS: updates.merge(read_listings(spark, data_dir), winners),
+            MERGED_LISTINGS: updates.merge(read_listings(spark, data_dir), updates.winning_updates(feed, settings)),
             UNUSABLE_UPDATES: updates.unusable_updates(feed, settings),
         }
     )
@@ -71,14 +70,11 @@ def refresh_brand_monthly_series(
     """
     warehouse = Warehouse(spark, output_dir)
     stored = read_listings(spark, data_dir)
-    feed = read_table(spark, data_dir, LISTING_UPDATES)
-
-    def current_series() -> DataFrame:
-        if warehouse.table(BRAND_MONTHLY_TABLE).is_complete():
-            return warehouse.read_table(BRAND_MONTHLY_TABLE)
-        return warehouse.replace_table(BRAND_MONTHLY_TABLE, series.brand_monthly(stored))
-
-    current, winners = concurrently(spark, current_series, lambda: measure(updates.winning_updates(feed, settings)))
+    winners = updates.winning_updates(read_table(spark, data_dir, LISTING_UPDATES), settings)
+    if warehouse.table(BRAND_MONTHLY_TABLE).is_complete():
+        current = warehouse.read_table(BRAND_MONTHLY_TABLE)
+    else:
+        current = warehouse.replace_table(BRAND_MONTHLY_TABLE, series.brand_monthly(stored))
     # Both results read the table that is about to be replaced, so they are computed first.
     changes = checkpoint(updates.series_changes(stored, winners, current))
     warehouse.replace_table(BRAND_MONTHLY_TABLE, checkpoint(updates.apply_series_changes(current, changes)))

@@ -1,7 +1,8 @@
 """Jobs that train and assess price models on the stored listings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.models import training
@@ -9,8 +10,8 @@ from lotmill.models.depreciation import fit_depreciation
 from lotmill.models.forest import ForestModel
 from lotmill.models.linear import LinearModel
 from lotmill.models.store import BEST_MODEL, read_saved_model, save_model
-from lotmill.operators.features import model_examples
-from lotmill.session import small_frame
+from lotmill.operators.features import model_examples, with_defined_features
+from lotmill.session import concurrently, small_frame
 from lotmill.sources.scratch import materialize
 from lotmill.sources.tables import read_listings
 from lotmill.sources.warehouse import Warehouse
@@ -47,8 +48,8 @@ def publish_best_model(examples: DataFrame, warehouse: Warehouse, settings: Sett
 
 def split_train_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the listings that have all features at random, but repeatably, into 80% training and 20% test."""
-    has_log_mileage = F.col("km_driven") > -1
-    return training.random_split(read_listings(spark, data_dir).where(has_log_mileage), settings)
+    mileages = read_listings(spark, data_dir).select("listing_id", "km_driven")
+    return training.random_split(with_defined_features(mileages), settings)
 
 
 def linear_price_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,6 +78,19 @@ def cross_validate_linear_model(spark: SparkSession, data_dir: str, settings: Se
     return training.cross_validate_linear(_examples(spark, data_dir, settings), settings)
 
 
+def measure_average_leakage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much price averages that include the held-out listings flatter the linear model's test errors."""
+
+    def errors(training_only: bool) -> dict[str, object]:
+        variant = replace(settings, training_only_averages=training_only)
+        train, test = training.holdout_split(_examples(spark, data_dir, variant), variant)
+        source = "training_listings" if training_only else "all_listings"
+        return {"averages_from": source, **training.accuracy(LinearModel.fit(train), test)}
+
+    records = concurrently(spark, lambda: errors(training_only=False), lambda: errors(training_only=True))
+    return small_frame(spark, records, "averages_from string, mae double, rmse double, r2_score double")
+
+
 def evaluate_saved_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trained_in: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from lotmill.functions.rules import quality_violations
 from lotmill.operators import quality, routing
 from lotmill.operators.profiling import invalid_categories
 from lotmill.session import concurrently, small_frame
-from lotmill.sources.tables import LISTING_UPDATES, RAW_LISTINGS, STORED_LISTINGS, read_listings, read_table
+from lotmill.sources import tables
+from lotmill.sources.tables import LISTING_UPDATES, RAW_LISTINGS, read_table
 from lotmill.sources.warehouse import Warehouse
 
 VALIDATION_REPORT = "validation_report"
@@ -26,7 +27,7 @@ def validate_listings(
     """Run the eight quality checks on the stored listings and on the dealer feed, with a report for each."""
     warehouse = Warehouse(spark, output_dir)
     datasets = {
-        STORED_LISTINGS: read_listings(spark, data_dir),
+        tables.STORED_LISTINGS: tables.without_nan(tables.read_listings(spark, data_dir)),
         LISTING_UPDATES: read_table(spark, data_dir, LISTING_UPDATES),
     }
     reports = concurrently(spark, *(partial(quality.validate, rows, settings) for rows in datasets.values()))

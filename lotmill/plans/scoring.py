@@ -14,6 +14,7 @@ from lotmill.sources.warehouse import Warehouse
 
 PRICE_ANSWERS = "price_answers"
 REJECTED_REQUESTS = "rejected_requests"
+PARSED_REQUESTS = "parsed_requests"
 
 _ANSWER_COLUMNS = ("predicted_price", "predicted_price_formatted", "model_used")
 
@@ -34,6 +35,22 @@ def score_price_requests(
     return scored.unionByName(unanswered, allowMissingColumns=True)
 
 
+def score_request_bodies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    trained_in: str | None = None,
+) -> DataFrame:
+    """Answer JSON price requests as they were sent: a price for each valid one, and what is wrong with the rest."""
+    model = read_saved_model(spark, data_dir, trained_in)
+    warehouse = Warehouse(spark, output_dir)
+    parsed = warehouse.replace_table(PARSED_REQUESTS, parse_request_bodies(spark, data_dir, settings))
+    unanswered = parsed.where(F.col("status") != "valid")
+    replies = scoring.answer(parsed, model, settings).unionByName(unanswered, allowMissingColumns=True)
+    return replies.select("body_id", "status", "bad_fields", *_ANSWER_COLUMNS)
+
+
 def train_and_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

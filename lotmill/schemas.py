@@ -67,6 +67,9 @@ CODE_COLUMNS = {
     "owner": "owner_type_encoded",
 }
 
+# Each grouping of listings and the feature that holds its mean price.
+AVERAGE_COLUMNS = {"brand": "brand_average_price", "model": "model_average_price"}
+
 # Inputs of the price models, in order. log_price is left out: it is the target in disguise.
 MODEL_FEATURES = (
     "year",
@@ -74,8 +77,7 @@ MODEL_FEATURES = (
     "car_age",
     "mileage_per_year",
     "log_mileage",
-    "brand_average_price",
-    "model_average_price",
+    *AVERAGE_COLUMNS.values(),
     *CODE_COLUMNS.values(),
 )
 TARGET = "selling_price"

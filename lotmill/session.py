@@ -14,6 +14,8 @@ _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM never compiles a longer method, so Spark should split such code rather than leave it interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,12 +26,12 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lotmill").config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 
     Results come in the order of the actions. All have ended by the time an error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotmill.errors import MissingInputError
 from lotmill.sources.files import Location
 
 BATCH = "batch"
@@ -50,7 +51,11 @@ class AppendTable:
         return reader.parquet(*(self.folder(batch).path for batch in batches))
 
     def read(self) -> DataFrame:
-        return self.read_batches(self.batches()).drop(BATCH)
+        """All complete batches. Raises `MissingInputError` if there is none."""
+        batches = self.batches()
+        if not batches:
+            raise MissingInputError(f"no complete batch found at {self.location}")
+        return self.read_batches(batches).drop(BATCH)
 
 
 class UpsertTable:
@@ -77,7 +82,11 @@ class UpsertTable:
         self._changes.write(rows, batch)
 
     def read(self) -> DataFrame:
-        return self._merged(self._live_parts())
+        """One row per key. Raises `MissingInputError` if no batch is complete."""
+        parts = self._live_parts()
+        if not parts:
+            raise MissingInputError(f"no complete batch found at {self._changes.location}")
+        return self._merged(parts)
 
     def _live_parts(self, before: float = float("inf")) -> dict[AppendTable, list[int]]:
         """The last snapshot and the changes since, as far as there are any."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotmill.operators.lookups import attach
+from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.ranking import running_totals
 from lotmill.sources.files import Location
 from lotmill.sources.scratch import materialize, measure
@@ -33,7 +33,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min("weight_before").over(Window.partitionBy("file_name")).alias("in_earlier_files"),
     )
     row_no = F.col("position") + F.col("shift")
-    return attach(lines, measure(offsets), split).select(
+    return attach(lines, Lookup.of(offsets, split)).select(
         F.xxhash64("file_name").alias("file_id"),
         (row_no - F.col("in_earlier_files")).alias("line_no"),
         row_no.alias("row_no"),

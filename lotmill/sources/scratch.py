@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotmill.sources.files import Location
@@ -56,14 +56,15 @@ class Measured:
     size_bytes: int
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """The most that a row of numbers and text takes up in a join's hash table."""
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)).cast("bigint")
+    return sum((F.zeroifnull(F.octet_length(name)) for name, sql_type in frame.dtypes if sql_type == "string"), fixed)
+
+
 def measure(frame: DataFrame) -> Measured:
     """Checkpoint a frame of numbers and text, and count its rows and bytes in the same job."""
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)).cast("bigint")
-    for name, sql_type in frame.dtypes:
-        if sql_type == "string":
-            row_bytes += F.zeroifnull(F.octet_length(name))
     size = Observation()
-    observed = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("size_bytes"))
-    computed = checkpoint(observed)
+    computed = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(frame)).alias("size_bytes")))
     totals = size.get
     return Measured(computed, totals["rows"], totals["size_bytes"] or 0)

@@ -47,10 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted listings: the stored table or, in the output of a full run, the cleaned one."""
-    for name in (STORED_LISTINGS, CLEANED_TABLE):
-        location = table_location(spark, data_dir, name)
-        if location.exists():
-            break
-    listings = read_parquet(location, f"table {STORED_LISTINGS} or {CLEANED_TABLE}")
+    """The accepted listings: the stored table or, in the output of a full run, the cleaned one.
+
+    Their numbers are finite, so they are read as they are and filters on them reach the files.
+    """
+    location = table_location(spark, data_dir, STORED_LISTINGS)
+    if not location.exists():
+        location = table_location(spark, data_dir, CLEANED_TABLE)
+    listings = spark.read.parquet(location.require(f"table {STORED_LISTINGS} or {CLEANED_TABLE}").path)
     return listings.select(present(listings, LISTING))

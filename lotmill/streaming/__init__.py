@@ -2,5 +2,5 @@
 
 Each reads a folder of Parquet files as a feed and keeps tables in `output_dir` current. Started
 again on the same output, it goes on where it stopped. Results don't depend on order or lateness,
-so there are no watermarks. `sql/` states the final tables in plain SQL, for the tests.
+so there are no watermarks. The `_sql` modules state the final tables in plain SQL, for the tests.
 """

@@ -6,39 +6,43 @@ from pyspark.sql import functions as F
 from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.dates import utc_day
 from lotmill.operators.cleaners import CleaningStatistics
+from lotmill.operators.reposts import collapse_reposts, combine_sightings
 from lotmill.operators.series import BRAND_MONTH, price_series
 from lotmill.schemas import INCOMING_LISTING, LISTING, LISTING_DETAILS, RAW_LISTING
-from lotmill.sources.batches import AppendTable, UpsertTable, last_write_wins
+from lotmill.sources.batches import last_write_wins
 from lotmill.sources.tables import INCOMING_LISTINGS, STORED_LISTINGS, read_listings
 from lotmill.sources.warehouse import Warehouse
-from lotmill.streaming.runner import CATCH_UP, Pace, Sink, read_feed, run_stream
+from lotmill.streaming.runner import CATCH_UP, LiveTable, Pace, Sink, read_feed, run_stream, without_redeliveries
+
+LANDED = LiveTable("live_raw_listings")
+DISTINCT = LiveTable("live_distinct_listings", combine_sightings)
+CLEANED = LiveTable("live_cleaned_listings")
+DROPPED = LiveTable("live_dropped_listings")
+BRAND_SERIES = LiveTable("live_brand_monthly_series", last_write_wins(*BRAND_MONTH))
+
+CLEANING_STATISTICS = "live_cleaning_statistics"
+
+_SERIES_MEASURES = ("listing_count", "avg_price", "min_price", "max_price", "std_price", "avg_mileage")
 
 
 def stream_ingest_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land the feed of new listings in a raw table, each message exactly once."""
-    warehouse = Warehouse(spark, output_dir)
     received_day = utc_day(F.col("received_at")).alias("received_day")
     landed = _messages(spark, data_dir, pace).select("message_id", "received_at", received_day, *RAW_LISTING)
-    sink = Sink(AppendTable(warehouse.table("live_raw_listings")))
-    return run_stream(landed, warehouse.stream_progress("ingest_listings"), [sink], pace)
+    return run_stream(landed, Warehouse(spark, output_dir), [Sink(LANDED)], pace)
 
 
 def stream_drop_reposts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Collapse exact reposts on the feed into one listing each, with when it was first and last seen."""
-    warehouse = Warehouse(spark, output_dir)
-    sightings = _messages(spark, data_dir, pace).select(
-        F.col("message_id").alias("first_message_id"),
-        *RAW_LISTING,
-        F.col("received_at").alias("first_seen"),
-        F.col("received_at").alias("last_seen"),
-        F.lit(1).alias("messages"),
-    )
-    sink = Sink(UpsertTable(warehouse.table("live_distinct_listings"), _combine_sightings), _combine_sightings)
-    return run_stream(sightings, warehouse.stream_progress("drop_reposts"), [sink], pace)
+    """Collapse exact reposts on the feed into one listing each, with when it was first and last seen.
+
+    The table combines the sightings of all batches, so the listings themselves need no stream state.
+    """
+    messages = _messages(spark, data_dir, pace)
+    return run_stream(messages, Warehouse(spark, output_dir), [Sink(DISTINCT, collapse_reposts)], pace)
 
 
 def stream_clean_listings(
@@ -54,40 +58,25 @@ def stream_clean_listings(
     restart cleans the same way even if that table has changed.
     """
     warehouse = Warehouse(spark, output_dir)
-    progress, saved = warehouse.stream_progress("clean_listings"), warehouse.report("live_cleaning_statistics")
     messages = _messages(spark, data_dir, pace)
-    if not progress.exists():
-        saved.write_json(CleaningStatistics.of_stored(read_listings(spark, data_dir), settings).to_document())
-    statistics = CleaningStatistics.from_document(saved.require("the stream's statistics").read_json())
-    cleaned = Sink(
-        AppendTable(warehouse.table("live_cleaned_listings")),
-        lambda batch: statistics.clean(batch, settings).select("message_id", *LISTING_DETAILS),
-    )
-    dropped = Sink(AppendTable(warehouse.table("live_dropped_listings")), lambda batch: statistics.dropped(batch, settings))
-    return run_stream(messages, progress, [cleaned, dropped], pace)
+    if not warehouse.stream_progress(CLEANED.name).exists():
+        learned = CleaningStatistics.of_stored(read_listings(spark, data_dir), settings)
+        warehouse.write_report(CLEANING_STATISTICS, learned.to_document())
+    statistics = CleaningStatistics.from_document(warehouse.read_report(CLEANING_STATISTICS))
+    sinks = [
+        Sink(CLEANED, lambda batch: statistics.clean(batch, settings).select("message_id", *LISTING_DETAILS)),
+        Sink(DROPPED, lambda batch: statistics.dropped(batch, settings)),
+    ]
+    return run_stream(messages, warehouse, sinks, pace)
 
 
 def stream_brand_monthly_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the brand-monthly series current as listings stream in, correcting past months for late ones."""
-    warehouse = Warehouse(spark, output_dir)
-    listings = read_feed(spark, data_dir, STORED_LISTINGS, LISTING, pace)
-    measures = ["listing_count", "avg_price", "min_price", "max_price", "std_price", "avg_mileage"]
-    sink = Sink(UpsertTable(warehouse.table("live_brand_monthly_series"), last_write_wins(*BRAND_MONTH)))
-    progress = warehouse.stream_progress("brand_monthly_series")
-    return run_stream(price_series(listings, ["brand"], measures), progress, [sink], pace)
+    series = price_series(read_feed(spark, data_dir, STORED_LISTINGS, LISTING, pace), ["brand"], _SERIES_MEASURES)
+    return run_stream(series, Warehouse(spark, output_dir), [Sink(BRAND_SERIES)], pace)
 
 
 def _messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return read_feed(spark, data_dir, INCOMING_LISTINGS, INCOMING_LISTING, pace, once_per="message_id")
-
-
-def _combine_sightings(sightings: DataFrame) -> DataFrame:
-    """Reduce sightings, or earlier results of this, to one per listing. So listings need no stream state."""
-    combined = sightings.groupBy(*RAW_LISTING).agg(
-        F.min(F.struct("first_seen", "first_message_id")).alias("first"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("messages").alias("messages"),
-    )
-    return combined.select("first.first_message_id", *RAW_LISTING, "first.first_seen", "last_seen", "messages")
+    return without_redeliveries(read_feed(spark, data_dir, INCOMING_LISTINGS, INCOMING_LISTING, pace), "message_id")

@@ -7,10 +7,14 @@ from lotmill.models.scoring import answer
 from lotmill.models.store import read_saved_model
 from lotmill.operators.requests import hourly_demand, rejected_requests
 from lotmill.schemas import PRICE_REQUEST
-from lotmill.sources.batches import AppendTable, UpsertTable, last_write_wins
+from lotmill.sources.batches import last_write_wins
 from lotmill.sources.tables import PRICE_REQUESTS
 from lotmill.sources.warehouse import Warehouse
-from lotmill.streaming.runner import CATCH_UP, Pace, Sink, read_feed, run_stream
+from lotmill.streaming.runner import CATCH_UP, LiveTable, Pace, Sink, read_feed, run_stream
+
+ANSWERS = LiveTable("live_price_answers")
+REJECTED = LiveTable("live_rejected_requests")
+DEMAND = LiveTable("live_request_demand", last_write_wins("hour_start", "brand_key"))
 
 _ANSWER_COLUMNS = ("request_id", "requested_at", "predicted_price", "predicted_price_formatted")
 
@@ -25,16 +29,12 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer price requests continuously with the saved model, each exactly once."""
     model = read_saved_model(spark, data_dir, trained_in)
-    warehouse = Warehouse(spark, output_dir)
     feed = read_feed(spark, data_dir, PRICE_REQUESTS, PRICE_REQUEST, pace)
-    answers = Sink(
-        AppendTable(warehouse.table("live_price_answers")),
-        lambda batch: answer(batch, model, settings).select(*_ANSWER_COLUMNS),
-    )
-    rejected = Sink(
-        AppendTable(warehouse.table("live_rejected_requests")), lambda batch: rejected_requests(batch, settings)
-    )
-    return run_stream(feed, warehouse.stream_progress("score_requests"), [answers, rejected], pace)
+    sinks = [
+        Sink(ANSWERS, lambda batch: answer(batch, model, settings).select(*_ANSWER_COLUMNS)),
+        Sink(REJECTED, lambda batch: rejected_requests(batch, settings)),
+    ]
+    return run_stream(feed, Warehouse(spark, output_dir), sinks, pace)
 
 
 def stream_request_demand(
@@ -45,7 +45,5 @@ def stream_request_demand(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Track price requests per brand and hour, as a live signal of demand and of rejected traffic."""
-    warehouse = Warehouse(spark, output_dir)
-    feed = read_feed(spark, data_dir, PRICE_REQUESTS, PRICE_REQUEST, pace)
-    sink = Sink(UpsertTable(warehouse.table("live_request_demand"), last_write_wins("hour_start", "brand_key")))
-    return run_stream(hourly_demand(feed, settings), warehouse.stream_progress("request_demand"), [sink], pace)
+    demand = hourly_demand(read_feed(spark, data_dir, PRICE_REQUESTS, PRICE_REQUEST, pace), settings)
+    return run_stream(demand, Warehouse(spark, output_dir), [Sink(DEMAND)], pace)

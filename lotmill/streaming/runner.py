@@ -5,14 +5,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotmill.schemas import Schema, ddl
 from lotmill.session import concurrently
-from lotmill.sources.batches import AppendTable, UpsertTable
+from lotmill.sources.batches import AppendTable, Merge, UpsertTable
 from lotmill.sources.files import Location
 from lotmill.sources.tables import table_location, without_nan
+from lotmill.sources.warehouse import Warehouse
 
 # State grows with the feed, so it is kept on the executors' disks and checkpointed incrementally.
 _STATE_OPTIONS = {
@@ -20,13 +22,12 @@ _STATE_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # By default Spark skips a file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
-_REDELIVERY_LANES = 256
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,59 +44,82 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that a stream keeps current: by upserting if it has a `merge`, else by appending."""
+
+    name: str
+    merge: Merge | None = None
+
+    def open(self, warehouse: Warehouse) -> AppendTable | UpsertTable:
+        location = warehouse.table(self.name)
+        return AppendTable(location) if self.merge is None else UpsertTable(location, self.merge)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The table as of its last complete batch. Safe to call while the stream runs."""
+        return self.open(warehouse).read()
+
+
 @dataclass(frozen=True)
 class Sink:
     """A table, and the rows that it takes from each batch."""
 
-    table: AppendTable | UpsertTable
+    table: LiveTable
     rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
-    def write(self, batch: DataFrame, number: int) -> None:
-        self.table.write(self.rows_of(batch), number)
+    def write(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+        self.table.open(warehouse).write(self.rows_of(batch), number)
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, name: str, schema: Schema, pace: Pace, once_per: str | None = None
-) -> DataFrame:
-    """A table as a stream with NaN as null. With `once_per`, each value of that id passes only once.
+def read_feed(spark: SparkSession, data_dir: str, name: str, schema: Schema, pace: Pace) -> DataFrame:
+    """A table as a stream with a declared schema, and with NaN as null."""
+    location = table_location(spark, data_dir, name).require(f"table {name}")
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return without_nan(reader.schema(ddl(schema)).parquet(_pattern(location)))
+
+
+def without_redeliveries(feed: DataFrame, id_column: str) -> DataFrame:
+    """Let each value of a non-null id pass only once.
 
     Ids are remembered for good, since a message may be redelivered at any time; the state holds
-    nothing but them. Copies first meet in many lanes, so that a flood of one message is thinned
-    out before it reaches the task that owns its id.
+    nothing but them. On a stream `dropDuplicates` shuffles every row, so a flood of one message
+    is first thinned out where it is read.
     """
-    location = table_location(spark, data_dir, name).require(f"table {name}")
-    reader = spark.readStream.schema(ddl(schema))
-    feed = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(_pattern(location))
-    if once_per is not None:
-        in_lanes = feed.withColumn("_lane", F.col("_metadata.row_index") % _REDELIVERY_LANES)
-        feed = in_lanes.dropDuplicates([once_per, "_lane"]).drop("_lane").dropDuplicates([once_per])
-    return without_nan(feed)
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(first_copies, feed.schema).dropDuplicates([id_column])
 
 
-def run_stream(stream: DataFrame, progress: Location, sinks: Sequence[Sink], pace: Pace) -> DataFrame:
+def run_stream(stream: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], pace: Pace) -> DataFrame:
     """Write each batch to all sinks and, when the stream ends, return the first sink's table.
 
-    After a stop Spark repeats the last batch under the same number, and the tables replace it.
+    Progress is kept under that table's name. After a stop Spark repeats the last batch under the
+    same number, and the tables replace it.
     """
-    spark = stream.sparkSession
+    spark, main = stream.sparkSession, sinks[0]
 
     def write_batch(batch: DataFrame, number: int) -> None:
+        # Sinks may read the batch several times, but its stateful steps should run once.
         batch.persist()
         try:
-            concurrently(spark, *(partial(sink.write, batch, number) for sink in sinks))
+            concurrently(spark, *(partial(sink.write, warehouse, batch, number) for sink in sinks))
         finally:
             batch.unpersist()
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     with _state_options(spark):
-        query = writer.option("checkpointLocation", progress.path).start()
+        query = writer.option("checkpointLocation", warehouse.stream_progress(main.table.name).path).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    result = sinks[0]
-    return result.table.read() if result.table.exists() else result.rows_of(spark.createDataFrame([], stream.schema))
+    table = main.table.open(warehouse)
+    return table.read() if table.exists() else main.rows_of(spark.createDataFrame([], stream.schema))
 
 
 def _pattern(location: Location) -> str:

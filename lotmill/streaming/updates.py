@@ -3,25 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotmill.config import DEFAULTS, Settings
+from lotmill.functions.rules import CRITICAL_COLUMNS
 from lotmill.operators import updates
 from lotmill.operators.cleaning import keep_plausible
-from lotmill.operators.features import Market, add_segments, segment_edges
+from lotmill.operators.features import Market
 from lotmill.operators.quality import daily_violations
-from lotmill.schemas import CODE_COLUMNS, LISTING_UPDATE
-from lotmill.session import concurrently
-from lotmill.sources.batches import AppendTable, UpsertTable, last_write_wins
+from lotmill.schemas import AVERAGE_COLUMNS, CODE_COLUMNS, LISTING_UPDATE
+from lotmill.sources.batches import last_write_wins
 from lotmill.sources.tables import LISTING_UPDATES, read_listings
 from lotmill.sources.warehouse import Warehouse
-from lotmill.streaming.runner import CATCH_UP, Pace, Sink, read_feed, run_stream
+from lotmill.streaming.runner import CATCH_UP, LiveTable, Pace, Sink, read_feed, run_stream, without_redeliveries
 
-_LIVE_FEATURES = (
+DAILY_QUALITY = LiveTable("live_daily_quality", last_write_wins("day"))
+FEATURES = LiveTable("live_listing_features")
+VERSIONS = LiveTable("live_listing_versions", updates.latest_versions)
+UNUSABLE = LiveTable("live_unusable_updates", last_write_wins("update_id"))
+
+_FEATURE_COLUMNS = (
+    "update_id",
+    "listing_id",
     "car_age",
     "mileage_per_year",
     "log_mileage",
     "price_segment",
     "mileage_bucket",
-    "brand_average_price",
-    "model_average_price",
+    *AVERAGE_COLUMNS.values(),
     *CODE_COLUMNS.values(),
 )
 
@@ -34,10 +40,9 @@ def stream_quality_monitor(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep running daily counts of quality-rule violations on the dealer feed."""
-    warehouse = Warehouse(spark, output_dir)
-    feed = read_feed(spark, data_dir, LISTING_UPDATES, LISTING_UPDATE, pace, once_per="update_id")
-    sink = Sink(UpsertTable(warehouse.table("live_daily_quality"), last_write_wins("day")))
-    return run_stream(daily_violations(feed, settings), warehouse.stream_progress("quality_monitor"), [sink], pace)
+    checked = _feed(spark, data_dir, pace).select("update_id", "changed_at", *CRITICAL_COLUMNS)
+    daily = daily_violations(without_redeliveries(checked, "update_id"), settings)
+    return run_stream(daily, Warehouse(spark, output_dir), [Sink(DAILY_QUALITY)], pace)
 
 
 def stream_listing_features(
@@ -48,17 +53,10 @@ def stream_listing_features(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Add model features to believable dealer updates, using the stored table as it is at the start."""
-    warehouse = Warehouse(spark, output_dir)
-    feed = read_feed(spark, data_dir, LISTING_UPDATES, LISTING_UPDATE, pace, once_per="update_id")
-    stored = read_listings(spark, data_dir)
-    market, edges = concurrently(spark, lambda: Market.of(stored), lambda: segment_edges(stored))
-
-    def features_of(batch: DataFrame) -> DataFrame:
-        featured = add_segments(market.add_model_features(batch, settings), edges)
-        return featured.select("update_id", "listing_id", *_LIVE_FEATURES)
-
-    sink = Sink(AppendTable(warehouse.table("live_listing_features")), features_of)
-    return run_stream(keep_plausible(feed, settings), warehouse.stream_progress("listing_features"), [sink], pace)
+    believable = keep_plausible(_feed(spark, data_dir, pace), settings).drop("changed_at", "name", "listing_date")
+    market = Market.of(read_listings(spark, data_dir))
+    sink = Sink(FEATURES, lambda batch: market.add_features(batch, settings).select(*_FEATURE_COLUMNS))
+    return run_stream(without_redeliveries(believable, "update_id"), Warehouse(spark, output_dir), [sink], pace)
 
 
 def stream_merge_listing_updates(
@@ -72,14 +70,12 @@ def stream_merge_listing_updates(
 
     The table itself prefers the newer of two versions, so late and repeated updates need no stream state.
     """
-    warehouse = Warehouse(spark, output_dir)
-    feed = read_feed(spark, data_dir, LISTING_UPDATES, LISTING_UPDATE, pace)
-    current = Sink(
-        UpsertTable(warehouse.table("live_listing_versions"), updates.latest_versions),
-        lambda batch: updates.winning_updates(batch, settings),
-    )
-    unusable = Sink(
-        UpsertTable(warehouse.table("live_unusable_updates"), last_write_wins("update_id")),
-        lambda batch: updates.unusable_updates(batch, settings),
-    )
-    return run_stream(feed, warehouse.stream_progress("merge_listing_updates"), [current, unusable], pace)
+    sinks = [
+        Sink(VERSIONS, lambda batch: updates.winning_updates(batch, settings)),
+        Sink(UNUSABLE, lambda batch: updates.unusable_updates(batch, settings)),
+    ]
+    return run_stream(_feed(spark, data_dir, pace), Warehouse(spark, output_dir), sinks, pace)
+
+
+def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return read_feed(spark, data_dir, LISTING_UPDATES, LISTING_UPDATE, pace)

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from lotmill import build_session
+from lotmill import Warehouse, build_session
+from lotmill.limits import BROADCAST_SETTING, TASK_ROWS_SETTING
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -50,3 +52,32 @@ def empty_dir(small_dir, tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def warehouse(spark, output_dir):
+    return Warehouse(spark, output_dir)
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session options for the length of a test."""
+    earlier = {}
+
+    def set_option(key, value):
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def tight_limits(configure):
+    """Limits so low that small tables take the routes meant for huge ones."""
+    configure(BROADCAST_SETTING, 2000)
+    configure(TASK_ROWS_SETTING, 3)

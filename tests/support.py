@@ -1,5 +1,7 @@
 """Building inputs and comparing results."""
 
+import contextlib
+import io
 import math
 import uuid
 from datetime import UTC, date, datetime, timedelta
@@ -94,6 +96,24 @@ def column(result, name, by):
     return [value for _, value in rows(result, by, name)]
 
 
+def evaluate(spark, function, values, sql_type="string"):
+    """A column function's result for each of some values."""
+    inputs = spark.createDataFrame(pa.table({"value": pa.array(values, _ARROW_TYPES[sql_type])}))
+    return inputs.select(function(inputs.value)).toArrow().column(0).to_pylist()
+
+
+def table_of(spark, **columns):
+    """Equally long lists or arrays as a DataFrame in several partitions."""
+    return spark.createDataFrame(pa.table(columns)).repartition(3)
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, statement):
     """The result of DuckDB SQL over a folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -123,3 +123,16 @@ def test_on_odd_rows(spark, odd_dir, job):
 @each(STATEMENTS)
 def test_on_empty_tables(spark, empty_dir, job):
     check(spark, job, empty_dir)
+
+
+@each(
+    [
+        ingestion.ingest_listing_files,
+        features.engineer_features,
+        maintenance.merge_listing_updates,
+        scoring.score_with_market_averages,
+        updates.stream_listing_features,
+    ]
+)
+def test_when_nothing_fits_a_broadcast(spark, odd_dir, tight_limits, job):
+    check(spark, job, odd_dir)
