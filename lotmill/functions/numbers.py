@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = "(?:[eE][+-]?[0-9]++)"
+_DECIMAL = rf"^ *+{_DIGITS}{_EXPONENT}? *+\z"
+_SCIENTIFIC = rf"^ *+{_DIGITS}{_EXPONENT} *+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++(?:\.0*+)? *+\z"
 _BIGINT_LIMIT = 2.0**63
 
@@ -32,5 +35,5 @@ def parse_decimal(text: Column) -> Column:
 def parse_whole(text: Column) -> Column:
     """A number without a fraction that fits 64 bits, such as 2018, 2018.0 or 2.018e3; else null."""
     exact, number = F.substring_index(text, ".", 1).try_cast("bigint"), text.try_cast("double")
-    is_whole = text.rlike(_DECIMAL) & (F.abs(number) < _BIGINT_LIMIT) & (number % 1 == 0)
+    is_whole = text.rlike(_SCIENTIFIC) & (F.abs(number) < _BIGINT_LIMIT) & (number % 1 == 0)
     return F.when(text.rlike(_INTEGER), exact).when(is_whole, number.try_cast("bigint"))

@@ -26,7 +26,8 @@ def parse_bodies(bodies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     values = {name: F.col("json")[name] for name in REQUEST_FIELDS}
     texts = _with_json_fields(bodies).withColumns({name: value.try_cast("string") for name, value in values.items()})
     typed = texts.withColumns({name: _decode(values[name], F.col(name), kind) for name, kind in REQUEST_FIELDS.items()})
-    faults = {name: values[name].isNotNull() & F.isnull(name) for name in sorted(REQUEST_FIELDS)}
+    given = {name: value.isNotNull() & ~F.is_variant_null(value) for name, value in values.items()}
+    faults = {name: given[name] & F.isnull(name) for name in sorted(REQUEST_FIELDS)}
     for (name, _), applies in request_problems(settings).items():
         faults[name] |= applies
     is_object = F.isnotnull("json")

@@ -102,7 +102,8 @@ def test_depreciation_without_a_unique_fit_is_null(spark):
         "one price": lambda n: {"year": 2020 - n % 7, "km_driven": 1000.0 * n, "listing_date": date(2024, 1, 1)},
     }
     stored = [listing(0, brand=brand, **car(number)) for brand, car in cars.items() for number in range(30)]
-    fits = rows(fit_depreciation(frame(spark, "stored_listings", stored).repartition(3)), "brand", "per_year", "r2_score")
+    listings = frame(spark, "stored_listings", stored).repartition(3)
+    fits = rows(fit_depreciation(listings), "brand", "per_year", "r2_score")
     assert fits == [("in step", None, None), ("one age", None, None), ("one price", pytest.approx(0), None)]
 
 
@@ -161,7 +162,7 @@ def test_feature_importances_are_ranked_shares(spark, small_dir):
 
 def test_the_forest_does_not_depend_on_the_layout_of_its_input(examples):
     def predictions(laid_out):
-        return column(ForestModel.fit(laid_out, settings=SMALL_FOREST).predict(examples), "predicted_price", "listing_id")
+        return rows(ForestModel.fit(laid_out, settings=SMALL_FOREST).predict(examples))
 
     assert predictions(examples) == predictions(examples.repartition(5).sortWithinPartitions("km_driven"))
 

@@ -15,7 +15,8 @@ from lotmill.schemas import MODEL_FEATURES, REQUEST_FIELDS
 from lotmill.streaming.requests import stream_score_requests
 from tests.support import add_file, at, frame, records_of, request, rows
 
-TERMS = [{"term": term, "weight": weight} for term, weight in [("intercept", 13000.5), ("car_age", -1000.0), ("x", 9.0)]]
+WEIGHTS = {"intercept": 13000.5, "car_age": -1000.0, "no_such_feature": 9.0}
+TERMS = [{"term": term, "weight": weight} for term, weight in WEIGHTS.items()]
 
 REQUIRED = '"fuel": "", "transmission": "Manual", "seller_type": "Dealer", "owner": "\\u00e9\\n\\"x\\""'
 SOUND_BODY = f'{{"year": 2018, "km_driven": 0, {REQUIRED}}}'
@@ -27,8 +28,8 @@ ODD_VALUES = [
 ]
 ODD_BODIES = [
     *(None, "", " ", "null", "7", '"text"', "[]", "{}", "{", "}", f"[{SOUND_BODY}]", f"﻿{SOUND_BODY}"),
-    *(SOUND_BODY + ending for ending in ("", " \n", "x", "}", "]", ",", SOUND_BODY, ', "more": 1', ",1", "// note")),
-    *(SOUND_BODY[:-1] + ending for ending in ("", ",}", ', "extra": {"a": 1, "a": [{"year": 1}]}}', ', "unreadable": 1}')),
+    *(SOUND_BODY + end for end in ("", " \n", "x", "}", "]", ",", SOUND_BODY, ', "more": 1', ",1", "// note")),
+    *(SOUND_BODY[:-1] + end for end in ("", ",}", ', "extra": {"a": 1, "a": [{"year": 1}]}}', ', "unreadable": 1}')),
     SOUND_BODY.replace("year", "Year"),
     SOUND_BODY.replace("year", "\\u0079ear"),
     SOUND_BODY.replace('"year"', "year"),
