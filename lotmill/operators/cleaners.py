@@ -51,10 +51,13 @@ class CleaningStatistics:
     def to_document(self) -> dict[str, Any]:
         return asdict(self)
 
+    def believable(self, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        """The arrivals whose numbers are in range once the missing ones are filled."""
+        return cleaning.keep_plausible(self._with_numbers(arrivals), settings)
+
     def clean(self, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The believable arrivals, cleaned. A date that cannot be read stays empty."""
-        plausible = cleaning.keep_plausible(self._with_numbers(arrivals), settings)
-        fixed = cleaning.fix_categories(cleaning.split_names(plausible), self.replacements)
+        fixed = cleaning.fix_categories(cleaning.split_names(self.believable(arrivals, settings)), self.replacements)
         filled = cleaning.fill_missing(fixed, {**self.fills, **self.replacements})
         return cleaning.cap_prices(filled, self.fences).withColumn("listing_date", listing_day(arrivals))
 

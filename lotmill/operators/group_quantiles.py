@@ -16,6 +16,9 @@ from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.quantiles import coarse_cell, fine_cell
 from lotmill.sources.scratch import materialize
 
+# Wider cells make the first scan shuffle less and the second more. These give a group's prices a few dozen.
+_CELL_WIDTH = 0.06
+
 _SEARCH = ("probability", "value_count", "position", "next_value")
 
 
@@ -24,7 +27,7 @@ def grouped_quantiles(
 ) -> DataFrame:
     """One row per group: its `value_count` and a column for each named, linearly interpolated quantile.
 
-    One scan finds the brackets. A second picks out the values inside them, about one in a hundred,
+    One scan finds the brackets. A second picks out the values inside them, a few in a hundred,
     and only those are sorted. A bracket too full for one task is first divided further. Rows with a
     null key or value are skipped, and `copies` names a column that says how often each row counts.
     """
@@ -49,7 +52,7 @@ def grouped_quantiles(
 
 
 def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: list[float]) -> DataFrame:
-    cells = _histogram(values, keys, [coarse_cell(F.col("value")).alias("cell")])
+    cells = _histogram(values, keys, [coarse_cell(F.col("value"), _CELL_WIDTH).alias("cell")])
     searches = (
         cells.withColumn("value_count", F.sum("size").over(Window.partitionBy(*keys)))
         .withColumn("probability", F.explode(F.lit(probabilities)))

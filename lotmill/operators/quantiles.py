@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_CELLS_PER_LOG_UNIT = 128
-_CELLS_PER_ZOOM = 4096
+# With cells this wide, prices take up a thousand or so, and all doubles under 200,000.
+_CELL_WIDTH = 0.008
+_CELLS_PER_ZOOM = 16_384
 
 
-def coarse_cell(value: Column) -> Column:
-    """A number's histogram cell, 0.8% wide. Prices take up a thousand or so, all doubles under 200,000."""
-    return F.signum(value) * F.rint(F.log1p(F.abs(value.cast("double"))) * _CELLS_PER_LOG_UNIT)
+def coarse_cell(value: Column, relative_width: float) -> Column:
+    """A number's cell in a logarithmic histogram, which needs no knowledge of the numbers' range."""
+    return F.signum(value) * F.rint(F.log1p(F.abs(value.cast("double"))) / relative_width)
 
 
 def fine_cell(value: Column, low: Column | float, high: Column | float) -> Column:
@@ -54,7 +55,7 @@ def order_statistics(
     histograms are shuffled and collected. Nulls are skipped.
     """
     values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value")).dropna(subset="value")
-    coarse = _histograms(values, F.col("column"), coarse_cell(F.col("value")))
+    coarse = _histograms(values, F.col("column"), coarse_cell(F.col("value"), _CELL_WIDTH))
     sizes = [sum(cell.size for cell in coarse[column]) for column in range(len(columns))]
     targets = {
         (column, rank): _locate(coarse[column], rank)

@@ -35,39 +35,47 @@ def price_by(listings: DataFrame, keys: Sequence[Column | str], *more: Column) -
 
 
 def top_brands(listings: DataFrame, limit: int = 10) -> DataFrame:
+    """The brands with the most listings, ranked; ties go to the first by code point."""
     return top(price_by(listings, ["brand"]), [F.desc("listing_count"), "brand"], limit)
 
 
 def most_expensive_models(listings: DataFrame, limit: int = 10, min_listings: int = 5) -> DataFrame:
+    """The cars with the highest average price, ranked, among those with enough listings to trust it."""
     cars = price_by(listings, ["brand", "model"]).where(F.col("listing_count") >= min_listings)
     dearest = top(cars, [F.desc("avg_price"), "brand", "model"], limit)
     return dearest.select("rank", F.concat_ws(" ", "brand", "model").alias("car"), "listing_count", "avg_price")
 
 
 def by_fuel(listings: DataFrame) -> DataFrame:
+    """Price level and range per fuel, dearest first."""
     lowest = F.round(F.min("selling_price")).alias("min_price")
     highest = F.round(F.max("selling_price")).alias("max_price")
     return price_by(listings, ["fuel"], lowest, highest).orderBy(F.desc("avg_price"), "fuel")
 
 
 def by_production_year(listings: DataFrame) -> DataFrame:
+    """Price and mileage per production year, newest first."""
     return price_by(listings, ["year"], _mean("km_driven", "avg_mileage")).orderBy(F.desc("year"))
 
 
 def by_transmission(listings: DataFrame) -> DataFrame:
+    """Price and mileage per transmission."""
     return price_by(listings, ["transmission"], _mean("km_driven", "avg_km"))
 
 
 def by_owner(listings: DataFrame) -> DataFrame:
+    """Price per ownership history, dearest first."""
     return price_by(listings, ["owner"]).orderBy(F.desc("avg_price"), "owner")
 
 
 def by_mileage_bucket(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Price and age per mileage bucket; negative mileage has a null bucket."""
     age = _mean(listing.car_age(settings), "avg_car_age", decimals=1)
     return price_by(listings, [listing.mileage_bucket().alias("mileage_bucket")], age)
 
 
 def by_price_segment(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Size, mileage and age of each price segment."""
     segment = listing.price_segment(segment_edges(listings)).alias("price_segment")
     age = _mean(listing.car_age(settings), "avg_age", decimals=1)
     return listings.groupBy(segment).agg(_listing_count(), _mean("km_driven", "avg_km"), age)

@@ -47,22 +47,23 @@ def merge(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(changed, allowMissingColumns=True).select(*LISTING, "action", "update_id")
 
 
-def series_changes(stored: DataFrame, winners: DataFrame, brand_series: DataFrame) -> DataFrame:
-    """New figures for just the brand-months that the winning updates enter or leave."""
+def touched_series_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """New figures for just the brand-months that the winning updates enter or leave; an emptied one counts 0."""
     used, brand_month = ["listing_id", "brand", "listing_date", "selling_price", "km_driven"], ["brand", "month"]
     old, (new, updated) = stored.select(used), _with_ids(winners.select(used))
     moved = old.join(updated.join_side(), "listing_id", "left_semi").unionByName(new)
     touched = Lookup.of(series.with_month(moved).select(brand_month).distinct(), brand_month)
-    untouched_listings = old.join(updated.join_side(), "listing_id", "left_anti")
-    affected = keep_listed(series.with_month(untouched_listings.unionByName(new)), touched)
-    rebuilt = series.brand_monthly(materialize(affected.drop("listing_id", "month")))
+    merged = old.join(updated.join_side(), "listing_id", "left_anti").unionByName(new)
+    affected = keep_listed(series.with_month(merged), touched).drop("listing_id", "month")
+    labelled = touched.frame.select("brand", month_label(F.col("month")).alias("year_month"))
+    rebuilt = labelled.join(series.brand_monthly(materialize(affected)), series.BRAND_MONTH, "left")
+    return rebuilt.fillna({"listing_count": 0})
+
+
+def series_changes(brand_series: DataFrame, touched_rows: DataFrame) -> DataFrame:
+    """The touched rows with their `previous_count` and the `action` that brings the series up to date."""
     previous = brand_series.select(*series.BRAND_MONTH, F.col("listing_count").alias("previous_count"))
-    compared = (
-        touched.frame.withColumn("year_month", month_label(F.col("month")))
-        .join(previous, series.BRAND_MONTH, "left")
-        .join(rebuilt, series.BRAND_MONTH, "left")
-        .fillna({"previous_count": 0, "listing_count": 0})
-    )
+    compared = touched_rows.join(previous, series.BRAND_MONTH, "left").fillna({"previous_count": 0})
     action = (
         F.when(F.col("listing_count") == 0, "deleted")
         .when(F.col("previous_count") == 0, "inserted")

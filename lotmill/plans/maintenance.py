@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotmill.config import DEFAULTS, Settings
 from lotmill.operators import series, updates
 from lotmill.operators.cleaners import CleaningStatistics
+from lotmill.operators.lookups import Lookup
 from lotmill.operators.ranking import number_rows
 from lotmill.schemas import LISTING
 from lotmill.session import concurrently
@@ -37,14 +38,17 @@ def append_cleaned_batch(
         return table.read()
 
     current, statistics = concurrently(spark, current_table, lambda: CleaningStatistics.of_stored(stored, settings))
-    appended_before = current.select("message_id").where(F.isnotnull("message_id"))
-    unseen = arrivals.distinct().join(appended_before, "message_id", "left_anti")
-    highest_id = current.agg(F.max("listing_id")).first()[0] or 0
-    cleaned = statistics.clean(unseen, settings)
-    numbered = number_rows(cleaned, ["received_at", "message_id"], "listing_id", start=highest_id + 1)
-    if not numbered.isEmpty():
-        table.write(numbered.select(current.columns), table.next_batch())
-    return table.read().join(arrivals.select("message_id").distinct(), "message_id")
+    appended = current.where(F.isnotnull("message_id"))
+    messages = statistics.believable(arrivals, settings).distinct()
+    unseen = messages.join(Lookup.of(appended.select("message_id"), ["message_id"]).join_side(), "message_id", "anti")
+    first_id = (current.agg(F.max("listing_id")).first()[0] or 0) + 1
+    numbered = number_rows(unseen, ["received_at", "message_id"], "listing_id", start=first_id)
+    known = appended.join(arrivals.select("message_id").distinct(), "message_id")
+    if numbered.isEmpty():
+        return known
+    batch = table.next_batch()
+    table.write(statistics.clean(numbered, settings).select(current.columns), batch)
+    return known.unionByName(table.read_batches([batch]).select(current.columns))
 
 
 def merge_listing_updates(
@@ -71,11 +75,14 @@ def refresh_brand_monthly_series(
     warehouse = Warehouse(spark, output_dir)
     stored = read_listings(spark, data_dir)
     winners = updates.winning_updates(read_table(spark, data_dir, LISTING_UPDATES), settings)
-    if warehouse.table(BRAND_MONTHLY_TABLE).is_complete():
-        current = warehouse.read_table(BRAND_MONTHLY_TABLE)
-    else:
-        current = warehouse.replace_table(BRAND_MONTHLY_TABLE, series.brand_monthly(stored))
+
+    def current_series() -> DataFrame:
+        if warehouse.table(BRAND_MONTHLY_TABLE).is_complete():
+            return warehouse.read_table(BRAND_MONTHLY_TABLE)
+        return warehouse.replace_table(BRAND_MONTHLY_TABLE, series.brand_monthly(stored))
+
+    current, touched = concurrently(spark, current_series, lambda: updates.touched_series_rows(stored, winners))
     # Both results read the table that is about to be replaced, so they are computed first.
-    changes = checkpoint(updates.series_changes(stored, winners, current))
+    changes = checkpoint(updates.series_changes(current, touched))
     warehouse.replace_table(BRAND_MONTHLY_TABLE, checkpoint(updates.apply_series_changes(current, changes)))
     return changes
