@@ -38,7 +38,7 @@ PRICE_SEGMENT = """CASE
 
 
 def without_nan(table: str) -> str:
-    numbers = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in ("selling_price", "km_driven"))
+    numbers = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("selling_price", "km_driven"))
     return f"(SELECT * REPLACE ({numbers}) FROM {table})"
 
 
