@@ -1,4 +1,4 @@
-"""The command line: the full run, and every single job by its name."""
+"""The command line: the full run, every single job by its name, and SQL over the tables."""
 
 import argparse
 import inspect
@@ -24,8 +24,10 @@ from lotmill.plans import (
     reports,
     scoring,
 )
+from lotmill.plans.stages import Run, run_stages
 from lotmill.session import build_session
 from lotmill.sources.files import Location
+from lotmill.sources.tables import register_views
 from lotmill.sources.warehouse import Warehouse
 from lotmill.streaming import listings, requests, updates
 from lotmill.streaming.runner import Pace
@@ -33,6 +35,9 @@ from lotmill.streaming.runner import Pace
 _BATCH_MODULES = (ingestion, cleaning, quality, features, forecasting, reports, estimates, modeling, scoring)
 _JOB_MODULES = (*_BATCH_MODULES, maintenance, full_run, listings, updates, requests)
 
+_ROWS_SHOWN = 100
+_CHARACTERS_SHOWN = 40
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions whose first parameters are `spark` and `data_dir`."""
@@ -64,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument(
         "--training-only-averages", action="store_true", help="keep held-out prices out of the models' features"
     )
+    query = argparse.ArgumentParser(add_help=False)
+    query.add_argument("--data", required=True, help="the folder of input tables, or the output of a run")
+    query.add_argument("--result", help="write the result to this new Parquet folder instead of showing its start")
     parser = argparse.ArgumentParser(prog="lotmill", description="Prepare, check, analyse and price used-car listings.")
     commands = parser.add_subparsers(required=True)
 
@@ -73,16 +81,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--skip-training", action="store_true", help="stop after the forecast tables")
     run.set_defaults(command=_run_stages)
 
-    job = commands.add_parser("job", parents=[rules], help="run one job")
+    job = commands.add_parser("job", parents=[query, rules], help="run one job")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="see the command jobs")
-    job.add_argument("--data", required=True, help="the folder of input tables, or the output of a run")
     job.add_argument("--output", help="the folder for what the job publishes")
-    job.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing its start")
     job.add_argument("--csv", help="for ingestion jobs: read this CSV file or folder")
     job.add_argument("--trained-in", help="for scoring jobs: use the model saved in this output folder")
     job.add_argument("--every", help='for streams: keep running, with a batch at this interval, such as "1 minute"')
     job.set_defaults(command=_run_job)
 
+    sql = commands.add_parser("sql", parents=[query], help="run Spark SQL, with each table under its name")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_run_sql)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -93,8 +103,8 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _run_stages(options: argparse.Namespace) -> None:
     spark = build_session()
-    run = full_run.Run(Location(spark, options.input), Warehouse(spark, options.output), _settings(options))
-    summary = full_run.run_stages(run, full_run.DATA_STAGES if options.skip_training else full_run.ALL_STAGES)
+    run = Run(Location(spark, options.input), Warehouse(spark, options.output), _settings(options))
+    summary = run_stages(run, full_run.DATA_STAGES if options.skip_training else full_run.ALL_STAGES)
     for name, outcome in summary["stages"].items():
         counts = ", ".join(f"{label}={value}" for label, value in outcome["counts"].items())
         print(f"{name:<16}{outcome['duration_sec']:>8.1f} s  {counts}")
@@ -118,11 +128,20 @@ def _run_job(options: argparse.Namespace) -> None:
         if parameter not in accepted:
             raise InputError(f"the job {options.name} does not take {flag}")
         arguments[parameter] = value
-    result = job(build_session(), options.data, **arguments)
-    if options.result:
-        result.write.parquet(options.result)
+    _deliver(job(build_session(), options.data, **arguments), options.result)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    register_views(spark, options.data)
+    _deliver(spark.sql(options.statement), options.result)
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path is None:
+        result.show(_ROWS_SHOWN, truncate=_CHARACTERS_SHOWN)
     else:
-        result.show(truncate=40)
+        result.write.parquet(path)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

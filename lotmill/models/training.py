@@ -143,8 +143,12 @@ def errors_by_brand(examples: DataFrame, model: PriceModel) -> DataFrame:
     """A model's errors per brand and overall, from one pass."""
     metrics = _error_metrics("bias", *_ACCURACY, rounded=True)
     scope = F.when(F.grouping("brand") == 0, "brand").otherwise("all").alias("scope")
-    errors = model.predict(examples).rollup("brand").agg(scope, F.count("*").alias("listing_count"), *metrics)
-    return errors.select("scope", "brand", "listing_count", "bias", *_ACCURACY)
+    # Spark's roll-up of no rows has no total, so one row without values goes along.
+    blank = small_frame(examples.sparkSession, [{}], "brand string")
+    predicted = model.predict(examples).unionByName(blank, allowMissingColumns=True)
+    errors = predicted.rollup("brand").agg(scope, F.count(TARGET).alias("listing_count"), *metrics)
+    reported = errors.where((F.col("scope") == "all") | (F.col("listing_count") > 0))
+    return reported.select("scope", "brand", "listing_count", "bias", *_ACCURACY)
 
 
 def correlations(examples: DataFrame) -> DataFrame:

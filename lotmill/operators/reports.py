@@ -29,14 +29,14 @@ def _listing_count() -> Column:
     return F.count("*").alias("listing_count")
 
 
-def price_by(listings: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
+def price_by(listings: DataFrame, keys: Sequence[Column | str], *more: Column, decimals: int = 0) -> DataFrame:
     """Number of listings and average price per group, with any further aggregates."""
-    return listings.groupBy(*keys).agg(_listing_count(), _mean("selling_price", "avg_price"), *more)
+    return listings.groupBy(*keys).agg(_listing_count(), _mean("selling_price", "avg_price", decimals), *more)
 
 
-def top_brands(listings: DataFrame, limit: int = 10) -> DataFrame:
+def top_brands(listings: DataFrame, limit: int = 10, decimals: int = 0) -> DataFrame:
     """The brands with the most listings, ranked; ties go to the first by code point."""
-    return top(price_by(listings, ["brand"]), [F.desc("listing_count"), "brand"], limit)
+    return top(price_by(listings, ["brand"], decimals=decimals), [F.desc("listing_count"), "brand"], limit)
 
 
 def most_expensive_models(listings: DataFrame, limit: int = 10, min_listings: int = 5) -> DataFrame:

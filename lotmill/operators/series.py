@@ -10,22 +10,10 @@ from lotmill.functions.dates import listing_day, month_label, month_number
 from lotmill.functions.listing import car_age
 from lotmill.functions.numbers import round_half_even
 from lotmill.operators.group_quantiles import grouped_quantiles
-from lotmill.schemas import require_columns
+from lotmill.schemas import BRAND_MONTHLY_SERIES, MONTHLY_SERIES, require_columns
 
 BRAND_MONTH = ["brand", "year_month"]
 
-MONTHLY_MEASURES = (
-    "avg_price",
-    "listing_count",
-    "avg_mileage",
-    "avg_car_age",
-    "median_price",
-    "min_price",
-    "max_price",
-    "std_price",
-)
-BRAND_MONTHLY_MEASURES = ("avg_price", "listing_count", "avg_mileage", "median_price")
-
 
 def with_month(listings: DataFrame) -> DataFrame:
     """The dated listings, with the number of their calendar `month`."""
@@ -37,7 +25,7 @@ def with_month(listings: DataFrame) -> DataFrame:
 def price_series(
     listings: DataFrame, keys: Sequence[str], measures: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Some of `MONTHLY_MEASURES` per key and `year_month`, to two decimals.
+    """Some measures of the monthly series per key and `year_month`, to two decimals.
 
     Without the median this is a single aggregate, which also runs on a stream.
     """
@@ -61,9 +49,9 @@ def price_series(
 
 def monthly(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The series of the whole market."""
-    return price_series(listings, [], MONTHLY_MEASURES, settings)
+    return price_series(listings, [], [name for name in MONTHLY_SERIES if name not in BRAND_MONTH], settings)
 
 
 def brand_monthly(listings: DataFrame) -> DataFrame:
     """The series of each brand."""
-    return price_series(listings, ["brand"], BRAND_MONTHLY_MEASURES)
+    return price_series(listings, ["brand"], [name for name in BRAND_MONTHLY_SERIES if name not in BRAND_MONTH])

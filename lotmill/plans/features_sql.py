@@ -44,15 +44,16 @@ SELECT listing_id, listing_id % 5 = 0 AS is_test,
     brand IN (SELECT brand FROM training) AS brand_seen, model IN (SELECT model FROM training) AS model_seen
 FROM stored_listings AS listing"""
 
+_VARIABLES = ["selling_price", *sql.MODEL_FEATURES]
+
 CORRELATIONS = f"""
 WITH examples AS (
-    SELECT listing_id, selling_price, year, km_driven, car_age, log_mileage, mileage_per_year,
-        brand_average_price, model_average_price, {", ".join(sql.CODES.values())}
-    FROM {sql.with_model_features("stored_listings")} WHERE log_mileage IS NOT NULL),
-cells AS (UNPIVOT examples ON COLUMNS(* EXCLUDE listing_id) INTO NAME variable VALUE value)
-SELECT a.variable AS variable_a, b.variable AS variable_b,
-    CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END
-        AS correlation,
-    count(*) AS listing_count
-FROM cells AS a JOIN cells AS b ON a.listing_id = b.listing_id AND a.variable < b.variable
-GROUP BY a.variable, b.variable"""
+    SELECT [{", ".join(_VARIABLES)}] AS numbers FROM {sql.with_model_features("stored_listings")}
+    WHERE log_mileage IS NOT NULL),
+variables AS (SELECT * FROM unnest({_VARIABLES}) WITH ORDINALITY AS names (name, position)),
+points AS (
+    SELECT a.name AS variable_a, b.name AS variable_b, numbers[a.position] AS x, numbers[b.position] AS y
+    FROM variables AS a JOIN variables AS b ON a.name < b.name LEFT JOIN examples ON true)
+SELECT variable_a, variable_b, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation,
+    count(x) AS listing_count
+FROM points GROUP BY variable_a, variable_b"""

@@ -1,21 +1,16 @@
 """The full run: ingestion, cleaning, validation, features, forecast tables and training, in order.
 
-Each stage reads the tables of the one before from the warehouse and replaces its own. The run
-summary is rewritten after every stage, so a run that stopped can go on from the stage it was in.
+Each stage reads the tables of those before it from the warehouse and replaces its own, so it can
+be repeated by itself.
 """
 
-import logging
-import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
-from lotmill.models.store import BEST_MODEL, manifest_of
+from lotmill.models.store import BEST_MODEL
 from lotmill.operators.cleaning import standardize_column_names
 from lotmill.operators.features import examples_of_features, model_examples
 from lotmill.operators.quality import validate
@@ -25,20 +20,14 @@ from lotmill.plans.forecasting import publish_series
 from lotmill.plans.ingestion import INGESTION_REPORT, load_lines, report_raw_table
 from lotmill.plans.modeling import METRICS_REPORT, publish_best_model
 from lotmill.plans.quality import VALIDATION_REPORT
+from lotmill.plans.stages import Counts, Run, Stage, run_stages
 from lotmill.schemas import LISTING, present
 from lotmill.session import small_frame
 from lotmill.sources import tables
 from lotmill.sources.deliveries import read_csv_lines
-from lotmill.sources.files import Location
 from lotmill.sources.scratch import materialize
 from lotmill.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-RUN_SUMMARY = "run_summary"
-
-Counts = dict[str, Any]
-
 _SERIES = (tables.MONTHLY_TABLE, tables.BRAND_MONTHLY_TABLE)
 _TABLE_KEYS = {
     tables.RAW_TABLE: ["row_no"],
@@ -55,42 +44,9 @@ _SUMMARY_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Run:
-    """What a run works on. The source is Parquet if its name says so, else a CSV file or folder."""
-
-    source: Location
-    warehouse: Warehouse
-    settings: Settings = DEFAULTS
-
-    def cleaned_listings(self) -> DataFrame:
-        cleaned = self.warehouse.read_table(tables.CLEANED_TABLE)
-        return cleaned.select(present(cleaned, LISTING))
-
-    def fingerprint(self) -> str:
-        """Changes when the settings do, or the name, size or time of any input file."""
-        reader = self.warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self.source.require("raw delivery").path)
-        digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return f"{digest} {self.settings}"
-
-
-@dataclass(frozen=True)
-class Stage:
-    """A stage's work, and the names of what it publishes."""
-
-    name: str
-    work: Callable[[Run], Counts]
-    tables: Sequence[str] = ()
-    csv_exports: Sequence[str] = ()
-    reports: Sequence[str] = ()
-    models: Sequence[str] = ()
-
-    def outputs(self, warehouse: Warehouse) -> dict[str, bool]:
-        """The path of each output, and whether it exists in full."""
-        folders = [*map(warehouse.table, self.tables), *map(warehouse.csv, self.csv_exports)]
-        files = [*map(warehouse.report, self.reports), *(manifest_of(warehouse.model(name)) for name in self.models)]
-        return {folder.path: folder.is_complete() for folder in folders} | {file.path: file.exists() for file in files}
+def _cleaned_listings(run: Run) -> DataFrame:
+    cleaned = run.warehouse.read_table(tables.CLEANED_TABLE)
+    return cleaned.select(present(cleaned, LISTING))
 
 
 def _ingest(run: Run) -> Counts:
@@ -110,25 +66,25 @@ def _clean(run: Run) -> Counts:
 
 
 def _validate(run: Run) -> Counts:
-    report = validate(run.cleaned_listings(), run.settings)
+    report = validate(_cleaned_listings(run), run.settings)
     run.warehouse.write_report(VALIDATION_REPORT, report.to_document())
     return {"checks_passed": report.passed, "checks_total": len(report.checks), "validation_status": report.status}
 
 
 def _engineer(run: Run) -> Counts:
-    listings = run.cleaned_listings()
+    listings = _cleaned_listings(run)
     width = len(publish_features(listings, run.warehouse, run.settings).columns)
     return {"total_features": width, "new_features": width - len(listings.columns)}
 
 
 def _build_series(run: Run) -> Counts:
-    monthly, by_brand = publish_series(run.cleaned_listings(), run.warehouse, run.settings)
+    monthly, by_brand = publish_series(_cleaned_listings(run), run.warehouse, run.settings)
     return {"monthly_records": monthly.count(), "brand_monthly_records": by_brand.count()}
 
 
 def _train(run: Run) -> Counts:
     if run.settings.training_only_averages:
-        examples = materialize(model_examples(run.cleaned_listings(), run.settings))
+        examples = materialize(model_examples(_cleaned_listings(run), run.settings))
     else:
         examples = examples_of_features(run.warehouse.read_table(tables.FEATURE_TABLE))
     comparison = publish_best_model(examples, run.warehouse, run.settings)
@@ -153,61 +109,11 @@ DATA_STAGES = (
 ALL_STAGES = (*DATA_STAGES, Stage("training", _train, reports=[METRICS_REPORT], models=[BEST_MODEL]))
 
 
-def run_stages(run: Run, stages: Sequence[Stage] = ALL_STAGES) -> dict[str, Any]:
-    """Run the stages in order and return the run summary. A failing stage is recorded, then raises.
-
-    If the warehouse holds an unfinished run of the same input and settings, the stages that it
-    completed are kept.
-    """
-    started = time.monotonic()
-    earlier = _earlier_summary(run.warehouse)
-    summary = {"input": run.source.path, "fingerprint": None, "status": "running", "stages": {}}
-
-    def record(**changes: Any) -> None:
-        outputs = {path: exists for stage in stages for path, exists in stage.outputs(run.warehouse).items()}
-        summary.update(changes, duration_sec=_seconds_since(started), outputs=outputs)
-        run.warehouse.write_report(RUN_SUMMARY, summary)
-
-    if run.source.exists():
-        summary["fingerprint"] = run.fingerprint()
-    resuming = earlier.get("status") != "success" and earlier.get("fingerprint", "") == summary["fingerprint"]
-    for stage in stages:
-        outcome = earlier.get("stages", {}).get(stage.name, {})
-        resuming = resuming and outcome.get("status") == "success" and all(stage.outputs(run.warehouse).values())
-        if resuming:
-            summary["stages"][stage.name] = {**outcome, "kept_from_earlier_run": True}
-            continue
-        logger.info("Starting stage %s", stage.name)
-        summary["stages"][stage.name] = outcome = {"status": "running"}
-        record()
-        stage_started = time.monotonic()
-        try:
-            outcome.update(counts=stage.work(run), status="success", duration_sec=_seconds_since(stage_started))
-        except Exception as error:
-            outcome.update(status="failed", error=str(error), duration_sec=_seconds_since(stage_started))
-            record(status="failed")
-            raise
-    record(status="success")
-    return summary
-
-
-def _earlier_summary(warehouse: Warehouse) -> dict[str, Any]:
-    """The last run's summary; empty if there was none, or if it stopped while writing it."""
-    try:
-        return warehouse.read_report(RUN_SUMMARY)
-    except (FileNotFoundError, ValueError):
-        return {}
-
-
-def _seconds_since(start: float) -> float:
-    return round(time.monotonic() - start, 2)
-
-
 def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Take the raw delivery through all six stages, and summarise the run in one row."""
-    summary = run_stages(_run_on_raw_table(spark, data_dir, output_dir, settings))
+    summary = run_stages(_run_on_raw_table(spark, data_dir, output_dir, settings), ALL_STAGES)
     counts = {name: value for outcome in summary["stages"].values() for name, value in outcome["counts"].items()}
     return small_frame(spark, [{**counts, "duration_sec": summary["duration_sec"]}], _SUMMARY_SCHEMA)
 

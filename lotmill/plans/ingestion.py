@@ -97,6 +97,12 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return ledger.read()
 
 
+def read_loaded(warehouse: Warehouse, table: str = LOADED_LISTINGS) -> DataFrame:
+    """The listings or malformed lines of the files in the ledger, without those of a run that stopped early."""
+    runs = AppendTable(warehouse.table(FILE_LEDGER)).batches()
+    return AppendTable(warehouse.table(table)).read(runs)
+
+
 def report_raw_table(raw: DataFrame, warehouse: Warehouse) -> dict[str, Any]:
     """Write and return the report of a raw table's size, column types, nulls and repeated rows."""
     columns = _profile_content(raw).collect()

@@ -48,7 +48,7 @@ def append_cleaned_batch(
         return known
     batch = table.next_batch()
     table.write(statistics.clean(numbered, settings).select(current.columns), batch)
-    return known.unionByName(table.read_batches([batch]).select(current.columns))
+    return known.unionByName(table.read([batch]))
 
 
 def merge_listing_updates(

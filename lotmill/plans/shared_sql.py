@@ -20,6 +20,16 @@ CODES = {
     "seller_type": "seller_type_encoded",
     "owner": "owner_type_encoded",
 }
+MODEL_FEATURES = (
+    "year",
+    "km_driven",
+    "car_age",
+    "mileage_per_year",
+    "log_mileage",
+    "brand_average_price",
+    "model_average_price",
+    *CODES.values(),
+)
 
 CAR_COLUMNS = "name, year, selling_price, km_driven, fuel, seller_type, transmission, owner"
 RAW_COLUMNS = f"{CAR_COLUMNS}, listing_date"
@@ -130,15 +140,5 @@ def with_model_features(table: str) -> str:
 # The prediction of the saved linear model for a row with the eleven features.
 SAVED_MODEL_PRICE = " + ".join(
     f"{1 if term == 'intercept' else term} * coalesce((SELECT weight FROM saved_model_terms WHERE term = '{term}'), 0)"
-    for term in (
-        "intercept",
-        "year",
-        "km_driven",
-        "car_age",
-        "mileage_per_year",
-        "log_mileage",
-        "brand_average_price",
-        "model_average_price",
-        *CODES.values(),
-    )
+    for term in ("intercept", *MODEL_FEATURES)
 )

@@ -45,6 +45,17 @@ LISTING_FEATURES = {
     "brand_monthly_listing_count": "bigint",
 }
 
+_SERIES = {"year_month": "string", "avg_price": "double", "listing_count": "bigint", "avg_mileage": "double"}
+MONTHLY_SERIES = {
+    **_SERIES,
+    "avg_car_age": "double",
+    "median_price": "double",
+    "min_price": "double",
+    "max_price": "double",
+    "std_price": "double",
+}
+BRAND_MONTHLY_SERIES = {"brand": "string", **_SERIES, "median_price": "double"}
+
 INCOMING_LISTING = {"message_id": "bigint", "received_at": "timestamp", **RAW_LISTING}
 LISTING_UPDATE = {"update_id": "bigint", "changed_at": "timestamp", **LISTING}
 

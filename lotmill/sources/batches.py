@@ -45,17 +45,17 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(self.folder(batch).path)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their number in a `batch` column."""
         reader = self.location.spark.read.option("basePath", self.location.path)
         return reader.parquet(*(self.folder(batch).path for batch in batches))
 
-    def read(self) -> DataFrame:
-        """All complete batches. Raises `MissingInputError` if there is none."""
-        batches = self.batches()
+    def read(self, only: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all complete batches, or of some. Raises `MissingInputError` if there is none."""
+        batches = self.batches() if only is None else only
         if not batches:
             raise MissingInputError(f"no complete batch found at {self.location}")
-        return self.read_batches(batches).drop(BATCH)
+        return self.read_numbered(batches).drop(BATCH)
 
 
 class UpsertTable:
@@ -97,7 +97,7 @@ class UpsertTable:
         return {part: batches for part, batches in parts.items() if batches}
 
     def _merged(self, parts: dict[AppendTable, list[int]]) -> DataFrame:
-        rows, *more = (part.read_batches(batches) for part, batches in parts.items())
+        rows, *more = (part.read_numbered(batches) for part, batches in parts.items())
         return self._merge(rows.unionByName(*more) if more else rows).drop(BATCH)
 
     def _compact_before(self, batch: int) -> None:

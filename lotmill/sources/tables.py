@@ -56,3 +56,19 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         location = table_location(spark, data_dir, CLEANED_TABLE)
     listings = spark.read.parquet(location.require(f"table {STORED_LISTINGS} or {CLEANED_TABLE}").path)
     return listings.select(present(listings, LISTING))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make a folder's plain Parquet tables available to SQL under their names, and return those."""
+    names = []
+    for child in sorted(Location(spark, data_dir).require("data folder").child_names()):
+        name = child.removesuffix(TABLE_SUFFIX)
+        if name != child and _holds_parquet(table_location(spark, data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")
+            names.append(name)
+    return names
+
+
+def _holds_parquet(location: Location) -> bool:
+    """False for what an unfinished write has left, and for a table that is kept in batches."""
+    return location.is_file() or any(name.endswith(TABLE_SUFFIX) for name in location.child_names())

@@ -1,5 +1,6 @@
 """Reading a feed, and running it into tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The state options are set on the session while a query starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 # By default Spark skips a file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -112,7 +116,7 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], p
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_options(spark):
+    with _STARTING, _state_options(spark):
         query = writer.option("checkpointLocation", warehouse.stream_progress(main.table.name).path).start()
     try:
         query.awaitTermination()

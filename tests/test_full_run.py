@@ -5,19 +5,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotmill import ForestSettings, Settings, Warehouse, cli
+from lotmill import ForestSettings, Settings, Warehouse, cli, schemas
 from lotmill.plans import cleaning_sql, full_run, reports, reports_sql
-from lotmill.plans.full_run import Run, Stage, run_stages
+from lotmill.plans.stages import Run, Stage, run_stages
 from lotmill.sources.files import Location
 from tests.support import assert_matches_sql, assert_same_records, records_of, rows, run_sql
 
-TABLES = (
-    "raw_car_listings",
-    "cleaned_car_listings",
-    "ml_features",
-    "monthly_forecasting_data",
-    "brand_monthly_forecasting_data",
-)
+TABLES = {
+    "raw_car_listings": {"row_no": "bigint"} | schemas.RAW_LISTING,
+    "cleaned_car_listings": schemas.LISTING | {"row_no": "bigint", "parsed_date": "date"},
+    "ml_features": schemas.LISTING | schemas.LISTING_FEATURES,
+    "monthly_forecasting_data": schemas.MONTHLY_SERIES,
+    "brand_monthly_forecasting_data": schemas.BRAND_MONTHLY_SERIES,
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,12 @@ def test_the_result_sums_up_the_published_outputs(finished, odd_dir):
     assert all(exists and Path(path).exists() for path, exists in summary["outputs"].items())
 
 
+def test_the_tables_have_their_declared_schemas(finished):
+    warehouse, _ = finished
+    for name, schema in TABLES.items():
+        assert warehouse.read_table(name).dtypes == list(schema.items())
+
+
 def test_reports_run_on_the_output_of_a_run(spark, finished, odd_dir):
     assert_matches_sql(reports.top_brands(spark, finished[0].root.path), odd_dir, reports_sql.TOP_BRANDS_FROM_RAW)
 
@@ -69,7 +75,7 @@ def test_a_run_that_broke_off_in_a_write_ends_like_an_uninterrupted_one(spark, f
 
     run = Run(Location(spark, odd_dir) / "raw_listings.parquet", BreakingWarehouse(spark, output_dir))
     with pytest.raises(Exception, match="made-up stop"):
-        run_stages(run)
+        run_stages(run, full_run.DATA_STAGES)
     assert not run.warehouse.table("ml_features").is_complete()
 
     audit = {row.pop("table_name"): row for row in rows(full_run.run_data_stages(spark, odd_dir, output_dir))}
@@ -156,6 +162,12 @@ def test_command_line_job_writes_its_result(command, spark, small_dir, output_di
     assert_matches_sql(spark.read.parquet(output_dir), small_dir, reports_sql.TOP_BRANDS)
 
 
+def test_command_line_sql_sees_the_tables_of_a_run(command, spark, finished, odd_dir, output_dir):
+    statement = reports_sql.TOP_BRANDS.replace("stored_listings", "ml_features")
+    assert command("sql", statement, "--data", finished[0].root, "--result", output_dir) == 0
+    assert_matches_sql(spark.read.parquet(output_dir), odd_dir, reports_sql.TOP_BRANDS_FROM_RAW)
+
+
 def test_command_line_names_faults_in_the_input(command, tmp_path, output_dir, capsys):
     assert command("run", "--input", tmp_path / "absent.csv", "--output", output_dir) == 1
     assert "absent.csv" in capsys.readouterr().err

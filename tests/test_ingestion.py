@@ -5,7 +5,6 @@ import pytest
 from lotmill.errors import MissingInputError
 from lotmill.operators.ingestion import ParsedFiles
 from lotmill.plans import ingestion
-from lotmill.sources.batches import AppendTable
 from lotmill.sources.deliveries import read_csv_lines
 from tests.support import add_file, listing, rows
 
@@ -62,10 +61,11 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, delivery, output_dir,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ParsedFiles, "ledger", stop)
         load()
+    assert ingestion.read_loaded(warehouse).count() == 4
     assert load() == load() == [(1, 0, 0, 1, 0), (2, 0, 1, 1, 0), (5, 1, 1, 3, 2)]
-    loaded = AppendTable(warehouse.table(ingestion.LOADED_LISTINGS)).read()
+    loaded = ingestion.read_loaded(warehouse)
     assert rows(loaded, "name") == [(None,), (None,), ("Bexano",), ("Orlik",), ("Tavik, red",)]
-    assert AppendTable(warehouse.table(ingestion.LOADED_MALFORMED_LINES)).read().count() == 2
+    assert ingestion.read_loaded(warehouse, ingestion.LOADED_MALFORMED_LINES).count() == 2
 
 
 def test_exporting_twice_leaves_each_listing_once(spark, tmp_path, output_dir, warehouse):
