@@ -33,20 +33,9 @@ def grouped_quantiles(
     """
     weight = F.col(copies) if copies else F.lit(1)
     values = rows.select(*keys, F.col(column).cast("double").alias("value"), weight.alias("copies")).dropna()
-    brackets = _first_brackets(values, keys, sorted(set(probabilities.values())))
-    value, low, high = map(F.col, ("value", "low", "high"))
-    while True:
-        known = Lookup.of(brackets, keys)
-        inside = attach(values, known).where(value.between(low, high))
-        too_full = (low < high) & (F.col("size") > task_max_rows(rows.sparkSession))
-        if known.frame.where(too_full).isEmpty():
-            break
-        inside = materialize(inside)
-        brackets = _divide(inside, keys, F.when(too_full, fine_cell(value, low, high)).otherwise(value))
-    settled = _divide(inside, keys, value)
-
-    fraction = F.greatest(F.col("position") - F.col("size") + 1, F.lit(0))
-    quantile = F.when(fraction == 0, low).otherwise(low * (1 - fraction) + F.col("next_value") * fraction)
+    settled = _narrow_to_one_value(_first_brackets(values, keys, sorted(set(probabilities.values()))), values, keys)
+    low, fraction = F.col("low"), F.col("position") - (F.col("size") - 1)
+    quantile = F.when(fraction <= 0, low).otherwise(low * (1 - fraction) + F.col("next_value") * fraction)
     named = [F.max(F.when(F.col("probability") == p, quantile)).alias(name) for name, p in probabilities.items()]
     return settled.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *named)
 
@@ -62,6 +51,22 @@ def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: list[
     return _choose_cells(searches, keys)
 
 
+def _narrow_to_one_value(brackets: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only the first step reads all values. Further ones read a copy of those that were still inside."""
+    value, low, high = map(F.col, ("value", "low", "high"))
+    too_full = (low < high) & (F.col("size") > task_max_rows(values.sparkSession))
+    join_keys = list(keys)
+    while True:
+        known = Lookup.of(brackets, join_keys)
+        inside = attach(values, known).where(value.between(low, high))
+        if known.frame.where(too_full).isEmpty():
+            return _divide(inside, keys, value)
+        inside = materialize(inside)
+        brackets = _divide(inside, keys, F.when(too_full, fine_cell(value, low, high)).otherwise(value))
+        join_keys = [*keys, "probability"]
+        values = inside.select(*join_keys, "value", "copies")
+
+
 def _divide(inside: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     """Narrower brackets, from the values inside the present ones."""
     return _choose_cells(_histogram(inside, keys, [*_SEARCH, cell.alias("cell")]), keys)
