@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotmill.config import VALID_VALUES, Settings
 from lotmill.functions.conditions import holds
-from lotmill.functions.text import fold, strip
+from lotmill.functions.text import fold, has_text
 from lotmill.schemas import LISTING_NOT_NULL, REQUIRED_REQUEST_FIELDS
 
 # Columns that no published listing may leave empty.
@@ -63,7 +63,7 @@ def quality_violations(settings: Settings) -> dict[str, Column]:
         "positive_price": F.col("selling_price") <= 0,
         "valid_year_range": ~F.col("year").between(settings.min_year, settings.max_year),
         "non_negative_mileage": F.col("km_driven") < 0,
-        "brand_not_empty": ~holds(strip(F.col("brand")) != ""),
+        "brand_not_empty": ~holds(has_text(F.col("brand"))),
         "valid_transmission": ~holds(is_valid("transmission")),
         "valid_fuel_type": ~holds(is_valid("fuel")),
         "no_critical_nulls": F.greatest(*(F.isnull(name) for name in CRITICAL_COLUMNS)),

@@ -24,6 +24,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(text: Column) -> Column:
+    """Whether there is anything but white space; null for null."""
+    return text.rlike(r"\P{IsWhite_Space}")
+
+
 def fold(text: Column) -> Column:
     """The form in which texts are equal if they differ only in case and outer white space."""
     return F.lower(strip(text))

@@ -39,7 +39,7 @@ class InlineCodes:
             for name, values in self.sorted_values.items()
             for code, value in enumerate(values)
         )
-        return small_frame(self.spark, records, "column_name string, value string, training_code int")
+        return small_frame(self.spark, records, "column_name string, value string, training_code int").coalesce(1)
 
 
 @dataclass(frozen=True)

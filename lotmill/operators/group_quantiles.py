@@ -41,12 +41,13 @@ def grouped_quantiles(
 
 
 def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: list[float]) -> DataFrame:
-    cells = _histogram(values, keys, [coarse_cell(F.col("value"), _CELL_WIDTH).alias("cell")])
-    searches = (
-        cells.withColumn("value_count", F.sum("size").over(Window.partitionBy(*keys)))
-        .withColumn("probability", F.explode(F.lit(probabilities)))
-        .withColumn("position", (F.col("value_count") - 1) * F.col("probability"))
-        .withColumn("next_value", F.lit(None).cast("double"))
+    cells = _histograms(values, keys, [], coarse_cell(F.col("value"), _CELL_WIDTH))
+    searches = cells.withColumn("probability", F.explode(F.lit(probabilities))).withColumns(
+        {
+            "value_count": F.col("total"),
+            "position": (F.col("total") - 1) * F.col("probability"),
+            "next_value": F.lit(None).cast("double"),
+        }
     )
     return _choose_cells(searches, keys)
 
@@ -69,23 +70,27 @@ def _narrow_to_one_value(brackets: DataFrame, values: DataFrame, keys: Sequence[
 
 def _divide(inside: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     """Narrower brackets, from the values inside the present ones."""
-    return _choose_cells(_histogram(inside, keys, [*_SEARCH, cell.alias("cell")]), keys)
+    return _choose_cells(_histograms(inside, keys, _SEARCH, cell), keys)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], cell: Sequence[Column | str]) -> DataFrame:
-    """A bounded number of cells per group, partitioned once for all the windows that follow."""
+def _histograms(values: DataFrame, keys: Sequence[str], search: Sequence[str], cell: Column) -> DataFrame:
+    """A histogram per group and search. The windows see its cells, of which there is a bounded number."""
     extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.sum("copies").alias("size")]
-    return values.groupBy(*keys, *cell).agg(*extent).repartition(*keys)
+    cells = values.groupBy(*keys, *search, cell.alias("cell")).agg(*extent).repartition(*keys)
+    rising = Window.partitionBy(*keys, *search).orderBy("low")
+    so_far, whole = (rising.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    return cells.withColumns(
+        {
+            "below": F.sum("size").over(so_far) - F.col("size"),
+            "total": F.sum("size").over(whole),
+            "next_low": F.lead("low").over(rising),
+        }
+    )
 
 
 def _choose_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each search's cell that holds its position, as its new bracket."""
-    rising = Window.partitionBy(*keys, "probability").orderBy("low")
-    position, size = F.col("position"), F.col("size")
-    placed = cells.withColumns(
-        {
-            "position": position - (F.sum(size).over(rising) - size),
-            "next_value": F.coalesce(F.lead("low").over(rising), "next_value"),
-        }
-    )
-    return placed.where((position >= 0) & (position < size)).select(*keys, *_SEARCH, "low", "high", "size")
+    position = F.col("position") - F.col("below")
+    chosen = cells.where((position >= 0) & (position < F.col("size")))
+    brackets = chosen.withColumns({"position": position, "next_value": F.coalesce("next_low", "next_value")})
+    return brackets.select(*keys, *_SEARCH, "low", "high", "size")

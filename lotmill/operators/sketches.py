@@ -11,7 +11,7 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.dates import month_label
 from lotmill.functions.fences import Fences
 from lotmill.functions.listing import price_segment
-from lotmill.functions.text import fold
+from lotmill.functions.text import fold, has_text
 from lotmill.operators.profiling import stack_records
 from lotmill.operators.quantiles import QUARTILES
 from lotmill.operators.series import with_month
@@ -28,12 +28,11 @@ def approx_quantiles(value: str, probabilities: float | Sequence[float], rank_er
     return F.percentile_approx(value, probabilities, math.ceil(_SAFETY_FACTOR / rank_error))
 
 
-def approx_distinct(value: str, relative_error: float) -> Column:
-    """Aggregate to the number of distinct non-null values, by HyperLogLog."""
+def distinct_sketch(value: str, relative_error: float) -> Column:
+    """Aggregate to a HyperLogLog sketch of the distinct non-null values."""
     log_registers = math.ceil(2 * math.log2(_SAFETY_FACTOR / relative_error))
     # The sketch takes no doubles and ignores empty text, so it is fed hashes.
-    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_registers))
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), log_registers)
 
 
 def _sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -82,7 +81,7 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "column_name": name,
             "total_rows": F.count("*"),
             "missing": F.count_if(F.isnull(name)),
-            "approx_distinct": approx_distinct(name, relative_error=0.05),
+            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(name, relative_error=0.05)),
             "approx_median": median(name),
         }
         for name in columns
@@ -90,21 +89,35 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _sketch(rows, stack_records(records))
 
 
-def monthly_quartiles(listings: DataFrame) -> DataFrame:
-    """Price quartiles within 1% in rank and model variety within 10%, per brand-month and per month."""
-    groups = with_month(listings).groupingSets([["brand", "month"], ["month"]], "brand", "month")
-    sketched = groups.agg(
+def monthly_quartiles(listings: DataFrame, rank_error: float = 0.01, variety_error: float = 0.1) -> DataFrame:
+    """Price quartiles and the number of models, per brand-month and per month.
+
+    Each listing is sketched once. A month's sketches are merged from those of its brands.
+    """
+    # A KLL sketch of size k is off in rank by about 2 / k.
+    size = math.ceil(2 * _SAFETY_FACTOR / rank_error)
+    brand_months = (
+        with_month(listings)
+        .groupBy("brand", "month")
+        .agg(
+            F.count("*").alias("listings"),
+            F.kll_sketch_agg_double("selling_price", size).alias("prices"),
+            distinct_sketch("model", variety_error).alias("models"),
+        )
+    )
+    merged = brand_months.groupingSets([["brand", "month"], ["month"]], "brand", "month").agg(
         F.when(F.grouping("brand") == 0, "brand").otherwise("all").alias("scope"),
-        F.count("*").alias("listing_count"),
-        approx_quantiles("selling_price", list(QUARTILES.values()), rank_error=0.01).alias("quartiles"),
-        approx_distinct("model", relative_error=0.1).alias("approx_models"),
+        F.sum("listings").alias("listing_count"),
+        F.kll_merge_agg_double("prices", size).alias("prices"),
+        F.hll_sketch_estimate(F.hll_union_agg("models")).alias("approx_models"),
     )
-    return sketched.select(
+    quartiles = zip(["q1", "median_price", "q3"], QUARTILES.values())
+    return merged.select(
         "scope",
         "brand",
         month_label(F.col("month")).alias("year_month"),
         "listing_count",
-        *(F.get("quartiles", index).alias(name) for index, name in enumerate(["q1", "median_price", "q3"])),
+        *(F.kll_sketch_get_quantile_double("prices", F.lit(p)).alias(name) for name, p in quartiles),
         "approx_models",
     )
 
@@ -114,7 +127,7 @@ def frequent_names(raw: DataFrame, min_share: float = 0.005, share_error: float
 
     A frequent-items sketch forgets rare names inside each task, so their long tail is never shuffled.
     """
-    names = raw.select(F.nullif(fold(F.col("name")), F.lit("")).alias("name_key")).dropna()
+    names = raw.where(has_text(F.col("name"))).select(fold(F.col("name")).alias("name_key"))
     most_that_qualify = math.ceil(1 / (min_share - share_error))
     # Merged or not, the sketch is off by at most 3.5 rows in as many as it tracks names.
     tracked = math.ceil(3.5 / (share_error / 2))

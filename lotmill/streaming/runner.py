@@ -137,7 +137,11 @@ def _pattern(location: Location) -> str:
 @contextmanager
 def _state_options(spark: SparkSession) -> Iterator[None]:
     """Set the state options that the session leaves open, for just as long as a query takes to copy them."""
-    unset = {key: value for key, value in _STATE_OPTIONS.items() if spark.conf.get(key, None) is None}
+    options = dict(_STATE_OPTIONS)
+    if spark.sparkContext.master.startswith("local"):
+        # Partitions of state are never coalesced, and Spark's default of 200 is far too many for one machine.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

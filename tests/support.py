@@ -74,10 +74,11 @@ def frame(spark, table, records):
 
 
 def add_file(data_dir, table, records):
-    """Add one Parquet file to an input table. Returns the data folder."""
+    """Add one Parquet file to an input table, all at once as streams require. Returns the data folder."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, records), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(as_arrow(table, records), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

@@ -69,12 +69,11 @@ def test_raw_profile(spark, data_dir):
             assert_quantile(values, found.approx_median, 0.5, 0.005)
 
 
-def test_brand_monthly_quartiles(spark, data_dir):
-    listings = load(data_dir, "stored_listings").dropna(subset="listing_date")
+def assert_monthly_quartiles(result, listings):
     months = listings["listing_date"].map("{:%Y-%m}".format)
     groups = {("brand", *key): group for key, group in listings.groupby(["brand", months])}
     groups |= {("all", None, month): group for month, group in listings.groupby(months)}
-    for found in estimates.approx_brand_monthly_medians(spark, data_dir).collect():
+    for found in result.collect():
         group = groups.pop((found.scope, found.brand, found.year_month))
         assert found.listing_count == len(group)
         assert found.approx_models == pytest.approx(group["model"].nunique(), rel=0.1, abs=2)
@@ -82,6 +81,21 @@ def test_brand_monthly_quartiles(spark, data_dir):
     assert not groups
 
 
+def test_brand_monthly_quartiles(spark, data_dir):
+    listings = load(data_dir, "stored_listings").dropna(subset="listing_date")
+    assert_monthly_quartiles(estimates.approx_brand_monthly_medians(spark, data_dir), listings)
+
+
+def test_brand_monthly_quartiles_of_groups_far_larger_than_their_sketches(spark):
+    listings = spark.range(300_000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 7)) AS brand",
+        "string(id % 50021) AS model",
+        "exp(id / 30000D) AS selling_price",
+        "make_date(2024, id % 2 + 1, 1) AS listing_date",
+    )
+    assert_monthly_quartiles(sketches.monthly_quartiles(listings), listings.toArrow().to_pandas())
+
+
 def assert_frequent_names(result, counts):
     total = counts.total()
     found = {name: (count, size) for name, count, size in result.collect()}

@@ -18,7 +18,7 @@ from lotmill.operators.features import model_examples
 from lotmill.plans import features_sql, modeling
 from lotmill.schemas import MODEL_FEATURES
 from lotmill.sources.scratch import materialize
-from tests.support import assert_same_records, column, frame, listing, rows, run_sql, table_of
+from tests.support import add_file, assert_same_records, column, frame, listing, rows, run_sql, table_of
 
 SMALL_FOREST = Settings(forest=ForestSettings(trees=10, max_depth=6))
 
@@ -151,6 +151,18 @@ def test_forest_predictions_cover_the_held_out_listings_within_the_training_rang
     assert found["predicted_price"].between(trained_on.min(), trained_on.max()).all()
 
 
+def test_the_forest_finds_a_planted_pattern_that_no_line_fits(spark, tmp_path):
+    prices = {"CNG": 9000.0, "Diesel": 1000.0, "Electric": 9000.0}
+    fuels = list(prices) * 100
+    stored = [listing(n, fuel=fuel, selling_price=prices[fuel], km_driven=n - 3.0) for n, fuel in enumerate(fuels)]
+    data_dir = add_file(tmp_path, "stored_listings", stored)
+    predicted = rows(modeling.forest_price_predictions(spark, data_dir, SMALL_FOREST), "listing_id", "predicted_price")
+    assert predicted == [(number, pytest.approx(prices[fuels[number]])) for number in range(5, 300, 5)]
+    leader = rows(modeling.forest_feature_importance(spark, data_dir, SMALL_FOREST))[0]
+    assert (leader["rank"], leader["feature"]) == (1, "fuel_type_encoded")
+    assert leader["importance"] == pytest.approx(1)
+
+
 def test_feature_importances_are_ranked_shares(spark, small_dir):
     ranking = rows(modeling.forest_feature_importance(spark, small_dir, SMALL_FOREST))
     shares = {row["feature"]: row["importance"] for row in ranking}

@@ -1,6 +1,9 @@
 """Streams end with the same tables however their input is ordered, divided or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,3 +73,29 @@ def test_rejected_requests_are_kept(spark, tmp_path, output_dir, warehouse):
     add_file(tmp_path, "saved_model_terms", [{"term": "intercept", "weight": 1.0}])
     requests.stream_score_requests(spark, add_file(tmp_path, "price_requests", [request(1, km_driven=-1)]), output_dir)
     assert rows(requests.REJECTED.read(warehouse)) == [request(1, km_driven=-1, reasons=["km_driven_out_of_range"])]
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path, output_dir, warehouse):
+    data_dir = add_file(tmp_path, "price_requests", [request(1)])
+    pace = Pace(interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(requests.stream_request_demand, spark, data_dir, output_dir, pace=pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert rows(requests.DEMAND.read(warehouse), "requests") == [(1,)]
+            add_file(data_dir, "price_requests", [request(2), request(3)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(running.result(), "requests") == [(3,)]
+
+
+def test_a_flood_of_one_message_lands_once_and_state_is_kept_on_disk(spark, tmp_path, output_dir, warehouse):
+    data_dir = add_file(tmp_path, "incoming_listings", [message(1)] * 30_000 + [message(2)])
+    options = spark.conf.getAll
+    assert rows(listings.stream_ingest_listings(spark, data_dir, output_dir), "message_id") == [(1,), (2,)]
+    assert list(Path(warehouse.stream_progress(listings.LANDED.name).path).rglob("*.changelog"))
+    assert spark.conf.getAll == options
