@@ -32,9 +32,9 @@ def parse_bodies(bodies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         faults[name] |= applies
     is_object = F.isnotnull("json")
     status = F.when(~is_object, "malformed").when(F.array_size("bad_fields") > 0, "invalid").otherwise("valid")
-    judged = typed.withColumn("bad_fields", labels_where({name: is_object & fault for name, fault in faults.items()}))
+    vetted = typed.withColumn("bad_fields", labels_where({name: is_object & fault for name, fault in faults.items()}))
     fields = [F.when(F.col("status") == "valid", F.col(name)).alias(name) for name in REQUEST_FIELDS]
-    return judged.withColumn("status", status).select("body_id", "status", "bad_fields", *fields)
+    return vetted.withColumn("status", status).select("body_id", "status", "bad_fields", *fields)
 
 
 def _with_json_fields(bodies: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from lotmill.session import concurrently
 from lotmill.sources import tables
 from lotmill.sources.batches import AppendTable
 from lotmill.sources.deliveries import read_csv_lines
+from lotmill.sources.scratch import materialize
 from lotmill.sources.warehouse import Warehouse
 
 MALFORMED_LINES = "malformed_lines"
@@ -88,7 +89,7 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         new_files = Lookup.of(unlisted, ["file_id"])
         if new_files.frame.isEmpty():
             return ledger.read()
-        lines = keep_listed(lines, new_files)
+        lines = materialize(keep_listed(lines, new_files))
     files = ParsedFiles(lines)
     concurrently(
         warehouse.spark, lambda: raw.write(files.listings(), run), lambda: malformed.write(files.malformed(), run)

@@ -29,7 +29,9 @@ def train_price_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train a linear model and a random forest, compare them on held-out listings, and save the better."""
-    comparison = publish_best_model(_examples(spark, data_dir, settings), Warehouse(spark, output_dir), settings)
+    # Two models take enough passes to repay a copy of the features; one does not.
+    examples = materialize(_examples(spark, data_dir, settings))
+    comparison = publish_best_model(examples, Warehouse(spark, output_dir), settings)
     sizes = {"train_samples": comparison.train_samples, "test_samples": comparison.test_samples}
     records = [
         {"model_name": name, **metrics, "is_best": name == comparison.best.name, **sizes}
@@ -105,5 +107,4 @@ def brand_depreciation_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """Features and prices, computed once for the several passes of fitting and testing."""
-    return materialize(model_examples(read_listings(spark, data_dir), settings))
+    return model_examples(read_listings(spark, data_dir), settings)

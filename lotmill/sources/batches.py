@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.errors import MissingInputError
-from lotmill.sources.files import Location
+from lotmill.sources.files import Location, replacing
 
 BATCH = "batch"
 
+# However small they are, reading more batches of changes than this is too slow.
+_MAX_CHANGES = 256
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -43,7 +46,7 @@ class AppendTable:
         return bool(self.batches())
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(self.folder(batch).path)
+        replacing(rows).parquet(self.folder(batch).path)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their number in a `batch` column."""
@@ -103,9 +106,10 @@ class UpsertTable:
     def _compact_before(self, batch: int) -> None:
         """Snapshot earlier batches only: the current one may still be replayed."""
         parts = self._live_parts(before=batch)
+        changes = parts.get(self._changes, [])
         sizes = {part: sum(part.folder(number).size_bytes() for number in parts[part]) for part in parts}
-        if sizes.get(self._changes, 0) > sizes.get(self._snapshots, 0):
-            self._snapshots.write(self._merged(parts), parts[self._changes][-1])
+        if sizes.get(self._changes, 0) > sizes.get(self._snapshots, 0) or len(changes) > _MAX_CHANGES:
+            self._snapshots.write(self._merged(parts), changes[-1])
 
 
 def last_write_wins(*keys: str) -> Merge:

@@ -3,11 +3,16 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lotmill.errors import MissingInputError
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its folder and marks it as complete, even on a cluster that turns such marks off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotmill.schemas import Schema, ddl
 from lotmill.session import concurrently
-from lotmill.sources.files import Location
+from lotmill.sources.files import Location, replacing
 from lotmill.sources.scratch import new_location
 from lotmill.sources.tables import TABLE_SUFFIX
 
@@ -60,7 +60,7 @@ class Warehouse:
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and whatever an unfinished write left of it. Returns it as written."""
         path = self.table(name).path
-        rows.write.mode("overwrite").parquet(path)
+        replacing(rows).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -72,7 +72,7 @@ class Warehouse:
 
     def replace_csv(self, name: str, rows: DataFrame) -> None:
         """Replace a folder of CSV files with headers. Null is written as nothing, empty text as ""."""
-        writer = rows.write.mode("overwrite").options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
+        writer = replacing(rows).options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
         writer.csv(self.csv(name).path)
 
     def read_csv(self, name: str, schema: Schema) -> DataFrame:

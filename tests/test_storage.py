@@ -21,6 +21,13 @@ def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, warehouse):
     assert rows(table.read(), "id") == [(0,), (1,), (2,)]
 
 
+def test_batches_count_on_a_cluster_that_writes_no_success_marks(spark, warehouse, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table = AppendTable(warehouse.table("numbers"))
+    table.write(spark.range(2), batch=0)
+    assert table.batches() == [0]
+
+
 def test_upserts_survive_replays_and_compaction(spark, warehouse):
     table = UpsertTable(warehouse.table("versions"), last_write_wins("key"), compact_every=2)
     expected = {}
