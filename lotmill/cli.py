@@ -145,5 +145,4 @@ def _deliver(result: DataFrame, path: str | None) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))

@@ -22,7 +22,12 @@ CLEANING_STATISTICS = "cleaning_statistics"
 def clean_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn a raw delivery into the cleaned table: distinct, complete, believable, dated and numbered."""
+    """Make a raw delivery fit for analysis: distinct, complete, believable, dated and numbered.
+
+    In order: drop exact repeats, derive brand and model, fill gaps with medians and modes, drop impossible
+    years, mileages and prices, cap outlying prices, correct categories, and repair dates. Ids count from 1
+    in order of delivery. Replaces and returns `cleaned_car_listings`, with a CSV and a report.
+    """
     cleaned, _ = publish_cleaned(read_table(spark, data_dir, RAW_LISTINGS), Warehouse(spark, output_dir), settings)
     return cleaned
 
@@ -40,7 +45,11 @@ def publish_cleaned(raw: DataFrame, warehouse: Warehouse, settings: Settings) ->
 
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every raw row: how many each step on the numbers and dates removes or changes."""
+    """Show where a delivery loses or changes rows during cleaning.
+
+    One row for each of the seven steps on numbers and dates, with the rows that enter it, leave it and are
+    altered by it.
+    """
     cleaner = DeliveryCleaner(read_table(spark, data_dir, RAW_LISTINGS), settings, keep=(*NUMBERS, "listing_date"))
     schema = "step_no int, step string, rows_in bigint, rows_out bigint, rows_changed bigint"
     return small_frame(spark, cleaner.step_counts(), schema)
@@ -49,7 +58,11 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str, settings: Settings
 def cleaning_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Report the medians, modes and price fences that cleaning learns, and save them for later batches."""
+    """Show the values that cleaning would put into a delivery, and save them for later batches.
+
+    One row of medians, modes, price quartiles and fences. `CleaningStatistics.from_document` reads the
+    saved report.
+    """
     raw = read_table(spark, data_dir, RAW_LISTINGS)
     statistics = DeliveryCleaner(raw, settings, keep=(*NUMBERS, *TEXTS)).statistics
     Warehouse(spark, output_dir).write_report(CLEANING_STATISTICS, statistics.to_document())
@@ -69,17 +82,28 @@ def cleaning_statistics(
 
 
 def drop_repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove exact repeats from a raw delivery, keeping the first of each and its number of copies."""
+    """Keep one of the rows that are equal in everything but `row_no`.
+
+    It has the lowest `row_no` and says how many `copies` there were. Text must match exactly, and null
+    equals null.
+    """
     return cleaning.drop_repeats(read_table(spark, data_dir, RAW_LISTINGS))
 
 
 def split_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a normalised brand and model from each free-text car name."""
+    """Get a brand and a model to group by out of what the seller typed.
+
+    One row per raw row: the name's first word and the rest, title-cased, or Unknown where there is none.
+    """
     return cleaning.split_names(read_table(spark, data_dir, RAW_LISTINGS)).select(ROW_NO, "brand", "model")
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill missing numbers with the median and missing categories with the mode, and report both."""
+    """Close the gaps in a delivery: numbers with the column's median, categories with its mode.
+
+    One row per raw row, with its number of `filled_cells`. The report names each column's fill value and
+    how often it was used.
+    """
     columns = [*NUMBERS, *CATEGORIES]
     raw = read_table(spark, data_dir, RAW_LISTINGS).select(ROW_NO, *columns)
     count_gaps = raw.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns)).first
@@ -94,7 +118,11 @@ def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str |
 def quarantine_invalid_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Separate raw listings with an impossible year, mileage or price from the rest, keeping the reasons."""
+    """Set aside the raw rows whose year, mileage or price is missing or cannot be true.
+
+    Writes `kept_listings` and `quarantined_listings`, which together are the input, and reports the
+    failures per rule. Returns the quarantined rows' numbers and reasons.
+    """
     warehouse = Warehouse(spark, output_dir)
     raw, problems = read_table(spark, data_dir, RAW_LISTINGS), range_problems(settings)
     _, quarantined = warehouse.replace_tables(
@@ -106,7 +134,10 @@ def quarantine_invalid_listings(
 
 
 def cap_price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drop listings without a positive price, and cap the other prices at the interquartile fences."""
+    """Pull extreme prices in to the interquartile fences, so that they cannot dominate averages.
+
+    One row per raw row with a positive price: the price as it was, as capped, and the fences.
+    """
     price = F.col("selling_price")
     priced = read_table(spark, data_dir, RAW_LISTINGS).where(price > 0)
     fences = cleaning.learn_fences(priced, settings)
@@ -115,17 +146,29 @@ def cap_price_outliers(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the categories to their valid spellings, replacing unknown values with the commonest valid one."""
+    """Reduce fuel, seller, transmission and owner to their valid values.
+
+    One row per raw row. A value that is valid apart from case and padding is respelt. Any other takes the
+    column's commonest valid value and counts in `replaced_cells`. Null stays null.
+    """
     raw = read_table(spark, data_dir, RAW_LISTINGS).select(ROW_NO, *CATEGORIES)
     return cleaning.fix_categories(raw, cleaning.learn_replacements(raw), count_as="replaced_cells")
 
 
 def repair_listing_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Parse listing dates, and give listings without a usable one a repeatable stand-in."""
+    """Give every raw row a listing date, so that none drops out of the monthly series.
+
+    A row without a real day written yyyy-MM-dd is marked `date_filled` and gets a stand-in that depends
+    only on its `row_no`.
+    """
     dated = cleaning.repair_dates(read_table(spark, data_dir, RAW_LISTINGS), ROW_NO, settings)
     return dated.select(ROW_NO, "parsed_date", F.isnull("parsed_date").alias("date_filled"), "listing_date")
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find a trustworthy price range per production year by reapplying the interquartile rule."""
+    """Find the range of ordinary prices for each production year.
+
+    Outliers widen the fences that are meant to catch them, so trimming is repeated until it removes
+    nothing. One row per year with its last fences, the rows kept and removed, and the mean of those kept.
+    """
     return trim_until_stable(read_table(spark, data_dir, RAW_LISTINGS), settings)

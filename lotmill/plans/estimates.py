@@ -8,26 +8,41 @@ from lotmill.sources.tables import RAW_LISTINGS, read_listings, read_table
 
 
 def approx_price_fences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate a delivery's price quartiles within 0.1% in rank, and count the prices outside their fences."""
+    """Estimate where a delivery's price outliers begin.
+
+    One row: the quartiles of the positive prices, within 0.1% in rank, their fences, and the exact count
+    outside those.
+    """
     return sketches.price_fences(read_table(spark, data_dir, RAW_LISTINGS), settings)
 
 
 def approx_price_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every listing a price segment from quartiles estimated within 0.1% in rank."""
+    """Put each listing in a price segment whose edges are estimated within 0.1% in rank."""
     return sketches.price_segments(read_listings(spark, data_dir))
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile a delivery in one scan: exact null counts, estimated distinct counts and medians."""
+    """Profile a delivery in one scan, without shuffling it.
+
+    One row per column: exact nulls, distinct values within 5%, and for numbers a median within 0.5% in
+    rank.
+    """
     content = read_table(spark, data_dir, RAW_LISTINGS).drop("row_no")
     return sketches.profile(content, content.columns)
 
 
 def approx_brand_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate price quartiles and model variety per brand and month, and per month overall."""
+    """Sketch the spread of prices and the choice of models in one scan.
+
+    One row per brand and month, and one per month for all brands. Quartiles are within 1% in rank, the
+    number of models within 10%.
+    """
     return sketches.monthly_quartiles(read_listings(spark, data_dir))
 
 
 def approx_top_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the car names that make up at least 0.5% of a delivery, despite its endless tail of rare ones."""
+    """Find the names that make up at least 0.5% of a delivery, without counting all the rare ones.
+
+    Names are stripped and lower-cased. Counts are within 0.1% of all names, and none below 0.4% appears.
+    """
     return sketches.frequent_names(read_table(spark, data_dir, RAW_LISTINGS))

@@ -18,7 +18,12 @@ CATEGORY_CODES = "category_codes"
 def engineer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the feature table: age, usage, logs, segments, price averages, codes and calendar features."""
+    """Add nineteen features to each stored listing, for models and reports.
+
+    They describe age and usage, price level and segment, the categories as codes, and the market in the
+    listing's month. Ages count to `settings.current_year`. Replaces and returns `ml_features`, with a CSV
+    and the table of codes.
+    """
     return publish_features(read_listings(spark, data_dir), Warehouse(spark, output_dir), settings)
 
 
@@ -34,17 +39,28 @@ def publish_features(listings: DataFrame, warehouse: Warehouse, settings: Settin
 
 
 def category_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the category codes of training beside those of scoring, to expose values on which they disagree."""
+    """Reveal category values that a model would misread when it scores a request.
+
+    Training numbers the values in the listings, scoring numbers the valid ones. One row per value in either
+    table with both codes, whether they agree, and how often it occurs.
+    """
     return compare_codes(read_listings(spark, data_dir), read_table(spark, data_dir, PRICE_REQUESTS))
 
 
 def holdout_price_averages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the brand and model price features from training listings only."""
+    """Give each listing brand and model averages that owe nothing to held-out prices.
+
+    A brand or model without training listings gets the mean of all of them, and is marked as not seen.
+    """
     priced = features.add_holdout_averages(read_listings(spark, data_dir), settings)
     is_test = is_held_out(settings).alias("is_test")
     return priced.select("listing_id", is_test, *AVERAGE_COLUMNS.values(), "brand_seen", "model_seen")
 
 
 def feature_price_correlations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Correlate the model features with price and with each other, to find strong and redundant ones."""
+    """Show which features follow the price, and which merely repeat each other.
+
+    One row per pair among the price and the eleven model features, with Pearson's coefficient; null if one
+    is constant.
+    """
     return correlations(features.model_examples(read_listings(spark, data_dir), settings))

@@ -16,13 +16,21 @@ from lotmill.sources.warehouse import Warehouse
 def prepare_forecast_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the monthly and the brand-monthly series. Returns the former, with each month's brand rows."""
+    """Publish price and demand per month, for the whole market and for each brand.
+
+    Replaces both tables and a CSV of each. Listings without a date and months without listings don't
+    appear. Returns the market's series with the number of `brand_rows` in each month.
+    """
     monthly, by_brand = publish_series(read_listings(spark, data_dir), Warehouse(spark, output_dir), settings)
     return monthly.join(by_brand.groupBy("year_month").agg(F.count("*").alias("brand_rows")), "year_month")
 
 
 def brand_monthly_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each brand's monthly series of price, demand and mileage."""
+    """Publish the series of each brand alone.
+
+    Replaces and returns one row per brand and month with listings: their number, mean and median price, and
+    mean mileage.
+    """
     by_brand = series.brand_monthly(read_listings(spark, data_dir))
     return Warehouse(spark, output_dir).replace_table(BRAND_MONTHLY_TABLE, by_brand)
 
@@ -37,26 +45,46 @@ def publish_series(listings: DataFrame, warehouse: Warehouse, settings: Settings
 
 
 def monthly_series_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Go from a raw delivery straight to the monthly series, using only real listing dates."""
+    """Preview the market's monthly series for a delivery, without publishing anything.
+
+    Numbers are cleaned as in `clean_listings`. Rows without a real date are left out, so no stand-in date
+    blurs a month.
+    """
     raw = read_table(spark, data_dir, RAW_LISTINGS)
     return series.monthly(DeliveryCleaner(raw, settings, keep=(*NUMBERS, "listing_date")).survivors(), settings)
 
 
 def brand_month_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sparse brand series into a gap-free panel with past demand and the last known price."""
+    """Lay out each brand's history without gaps, as forecasting models need it.
+
+    One row per month from the brand's first to the table's last, with the last known price and the demand
+    one month, twelve months and a quarter before.
+    """
     return forecasting.demand_panel(read_listings(spark, data_dir))
 
 
 def forecast_brand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each brand's monthly listing count for the next six months from its trend and season."""
+    """Predict how many listings each brand will have in each of the next six months.
+
+    The fit is a straight line plus an effect of the month of the year, never below 0. Brands with under 24
+    months of history get no rows.
+    """
     return forecasting.forecast_demand(read_listings(spark, data_dir))
 
 
 def backtest_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay one-month-ahead forecasts of each brand's average price, beside a last-value baseline."""
+    """Find out whether a trend would have predicted a brand's prices better than its last value.
+
+    One row per brand and month with listings in at least six of the twelve months before: the actual mean
+    price and both forecasts from those months.
+    """
     return forecasting.backtest_prices(read_listings(spark, data_dir))
 
 
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a monthly price index that is free of changes in which cars are listed."""
+    """Measure how prices move for the same brand, model and age.
+
+    The plain average also rises when dearer cars are listed. One row per month with that average and an
+    index that starts at 100.
+    """
     return mix_adjusted_index(read_listings(spark, data_dir))

@@ -28,9 +28,12 @@ _POSITION_COLUMNS = ("file_id", "line_no", "row_no")
 def ingest_listing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Load CSV files with varying headers into the typed raw table, setting malformed lines aside.
+    """Read each delivered CSV file by its own header into one typed raw table.
 
     The files come from the table of file lines or, if `csv_path` is given, from that file or folder.
+    Markers such as NA, and numbers that cannot be read, become null. A line with broken quoting or too many
+    fields goes to `malformed_lines`, so one bad line never fails a load. Replaces and returns
+    `raw_car_listings`, and reports its size, types, nulls and repeats.
     """
     warehouse = Warehouse(spark, output_dir)
     raw = load_lines(_delivered_lines(spark, data_dir, csv_path), warehouse)
@@ -41,22 +44,37 @@ def ingest_listing_files(
 def ingest_new_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
-    """Append the delivered files that are not loaded yet, and return the ledger of all loaded files."""
+    """Load only those of the offered files that no earlier run has loaded.
+
+    Senders offer old files again, and a run may stop at any point; each file still ends up in `read_loaded`
+    once. Returns the ledger, which says for each file how many lines were loaded, empty or malformed.
+    """
     return load_new_files(_delivered_lines(spark, data_dir, csv_path), Warehouse(spark, output_dir))
 
 
 def audit_file_headers(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Show which header fields of each delivered file are used, repeated or unknown, and what it lacks."""
+    """Explain how loading will understand each file's header, to catch a sender's mistakes early.
+
+    One row per file and header field, with its standardised name, whether it is used, repeated or unknown,
+    and the expected columns that the file lacks.
+    """
     return audit_headers(_delivered_lines(spark, data_dir, csv_path))
 
 
 def profile_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inspect a raw delivery before cleaning: column types, missing values and repeated rows."""
+    """Show how much cleaning a delivery needs.
+
+    One row per column with its type and nulls, beside the totals of rows, nulls and exact repeats.
+    """
     return _profile_content(tables.read_table(spark, data_dir, tables.RAW_LISTINGS))
 
 
 def export_and_reload_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the stored listings as a table and as CSV, and return what reading the CSV back gives."""
+    """Hand out the stored listings as a table and as CSV, and prove that the CSV loses nothing.
+
+    Returns the listings as read back from the CSV. Quotes, line breaks and the difference between null and
+    empty text all survive.
+    """
     warehouse = Warehouse(spark, output_dir)
     listings = tables.read_listings(spark, data_dir)
     concurrently(

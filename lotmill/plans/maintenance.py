@@ -54,7 +54,11 @@ def append_cleaned_batch(
 def merge_listing_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert dealers' latest usable versions into a copy of the stored listings, setting unusable ones aside."""
+    """Apply dealers' changes to a copy of the stored listings.
+
+    Each listing's latest usable update replaces it whole, or adds it; the order of arrival doesn't matter.
+    Replaces and returns `merged_listings`, and keeps `unusable_updates` with their reasons.
+    """
     feed = read_table(spark, data_dir, LISTING_UPDATES)
     merged, _ = Warehouse(spark, output_dir).replace_tables(
         {

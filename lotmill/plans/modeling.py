@@ -28,7 +28,11 @@ _COMPARISON_SCHEMA = (
 def train_price_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train a linear model and a random forest, compare them on held-out listings, and save the better."""
+    """Fit a linear model and a random forest to the prices, and keep the one that tests better.
+
+    Listings whose id is divisible by five are held out. Saves the model with the higher R² on them, the
+    linear one on a tie, and a metrics report. Returns one row of errors per model.
+    """
     # Two models take enough passes to repay a copy of the features; one does not.
     examples = materialize(_examples(spark, data_dir, settings))
     comparison = publish_best_model(examples, Warehouse(spark, output_dir), settings)
@@ -49,19 +53,23 @@ def publish_best_model(examples: DataFrame, warehouse: Warehouse, settings: Sett
 
 
 def split_train_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split the listings that have all features at random, but repeatably, into 80% training and 20% test."""
+    """Draw exactly a fifth of the listings, rounded up, as a test set.
+
+    One row per listing whose features are defined. The draw depends only on the ids and the seed, and stays
+    fair even if ids follow a pattern.
+    """
     mileages = read_listings(spark, data_dir).select("listing_id", "km_driven")
     return training.random_split(with_defined_features(mileages), settings)
 
 
 def linear_price_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit the linear model on the training listings, and price each held-out listing with it."""
+    """Show what the linear model, fitted without them, makes of each held-out listing's price."""
     train, test = training.holdout_split(_examples(spark, data_dir, settings), settings)
     return LinearModel.fit(train).predict(test).select(*_PREDICTION_COLUMNS)
 
 
 def forest_price_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit the random forest on the training listings, and price each held-out listing with it."""
+    """Show what the random forest, fitted without them, makes of each held-out listing's price."""
     train, test = training.holdout_split(_examples(spark, data_dir, settings), settings)
     return ForestModel.fit(train, settings=settings).predict(test).select(*_PREDICTION_COLUMNS)
 
@@ -76,7 +84,10 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def cross_validate_linear_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how stable the linear model's errors are, by five-fold cross-validation."""
+    """Show how much the linear model's errors depend on which listings are held out.
+
+    Listings fall into five folds by id. One row per fold, with the errors on it of a fit to the others.
+    """
     return training.cross_validate_linear(_examples(spark, data_dir, settings), settings)
 
 
@@ -96,13 +107,21 @@ def measure_average_leakage(spark: SparkSession, data_dir: str, settings: Settin
 def evaluate_saved_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trained_in: str | None = None
 ) -> DataFrame:
-    """Measure the saved model's error per brand and overall, to see where it needs retraining."""
+    """Show for which brands the saved model has gone stale.
+
+    One row per brand and one overall, with the bias and the errors of its predictions for the stored
+    listings.
+    """
     model = read_saved_model(spark, data_dir, trained_in)
     return training.errors_by_brand(model_examples(read_listings(spark, data_dir), settings, keep=["brand"]), model)
 
 
 def brand_depreciation_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one linear model per brand of how log price falls with age and mileage."""
+    """Estimate how fast each brand loses value.
+
+    One row per brand with at least 30 dated listings: the change in log price per year of age and per
+    10,000 km, and how well that fits.
+    """
     return fit_depreciation(read_listings(spark, data_dir))
 
 

@@ -24,7 +24,11 @@ _CHECKS_SCHEMA = (
 def validate_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the eight quality checks on the stored listings and on the dealer feed, with a report for each."""
+    """Check whether the stored listings and the dealer feed are fit to publish.
+
+    One row per table and check, eight each, with its violations and PASS or FAIL; also one JSON report per
+    table. A failed check is a finding and raises nothing.
+    """
     warehouse = Warehouse(spark, output_dir)
     datasets = {
         tables.STORED_LISTINGS: tables.without_nan(tables.read_listings(spark, data_dir)),
@@ -40,14 +44,22 @@ def validate_listings(
 
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the dealer feed against the listing table's types, not-null constraints and primary key."""
+    """Find out whether the dealer feed could be loaded into the listing table as it is.
+
+    One row per not-null column and one for the primary key, with the violations and the first update at
+    fault. Raises `SchemaError` if columns or types differ.
+    """
     return quality.constraint_violations(read_table(spark, data_dir, LISTING_UPDATES))
 
 
 def flag_rule_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Split the dealer feed into accepted and quarantined updates, and name the rules that each bad one breaks."""
+    """Keep bad dealer updates away from the good ones, and say what is wrong with each.
+
+    Every distinct update goes to either `accepted_updates` or `quarantined_updates`. Returns the latter's
+    ids with their `failed_rules`.
+    """
     updates, rules = read_table(spark, data_dir, LISTING_UPDATES).distinct(), quality_violations(settings)
     _, quarantined = Warehouse(spark, output_dir).replace_tables(
         {
@@ -59,10 +71,18 @@ def flag_rule_violations(
 
 
 def find_duplicate_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace a failed id check to the listing ids that repeat, and tell redeliveries from real versions."""
+    """Explain a failed id check on the dealer feed.
+
+    One row per listing id that repeats, null included. Its `versions` are distinct updates; its other rows
+    are mere redeliveries.
+    """
     return quality.duplicate_ids(read_table(spark, data_dir, LISTING_UPDATES))
 
 
 def invalid_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the category values in a raw delivery that match no valid value, with how often each occurs."""
+    """Show which category values cleaning would have to replace, so that their sources can be fixed.
+
+    One row per column and such value, stripped and lower-cased, ranked by frequency and with the first row
+    that has it.
+    """
     return invalid_categories(read_table(spark, data_dir, RAW_LISTINGS))

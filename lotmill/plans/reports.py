@@ -18,7 +18,11 @@ WATCHED_BRANDS = ("Velmora", "Korvane", "Tessarro", "Ondrixa", "Halvenn")
 
 
 def summarize_stored_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the data summary: row count, columns, numeric statistics and the commonest category values."""
+    """Give an overview of the stored listings, as rows and as a JSON report.
+
+    One row per column and statistic: the row count, the centre and spread of each number, and the variety
+    and five commonest values of brand and each category.
+    """
     summary = reports.summarize(read_listings(spark, data_dir))
     Warehouse(spark, output_dir).write_report("data_summary", summary)
     records = [{"column_name": "all", "statistic": "total_records", "value": summary["total_records"]}]
@@ -32,72 +36,76 @@ def summarize_stored_listings(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten brands with the most listings, and their average price."""
+    """Rank the ten biggest brands by their number of listings, with their mean price."""
     return reports.top_brands(read_listings(spark, data_dir))
 
 
 def top_brands_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Go from a raw delivery straight to the ten biggest brands and their average cleaned price."""
+    """Rank the ten biggest brands of a delivery as they would be after cleaning, without publishing it."""
     raw = read_table(spark, data_dir, RAW_LISTINGS)
     return reports.top_brands(DeliveryCleaner(raw, settings, keep=(*NUMBERS, "brand")).survivors())
 
 
 def most_expensive_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten cars with the highest average price among those with at least five listings."""
+    """Rank the ten dearest models by mean price, leaving out those with under five listings."""
     return reports.most_expensive_models(read_listings(spark, data_dir))
 
 
 def price_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare listing counts and average, lowest and highest price across fuel types."""
+    """Report each fuel's listings and its mean, lowest and highest price, dearest first."""
     return reports.by_fuel(read_listings(spark, data_dir))
 
 
 def price_by_production_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how price and mileage change with the production year."""
+    """Report each production year's listings, mean price and mean mileage, newest first."""
     return reports.by_production_year(read_listings(spark, data_dir))
 
 
 def price_by_transmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare listing counts, price and mileage between transmission types."""
+    """Report each transmission's listings, mean price and mean mileage."""
     return reports.by_transmission(read_listings(spark, data_dir))
 
 
 def price_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how ownership history bears on the average price."""
+    """Report the listings and mean price for each ownership history, dearest first."""
     return reports.by_owner(read_listings(spark, data_dir))
 
 
 def price_by_mileage_bucket(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Relate mileage buckets to average price and car age."""
+    """Report the listings, mean price and mean age from low to very high mileage."""
     return reports.by_mileage_bucket(read_listings(spark, data_dir), settings)
 
 
 def price_segment_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Describe the four price segments by size, average mileage and average age."""
+    """Report what each quarter of the price range buys: its listings, mean mileage and mean age."""
     return reports.by_price_segment(read_listings(spark, data_dir), settings)
 
 
 def monthly_listing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the monthly trend of listing count and average price."""
+    """Report each month's listings and mean price, oldest first."""
     return reports.monthly_trend(read_listings(spark, data_dir))
 
 
 def brand_trend_over_time(spark: SparkSession, data_dir: str, brands: Sequence[str] = WATCHED_BRANDS) -> DataFrame:
-    """Follow monthly listing count and average price for some brands."""
+    """Report the listings and mean price of some brands month by month. Spellings must match exactly."""
     return reports.brand_trend(read_listings(spark, data_dir), brands)
 
 
 def price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the 50-bin histograms of price and of log price."""
+    """Count the listings in 50 equal bins of price, and of log price, empty bins included."""
     measures = {"price": F.col("selling_price"), "log_price": F.log1p("selling_price")}
     return reports.histograms(read_listings(spark, data_dir), measures)
 
 
 def price_box_stats_by_fuel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give box-plot statistics of price per fuel type: quartiles, whiskers and outlier counts."""
+    """Report each fuel's price quartiles, whiskers and numbers of outliers, ready for a box plot."""
     return outliers.box_statistics(read_listings(spark, data_dir), "fuel", settings)
 
 
 def find_underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each brand's ten listings priced furthest below the median of comparable cars."""
+    """Point out likely bargains, or likely mistakes.
+
+    Per brand, the ten listings with the lowest ratio of price to the median of the same model and
+    production year, where at least five are listed.
+    """
     return outliers.underpriced(read_listings(spark, data_dir))

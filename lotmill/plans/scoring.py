@@ -26,7 +26,11 @@ def score_price_requests(
     settings: Settings = DEFAULTS,
     trained_in: str | None = None,
 ) -> DataFrame:
-    """Answer the valid price requests with the saved model, and keep the others with their reasons."""
+    """Quote a price for each request that is complete and in range.
+
+    Writes `price_answers` and `rejected_requests`, both with the requests' fields, and returns one row per
+    request. Raises `MissingInputError` without a saved model.
+    """
     model = read_saved_model(spark, data_dir, trained_in)
     asked = read_table(spark, data_dir, PRICE_REQUESTS)
     answers, rejected = _publish_answers(asked, model, Warehouse(spark, output_dir), settings)
@@ -54,7 +58,11 @@ def score_request_bodies(
 def train_and_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save the better price model, then load it from storage and answer all valid requests."""
+    """Retrain, then quote a price for each valid request.
+
+    Scoring loads the winning model from storage, as any later job would. Writes what `train_price_models`
+    and `score_price_requests` do.
+    """
     warehouse = Warehouse(spark, output_dir)
     asked = read_table(spark, data_dir, PRICE_REQUESTS)
     train_price_models(spark, data_dir, warehouse.root.path, settings)
@@ -66,25 +74,37 @@ def train_and_score_requests(
 def score_with_market_averages(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trained_in: str | None = None
 ) -> DataFrame:
-    """Score requests with their brand's and model's real average prices, beside the fixed default."""
+    """Show how quotes would change if scoring looked up each request's brand and model.
+
+    One row per valid request: the two real averages, the usual `default_price`, and the `market_price` with
+    those averages.
+    """
     model = read_saved_model(spark, data_dir, trained_in)
     asked = read_table(spark, data_dir, PRICE_REQUESTS)
     return scoring.compare_with_market(asked, read_listings(spark, data_dir), model, settings)
 
 
 def build_request_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn valid price requests into the eleven model features, exactly as scoring uses them."""
+    """Show the eleven numbers that the model receives for each valid request."""
     valid = requests.valid_requests(read_table(spark, data_dir, PRICE_REQUESTS), settings)
     return requests.add_request_features(valid, settings).select("request_id", *MODEL_FEATURES)
 
 
 def parse_request_bodies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Parse JSON price requests into typed rows, and name the fields that make a request invalid."""
+    """Check JSON request bodies against the request schema. No body can fail the job.
+
+    One row per body: valid with its typed fields, invalid with its `bad_fields`, or malformed if it is not
+    exactly one JSON object.
+    """
     return requests.parse_bodies(read_table(spark, data_dir, REQUEST_BODIES), settings)
 
 
 def request_problem_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count why price requests are rejected, and how often an unknown category is scored as the default."""
+    """Show what callers get wrong.
+
+    One row per field and problem, with its number and share of requests. Missing and out-of-range values
+    reject a request; an unknown category is scored as code 0.
+    """
     return requests.problem_report(read_table(spark, data_dir, PRICE_REQUESTS), settings)
 
 

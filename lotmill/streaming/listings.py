@@ -28,7 +28,7 @@ _SERIES_MEASURES = ("listing_count", "avg_price", "min_price", "max_price", "std
 def stream_ingest_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land the feed of new listings in a raw table, each message exactly once."""
+    """Append each message of the feed to a raw table once, however often and late it is redelivered."""
     received_day = utc_day(F.col("received_at")).alias("received_day")
     landed = _messages(spark, data_dir, pace).select("message_id", "received_at", received_day, *RAW_LISTING)
     return run_stream(landed, Warehouse(spark, output_dir), [Sink(LANDED)], pace)
@@ -73,7 +73,7 @@ def stream_clean_listings(
 def stream_brand_monthly_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the brand-monthly series current as listings stream in, correcting past months for late ones."""
+    """Upsert price and demand per brand and month as listings arrive. A late one updates its own month."""
     series = price_series(read_feed(spark, data_dir, STORED_LISTINGS, LISTING, pace), ["brand"], _SERIES_MEASURES)
     return run_stream(series, Warehouse(spark, output_dir), [Sink(BRAND_SERIES)], pace)
 

@@ -27,7 +27,10 @@ def stream_score_requests(
     pace: Pace = CATCH_UP,
     trained_in: str | None = None,
 ) -> DataFrame:
-    """Answer price requests continuously with the saved model, each exactly once."""
+    """Append a quote for each valid request as it arrives, and keep the others with their reasons.
+
+    The model is loaded at the start, which fails if there is none.
+    """
     model = read_saved_model(spark, data_dir, trained_in)
     feed = read_feed(spark, data_dir, PRICE_REQUESTS, PRICE_REQUEST, pace)
     sinks = [
@@ -44,6 +47,6 @@ def stream_request_demand(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Track price requests per brand and hour, as a live signal of demand and of rejected traffic."""
+    """Count all and valid price requests per UTC hour and brand, to show interest as it builds."""
     demand = hourly_demand(read_feed(spark, data_dir, PRICE_REQUESTS, PRICE_REQUEST, pace), settings)
     return run_stream(demand, Warehouse(spark, output_dir), [Sink(DEMAND)], pace)

@@ -39,7 +39,7 @@ def stream_quality_monitor(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep running daily counts of quality-rule violations on the dealer feed."""
+    """Count, per UTC day, the dealer updates that break each quality rule. Each update counts once."""
     checked = _feed(spark, data_dir, pace).select("update_id", "changed_at", *CRITICAL_COLUMNS)
     daily = daily_violations(without_redeliveries(checked, "update_id"), settings)
     return run_stream(daily, Warehouse(spark, output_dir), [Sink(DAILY_QUALITY)], pace)
