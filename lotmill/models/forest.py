@@ -11,13 +11,13 @@ from typing import Any, ClassVar
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.errors import NoTrainingDataError
 from lotmill.schemas import MODEL_FEATURES, TARGET, present
-from lotmill.session import concurrently
+from lotmill.session import concurrently, heap_mb
 from lotmill.sources.files import Location
 from lotmill.sources.scratch import checkpoint
 
@@ -29,8 +29,12 @@ _ROWS_PER_TASK = 250_000
 # Each grove caches the training rows while it is fitted, so only enough run at once to keep the cores this busy.
 _TASKS_PER_CORE = 2
 
+# The heap that a grove may need while it grows.
+_HEAP_MB_PER_GROVE = 512
+
 # Memory for the split statistics of one pass, shared among the running groves. More of it means fewer passes.
-_STATISTICS_MB = 512
+_MAX_STATISTICS_MB = 512
+_STATISTICS_HEAP_SHARE = 1 / 16
 
 # Rows that are close in these features take the same paths through the trees, which then stay in the CPU's cache.
 _LOCALITY = ("year", "model_average_price", "km_driven")
@@ -63,8 +67,8 @@ class ForestModel:
         laid_out = _with_similar_rows_together(examples.repartition(tasks, "listing_id"), "listing_id")
         training = checkpoint(_assemble(laid_out, features).select("_vector", TARGET))
         spark = examples.sparkSession
-        running = min(_GROVES, math.ceil(spark.sparkContext.defaultParallelism * _TASKS_PER_CORE / tasks))
-        fits = [partial(estimator.fit, training) for estimator in _estimators(settings, _STATISTICS_MB // running)]
+        running, statistics_mb = _resources(spark, tasks)
+        fits = [partial(estimator.fit, training) for estimator in _estimators(settings, statistics_mb)]
         return cls(tuple(features), tuple(concurrently(spark, *fits, at_most=running)), (lowest, highest))
 
     def predict(self, rows: DataFrame, output: str = "predicted_price") -> DataFrame:
@@ -97,6 +101,14 @@ class ForestModel:
         return cls(tuple(features), tuple(concurrently(folder.spark, *reads)), tuple(parameters["price_range"]))
 
 
+def _resources(spark: SparkSession, tasks: int) -> tuple[int, int]:
+    """How many groves to fit at once, and the megabytes of split statistics for each. Neither changes the trees."""
+    heap = heap_mb(spark)
+    for_cores = math.ceil(spark.sparkContext.defaultParallelism * _TASKS_PER_CORE / tasks)
+    running = min(_GROVES, for_cores, math.ceil(heap / _HEAP_MB_PER_GROVE))
+    return running, int(min(_MAX_STATISTICS_MB, heap * _STATISTICS_HEAP_SHARE) / running)
+
+
 def _estimators(settings: Settings, statistics_mb: int) -> list[RandomForestRegressor]:
     """One estimator per grove. MLlib adds partition numbers to a seed, so the groves' seeds lie far apart."""
     shape, seeds = settings.forest, random.Random(settings.seed)

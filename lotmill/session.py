@@ -26,6 +26,11 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lotmill").config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def heap_mb(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM may use, in megabytes."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

@@ -172,11 +172,13 @@ def test_feature_importances_are_ranked_shares(spark, small_dir):
     assert shares["model_average_price"] > shares["seller_type_encoded"]
 
 
-def test_the_forest_does_not_depend_on_the_layout_of_its_input(examples):
+def test_the_forest_depends_neither_on_the_layout_of_its_input_nor_on_memory(examples, monkeypatch):
     def predictions(laid_out):
         return rows(ForestModel.fit(laid_out, settings=SMALL_FOREST).predict(examples))
 
-    assert predictions(examples) == predictions(examples.repartition(5).sortWithinPartitions("km_driven"))
+    expected = predictions(examples)
+    monkeypatch.setattr("lotmill.models.forest.heap_mb", lambda _: 16)
+    assert predictions(examples.repartition(5).sortWithinPartitions("km_driven")) == expected
 
 
 def test_saving_replaces_the_model_and_loading_predicts_the_same(examples, warehouse):
