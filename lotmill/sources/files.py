@@ -53,13 +53,20 @@ class Location:
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def write_json(self, document: Any) -> None:
+    def uri(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, document: Any) -> None:
+        self.write_bytes(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -57,9 +57,11 @@ class Measured:
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """The most that a row of numbers and text takes up in a join's hash table."""
+    """The most that a row of numbers, text and arrays of numbers takes up in a join's hash table."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)).cast("bigint")
-    return sum((F.zeroifnull(F.octet_length(name)) for name, sql_type in frame.dtypes if sql_type == "string"), fixed)
+    texts = [F.octet_length(name) for name, sql_type in frame.dtypes if sql_type == "string"]
+    arrays = [F.array_size(name) * _BYTES_PER_FIELD for name, sql_type in frame.dtypes if sql_type.startswith("array")]
+    return sum(map(F.zeroifnull, texts + arrays), fixed)
 
 
 def measure(frame: DataFrame) -> Measured:
