@@ -2,7 +2,6 @@
 
 import math
 import random
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,12 +15,16 @@ from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.errors import NoTrainingDataError
+from lotmill.operators.ranking import number_rows
 from lotmill.schemas import MODEL_FEATURES, TARGET, present
-from lotmill.session import concurrently, heap_mb
+from lotmill.session import concurrently, executor_size, heap_mb
 from lotmill.sources.files import Location
 from lotmill.sources.scratch import checkpoint
 
-_GROVES = 8
+# The trees are divided into just enough groves to give this many tasks in all. A large table has one grove, so
+# that it is binned and cached once and all trees share each pass.
+_MAX_GROVES = 8
+_TASKS_WANTED = 16
 
 # Every task sends split statistics for every open node, however few rows it has, so tasks are kept large.
 _ROWS_PER_TASK = 250_000
@@ -32,11 +35,12 @@ _TASKS_PER_CORE = 2
 # The heap that a grove may need while it grows.
 _HEAP_MB_PER_GROVE = 512
 
-# Memory for the split statistics of one pass, shared among the running groves. More of it means fewer passes.
-_MAX_STATISTICS_MB = 512
+# Memory for the split statistics of one pass, shared among an executor's tasks. More of it means fewer passes.
+_MAX_STATISTICS_MB = 256
 _STATISTICS_HEAP_SHARE = 1 / 16
 
-# Rows that are close in these features take the same paths through the trees, which then stay in the CPU's cache.
+# Rows that are close in these features take the same paths through the trees. A task with such rows fills few
+# nodes, and its statistics for all others are zeros, which compress to almost nothing.
 _LOCALITY = ("year", "model_average_price", "km_driven")
 
 
@@ -46,7 +50,7 @@ class ForestModel:
 
     MLlib does its per-node bookkeeping in a single thread, and with deep trees on a moderate table
     that takes longer than the passes over the data. Trees are independent, so groves are fitted side
-    by side, each on all training rows.
+    by side, each on all training rows. The larger the table, the fewer groves there are.
     """
 
     name: ClassVar[str] = "Random Forest"
@@ -64,11 +68,11 @@ class ForestModel:
         if not count:
             raise NoTrainingDataError("there are no listings to fit the random forest on")
         tasks = math.ceil(count / _ROWS_PER_TASK)
-        laid_out = _with_similar_rows_together(examples.repartition(tasks, "listing_id"), "listing_id")
-        training = checkpoint(_assemble(laid_out, features).select("_vector", TARGET))
+        groves = min(_MAX_GROVES, math.ceil(_TASKS_WANTED / tasks), settings.forest.trees)
+        training = checkpoint(_assemble(_in_feature_ranges(examples, count, tasks), features).select("_vector", TARGET))
         spark = examples.sparkSession
-        running, statistics_mb = _resources(spark, tasks)
-        fits = [partial(estimator.fit, training) for estimator in _estimators(settings, statistics_mb)]
+        running, statistics_mb = _resources(spark, tasks, groves)
+        fits = [partial(estimator.fit, training) for estimator in _estimators(settings, groves, statistics_mb)]
         return cls(tuple(features), tuple(concurrently(spark, *fits, at_most=running)), (lowest, highest))
 
     def predict(self, rows: DataFrame, output: str = "predicted_price") -> DataFrame:
@@ -87,11 +91,11 @@ class ForestModel:
         mean = np.average(shares, axis=0, weights=[grove.getNumTrees for grove in self.groves])
         return dict(zip(self.features, mean.tolist()))
 
-    def save(self, folder: Location) -> dict[str, Any]:
-        """Write the groves to new paths in the folder, and return the parameters for the manifest."""
-        version = uuid.uuid4().hex
-        paths = [f"{version}/grove-{number}" for number in range(len(self.groves))]
-        writes = [partial(grove.save, (folder / path).path) for grove, path in zip(self.groves, paths)]
+    def save(self, folder: Location, slot: str) -> dict[str, Any]:
+        """Replace the forest in a slot of the folder, and return the parameters for the manifest."""
+        paths = [f"{slot}/grove-{number}" for number in range(len(self.groves))]
+        writers = (grove.write().overwrite() for grove in self.groves)
+        writes = [partial(writer.save, (folder / path).path) for writer, path in zip(writers, paths)]
         concurrently(folder.spark, *writes)
         return {"groves": paths, "price_range": self.price_range}
 
@@ -101,15 +105,26 @@ class ForestModel:
         return cls(tuple(features), tuple(concurrently(folder.spark, *reads)), tuple(parameters["price_range"]))
 
 
-def _resources(spark: SparkSession, tasks: int) -> tuple[int, int]:
-    """How many groves to fit at once, and the megabytes of split statistics for each. Neither changes the trees."""
-    heap = heap_mb(spark)
+def _in_feature_ranges(examples: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Equal partitions of similar rows. They are cut by exact rank, since Spark's sampled ranges vary from run to run."""
+    ranked = number_rows(examples, [*present(examples, _LOCALITY), "listing_id"], "_rank", start=0)
+    task = F.floor(F.col("_rank") / count * tasks).cast("int")
+    return ranked.repartitionById(tasks, task).sortWithinPartitions("_rank")
+
+
+def _resources(spark: SparkSession, tasks: int, groves: int) -> tuple[int, int]:
+    """How many groves to fit at once, and the megabytes of split statistics per task. Neither changes the trees.
+
+    Growing trees live in the session's own JVM, and split statistics in the executors.
+    """
     for_cores = math.ceil(spark.sparkContext.defaultParallelism * _TASKS_PER_CORE / tasks)
-    running = min(_GROVES, for_cores, math.ceil(heap / _HEAP_MB_PER_GROVE))
-    return running, int(min(_MAX_STATISTICS_MB, heap * _STATISTICS_HEAP_SHARE) / running)
+    running = min(groves, for_cores, math.ceil(heap_mb(spark) / _HEAP_MB_PER_GROVE))
+    executor_mb, cores = executor_size(spark)
+    per_task = executor_mb * _STATISTICS_HEAP_SHARE / min(cores, running * tasks)
+    return running, math.ceil(min(_MAX_STATISTICS_MB, per_task))
 
 
-def _estimators(settings: Settings, statistics_mb: int) -> list[RandomForestRegressor]:
+def _estimators(settings: Settings, groves: int, statistics_mb: int) -> list[RandomForestRegressor]:
     """One estimator per grove. MLlib adds partition numbers to a seed, so the groves' seeds lie far apart."""
     shape, seeds = settings.forest, random.Random(settings.seed)
     return [
@@ -117,7 +132,7 @@ def _estimators(settings: Settings, statistics_mb: int) -> list[RandomForestRegr
             featuresCol="_vector",
             labelCol=TARGET,
             predictionCol=f"_grove_{number}",
-            numTrees=len(range(number, shape.trees, _GROVES)),
+            numTrees=len(range(number, shape.trees, groves)),
             maxDepth=shape.max_depth,
             minInstancesPerNode=shape.min_rows_per_leaf,
             featureSubsetStrategy="all",
@@ -125,12 +140,13 @@ def _estimators(settings: Settings, statistics_mb: int) -> list[RandomForestRegr
             cacheNodeIds=True,
             maxMemoryInMB=statistics_mb,
         )
-        for number in range(min(_GROVES, shape.trees))
+        for number in range(groves)
     ]
 
 
-def _with_similar_rows_together(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    order = [*present(rows, _LOCALITY), *tie_breakers]
+def _with_similar_rows_together(rows: DataFrame) -> DataFrame:
+    """Such rows take the same paths through the trees, which then stay in the CPU's cache."""
+    order = present(rows, _LOCALITY)
     return rows.sortWithinPartitions(*order) if order else rows
 
 

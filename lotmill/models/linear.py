@@ -68,7 +68,7 @@ class LinearModel:
     def predict(self, rows: DataFrame, output: str = "predicted_price") -> DataFrame:
         return rows.withColumn(output, self.prediction())
 
-    def save(self, folder: Location) -> dict[str, Any]:
+    def save(self, folder: Location, slot: str) -> dict[str, Any]:
         """The parameters for the manifest, which is all that this model needs."""
         return {"intercept": self.intercept, "weights": self.weights}
 

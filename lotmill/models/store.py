@@ -21,9 +21,14 @@ def manifest_of(folder: Location) -> Location:
 
 
 def save_model(model: PriceModel, folder: Location) -> None:
-    """Save a model with its name and feature order. Until the manifest is written, the previous one loads."""
-    parameters = model.save(folder)
-    manifest_of(folder).write_json({"name": model.name, "features": model.features, "parameters": parameters})
+    """Save a model with its name and feature order. Until the manifest is written, the previous one loads.
+
+    Saving alternates between two slots, so a folder never holds more than two forests.
+    """
+    manifest = manifest_of(folder)
+    slot = "b" if manifest.exists() and manifest.read_json().get("slot") == "a" else "a"
+    parameters = model.save(folder, slot)
+    manifest.write_json({"name": model.name, "features": model.features, "slot": slot, "parameters": parameters})
 
 
 def load_model(folder: Location) -> PriceModel:

@@ -31,6 +31,16 @@ def heap_mb(spark: SparkSession) -> int:
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
 
 
+def executor_size(spark: SparkSession) -> tuple[int, int]:
+    """The heap of an executor in megabytes, and how many tasks may share it."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        return heap_mb(spark), context.defaultParallelism
+    executors = max(context._jsc.sc().getExecutorMemoryStatus().size() - 1, 1)
+    cores = spark.conf.get("spark.executor.cores", None) or -(-context.defaultParallelism // executors)
+    return context._jsc.sc().executorMemory(), int(cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

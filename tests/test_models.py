@@ -176,8 +176,10 @@ def test_the_forest_depends_neither_on_the_layout_of_its_input_nor_on_memory(exa
     def predictions(laid_out):
         return rows(ForestModel.fit(laid_out, settings=SMALL_FOREST).predict(examples))
 
+    monkeypatch.setattr("lotmill.models.forest._ROWS_PER_TASK", examples.count() // 3)
     expected = predictions(examples)
     monkeypatch.setattr("lotmill.models.forest.heap_mb", lambda _: 16)
+    monkeypatch.setattr("lotmill.models.forest.executor_size", lambda _: (16, 8))
     assert predictions(examples.repartition(5).sortWithinPartitions("km_driven")) == expected
 
 
@@ -192,6 +194,14 @@ def test_saving_replaces_the_model_and_loading_predicts_the_same(examples, wareh
         assert rows(loaded.predict(examples)) == rows(model.predict(examples))
 
 
+def test_retraining_keeps_two_forests_at_most(examples, warehouse):
+    folder = warehouse.model("any")
+    model = ForestModel.fit(examples, settings=Settings(forest=ForestSettings(trees=1, max_depth=1)))
+    for _ in range(3):
+        save_model(model, folder)
+    assert sorted(folder.child_names()) == ["a", "b", "manifest.json"]
+
+
 @pytest.mark.parametrize(("linear", "forest", "winner"), [(0.8, 0.8, 0), (0.8, 0.8001, 1), (None, None, 0)])
 def test_the_linear_model_wins_a_tie(linear, forest, winner):
     models = (LinearModel(0.0, {}), ForestModel((), (), (0.0, 0.0)))
