@@ -7,14 +7,17 @@ them, and the `next_value` above the range, which interpolation may need.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotmill.functions.conditions import any_of
 from lotmill.limits import task_max_rows
 from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.quantiles import coarse_cell, fine_cell
-from lotmill.sources.scratch import materialize
+from lotmill.session import concurrently
+from lotmill.sources.scratch import checkpoint, materialize
 
 # Wider cells make the first scan shuffle less and the second more. These give a group's prices a few dozen.
 _CELL_WIDTH = 0.06
@@ -33,16 +36,48 @@ def grouped_quantiles(
     """
     weight = F.col(copies) if copies else F.lit(1)
     values = rows.select(*keys, F.col(column).cast("double").alias("value"), weight.alias("copies")).dropna()
-    settled = _narrow_to_one_value(_first_brackets(values, keys, sorted(set(probabilities.values()))), values, keys)
+    return _quantiles(_cells(values, keys, value_cell(F.col("value"))), values, keys, probabilities)
+
+
+def value_cell(value: Column) -> Column:
+    """A value's cell in the histograms from which the search starts."""
+    return coarse_cell(value, _CELL_WIDTH)
+
+
+def nested_medians(cells: DataFrame, rows: DataFrame, groupings: Sequence[Sequence[str]], column: str) -> list[DataFrame]:
+    """The `median` per group for several groupings, the finest first, from one scan of the rows for all.
+
+    `cells` has the `low`, `high` and `size` of the values per finest group and `value_cell`.
+    """
+    finest, median = list(groupings[0]), {"median": 0.5}
+    extent = [F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size")]
+    histograms = [cells.dropna(subset=[*keys, "cell"]).groupBy(*keys, "cell").agg(*extent) for keys in groupings]
+
+    def bounds(number: int) -> Lookup:
+        keys = groupings[number]
+        brackets = _first_brackets(histograms[number], keys, [0.5])
+        return Lookup.of(brackets.select(*keys, *(F.col(end).alias(f"{end}_{number}") for end in ("low", "high"))), keys)
+
+    numbers, spark = range(len(groupings)), rows.sparkSession
+    values = rows.select(*finest, F.col(column).cast("double").alias("value"))
+    bounded = attach(values, *concurrently(spark, *(partial(bounds, number) for number in numbers)))
+    wanted = any_of(F.col("value").between(F.col(f"low_{number}"), F.col(f"high_{number}")) for number in numbers)
+    inside = checkpoint(bounded.where(wanted).groupBy(*finest, "value").agg(F.count("*").alias("copies")))
+    searches = (partial(_quantiles, histogram, inside, keys, median) for histogram, keys in zip(histograms, groupings))
+    return concurrently(spark, *searches)
+
+
+def _quantiles(cells: DataFrame, values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """From the cells of all values, and at least those `values` that lie in the wanted cells."""
+    settled = _narrow_to_one_value(_first_brackets(cells, keys, sorted(set(probabilities.values()))), values, keys)
     low, fraction = F.col("low"), F.col("position") - (F.col("size") - 1)
     quantile = F.when(fraction <= 0, low).otherwise(low * (1 - fraction) + F.col("next_value") * fraction)
     named = [F.max(F.when(F.col("probability") == p, quantile)).alias(name) for name, p in probabilities.items()]
     return settled.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *named)
 
 
-def _first_brackets(values: DataFrame, keys: Sequence[str], probabilities: list[float]) -> DataFrame:
-    cells = _histograms(values, keys, [], coarse_cell(F.col("value"), _CELL_WIDTH))
-    searches = cells.withColumn("probability", F.explode(F.lit(probabilities))).withColumns(
+def _first_brackets(cells: DataFrame, keys: Sequence[str], probabilities: list[float]) -> DataFrame:
+    searches = _histograms(cells, keys, []).withColumn("probability", F.explode(F.lit(probabilities))).withColumns(
         {
             "value_count": F.col("total"),
             "position": (F.col("total") - 1) * F.col("probability"),
@@ -70,16 +105,19 @@ def _narrow_to_one_value(brackets: DataFrame, values: DataFrame, keys: Sequence[
 
 def _divide(inside: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     """Narrower brackets, from the values inside the present ones."""
-    return _choose_cells(_histograms(inside, keys, _SEARCH, cell), keys)
+    return _choose_cells(_histograms(_cells(inside, [*keys, *_SEARCH], cell), keys, _SEARCH), keys)
 
 
-def _histograms(values: DataFrame, keys: Sequence[str], search: Sequence[str], cell: Column) -> DataFrame:
-    """A histogram per group and search. The windows see its cells, of which there is a bounded number."""
+def _cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.sum("copies").alias("size")]
-    cells = values.groupBy(*keys, *search, cell.alias("cell")).agg(*extent).repartition(*keys)
+    return values.groupBy(*keys, cell.alias("cell")).agg(*extent)
+
+
+def _histograms(cells: DataFrame, keys: Sequence[str], search: Sequence[str]) -> DataFrame:
+    """A histogram per group and search. The windows see its cells, of which there is a bounded number."""
     rising = Window.partitionBy(*keys, *search).orderBy("low")
     so_far, whole = (rising.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
-    return cells.withColumns(
+    return cells.repartition(*keys).withColumns(
         {
             "below": F.sum("size").over(so_far) - F.col("size"),
             "total": F.sum("size").over(whole),

@@ -9,8 +9,9 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.dates import listing_day, month_label, month_number
 from lotmill.functions.listing import car_age
 from lotmill.functions.numbers import round_half_even
-from lotmill.operators.group_quantiles import grouped_quantiles
-from lotmill.schemas import BRAND_MONTHLY_SERIES, MONTHLY_SERIES, require_columns
+from lotmill.operators.group_quantiles import nested_medians, value_cell
+from lotmill.schemas import BRAND_MONTHLY_SERIES, MONTHLY_SERIES, Schema, require_columns
+from lotmill.sources.scratch import checkpoint
 
 BRAND_MONTH = ["brand", "year_month"]
 
@@ -25,10 +26,7 @@ def with_month(listings: DataFrame) -> DataFrame:
 def price_series(
     listings: DataFrame, keys: Sequence[str], measures: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Some measures of the monthly series per key and `year_month`, to two decimals.
-
-    Without the median this is a single aggregate, which also runs on a stream.
-    """
+    """Some measures but the median per key and `year_month`, to two decimals. A single aggregate, also for streams."""
     price = F.col("selling_price")
     aggregates = {
         "avg_price": F.avg(price),
@@ -39,19 +37,68 @@ def price_series(
         "max_price": F.max(price),
         "std_price": F.stddev_samp(price),
     }
-    dated, group = with_month(listings), [*keys, "month"]
-    series = dated.groupBy(*group).agg(*(aggregates[name].alias(name) for name in measures if name != "median_price"))
-    if "median_price" in measures:
-        series = series.join(grouped_quantiles(dated, group, "selling_price", {"median_price": 0.5}), group, "left")
-    rounded = [name if name == "listing_count" else round_half_even(F.col(name), 2).alias(name) for name in measures]
-    return series.select(*keys, month_label(F.col("month")).alias("year_month"), *rounded)
+    series = with_month(listings).groupBy(*keys, "month").agg(*(aggregates[name].alias(name) for name in measures))
+    return _as_published(series, keys, measures)
 
 
 def monthly(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The series of the whole market."""
-    return price_series(listings, [], [name for name in MONTHLY_SERIES if name not in BRAND_MONTH], settings)
+    return _whole_series(listings, [MONTHLY_SERIES], settings)[0]
 
 
 def brand_monthly(listings: DataFrame) -> DataFrame:
     """The series of each brand."""
-    return price_series(listings, ["brand"], [name for name in BRAND_MONTHLY_SERIES if name not in BRAND_MONTH])
+    return _whole_series(listings, [BRAND_MONTHLY_SERIES], DEFAULTS)[0]
+
+
+def monthly_and_brand_monthly(listings: DataFrame, settings: Settings = DEFAULTS) -> list[DataFrame]:
+    """Both series, for the price of one."""
+    return _whole_series(listings, [BRAND_MONTHLY_SERIES, MONTHLY_SERIES], settings)[::-1]
+
+
+def _whole_series(listings: DataFrame, schemas: Sequence[Schema], settings: Settings) -> list[DataFrame]:
+    """Series with these schemas, the finest first, from two scans of the listings in all.
+
+    The first sums up the listings per group and price cell; every figure but the median rolls up from
+    that. The second picks out the prices in the cells that hold a median.
+    """
+    dated, price = with_month(listings), F.col("selling_price")
+    groupings = [["brand", "month"] if "brand" in schema else ["month"] for schema in schemas]
+    means = {"avg_price": price, "avg_mileage": F.col("km_driven"), "avg_car_age": car_age(settings)}
+    means = {name: value for name, value in means.items() if any(name in schema for schema in schemas)}
+    cells = checkpoint(
+        dated.groupBy(*groupings[0], value_cell(price).alias("cell")).agg(
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+            F.count(price).alias("size"),
+            F.var_pop(price).alias("variance"),
+            *(F.sum(value.cast("double")).alias(f"{name}_sum") for name, value in means.items()),
+            *(F.count(value).alias(f"{name}_count") for name, value in means.items()),
+        )
+    )
+    series = []
+    for schema, keys, medians in zip(schemas, groupings, nested_medians(cells, dated, groupings, "selling_price")):
+        figures = cells.groupBy(*keys).agg(
+            F.sum("size").alias("listing_count"),
+            F.min("low").alias("min_price"),
+            F.max("high").alias("max_price"),
+            *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in means),
+        )
+        if "std_price" in schema:
+            figures = figures.join(_spread(cells, figures, keys), keys)
+        whole = figures.join(medians.withColumnRenamed("median", "median_price"), keys, "left")
+        series.append(_as_published(whole, keys[:-1], [name for name in schema if name not in BRAND_MONTH]))
+    return series
+
+
+def _spread(cells: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's `std_price`, from the variance within its cells and that between them."""
+    offset = F.try_divide("avg_price_sum", "size") - F.col("avg_price")
+    squares = F.sum(F.col("size") * (F.col("variance") + offset * offset))
+    centred = cells.join(figures.select(*keys, "avg_price"), keys)
+    return centred.groupBy(*keys).agg(F.sqrt(F.try_divide(squares, F.sum("size") - 1)).alias("std_price"))
+
+
+def _as_published(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    rounded = [name if name == "listing_count" else round_half_even(F.col(name), 2).alias(name) for name in measures]
+    return series.select(*keys, month_label(F.col("month")).alias("year_month"), *rounded)
