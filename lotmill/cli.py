@@ -9,7 +9,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from lotmill.config import DEFAULTS, Settings
+from lotmill.catalog import register_views
+from lotmill.config import DEFAULTS, CsvSettings, Settings
 from lotmill.errors import InputError
 from lotmill.plans import (
     cleaning,
@@ -27,7 +28,6 @@ from lotmill.plans import (
 from lotmill.plans.stages import Run, run_stages
 from lotmill.session import build_session
 from lotmill.sources.files import Location
-from lotmill.sources.tables import register_views
 from lotmill.sources.warehouse import Warehouse
 from lotmill.streaming import listings, requests, updates
 from lotmill.streaming.runner import Pace
@@ -69,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument(
         "--training-only-averages", action="store_true", help="keep held-out prices out of the models' features"
     )
+    rules.add_argument("--random-split", action="store_true", help="test models on a seeded random fifth, not by id")
+    rules.add_argument("--date-format", action="append", help="accept dates in this pattern too, such as dd/MM/yyyy")
+    rules.add_argument("--keep-extras", action="store_true", help="keep unknown CSV columns, in the column extras")
+    rules.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("--data", required=True, help="the folder of input tables, or the output of a run")
     query.add_argument("--result", help="write the result to this new Parquet folder instead of showing its start")
@@ -98,7 +102,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return replace(DEFAULTS, current_year=options.current_year, training_only_averages=options.training_only_averages)
+    return replace(
+        DEFAULTS,
+        current_year=options.current_year,
+        training_only_averages=options.training_only_averages,
+        random_split=options.random_split,
+        date_formats=(*DEFAULTS.date_formats, *(options.date_format or ())),
+        csv=CsvSettings(multiline=options.multiline, keep_extras=options.keep_extras),
+    )
 
 
 def _run_stages(options: argparse.Namespace) -> None:

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from lotmill.errors import InputError
+
 # The accepted spellings of the four listing categories.
 VALID_VALUES = {
     "fuel": ("Petrol", "Diesel", "CNG", "LPG", "Electric"),
@@ -34,6 +36,20 @@ class ForestSettings:
     min_rows_per_leaf: int = 2
 
 
+@dataclass(frozen=True)
+class CsvSettings:
+    """What loading makes of delivered files beyond the nine raw columns on one line.
+
+    With `multiline`, quoted fields in real files may hold line breaks. `extra_columns` are further columns to
+    load, each as its standardised name and `bigint`, `double` or `string`; cleaning fills the numeric ones with
+    their median. With `keep_extras`, all remaining fields are kept as `name=value` in the array `extras`.
+    """
+
+    multiline: bool = False
+    extra_columns: tuple[tuple[str, str], ...] = ()
+    keep_extras: bool = False
+
+
 @dataclass(frozen=True)
 class Settings:
     """Rules shared by all jobs.
@@ -41,6 +57,8 @@ class Settings:
     The current year is a setting, not a reading of the clock, so that running a job again
     gives the same ages and the same valid production years. With `training_only_averages`,
     models get brand and model price averages to which no held-out listing has contributed.
+    Listings are held out by id or, with `random_split`, as a seeded draw of `test_share` of them.
+    `date_formats` are the patterns, made of yyyy, MM, dd, HH, mm and ss, in which cleaning reads dates.
     """
 
     current_year: int = 2024
@@ -54,8 +72,18 @@ class Settings:
     folds: int = 5
     seed: int = 42
     training_only_averages: bool = False
+    random_split: bool = False
+    test_share: float = 0.2
+    date_formats: tuple[str, ...] = ("yyyy-MM-dd",)
+    csv: CsvSettings = CsvSettings()
     forest: ForestSettings = ForestSettings()
 
+    def __post_init__(self):
+        if not 0 < self.test_share < 1:
+            raise InputError("the test share must lie between 0 and 1")
+        if self.random_split and self.training_only_averages:
+            raise InputError("training-only averages need the split by id, not the random one")
+
     @property
     def max_year(self) -> int:
         """The newest valid production year: next year's models are already on sale."""

@@ -1,29 +1,51 @@
 """Calendar expressions. None depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotmill.config import SEASONS
-
-_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+from lotmill.config import DEFAULTS, SEASONS
+from lotmill.errors import InputError
+
+# The digits of each part of a date pattern. Whether a month has the day is left to the cast.
+_PARTS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+_DAY_PARTS = ("yyyy", "MM", "dd")
 _EPOCH = date(1970, 1, 1)
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_day(text: Column) -> Column:
-    """A real calendar day written exactly as yyyy-MM-dd; null for anything else."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+def parse_day(text: Column, formats: Sequence[str] = DEFAULTS.date_formats) -> Column:
+    """The day of a real date or time that is written exactly in one of the patterns; null for anything else."""
+    return F.coalesce(*(_day_in(text, pattern) for pattern in formats))
+
+
+def _day_in(text: Column, pattern: str) -> Column:
+    pieces = re.split(f"({'|'.join(_PARTS)})", pattern)
+    if any(pieces.count(part) != 1 for part in _DAY_PARTS):
+        raise InputError(f"the date format {pattern} must have each of {', '.join(_DAY_PARTS)} once")
+    shape = "".join(_PARTS.get(piece, re.escape(piece)) for piece in pieces)
+    day = F.concat_ws("-", *(F.substring(text, pattern.index(part) + 1, len(part)) for part in _DAY_PARTS))
+    return F.when(text.rlike(rf"^{shape}\z"), day.try_cast("date"))
 
 
-def listing_day(rows: DataFrame) -> Column:
+def listing_day(rows: DataFrame, formats: Sequence[str] = DEFAULTS.date_formats) -> Column:
     """The rows' `listing_date` as a date, whatever its type; null if it cannot be read or there is none."""
-    sql_type = dict(rows.dtypes).get("listing_date")
+    sql_type, value = dict(rows.dtypes).get("listing_date"), F.col("listing_date")
     if sql_type is None:
         return F.lit(None).cast("date")
-    convert = {"string": parse_day, "timestamp": utc_day}.get(sql_type, F.to_date)
-    return convert(F.col("listing_date"))
+    if sql_type == "string":
+        return parse_day(value, formats)
+    return utc_day(value) if sql_type == "timestamp" else F.to_date(value)
 
 
 def stand_in_day(key: Column, first: date, last: date, seed: int) -> Column:

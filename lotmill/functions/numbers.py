@@ -34,6 +34,12 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """A number without a fraction that fits 64 bits, such as 2018, 2018.0 or 2.018e3; else null."""
-    exact, number = F.substring_index(text, ".", 1).try_cast("bigint"), text.try_cast("double")
-    is_whole = text.rlike(_SCIENTIFIC) & (F.abs(number) < _BIGINT_LIMIT) & (number % 1 == 0)
-    return F.when(text.rlike(_INTEGER), exact).when(is_whole, number.try_cast("bigint"))
+    mantissa = F.substring_index(F.lower(F.trim(text)), "e", 1)
+    exponent = F.substring_index(F.lower(text), "e", -1).try_cast("bigint")
+    digits = F.replace(mantissa, F.lit("."))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)", 1))
+    final_zeros = F.length(F.regexp_extract(F.reverse(digits), "^0*", 0))
+    is_whole = (exponent >= decimals - final_zeros) & (F.abs(text.try_cast("double")) <= _BIGINT_LIMIT)
+    exact = F.when(~mantissa.rlike("[1-9]"), 0).when(is_whole, text.try_cast("decimal(38)").try_cast("bigint"))
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_INTEGER), plain).when(text.rlike(_SCIENTIFIC), exact)

@@ -37,10 +37,11 @@ def fold(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: "arvel-doss 4x4" becomes "Arvel-Doss 4X4".
 
-    `initcap` starts a word only after a space, so each run borrows one for the conversion.
+    `initcap` starts a word only after a space, so each run borrows one for the conversion. The one letter
+    whose capital does not begin with a cased letter is ŉ.
     """
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER}|ʼN)", "")
 
 
 def tidy_name(name: Column) -> Column:

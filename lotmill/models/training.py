@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from itertools import combinations
 from operator import add
@@ -30,23 +31,29 @@ def holdout_split(examples: DataFrame, settings: Settings = DEFAULTS) -> tuple[D
     return examples.where(~held_out), examples.where(held_out)
 
 
-def random_split(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mark exactly one fold's worth of the listings, rounded up, as `test`: those with the lowest lots.
+def random_test_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> tuple[Column, int, int]:
+    """Draw exactly the test share of the listings, rounded up: a condition, and the sizes of training and test.
 
-    A lot is a seeded hash of the id, and that hash maps different 64-bit ids to different values.
-    The cut-off is found from histograms, so the listings are neither sorted nor shuffled.
+    Those with the lowest lots are drawn. A lot is a seeded hash of the id, and that hash maps different 64-bit
+    ids to different values. The cut-off is found from histograms, so the listings are neither sorted nor shuffled.
     """
 
     def test_size(size: int) -> int:
-        return math.ceil(size / settings.folds)
+        return math.ceil(size * Fraction(str(settings.test_share)))
 
-    drawn = rows.select("listing_id", F.xxhash64(F.lit(settings.seed), "listing_id").alias("lot"))
-    lots = order_statistics(drawn, ["lot"], lambda size: [test_size(size) - 1])["lot"]
+    lot = F.xxhash64(F.lit(settings.seed), "listing_id")
+    lots = order_statistics(rows.select(lot.alias("lot")), ["lot"], lambda size: [test_size(size) - 1])["lot"]
     test_rows = test_size(lots.size)
-    return drawn.select(
+    return lot <= lots.values.get(test_rows - 1, 0), lots.size - test_rows, test_rows
+
+
+def random_split(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each listing's side in the draw of `random_test_rows`, with the sizes of both sides."""
+    drawn, train_rows, test_rows = random_test_rows(rows, settings)
+    return rows.select(
         "listing_id",
-        F.when(F.col("lot") <= lots.values.get(test_rows - 1), "test").otherwise("train").alias("split"),
-        F.lit(lots.size - test_rows).cast("bigint").alias("train_rows"),
+        F.when(drawn, "test").otherwise("train").alias("split"),
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.lit(test_rows).cast("bigint").alias("test_rows"),
     )
 
@@ -73,12 +80,13 @@ def accuracy(model: PriceModel, examples: DataFrame) -> dict[str, float | None]:
 
 @dataclass(frozen=True)
 class Comparison:
-    """Both models, and how each did on the held-out listings."""
+    """Both models, and how each did on the listings for which `held_out` is true."""
 
     models: tuple[PriceModel, ...]
     metrics: dict[str, dict[str, float | None]]
     train_samples: int
     test_samples: int
+    held_out: Column | None = None
 
     @property
     def best(self) -> PriceModel:
@@ -110,15 +118,15 @@ class Comparison:
 def compare_models(examples: DataFrame, settings: Settings = DEFAULTS) -> Comparison:
     """Fit the linear model and the forest on the same training rows, and test both."""
     features = present(examples, MODEL_FEATURES)
-    train, test = holdout_split(examples, settings)
-    held_out = is_held_out(settings)
+    held_out = random_test_rows(examples, settings)[0] if settings.random_split else is_held_out(settings)
+    train, test = examples.where(~held_out), examples.where(held_out)
     *models, sizes = concurrently(
         examples.sparkSession,
         lambda: LinearModel.fit(train, features),
         lambda: ForestModel.fit(train, features, settings),
         examples.agg(F.count_if(~held_out), F.count_if(held_out)).first,
     )
-    return Comparison(tuple(models), {model.name: accuracy(model, test) for model in models}, *sizes)
+    return Comparison(tuple(models), {model.name: accuracy(model, test) for model in models}, *sizes, held_out)
 
 
 def cross_validate_linear(examples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

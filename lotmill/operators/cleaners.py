@@ -37,12 +37,12 @@ class CleaningStatistics:
     @classmethod
     def of_stored(cls, listings: DataFrame, settings: Settings = DEFAULTS) -> "CleaningStatistics":
         """Learn from listings that are clean already."""
-        fills, fences = concurrently(
+        (medians, fences), modes = concurrently(
             listings.sparkSession,
-            lambda: cleaning.learn_fills(listings.select(*NUMBERS, *TEXTS)),
-            lambda: cleaning.learn_fences(listings, settings),
+            lambda: cleaning.learn_medians_and_fences(listings, settings),
+            lambda: cleaning.learn_modes(listings, TEXTS),
         )
-        return cls(fills, fences, {name: fills[name] for name in CATEGORIES})
+        return cls({**medians, **modes}, fences, {name: modes[name] for name in CATEGORIES})
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "CleaningStatistics":
@@ -59,7 +59,8 @@ class CleaningStatistics:
         """The believable arrivals, cleaned. A date that cannot be read stays empty."""
         fixed = cleaning.fix_categories(cleaning.split_names(self.believable(arrivals, settings)), self.replacements)
         filled = cleaning.fill_missing(fixed, {**self.fills, **self.replacements})
-        return cleaning.cap_prices(filled, self.fences).withColumn("listing_date", listing_day(arrivals))
+        capped = cleaning.cap_prices(filled, self.fences)
+        return capped.withColumn("listing_date", listing_day(arrivals, settings.date_formats))
 
     def dropped(self, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The arrivals that `clean` leaves out, as they came, with their `reasons`."""
@@ -90,7 +91,7 @@ class DeliveryCleaner:
         self._settings = settings
         distinct = cleaning.drop_repeats(cleaning.standardize_column_names(raw))
         normalized = cleaning.normalize_categories(cleaning.split_names(distinct))
-        parsed = normalized.withColumn("listing_date", listing_day(normalized))
+        parsed = normalized.withColumn("listing_date", listing_day(normalized, settings.date_formats))
         self._distinct = materialize(parsed.select(*present(parsed, keep), COPIES) if keep else parsed)
 
     @cached_property

@@ -19,10 +19,13 @@ from lotmill.functions.dates import listing_day, stand_in_day
 from lotmill.functions.fences import Fences
 from lotmill.functions.rules import plausible_ranges, valid_spelling
 from lotmill.functions.text import snake_case_name, strip, tidy_name, title_case
+from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.profiling import most_common
-from lotmill.operators.quantiles import exact_quantiles
-from lotmill.schemas import present
+from lotmill.operators.quantiles import QUARTILES, exact_quantiles
+from lotmill.operators.ranking import running_totals
+from lotmill.schemas import ORIGIN, present
 from lotmill.session import concurrently
+from lotmill.sources.scratch import measure
 
 NUMBERS = ("year", "selling_price", "km_driven")
 TEXTS = ("brand", "model", *CATEGORIES)
@@ -33,6 +36,9 @@ COPIES = "copies"
 # What a missing value looks like after it was exported as text and then title-cased.
 _NAN_TEXT = "Nan"
 
+# Lines of one file that differ only in these low bits get neighbouring row numbers.
+_BLOCK_BITS = 12
+
 Fills = Mapping[str, float | str | None]
 
 
@@ -46,14 +52,25 @@ def standardize_column_names(rows: DataFrame) -> DataFrame:
 
 
 def drop_repeats(raw: DataFrame) -> DataFrame:
-    """One row for all that are equal apart from `row_no`, with the lowest one and the number of `copies`.
+    """One row for all that are equal apart from `row_no` and origin: the earliest, with the number of `copies`.
 
     An aggregate, unlike a window, collapses a heavily repeated listing before the shuffle.
     """
-    content = [name for name in raw.columns if name not in (ROW_NO, COPIES)]
-    first = [F.min(ROW_NO).alias(ROW_NO)] if ROW_NO in raw.columns else []
-    distinct = raw.groupBy(*content).agg(*first, F.count("*").alias(COPIES))
-    return distinct.select(*present(raw, [ROW_NO]), *content, COPIES)
+    position = present(raw, [ROW_NO, *ORIGIN]) if ROW_NO in raw.columns else []
+    content = [name for name in raw.columns if name not in (*position, COPIES)]
+    first = [(F.min(name) if name == ROW_NO else F.min_by(name, ROW_NO)).alias(name) for name in position]
+    return raw.groupBy(*content).agg(*first, F.count("*").alias(COPIES)).select(*position, *content, COPIES)
+
+
+def with_row_no(raw: DataFrame) -> DataFrame:
+    """Give listings that have only an origin a `row_no` in its order. It has gaps, and no listing is shuffled for it."""
+    if ROW_NO in raw.columns or present(raw, ORIGIN) != list(ORIGIN):
+        return raw
+    block = ["file_id", "_block"]
+    blocks = raw.withColumn("_block", F.shiftright("line_no", _BLOCK_BITS))
+    ranked = running_totals(measure(blocks.select(block).distinct()), [], block, F.lit(1 << _BLOCK_BITS))
+    started = attach(blocks, Lookup.of(ranked.drop("group_weight"), block))
+    return started.select((F.col("weight_before") + F.pmod("line_no", F.lit(1 << _BLOCK_BITS))).alias(ROW_NO), *raw.columns)
 
 
 def split_names(rows: DataFrame) -> DataFrame:
@@ -91,11 +108,20 @@ def _nan_text_as_null(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def learn_medians(rows: DataFrame, columns: Sequence[str]) -> Fills:
     """Each column's exact median, rounded down for a column of integers; None without values."""
-    medians = {name: median for name, (median,) in exact_quantiles(rows, columns, [0.5]).items()}
-    for name, median in medians.items():
-        if median is not None and isinstance(rows.schema[name].dataType, IntegralType):
-            medians[name] = math.floor(median)
-    return medians
+    return _as_fills(rows, {name: median for name, (median,) in exact_quantiles(rows, columns, [0.5]).items()})
+
+
+def learn_medians_and_fences(listings: DataFrame, settings: Settings = DEFAULTS) -> tuple[Fills, Fences]:
+    """`learn_medians` and `learn_fences` of the same rows, from one search."""
+    quartiles = exact_quantiles(listings, NUMBERS, QUARTILES.values())
+    q1, _, q3 = quartiles["selling_price"]
+    medians = _as_fills(listings, {name: median for name, (_, median, _) in quartiles.items()})
+    return medians, Fences.around(q1, q3, settings.iqr_multiplier)
+
+
+def _as_fills(rows: DataFrame, medians: Mapping[str, float | None]) -> Fills:
+    whole = [name for name in medians if isinstance(rows.schema[name].dataType, IntegralType)]
+    return {**medians, **{name: math.floor(medians[name]) for name in whole if medians[name] is not None}}
 
 
 def learn_modes(rows: DataFrame, columns: Sequence[str]) -> Fills:
@@ -166,5 +192,5 @@ def fix_categories(rows: DataFrame, replacements: Mapping[str, str], count_as: s
 def repair_dates(rows: DataFrame, key: str = ROW_NO, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every row a `listing_date`: its own, kept in `parsed_date`, or one that follows from its key."""
     stand_in = stand_in_day(F.col(key), settings.first_stand_in_day, settings.last_stand_in_day, settings.seed)
-    parsed = rows.withColumn("parsed_date", listing_day(rows))
+    parsed = rows.withColumn("parsed_date", listing_day(rows, settings.date_formats))
     return parsed.withColumn("listing_date", F.coalesce("parsed_date", stand_in))

@@ -3,26 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotmill.config import CsvSettings
+from lotmill.errors import SchemaError
 from lotmill.functions.conditions import holds
 from lotmill.functions.delimited import split_fields, unquote
 from lotmill.functions.numbers import parse_decimal, parse_whole
-from lotmill.functions.text import snake_case
+from lotmill.functions.text import snake_case, snake_case_name
 from lotmill.operators.lookups import Lookup, attach
-from lotmill.schemas import RAW_LISTING
+from lotmill.schemas import LISTING, ORIGIN, RAW_LISTING
 
 # Field contents with which senders mark a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
+EXTRAS = "extras"
+
+_RESERVED = ("", *LISTING, *ORIGIN, EXTRAS, "row_no", "source_file", "copies", "parsed_date", "batch")
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _NUMBER_PARSERS = {"bigint": parse_whole, "double": parse_decimal}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as `raw_names` and standardised `names`; null if it is empty or broken."""
-    first = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.regexp_replace(F.min_by("line", "line_no"), _BYTE_ORDER_MARK, "").alias("header"),
-    )
+    numbers = Lookup.of(lines.groupBy("file_id").agg(F.min("line_no").alias("header_line_no")), ["file_id"])
+    first_lines = attach(lines.select("file_id", "line_no", "line"), numbers).where("line_no = header_line_no")
+    first = first_lines.withColumn("header", F.regexp_replace("line", _BYTE_ORDER_MARK, ""))
     fields = split_fields(F.nullif("header", F.lit("")))
     headers = first.select("file_id", "header_line_no", F.transform(fields, unquote).alias("raw_names"))
     return headers.withColumn("names", F.transform("raw_names", snake_case))
@@ -56,25 +60,37 @@ class ParsedFiles:
     gathered in one task. All columns of `lines` other than `line` are passed on to the results.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, csv: CsvSettings = CsvSettings()):
         self._keys = [name for name in lines.columns if name != "line"]
+        self._columns, self._keep_extras = _declared_columns(csv), csv.keep_extras
+        names = F.col("names")
+
+        def extra_name(name: Column, index: Column) -> Column:
+            return F.when(~name.isin(*self._columns) & (F.array_position(names, name) == index + 1), name).otherwise("")
+
         layouts = file_headers(lines).select(
             "file_id",
             "header_line_no",
-            F.array_size("names").alias("header_width"),
-            *((F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in RAW_LISTING),
+            F.array_size(names).alias("header_width"),
+            *((F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in self._columns),
+            *([F.array_join(F.transform(names, extra_name), ",").alias("extra_names")] if csv.keep_extras else []),
         )
-        self._lines = attach(lines, Lookup.of(layouts, ["file_id"]))
         self._is_data = F.col("line_no") > F.col("header_line_no")
         self._has_text = self._is_data & (F.col("line") != "")
-        self._fields_lacking = F.col("header_width") - F.array_size(split_fields(F.col("line")))
+        # Spark copies a plain column's expression into each filter on it. A generated column is computed once.
+        fields = F.explode(F.array(split_fields(F.col("line"))))
+        self._lines = attach(lines, Lookup.of(layouts, ["file_id"])).withColumn("fields", fields)
+        self._fields_lacking = F.col("header_width") - F.array_size("fields")
 
     def listings(self) -> DataFrame:
         """One typed row per line that fits its header. Short lines end in nulls."""
         loadable = self._lines.where(self._has_text & holds(self._fields_lacking >= 0))
-        split = loadable.withColumn("fields", split_fields(F.col("line")))
-        texts = split.select(*self._keys, *(unquote(F.get("fields", f"{name}_at")).alias(name) for name in RAW_LISTING))
-        return texts.withColumns({name: _typed(F.col(name), sql_type) for name, sql_type in RAW_LISTING.items()})
+        texts = loadable.select(
+            *self._keys,
+            *(unquote(F.get("fields", f"{name}_at")).alias(name) for name in self._columns),
+            *([_extras().alias(EXTRAS)] if self._keep_extras else []),
+        )
+        return texts.withColumns({name: _typed(F.col(name), sql_type) for name, sql_type in self._columns.items()})
 
     def malformed(self) -> DataFrame:
         """The lines that cannot be loaded, as delivered, with the `reason`."""
@@ -86,19 +102,35 @@ class ParsedFiles:
         unloadable = self._lines.where(self._has_text & ~holds(self._fields_lacking >= 0))
         return unloadable.select(*self._keys, "line", reason.alias("reason"))
 
-    def ledger(self) -> DataFrame:
-        """One row per file that accounts for each of its data lines."""
-        lacking = F.col("fields_lacking")
-        lines = self._lines.withColumn("fields_lacking", F.when(self._has_text, self._fields_lacking))
-        return lines.groupBy("file_id").agg(
+    def ledger(self, *more: Column) -> DataFrame:
+        """One row per file that accounts for each of its data lines, with any further aggregates of its lines."""
+        lacking = F.when(self._has_text, self._fields_lacking)
+        return self._lines.groupBy("file_id").agg(
             F.count_if(self._is_data).alias("data_lines"),
             F.count_if(self._is_data & ~self._has_text).alias("empty_lines"),
             F.count_if(self._has_text & ~holds(lacking >= 0)).alias("malformed_lines"),
             F.count_if(lacking >= 0).alias("loaded_rows"),
             F.count_if(lacking > 0).alias("short_lines"),
+            *more,
         )
 
 
+def _declared_columns(csv: CsvSettings) -> dict[str, str]:
+    for name, sql_type in csv.extra_columns:
+        if name in _RESERVED or name != snake_case_name(name) or sql_type not in ("string", *_NUMBER_PARSERS):
+            raise SchemaError(f"an extra column cannot be {name} {sql_type}")
+    return {**RAW_LISTING, **dict(csv.extra_columns)}
+
+
+def _extras() -> Column:
+    """The line's values that no column takes, as sorted `name=value`."""
+
+    def entry(name: Column, field: Column) -> Column:
+        return F.when(name != "", F.concat(name, F.lit("="), _typed(unquote(field), "string")))
+
+    return F.sort_array(F.array_compact(F.zip_with(F.split("extra_names", ","), "fields", entry)))
+
+
 def _typed(text: Column, sql_type: str) -> Column:
     if sql_type in _NUMBER_PARSERS:
         return _NUMBER_PARSERS[sql_type](text)

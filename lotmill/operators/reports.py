@@ -12,11 +12,12 @@ from lotmill.operators.features import segment_edges
 from lotmill.operators.profiling import stack_records, value_counts
 from lotmill.operators.quantiles import exact_quantiles
 from lotmill.operators.ranking import top, top_per_group
-from lotmill.operators.series import price_series
 from lotmill.schemas import present
 from lotmill.session import concurrently, small_frame
 from lotmill.sources.scratch import checkpoint
 
+TREND_MEASURES = ("listing_count", "avg_price")
+
 _SUMMARY_NUMBERS = ("selling_price", "km_driven", "year")
 _SUMMARY_TEXTS = ("brand", "fuel", "transmission", "seller_type", "owner")
 
@@ -81,17 +82,15 @@ def by_price_segment(listings: DataFrame, settings: Settings = DEFAULTS) -> Data
     return listings.groupBy(segment).agg(_listing_count(), _mean("km_driven", "avg_km"), age)
 
 
-def monthly_trend(listings: DataFrame) -> DataFrame:
+def monthly_trend(monthly_series: DataFrame) -> DataFrame:
     """Count and average price per month, the price as the series holds it and in whole euros."""
-    months = price_series(listings, [], ["listing_count", "avg_price"])
-    as_held = months.withColumnRenamed("avg_price", "series_avg_price")
+    as_held = monthly_series.select("year_month", *TREND_MEASURES).withColumnRenamed("avg_price", "series_avg_price")
     return as_held.withColumn("avg_price", F.round("series_avg_price")).orderBy("year_month")
 
 
-def brand_trend(listings: DataFrame, brands: Sequence[str]) -> DataFrame:
+def brand_trend(brand_series: DataFrame, brands: Sequence[str]) -> DataFrame:
     """Count and average price per month for some brands."""
-    chosen = listings.where(F.col("brand").isin(list(brands)))
-    months = price_series(chosen, ["brand"], ["listing_count", "avg_price"])
+    months = brand_series.where(F.col("brand").isin(list(brands))).select("brand", "year_month", *TREND_MEASURES)
     return months.withColumn("avg_price", F.round("avg_price")).orderBy("brand", "year_month")
 
 

@@ -1,11 +1,15 @@
 """Requests for a price estimate: parsing, checking, and turning them into model features."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.functions import listing
 from lotmill.functions.conditions import any_of
+from lotmill.functions.json_bodies import is_unusual, reduced
 from lotmill.functions.numbers import parse_whole
 from lotmill.functions.rules import is_valid, rejection_reasons, request_problems
 from lotmill.functions.text import fold, labels_where
@@ -47,7 +51,9 @@ def _with_json_fields(bodies: DataFrame) -> DataFrame:
     in_object = F.from_json(F.concat(F.lit('{"request":'), "body", F.lit("}")), schema, _STANDARD_JSON)
     values_in_array = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
     is_single_value = F.isnull("_parsed.unreadable") & (values_in_array == 1)
-    parsed = bodies.withColumn("_parsed", in_object)
+    unusual = is_unusual(F.col("body"))
+    readable = bodies.where(~unusual).union(bodies.where(unusual).withColumn("body", reduced(F.col("body"), REQUEST_FIELDS)))
+    parsed = readable.withColumn("_parsed", in_object)
     return parsed.withColumn("json", F.when(is_single_value, F.col("_parsed.request"))).drop("_parsed")
 
 
@@ -60,7 +66,8 @@ def _decode(value: Column, text: Column, sql_type: str) -> Column:
 
 
 def valid_requests(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    return routing.accepted(requests, rejection_reasons(settings))
+    """The requests that can be answered, as plain conditions that reach the files. A null field is itself a problem."""
+    return requests.where(reduce(and_, (~problem for problem in request_problems(settings).values())))
 
 
 def rejected_requests(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -47,15 +47,22 @@ def merge(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(changed, allowMissingColumns=True).select(*LISTING, "action", "update_id")
 
 
-def touched_series_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """New figures for just the brand-months that the winning updates enter or leave; an emptied one counts 0."""
+def touched_series_rows(stored: DataFrame, winners: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """New figures for just the brand-months that the winning updates enter or leave; an emptied one counts 0.
+
+    `earlier` has the `brand` and `month` that former winners touched. Those are recomputed too, and are
+    the rows for which `is_touched` may be false.
+    """
     used, brand_month = ["listing_id", "brand", "listing_date", "selling_price", "km_driven"], ["brand", "month"]
     old, (new, updated) = stored.select(used), _with_ids(winners.select(used))
     moved = old.join(updated.join_side(), "listing_id", "left_semi").unionByName(new)
-    touched = Lookup.of(series.with_month(moved).select(brand_month).distinct(), brand_month)
+    keys = series.with_month(moved).select(*brand_month, F.lit(True).alias("is_touched"))
+    if earlier is not None:
+        keys = keys.union(earlier.select(*brand_month, F.lit(False)))
+    touched = Lookup.of(keys.groupBy(brand_month).agg(F.bool_or("is_touched").alias("is_touched")), brand_month)
     merged = old.join(updated.join_side(), "listing_id", "left_anti").unionByName(new)
     affected = keep_listed(series.with_month(merged), touched).drop("listing_id", "month")
-    labelled = touched.frame.select("brand", month_label(F.col("month")).alias("year_month"))
+    labelled = touched.frame.withColumn("year_month", month_label(F.col("month")))
     rebuilt = labelled.join(series.brand_monthly(materialize(affected)), series.BRAND_MONTH, "left")
     return rebuilt.fillna({"listing_count": 0})
 

@@ -1,5 +1,6 @@
 """Jobs that clean a raw delivery, as a whole or one step at a time."""
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,21 @@ from lotmill.functions.rules import range_problems
 from lotmill.operators import cleaning, routing
 from lotmill.operators.cleaners import DeliveryCleaner
 from lotmill.operators.cleaning import NUMBERS, ROW_NO, TEXTS
+from lotmill.operators.ingestion import EXTRAS
 from lotmill.operators.trimming import trim_until_stable
+from lotmill.plans.ingestion import load_delivery, load_lines
+from lotmill.schemas import LISTING_DETAILS, ORIGIN
 from lotmill.session import concurrently, small_frame
-from lotmill.sources.tables import CLEANED_TABLE, RAW_LISTINGS, read_table
+from lotmill.sources.raw import read_raw
+from lotmill.sources.tables import CLEANED_TABLE, FILE_LINES, read_table
 from lotmill.sources.warehouse import Warehouse
 
 CLEANING_REPORT = "cleaning_report"
 CLEANING_STATISTICS = "cleaning_statistics"
+DATE_REPORT = "date_report"
+
+# The ways in which senders are known to write dates.
+SENDERS_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyyMMdd", "dd/MM/yyyy")
 
 
 def clean_listings(
@@ -28,10 +37,37 @@ def clean_listings(
     years, mileages and prices, cap outlying prices, correct categories, and repair dates. Ids count from 1
     in order of delivery. Replaces and returns `cleaned_car_listings`, with a CSV and a report.
     """
-    cleaned, _ = publish_cleaned(read_table(spark, data_dir, RAW_LISTINGS), Warehouse(spark, output_dir), settings)
+    cleaned, _ = publish_cleaned(read_raw(spark, data_dir), Warehouse(spark, output_dir), settings)
     return cleaned
 
 
+def clean_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    settings: Settings = DEFAULTS,
+    date_formats: tuple[str, ...] = SENDERS_DATE_FORMATS,
+) -> DataFrame:
+    """Load delivered files and clean them in one go, keeping what the senders added to the nine raw columns.
+
+    Unknown columns stay as `name=value` in `extras`, and listings that differ in one are no repeats. Dates may
+    be written in any of `date_formats`, or of the settings'. Replaces `raw_car_listings`, `malformed_lines` and
+    `cleaned_car_listings`, and reports how many dates were read. Returns the listings with their file and line.
+    """
+    formats = tuple(dict.fromkeys([*date_formats, *settings.date_formats]))
+    settings = replace(settings, date_formats=formats, csv=replace(settings.csv, keep_extras=True))
+    warehouse = Warehouse(spark, output_dir)
+    if csv_path is None:
+        raw = load_lines(read_table(spark, data_dir, FILE_LINES), warehouse, settings.csv)
+    else:
+        raw = load_delivery(csv_path, warehouse, settings.csv)
+    cleaned, (*_, dates) = publish_cleaned(cleaning.with_row_no(raw), warehouse, settings)
+    filled = dates["rows_changed"]
+    warehouse.write_report(DATE_REPORT, {"parsed": dates["rows_out"] - filled, "filled": filled})
+    return cleaned.select("listing_id", *ORIGIN, *LISTING_DETAILS, "parsed_date", EXTRAS, *dict(settings.csv.extra_columns))
+
+
 def publish_cleaned(raw: DataFrame, warehouse: Warehouse, settings: Settings) -> tuple[DataFrame, list[dict[str, Any]]]:
     """Replace the cleaned table, its CSV and the report of what each step did. Returns table and report."""
     cleaner = DeliveryCleaner(raw, settings)
@@ -50,7 +86,7 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str, settings: Settings
     One row for each of the seven steps on numbers and dates, with the rows that enter it, leave it and are
     altered by it.
     """
-    cleaner = DeliveryCleaner(read_table(spark, data_dir, RAW_LISTINGS), settings, keep=(*NUMBERS, "listing_date"))
+    cleaner = DeliveryCleaner(read_raw(spark, data_dir), settings, keep=(*NUMBERS, "listing_date"))
     schema = "step_no int, step string, rows_in bigint, rows_out bigint, rows_changed bigint"
     return small_frame(spark, cleaner.step_counts(), schema)
 
@@ -63,7 +99,7 @@ def cleaning_statistics(
     One row of medians, modes, price quartiles and fences. `CleaningStatistics.from_document` reads the
     saved report.
     """
-    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    raw = read_raw(spark, data_dir)
     statistics = DeliveryCleaner(raw, settings, keep=(*NUMBERS, *TEXTS)).statistics
     Warehouse(spark, output_dir).write_report(CLEANING_STATISTICS, statistics.to_document())
     fills, fences = statistics.fills, statistics.fences
@@ -87,7 +123,7 @@ def drop_repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     It has the lowest `row_no` and says how many `copies` there were. Text must match exactly, and null
     equals null.
     """
-    return cleaning.drop_repeats(read_table(spark, data_dir, RAW_LISTINGS))
+    return cleaning.drop_repeats(read_raw(spark, data_dir))
 
 
 def split_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +131,7 @@ def split_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per raw row: the name's first word and the rest, title-cased, or Unknown where there is none.
     """
-    return cleaning.split_names(read_table(spark, data_dir, RAW_LISTINGS)).select(ROW_NO, "brand", "model")
+    return cleaning.split_names(read_raw(spark, data_dir)).select(ROW_NO, "brand", "model")
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +141,7 @@ def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str |
     how often it was used.
     """
     columns = [*NUMBERS, *CATEGORIES]
-    raw = read_table(spark, data_dir, RAW_LISTINGS).select(ROW_NO, *columns)
+    raw = read_raw(spark, data_dir).select(ROW_NO, *columns)
     count_gaps = raw.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns)).first
     fills, gaps = concurrently(spark, lambda: cleaning.learn_fills(raw), count_gaps)
     report = {
@@ -124,7 +160,7 @@ def quarantine_invalid_listings(
     failures per rule. Returns the quarantined rows' numbers and reasons.
     """
     warehouse = Warehouse(spark, output_dir)
-    raw, problems = read_table(spark, data_dir, RAW_LISTINGS), range_problems(settings)
+    raw, problems = read_raw(spark, data_dir), range_problems(settings)
     _, quarantined = warehouse.replace_tables(
         {"kept_listings": routing.accepted(raw, problems), "quarantined_listings": routing.rejected(raw, problems)}
     )
@@ -139,7 +175,7 @@ def cap_price_outliers(spark: SparkSession, data_dir: str, settings: Settings =
     One row per raw row with a positive price: the price as it was, as capped, and the fences.
     """
     price = F.col("selling_price")
-    priced = read_table(spark, data_dir, RAW_LISTINGS).where(price > 0)
+    priced = read_raw(spark, data_dir, where=price > 0)
     fences = cleaning.learn_fences(priced, settings)
     capped = [fences.clip(price).alias("capped_price"), fences.excludes(price).alias("was_capped")]
     return priced.select(ROW_NO, price, *capped, *fences.bound_columns())
@@ -151,7 +187,7 @@ def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per raw row. A value that is valid apart from case and padding is respelt. Any other takes the
     column's commonest valid value and counts in `replaced_cells`. Null stays null.
     """
-    raw = read_table(spark, data_dir, RAW_LISTINGS).select(ROW_NO, *CATEGORIES)
+    raw = read_raw(spark, data_dir).select(ROW_NO, *CATEGORIES)
     return cleaning.fix_categories(raw, cleaning.learn_replacements(raw), count_as="replaced_cells")
 
 
@@ -161,7 +197,7 @@ def repair_listing_dates(spark: SparkSession, data_dir: str, settings: Settings
     A row without a real day written yyyy-MM-dd is marked `date_filled` and gets a stand-in that depends
     only on its `row_no`.
     """
-    dated = cleaning.repair_dates(read_table(spark, data_dir, RAW_LISTINGS), ROW_NO, settings)
+    dated = cleaning.repair_dates(read_raw(spark, data_dir), ROW_NO, settings)
     return dated.select(ROW_NO, "parsed_date", F.isnull("parsed_date").alias("date_filled"), "listing_date")
 
 
@@ -171,4 +207,4 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str, settings: Set
     Outliers widen the fences that are meant to catch them, so trimming is repeated until it removes
     nothing. One row per year with its last fences, the rows kept and removed, and the mean of those kept.
     """
-    return trim_until_stable(read_table(spark, data_dir, RAW_LISTINGS), settings)
+    return trim_until_stable(read_raw(spark, data_dir), settings)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.operators import sketches
-from lotmill.sources.tables import RAW_LISTINGS, read_listings, read_table
+from lotmill.sources.raw import read_raw
+from lotmill.sources.tables import read_listings
 
 
 def approx_price_fences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -13,7 +14,7 @@ def approx_price_fences(spark: SparkSession, data_dir: str, settings: Settings =
     One row: the quartiles of the positive prices, within 0.1% in rank, their fences, and the exact count
     outside those.
     """
-    return sketches.price_fences(read_table(spark, data_dir, RAW_LISTINGS), settings)
+    return sketches.price_fences(read_raw(spark, data_dir), settings)
 
 
 def approx_price_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column: exact nulls, distinct values within 5%, and for numbers a median within 0.5% in
     rank.
     """
-    content = read_table(spark, data_dir, RAW_LISTINGS).drop("row_no")
+    content = read_raw(spark, data_dir).drop("row_no")
     return sketches.profile(content, content.columns)
 
 
@@ -45,4 +46,4 @@ def approx_top_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Names are stripped and lower-cased. Counts are within 0.1% of all names, and none below 0.4% appears.
     """
-    return sketches.frequent_names(read_table(spark, data_dir, RAW_LISTINGS))
+    return sketches.frequent_names(read_raw(spark, data_dir))

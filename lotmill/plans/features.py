@@ -6,8 +6,10 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.functions.listing import is_held_out
 from lotmill.models.training import correlations
 from lotmill.operators import features
+from lotmill.operators.drift import feature_drift
 from lotmill.operators.encoding import compare_codes
-from lotmill.schemas import AVERAGE_COLUMNS
+from lotmill.operators.requests import add_request_features, valid_requests
+from lotmill.schemas import AVERAGE_COLUMNS, MODEL_FEATURES
 from lotmill.session import concurrently
 from lotmill.sources.tables import FEATURE_TABLE, PRICE_REQUESTS, read_listings, read_table
 from lotmill.sources.warehouse import Warehouse
@@ -64,3 +66,14 @@ def feature_price_correlations(spark: SparkSession, data_dir: str, settings: Set
     is constant.
     """
     return correlations(features.model_examples(read_listings(spark, data_dir), settings))
+
+
+def measure_feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show where price requests ask the model about values unlike those that it learned from.
+
+    One row per model feature, with its mean among the listings and among the valid requests, and the largest
+    difference between the two sides' cumulative shares: 0 for equal distributions, 1 for disjoint ranges.
+    """
+    listings = features.model_examples(read_listings(spark, data_dir), settings)
+    requests = add_request_features(valid_requests(read_table(spark, data_dir, PRICE_REQUESTS), settings), settings)
+    return feature_drift(listings, requests, MODEL_FEATURES)

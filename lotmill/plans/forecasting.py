@@ -9,7 +9,8 @@ from lotmill.operators import forecasting, series
 from lotmill.operators.cleaners import DeliveryCleaner
 from lotmill.operators.cleaning import NUMBERS
 from lotmill.session import concurrently
-from lotmill.sources.tables import BRAND_MONTHLY_TABLE, MONTHLY_TABLE, RAW_LISTINGS, read_listings, read_table
+from lotmill.sources.raw import read_raw
+from lotmill.sources.tables import BRAND_MONTHLY_TABLE, MONTHLY_TABLE, read_listings
 from lotmill.sources.warehouse import Warehouse
 
 
@@ -37,10 +38,11 @@ def brand_monthly_series(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def publish_series(listings: DataFrame, warehouse: Warehouse, settings: Settings) -> list[DataFrame]:
     """Replace the monthly and the brand-monthly table, and a CSV of each in key order. Returns both tables."""
+    monthly, by_brand = series.monthly_and_brand_monthly(listings, settings)
     return concurrently(
         warehouse.spark,
-        lambda: warehouse.publish(MONTHLY_TABLE, series.monthly(listings, settings), csv_order=["year_month"]),
-        lambda: warehouse.publish(BRAND_MONTHLY_TABLE, series.brand_monthly(listings), csv_order=series.BRAND_MONTH),
+        lambda: warehouse.publish(MONTHLY_TABLE, monthly, csv_order=["year_month"]),
+        lambda: warehouse.publish(BRAND_MONTHLY_TABLE, by_brand, csv_order=series.BRAND_MONTH),
     )
 
 
@@ -50,7 +52,7 @@ def monthly_series_from_raw(spark: SparkSession, data_dir: str, settings: Settin
     Numbers are cleaned as in `clean_listings`. Rows without a real date are left out, so no stand-in date
     blurs a month.
     """
-    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    raw = read_raw(spark, data_dir)
     return series.monthly(DeliveryCleaner(raw, settings, keep=(*NUMBERS, "listing_date")).survivors(), settings)
 
 

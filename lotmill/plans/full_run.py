@@ -17,14 +17,13 @@ from lotmill.operators.quality import validate
 from lotmill.plans.cleaning import CLEANING_REPORT, CLEANING_STATISTICS, publish_cleaned
 from lotmill.plans.features import CATEGORY_CODES, publish_features
 from lotmill.plans.forecasting import publish_series
-from lotmill.plans.ingestion import INGESTION_REPORT, load_lines, report_raw_table
+from lotmill.plans.ingestion import INGESTION_REPORT, load_delivery, report_raw_table
 from lotmill.plans.modeling import METRICS_REPORT, publish_best_model
 from lotmill.plans.quality import VALIDATION_REPORT
 from lotmill.plans.stages import Counts, Run, Stage, run_stages
-from lotmill.schemas import LISTING, present
+from lotmill.schemas import LISTING, ORIGIN, present
 from lotmill.session import small_frame
 from lotmill.sources import tables
-from lotmill.sources.deliveries import read_csv_lines
 from lotmill.sources.scratch import materialize
 from lotmill.sources.warehouse import Warehouse
 
@@ -54,12 +53,12 @@ def _ingest(run: Run) -> Counts:
         delivery = standardize_column_names(tables.read_parquet(run.source, "raw delivery"))
         raw = run.warehouse.replace_table(tables.RAW_TABLE, delivery)
     else:
-        raw = load_lines(read_csv_lines(run.warehouse.spark, run.source.path), run.warehouse)
+        raw = load_delivery(run.source.path, run.warehouse, run.settings.csv)
     return {"raw_rows": report_raw_table(raw, run.warehouse)["rows"]}
 
 
 def _clean(run: Run) -> Counts:
-    raw = run.warehouse.read_table(tables.RAW_TABLE).drop("file_id", "line_no")
+    raw = run.warehouse.read_table(tables.RAW_TABLE).drop(*ORIGIN)
     _, steps = publish_cleaned(raw, run.warehouse, run.settings)
     before, after = steps[0]["rows_in"], steps[-1]["rows_out"]
     return {"cleaned_rows": after, "rows_removed": before - after}

@@ -1,32 +1,44 @@
 """Jobs that bring delivered files in, and that hand listings out as files."""
 
+import logging
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotmill.config import DEFAULTS, CsvSettings, Settings
 from lotmill.operators.ingestion import ParsedFiles, audit_headers
-from lotmill.operators.lookups import Lookup, keep_listed
+from lotmill.operators.lookups import Lookup, attach, keep_listed
 from lotmill.operators.profiling import profile
-from lotmill.schemas import LISTING
+from lotmill.schemas import LISTING, ORIGIN
 from lotmill.session import concurrently
 from lotmill.sources import tables
 from lotmill.sources.batches import AppendTable
-from lotmill.sources.deliveries import read_csv_lines
-from lotmill.sources.scratch import materialize
+from lotmill.sources.deliveries import list_files, read_csv_lines
+from lotmill.sources.files import Location
+from lotmill.sources.scratch import checkpoint, materialize
+from lotmill.sources.tables import FILE_LEDGER, LOADED_LISTINGS, LOADED_MALFORMED_LINES
 from lotmill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 MALFORMED_LINES = "malformed_lines"
 INGESTION_REPORT = "ingestion_report"
+SKIPPED_FILES_REPORT = "skipped_files"
 
-LOADED_LISTINGS = "loaded_raw_listings"
-LOADED_MALFORMED_LINES = "loaded_malformed_lines"
-FILE_LEDGER = "file_ledger"
+# Daily exports of the incoming feed: they name each listing's message, and adverts may span lines.
+DAILY_FILES = CsvSettings(multiline=True, extra_columns=(("message_id", "bigint"),))
 
-_POSITION_COLUMNS = ("file_id", "line_no", "row_no")
+_POSITION_COLUMNS = (*ORIGIN, "row_no")
 
 
 def ingest_listing_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Read each delivered CSV file by its own header into one typed raw table.
 
@@ -36,20 +48,31 @@ def ingest_listing_files(
     `raw_car_listings`, and reports its size, types, nulls and repeats.
     """
     warehouse = Warehouse(spark, output_dir)
-    raw = load_lines(_delivered_lines(spark, data_dir, csv_path), warehouse)
+    if csv_path is None:
+        raw = load_lines(tables.read_table(spark, data_dir, tables.FILE_LINES), warehouse, settings.csv)
+    else:
+        raw = load_delivery(csv_path, warehouse, settings.csv)
     report_raw_table(raw, warehouse)
     return raw
 
 
 def ingest_new_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load only those of the offered files that no earlier run has loaded.
 
     Senders offer old files again, and a run may stop at any point; each file still ends up in `read_loaded`
     once. Returns the ledger, which says for each file how many lines were loaded, empty or malformed.
     """
-    return load_new_files(_delivered_lines(spark, data_dir, csv_path), Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    if csv_path is None:
+        return load_new_files(tables.read_table(spark, data_dir, tables.FILE_LINES), warehouse, settings.csv)
+    load_csv_folder(csv_path, warehouse, settings.csv)
+    return read_loaded(warehouse, FILE_LEDGER)
 
 
 def audit_file_headers(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -66,7 +89,7 @@ def profile_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per column with its type and nulls, beside the totals of rows, nulls and exact repeats.
     """
-    return _profile_content(tables.read_table(spark, data_dir, tables.RAW_LISTINGS))
+    return _profile_content(tables.read_table(spark, data_dir, tables.raw_table_name(spark, data_dir)))
 
 
 def export_and_reload_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,41 +108,83 @@ def export_and_reload_listings(spark: SparkSession, data_dir: str, output_dir: s
     return warehouse.read_csv("exported_listings", LISTING)
 
 
-def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_lines(lines: DataFrame, warehouse: Warehouse, csv: CsvSettings = CsvSettings()) -> DataFrame:
     """Replace the raw table and the table of malformed lines. Returns the raw table."""
-    files = ParsedFiles(lines)
+    files = ParsedFiles(lines, csv)
     raw, _ = warehouse.replace_tables({tables.RAW_TABLE: files.listings(), MALFORMED_LINES: files.malformed()})
     return raw
 
 
-def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load those of the offered files that the ledger doesn't list. Returns the ledger.
+def load_delivery(csv_path: str, warehouse: Warehouse, csv: CsvSettings = CsvSettings()) -> DataFrame:
+    """`load_lines` for a CSV file or for a folder's files at any depth. Hidden ones are reported instead."""
+    lines = read_csv_lines(warehouse.spark, csv_path, csv.multiline)
+    _report_skipped(csv_path, warehouse, changed=[])
+    return load_lines(lines, warehouse, csv)
 
-    The ledger is written last and numbers the runs. A run that stopped before that point has
-    not used up its number, so the next run overwrites whatever it left.
-    """
-    raw, malformed, ledger = (
-        AppendTable(warehouse.table(name)) for name in (LOADED_LISTINGS, LOADED_MALFORMED_LINES, FILE_LEDGER)
-    )
-    run = ledger.next_batch()
-    if run:
+
+def load_new_files(lines: DataFrame, warehouse: Warehouse, csv: CsvSettings = CsvSettings()) -> DataFrame:
+    """Load those of the offered files whose `file_id` the ledger doesn't list. Returns the ledger."""
+    ledger = AppendTable(warehouse.table(FILE_LEDGER))
+    if ledger.exists():
         unlisted = lines.select("file_id").distinct().join(ledger.read(), "file_id", "left_anti")
         new_files = Lookup.of(unlisted, ["file_id"])
         if new_files.frame.isEmpty():
             return ledger.read()
         lines = materialize(keep_listed(lines, new_files))
-    files = ParsedFiles(lines)
-    concurrently(
-        warehouse.spark, lambda: raw.write(files.listings(), run), lambda: malformed.write(files.malformed(), run)
-    )
-    ledger.write(files.ledger(), run)
+    files = ParsedFiles(lines, csv)
+    _append_run(files, files.ledger, warehouse)
     return ledger.read()
 
 
+def load_csv_folder(csv_path: str, warehouse: Warehouse, csv: CsvSettings = CsvSettings()) -> DataFrame:
+    """Load the files of a growing folder tree that no earlier run has loaded, reading no others.
+
+    A file is known by its full path, and `row_no` continues from run to run. Hidden files, and loaded ones whose
+    size has changed since, are named in the report `skipped_files`. Returns all listings loaded so far,
+    each with its `source_file`.
+    """
+    spark, ledger = warehouse.spark, AppendTable(warehouse.table(FILE_LEDGER))
+    offered = checkpoint(list_files(spark, csv_path))
+    new, changed, last_row_no = offered, [], 0
+    if ledger.exists():
+        known = ledger.read().select("file_id", F.col("size_bytes").alias("loaded_bytes"), "last_row_no")
+        new = offered.join(known, "file_id", "left_anti")
+        resized = offered.join(known, "file_id").where("size_bytes <> loaded_bytes")
+        changed = sorted(file.source_file for file in resized.collect())
+        last_row_no = known.agg(F.max("last_row_no")).first()[0] or 0
+    _report_skipped(csv_path, warehouse, changed)
+
+    # One id per new file: less than the listing that Spark holds to plan any scan of the folder.
+    new_ids = [file.file_id for file in new.select("file_id").collect()]
+    if new_ids or not ledger.exists():
+        lines = read_csv_lines(spark, csv_path, csv.multiline, only=new_ids)
+        files = ParsedFiles(lines.withColumn("row_no", F.col("row_no") + last_row_no), csv)
+        _append_run(files, lambda: files.ledger(F.max("row_no").alias("last_row_no")).join(offered, "file_id"), warehouse)
+    return attach(read_loaded(warehouse), Lookup.of(ledger.read().select("file_id", "source_file"), ["file_id"]))
+
+
 def read_loaded(warehouse: Warehouse, table: str = LOADED_LISTINGS) -> DataFrame:
     """The listings or malformed lines of the files in the ledger, without those of a run that stopped early."""
-    runs = AppendTable(warehouse.table(FILE_LEDGER)).batches()
-    return AppendTable(warehouse.table(table)).read(runs)
+    return tables.read_table(warehouse.spark, warehouse.root.path, table)
+
+
+def _append_run(files: ParsedFiles, entries: Callable[[], DataFrame], warehouse: Warehouse) -> None:
+    """The ledger is written last and numbers the runs, so the next run overwrites whatever a stopped one left."""
+    raw, malformed, ledger = (
+        AppendTable(warehouse.table(name)) for name in (LOADED_LISTINGS, LOADED_MALFORMED_LINES, FILE_LEDGER)
+    )
+    run = ledger.next_batch()
+    concurrently(
+        warehouse.spark, lambda: raw.write(files.listings(), run), lambda: malformed.write(files.malformed(), run)
+    )
+    ledger.write(entries(), run)
+
+
+def _report_skipped(csv_path: str, warehouse: Warehouse, changed: list[str]) -> None:
+    skipped = {"hidden": Location(warehouse.spark, csv_path).hidden_entries(), "changed_since_loaded": changed}
+    warehouse.write_report(SKIPPED_FILES_REPORT, skipped)
+    if count := sum(map(len, skipped.values())):
+        logger.warning("%d delivered files were not loaded; see %s", count, warehouse.report(SKIPPED_FILES_REPORT))
 
 
 def report_raw_table(raw: DataFrame, warehouse: Warehouse) -> dict[str, Any]:

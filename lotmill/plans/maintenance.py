@@ -4,20 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
-from lotmill.operators import series, updates
+from lotmill.operators import reports, series, updates
 from lotmill.operators.cleaners import CleaningStatistics
 from lotmill.operators.lookups import Lookup
+from lotmill.operators.quality import validate
 from lotmill.operators.ranking import number_rows
+from lotmill.plans.forecasting import publish_series
+from lotmill.plans.quality import VALIDATION_REPORT
+from lotmill.plans.reports import WATCHED_BRANDS
 from lotmill.schemas import LISTING
 from lotmill.session import concurrently
 from lotmill.sources.batches import AppendTable
+from lotmill.sources.files import Location
 from lotmill.sources.scratch import checkpoint
-from lotmill.sources.tables import BRAND_MONTHLY_TABLE, INCOMING_LISTINGS, LISTING_UPDATES, read_listings, read_table
+from lotmill.sources.tables import (
+    BRAND_MONTHLY_TABLE,
+    CURRENT_LISTINGS,
+    EXTENDED_LISTINGS,
+    INCOMING_LISTINGS,
+    LISTING_UPDATES,
+    MERGED_LISTINGS,
+    read_listings,
+    read_table,
+)
 from lotmill.sources.warehouse import Warehouse
 
-EXTENDED_LISTINGS = "extended_listings"
-MERGED_LISTINGS = "merged_listings"
 UNUSABLE_UPDATES = "unusable_updates"
+DROPPED_MESSAGES = "dropped_messages"
+REFRESHED_MONTHS = "refreshed_brand_months"
+MONTHLY_TREND, BRAND_TREND = "monthly_listing_trend", "brand_trend_over_time"
+
+_ARRIVAL_ORDER = ("received_at", "message_id")
 
 
 def append_cleaned_batch(
@@ -28,7 +45,7 @@ def append_cleaned_batch(
     The first run copies the stored table to the output. Appended rows keep their `message_id`, by
     which later runs know them. Returns the rows that the offered messages have in the table.
     """
-    stored = read_listings(spark, data_dir)
+    stored = _listings_before(spark, data_dir, output_dir, EXTENDED_LISTINGS)
     arrivals = read_table(spark, data_dir, INCOMING_LISTINGS)
     table = AppendTable(Warehouse(spark, output_dir).table(EXTENDED_LISTINGS))
 
@@ -42,7 +59,7 @@ def append_cleaned_batch(
     messages = statistics.believable(arrivals, settings).distinct()
     unseen = messages.join(Lookup.of(appended.select("message_id"), ["message_id"]).join_side(), "message_id", "anti")
     first_id = (current.agg(F.max("listing_id")).first()[0] or 0) + 1
-    numbered = number_rows(unseen, ["received_at", "message_id"], "listing_id", start=first_id)
+    numbered = number_rows(unseen, _ARRIVAL_ORDER, "listing_id", start=first_id)
     known = appended.join(arrivals.select("message_id").distinct(), "message_id")
     if numbered.isEmpty():
         return known
@@ -60,9 +77,10 @@ def merge_listing_updates(
     Replaces and returns `merged_listings`, and keeps `unusable_updates` with their reasons.
     """
     feed = read_table(spark, data_dir, LISTING_UPDATES)
+    stored = _listings_before(spark, data_dir, output_dir, MERGED_LISTINGS, CURRENT_LISTINGS)
     merged, _ = Warehouse(spark, output_dir).replace_tables(
         {
-            MERGED_LISTINGS: updates.merge(read_listings(spark, data_dir), updates.winning_updates(feed, settings)),
+            MERGED_LISTINGS: updates.merge(stored, updates.winning_updates(feed, settings)),
             UNUSABLE_UPDATES: updates.unusable_updates(feed, settings),
         }
     )
@@ -74,19 +92,78 @@ def refresh_brand_monthly_series(
 ) -> DataFrame:
     """Recompute just the rows of the brand series that dealer updates touch, and return the changes.
 
-    The series is first built from the stored listings if the output has no complete one.
+    The series is first built from the stored listings if the output has no complete one. The feed may grow from
+    one refresh to the next: rows that an earlier winner touched are remembered, and corrected as well.
     """
     warehouse = Warehouse(spark, output_dir)
     stored = read_listings(spark, data_dir)
     winners = updates.winning_updates(read_table(spark, data_dir, LISTING_UPDATES), settings)
+    remembered = AppendTable(warehouse.table(REFRESHED_MONTHS))
+    earlier = remembered.read() if remembered.exists() else None
 
     def current_series() -> DataFrame:
         if warehouse.table(BRAND_MONTHLY_TABLE).is_complete():
             return warehouse.read_table(BRAND_MONTHLY_TABLE)
         return warehouse.replace_table(BRAND_MONTHLY_TABLE, series.brand_monthly(stored))
 
-    current, touched = concurrently(spark, current_series, lambda: updates.touched_series_rows(stored, winners))
+    current, recomputed = concurrently(
+        spark, current_series, lambda: checkpoint(updates.touched_series_rows(stored, winners, earlier))
+    )
+    # Rows are remembered before they change, so that no stop in between can leave one forgotten.
+    unremembered = recomputed.select("brand", "month")
+    if earlier is not None:
+        unremembered = unremembered.subtract(earlier)
+    if not unremembered.isEmpty():
+        remembered.write(unremembered, remembered.next_batch())
     # Both results read the table that is about to be replaced, so they are computed first.
-    changes = checkpoint(updates.series_changes(current, touched))
-    warehouse.replace_table(BRAND_MONTHLY_TABLE, checkpoint(updates.apply_series_changes(current, changes)))
+    changes, refreshed = concurrently(
+        spark,
+        lambda: checkpoint(updates.series_changes(current, recomputed.where("is_touched"))),
+        lambda: checkpoint(updates.apply_series_changes(current, updates.series_changes(current, recomputed))),
+    )
+    warehouse.replace_table(BRAND_MONTHLY_TABLE, refreshed)
     return changes
+
+
+def apply_daily_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring the listings, both series and the trend reports up to date with both feeds, in one run.
+
+    Dealer updates are merged first. New listings are then cleaned with the merged table's statistics and
+    numbered on from it, which gives `current_listings`. That table is validated, and the series and trends are
+    published from it. What cannot be used is kept with its reasons. A repeated run gives the same tables.
+
+    Returns the brand series, with each brand's `brand_rank` if it is among the ten biggest.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    merged = merge_listing_updates(spark, data_dir, warehouse.root.path, settings).select(*LISTING)
+    messages = read_table(spark, data_dir, INCOMING_LISTINGS)
+    statistics, (last_id,) = concurrently(
+        spark, lambda: CleaningStatistics.of_stored(merged, settings), merged.agg(F.max("listing_id")).first
+    )
+    accepted = statistics.believable(messages, settings).distinct()
+    added = statistics.clean(number_rows(accepted, _ARRIVAL_ORDER, "listing_id", start=(last_id or 0) + 1), settings)
+    current, _ = warehouse.replace_tables(
+        {
+            CURRENT_LISTINGS: merged.unionByName(added.select(*LISTING, "message_id"), allowMissingColumns=True),
+            DROPPED_MESSAGES: statistics.dropped(messages, settings).distinct(),
+        }
+    )
+
+    listings = current.select(*LISTING)
+    report, (monthly, by_brand) = concurrently(
+        spark, lambda: validate(listings, settings), lambda: publish_series(listings, warehouse, settings)
+    )
+    warehouse.write_report(VALIDATION_REPORT, report.to_document())
+    trends = {MONTHLY_TREND: reports.monthly_trend(monthly), BRAND_TREND: reports.brand_trend(by_brand, WATCHED_BRANDS)}
+    warehouse.replace_tables(trends)
+    top_ten = reports.top_brands(listings).select("brand", F.col("rank").alias("brand_rank"))
+    figures = by_brand.select(*series.BRAND_MONTH, "listing_count", "avg_price", "median_price", "avg_mileage")
+    return figures.join(F.broadcast(top_ten), "brand", "left")
+
+
+def _listings_before(spark: SparkSession, data_dir: str, output_dir: str | None, *outputs: str) -> DataFrame:
+    """The listings to start from. A job that writes into its own data folder does not take its outputs for them."""
+    in_place = output_dir is not None and Location(spark, output_dir).uri() == Location(spark, data_dir).uri()
+    return read_listings(spark, data_dir, other_than=outputs if in_place else ())

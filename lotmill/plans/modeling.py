@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.models import training
@@ -10,7 +11,8 @@ from lotmill.models.depreciation import fit_depreciation
 from lotmill.models.forest import ForestModel
 from lotmill.models.linear import LinearModel
 from lotmill.models.store import BEST_MODEL, read_saved_model, save_model
-from lotmill.operators.features import model_examples, with_defined_features
+from lotmill.operators.features import examples_of_features, model_examples, with_defined_features
+from lotmill.plans.features import publish_features
 from lotmill.session import concurrently, small_frame
 from lotmill.sources.scratch import materialize
 from lotmill.sources.tables import read_listings
@@ -44,6 +46,27 @@ def train_price_models(
     return small_frame(spark, records, _COMPARISON_SCHEMA)
 
 
+def train_from_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the feature table, and train both models from it on a seeded random split.
+
+    `settings.test_share` and `settings.seed` decide the split, as in `split_train_test`. Saves the better model
+    and a metrics report. Returns each usable listing's side and price, both models' predictions if it was
+    held out, and the name of the better model.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    examples = examples_of_features(publish_features(read_listings(spark, data_dir), warehouse, settings))
+    comparison = publish_best_model(examples, warehouse, replace(settings, random_split=True))
+    linear, forest = comparison.models
+    test = forest.predict(examples.where(comparison.held_out), "forest_price")
+    tested = test.withColumns({"split": F.lit("test"), "linear_price": linear.prediction()})
+    trained_on = examples.where(~comparison.held_out).withColumn("split", F.lit("train"))
+    return tested.unionByName(trained_on, allowMissingColumns=True).select(
+        "listing_id", "split", "selling_price", "linear_price", "forest_price", F.lit(comparison.best.name).alias("best_model")
+    )
+
+
 def publish_best_model(examples: DataFrame, warehouse: Warehouse, settings: Settings) -> training.Comparison:
     """Compare the models, and save the winner and the metrics report."""
     comparison = training.compare_models(examples, settings)

@@ -10,7 +10,8 @@ from lotmill.operators import quality, routing
 from lotmill.operators.profiling import invalid_categories
 from lotmill.session import concurrently, small_frame
 from lotmill.sources import tables
-from lotmill.sources.tables import LISTING_UPDATES, RAW_LISTINGS, read_table
+from lotmill.sources.raw import read_raw
+from lotmill.sources.tables import LISTING_UPDATES, read_table
 from lotmill.sources.warehouse import Warehouse
 
 VALIDATION_REPORT = "validation_report"
@@ -85,4 +86,4 @@ def invalid_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column and such value, stripped and lower-cased, ranked by frequency and with the first row
     that has it.
     """
-    return invalid_categories(read_table(spark, data_dir, RAW_LISTINGS))
+    return invalid_categories(read_raw(spark, data_dir))

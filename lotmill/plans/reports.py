@@ -9,8 +9,10 @@ from lotmill.config import DEFAULTS, Settings
 from lotmill.operators import outliers, reports
 from lotmill.operators.cleaners import DeliveryCleaner
 from lotmill.operators.cleaning import NUMBERS
+from lotmill.operators.series import price_series
 from lotmill.session import small_frame
-from lotmill.sources.tables import RAW_LISTINGS, read_listings, read_table
+from lotmill.sources.raw import read_raw
+from lotmill.sources.tables import BRAND_MONTHLY_TABLE, MONTHLY_TABLE, read_listings, read_table, table_location
 from lotmill.sources.warehouse import Warehouse
 
 # The brands whose trend is followed unless others are asked for.
@@ -42,7 +44,7 @@ def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_brands_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the ten biggest brands of a delivery as they would be after cleaning, without publishing it."""
-    raw = read_table(spark, data_dir, RAW_LISTINGS)
+    raw = read_raw(spark, data_dir)
     return reports.top_brands(DeliveryCleaner(raw, settings, keep=(*NUMBERS, "brand")).survivors())
 
 
@@ -83,12 +85,12 @@ def price_segment_profile(spark: SparkSession, data_dir: str, settings: Settings
 
 def monthly_listing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each month's listings and mean price, oldest first."""
-    return reports.monthly_trend(read_listings(spark, data_dir))
+    return reports.monthly_trend(_series(spark, data_dir, MONTHLY_TABLE, []))
 
 
 def brand_trend_over_time(spark: SparkSession, data_dir: str, brands: Sequence[str] = WATCHED_BRANDS) -> DataFrame:
     """Report the listings and mean price of some brands month by month. Spellings must match exactly."""
-    return reports.brand_trend(read_listings(spark, data_dir), brands)
+    return reports.brand_trend(_series(spark, data_dir, BRAND_MONTHLY_TABLE, ["brand"]), brands)
 
 
 def price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +111,10 @@ def find_underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     production year, where at least five are listed.
     """
     return outliers.underpriced(read_listings(spark, data_dir))
+
+
+def _series(spark: SparkSession, data_dir: str, table: str, keys: Sequence[str]) -> DataFrame:
+    """The folder's published series. Only if it has none are the listings scanned."""
+    if table_location(spark, data_dir, table).is_complete():
+        return read_table(spark, data_dir, table)
+    return price_series(read_listings(spark, data_dir), keys, reports.TREND_MEASURES)

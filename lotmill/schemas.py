@@ -19,6 +19,8 @@ _CAR = {
     "owner": "string",
 }
 RAW_LISTING = {**_CAR, "listing_date": "string"}
+# Where a raw listing that was loaded from files came from.
+ORIGIN = ("file_id", "line_no")
 LISTING_DETAILS = {**_CAR, "brand": "string", "model": "string", "listing_date": "date"}
 LISTING = {"listing_id": "bigint", **LISTING_DETAILS}
 LISTING_NOT_NULL = tuple(name for name in LISTING if name not in ("name", "listing_date"))

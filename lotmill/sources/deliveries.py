@@ -1,41 +1,104 @@
 """Delivered CSV files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotmill.functions.delimited import closes_quotes, has_odd_quotes, opens_quotes
 from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.ranking import running_totals
 from lotmill.sources.files import Location
 from lotmill.sources.scratch import materialize, measure
 
+# Two stray quotes that lie further apart are taken for two damaged lines, not for one record.
+_MAX_RECORD_LINES = 10_000
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or a folder's files at any depth, as `file_id`, `source_file` and `size_bytes`. Reads no content.
+
+    `file_id` is a hash of the full path, so files of one name in different folders are different files, and a
+    file keeps its id when it is offered again. `source_file` is the path inside the delivery.
+    """
+    root = Location(spark, path).require("CSV delivery")
+    files = spark.read.format("binaryFile").load(root.path, recursiveFileLookup=True)
+    address = F.col("_metadata.file_path")
+    return files.select(*_identity(address, root), F.col("length").alias("size_bytes"))
+
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of all files in a folder, as `file_id`, `line_no`, `row_no`, `line`.
+def read_csv_lines(
+    spark: SparkSession, path: str, multiline: bool = False, only: Collection[int] | None = None
+) -> DataFrame:
+    """The lines of the files of `list_files`, or of `only` some ids, as `file_id`, `line_no`, `row_no`, `line`.
 
-    `file_id` is a hash of the file's name, so a file keeps it when it is offered again. `line_no`
-    counts within a file and `row_no` through the whole delivery, in order of file names. Large
-    files are read in parallel splits, and only the splits' line counts are shuffled.
+    `line_no` counts within a file and `row_no` through the whole delivery, in order of paths. Large files are
+    read in parallel splits, and only the splits' line counts are shuffled. With `multiline`, the lines that a
+    quoted field spans are one, under the numbers of the first.
     """
-    files = spark.read.text(Location(spark, path).require("CSV delivery").path)
+    root = Location(spark, path).require("CSV delivery")
+    files = spark.read.text(root.path, lineSep="\n" if multiline else None, recursiveFileLookup=True)
+    if only is not None:
+        files = files.where(f"xxhash64(_metadata.file_path) IN ({', '.join(map(str, only)) or 'NULL'})")
     lines = materialize(
         files.select(
-            "_metadata.file_name",
+            "_metadata.file_path",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
     )
-    split = ["file_name", "file_block_start"]
+    split = ["file_path", "file_block_start"]
     splits = measure(lines.groupBy(*split).agg(F.min("position").alias("start"), F.count("*").alias("lines")))
     offsets = running_totals(splits, [], split, F.col("lines")).select(
         *split,
         (F.col("weight_before") - F.col("start") + 1).alias("shift"),
-        F.min("weight_before").over(Window.partitionBy("file_name")).alias("in_earlier_files"),
+        F.min("weight_before").over(Window.partitionBy("file_path")).alias("in_earlier_files"),
     )
     row_no = F.col("position") + F.col("shift")
-    return attach(lines, Lookup.of(offsets, split)).select(
-        F.xxhash64("file_name").alias("file_id"),
+    numbered = attach(lines, Lookup.of(offsets, split)).select(
+        F.xxhash64("file_path").alias("file_id"),
         (row_no - F.col("in_earlier_files")).alias("line_no"),
         row_no.alias("row_no"),
         "line",
     )
+    return _join_records(numbered) if multiline else numbered
+
+
+def _identity(address: Column, root: Location) -> list[Column]:
+    outer_folders = root.depth() - root.is_file()
+    inside = F.regexp_replace(address, f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{outer_folders}}}/", "")
+    readable = F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
+    return [F.xxhash64(address).alias("file_id"), readable.alias("source_file")]
+
+
+def _join_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of records with quoted line breaks. All other lines stay where they are."""
+    members = _record_spans(lines).select("first", F.explode(F.sequence("first", "last")).alias("row_no"))
+    marked = attach(lines, Lookup.of(members, ["row_no"]))
+    joined = marked.where(F.isnotnull("first")).groupBy("file_id", "first").agg(
+        F.min("line_no").alias("line_no"),
+        F.min("row_no").alias("row_no"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "line"))).line, "\n").alias("line"),
+    )
+    records = marked.where(F.isnull("first")).unionByName(joined).drop("first")
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
+def _record_spans(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` row of each record of several lines.
+
+    Only a line with an odd number of quotes can begin or end one. It begins one if it ends inside a
+    well-formed field and the next such line completes it. So a line that was cut off spoils no other.
+    """
+    line, in_order = F.col("line"), Window.partitionBy("file_id").orderBy("row_no")
+    odd = lines.where(has_odd_quotes(line)).select(
+        "file_id", "row_no", opens_quotes(line).alias("opens"), closes_quotes(line).alias("closes")
+    )
+    last = F.lead("row_no").over(in_order)
+    fits = F.col("opens") & F.lead("closes", default=False).over(in_order) & (last - F.col("row_no") < _MAX_RECORD_LINES)
+    paired = odd.withColumns({"last": last, "fits": fits, "place": F.row_number().over(in_order)})
+    # In a run of lines that each fit the next, every second one has already ended a record.
+    before_run = F.zeroifnull(F.max(F.when(~F.col("fits"), F.col("place"))).over(in_order))
+    begins = paired.withColumn("begins", F.col("fits") & ((F.col("place") - before_run) % 2 == 1))
+    return begins.where("begins").select(F.col("row_no").alias("first"), "last")

@@ -1,12 +1,15 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lotmill.errors import MissingInputError
 
+_WRITER_MARK = re.compile(r"_SUCCESS|\..*\.crc")
+
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its folder and marks it as complete, even on a cluster that turns such marks off."""
@@ -50,6 +53,22 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path)]
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._file_system.makeQualified(self._hadoop_path).depth()
+
+    def hidden_entries(self) -> list[str]:
+        """The files and folders, here or at any depth, that Spark's readers skip for their leading `_` or `.`.
+
+        The marks and checksums that writers leave beside their files don't count.
+        """
+        itself = self._hadoop_path
+        found, level = [itself] if self.is_file() and itself.getName().startswith(("_", ".")) else [], self
+        while len(self._file_system.globStatus((level / "*")._hadoop_path) or ()):
+            found += [status.getPath() for status in self._file_system.globStatus((level / "[_.]*")._hadoop_path)]
+            level = level / "[^_.]*"
+        return sorted(path.toString() for path in found if not _WRITER_MARK.fullmatch(path.getName()))
+
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 

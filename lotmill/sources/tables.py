@@ -1,10 +1,12 @@
-"""Input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""Input tables: `<data_dir>/<name>.parquet`, each a Parquet file, a folder of them, or one of appended batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotmill.errors import MissingInputError
 from lotmill.functions.numbers import nan_as_null
 from lotmill.schemas import LISTING, present
+from lotmill.sources.batches import AppendTable
 from lotmill.sources.files import Location
 
 RAW_LISTINGS = "raw_listings"
@@ -23,6 +25,20 @@ FEATURE_TABLE = "ml_features"
 MONTHLY_TABLE = "monthly_forecasting_data"
 BRAND_MONTHLY_TABLE = "brand_monthly_forecasting_data"
 
+# The tables of incremental loading. The first two hold what the ledger lists, and nothing of a stopped run.
+LOADED_LISTINGS = "loaded_raw_listings"
+LOADED_MALFORMED_LINES = "loaded_malformed_lines"
+FILE_LEDGER = "file_ledger"
+
+# The listings after appending, after merging, and after both.
+EXTENDED_LISTINGS = "extended_listings"
+MERGED_LISTINGS = "merged_listings"
+CURRENT_LISTINGS = "current_listings"
+
+# Where jobs look for their listings, so that one job's output folder can be the next one's data folder.
+_RAW_SOURCES = (RAW_LISTINGS, RAW_TABLE, LOADED_LISTINGS)
+_LISTING_SOURCES = (STORED_LISTINGS, CURRENT_LISTINGS, EXTENDED_LISTINGS, MERGED_LISTINGS, CLEANED_TABLE)
+
 TABLE_SUFFIX = ".parquet"
 
 
@@ -41,34 +57,52 @@ def read_parquet(location: Location, what: str) -> DataFrame:
     return without_nan(location.spark.read.parquet(location.require(what).path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with NaN as null. Raises `MissingInputError` if it is not there."""
-    return read_parquet(table_location(spark, data_dir, name), f"table {name}")
+def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """An input table with NaN as null. Raises `MissingInputError` if it is not there.
+
+    A comparison given as `where` is also applied to the values as stored, so that it reaches the files.
+    """
+    stored = _read_as_stored(spark, data_dir, name)
+    return without_nan(stored) if where is None else without_nan(stored.where(where)).where(where)
+
 
+def raw_table_name(spark: SparkSession, data_dir: str) -> str:
+    """The folder's raw listings: a delivered table or, failing that, the output of either kind of loading."""
+    return _first_present(spark, data_dir, _RAW_SOURCES)
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted listings: the stored table or, in the output of a full run, the cleaned one.
+
+def read_listings(spark: SparkSession, data_dir: str, other_than: tuple[str, ...] = ()) -> DataFrame:
+    """The accepted listings: the stored table or, failing that, the output of maintenance or of cleaning.
 
     Their numbers are finite, so they are read as they are and filters on them reach the files.
     """
-    location = table_location(spark, data_dir, STORED_LISTINGS)
-    if not location.exists():
-        location = table_location(spark, data_dir, CLEANED_TABLE)
-    listings = spark.read.parquet(location.require(f"table {STORED_LISTINGS} or {CLEANED_TABLE}").path)
+    name = _first_present(spark, data_dir, tuple(name for name in _LISTING_SOURCES if name not in other_than))
+    listings = _read_as_stored(spark, data_dir, name)
     return listings.select(present(listings, LISTING))
 
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Make a folder's plain Parquet tables available to SQL under their names, and return those."""
-    names = []
-    for child in sorted(Location(spark, data_dir).require("data folder").child_names()):
-        name = child.removesuffix(TABLE_SUFFIX)
-        if name != child and _holds_parquet(table_location(spark, data_dir, name)):
-            read_table(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")
-            names.append(name)
-    return names
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `read_table` has something to read. What an unfinished write has left is nothing."""
+    location = table_location(spark, data_dir, name)
+    is_plain = location.is_file() or any(child.endswith(TABLE_SUFFIX) for child in location.child_names())
+    return is_plain or bool(_finished_batches(spark, data_dir, name))
+
+
+def _first_present(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    for name in names:
+        if table_location(spark, data_dir, name).exists():
+            return name
+    raise MissingInputError(f"none of the tables {', '.join(names)} found at {data_dir}")
+
+
+def _finished_batches(spark: SparkSession, data_dir: str, name: str) -> list[int]:
+    witness = FILE_LEDGER if name in (LOADED_LISTINGS, LOADED_MALFORMED_LINES) else name
+    table = AppendTable(table_location(spark, data_dir, witness))
+    return table.batches() if table.folder(0).exists() else []
 
 
-def _holds_parquet(location: Location) -> bool:
-    """False for what an unfinished write has left, and for a table that is kept in batches."""
-    return location.is_file() or any(name.endswith(TABLE_SUFFIX) for name in location.child_names())
+def _read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = AppendTable(table_location(spark, data_dir, name).require(f"table {name}"))
+    if table.folder(0).exists():
+        return table.read(_finished_batches(spark, data_dir, name))
+    return spark.read.parquet(table.location.path)

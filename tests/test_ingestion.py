@@ -5,6 +5,7 @@ import pytest
 from lotmill.errors import MissingInputError
 from lotmill.operators.ingestion import ParsedFiles
 from lotmill.plans import ingestion
+from lotmill.plans.cleaning import clean_listings
 from lotmill.sources.deliveries import read_csv_lines
 from tests.support import add_file, listing, rows
 
@@ -53,7 +54,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, delivery, output_dir,
         ledger = ingestion.ingest_new_files(spark, "unused", output_dir, csv_path=str(delivery))
         return rows(ledger, "data_lines", "empty_lines", "malformed_lines", "loaded_rows", "short_lines")
 
-    def stop(_):
+    def stop(*_):
         raise InterruptedError
 
     assert load() == [(2, 0, 1, 1, 0), (5, 1, 1, 3, 2)]
@@ -74,3 +75,54 @@ def test_exporting_twice_leaves_each_listing_once(spark, tmp_path, output_dir, w
     ingestion.export_and_reload_listings(spark, data_dir, output_dir)
     assert rows(ingestion.export_and_reload_listings(spark, data_dir, output_dir)) == stored
     assert rows(warehouse.read_table("exported_listings")) == stored
+
+
+def deliver(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def test_files_of_one_name_keep_their_own_headers_and_hidden_ones_are_reported(spark, tmp_path, output_dir, warehouse):
+    files = {
+        "day=1/listings.csv": "name,selling_price,km_driven\nTavik,5000,60000\n",
+        "day=2/listings.csv": "name,km_driven,selling_price\nOrlik,80000,7000\n",
+        "dealer7/deep/x.csv": "name\nBexano\n",
+        "_late.csv": "name\nLate\n",
+        "dealer7/.draft/y.csv": "name\nDraft\n",
+        "day=1/_SUCCESS": "",
+    }
+    raw = ingestion.ingest_listing_files(spark, "unused", output_dir, csv_path=deliver(tmp_path / "in", files))
+    assert rows(raw, "row_no", "line_no", "name", "selling_price", "km_driven") == [
+        (2, 2, "Tavik", 5000, 60000),
+        (4, 2, "Orlik", 7000, 80000),
+        (6, 2, "Bexano", None, None),
+    ]
+    hidden = warehouse.read_report("skipped_files")["hidden"]
+    assert [path.rpartition("/in/")[2] for path in hidden] == ["_late.csv", "dealer7/.draft"]
+
+
+def test_tuesdays_file_loads_after_mondays_and_can_be_cleaned(spark, tmp_path, output_dir, warehouse):
+    def load(day, content):
+        ingestion.ingest_new_files(spark, "unused", output_dir, deliver(tmp_path / day, {"listings.csv": content}))
+        return warehouse.read_report("skipped_files")["changed_since_loaded"]
+
+    header = "name,year,selling_price,km_driven\n"
+    assert load("mon", f"{header}Tavik,2018,5000,100\n") == load("tue", f"{header}Orlik,2019,5000,200\n") == []
+    assert load("mon", f"{header}Tavik,2018,5000,100\nMore,2018,5000,100\n") == ["listings.csv"]
+    assert rows(ingestion.read_loaded(warehouse), "row_no", "name") == [(2, "Tavik"), (4, "Orlik")]
+    assert rows(clean_listings(spark, output_dir), "listing_id", "brand") == [(1, "Tavik"), (2, "Orlik")]
+
+
+def test_quoted_line_breaks_survive_and_a_cut_line_spoils_no_other(spark, tmp_path, warehouse, configure):
+    configure("spark.sql.files.maxPartitionBytes", 30)
+    records = ['1,"one,\n\n""two""\r\nthree"', '2,"cut off', '3,",\n"', '4,",\n"', "5, back\\slash "]
+    path = deliver(tmp_path / "in", {"a b+%/x.csv": "\r\n".join(["Message ID,name", *records, ""])})
+    assert rows(ingestion.load_csv_folder(path, warehouse, ingestion.DAILY_FILES), "message_id", "name", "source_file") == [
+        (1, 'one,\n\n"two"\r\nthree', "a b+%/x.csv"),
+        (3, ",\n", "a b+%/x.csv"),
+        (4, ",\n", "a b+%/x.csv"),
+        (5, " back\\slash ", "a b+%/x.csv"),
+    ]
+    assert rows(ingestion.read_loaded(warehouse, ingestion.LOADED_MALFORMED_LINES), "line") == [('2,"cut off',)]
