@@ -174,7 +174,9 @@ def trimmed_by_hand(records):
     return outcomes
 
 
-def test_trimming_agrees_with_trimming_by_hand(spark, odd_dir):
+@pytest.mark.parametrize("rows_per_task", [500_000, 60])
+def test_trimming_agrees_with_trimming_by_hand(spark, odd_dir, configure, rows_per_task):
+    configure(TASK_ROWS_SETTING, rows_per_task)
     expected = trimmed_by_hand(records_of(odd_dir, "raw_listings"))
     assert max(outcome["rounds"] for outcome in expected) > 2
     assert_same_records(rows(jobs.trim_outliers_until_stable(spark, odd_dir)), expected)
