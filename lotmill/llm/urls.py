@@ -29,7 +29,9 @@ COMPOUND_SUFFIXES = (
 
 _LEVELS = ("site", "domain", "suffix", "world")
 # The share of the variance that lies between siblings: its limits, and its value where data cannot tell.
-_LEAST_SPREAD, _MOST_SPREAD, _DEFAULT_SPREAD = 0.001, 0.5, 0.1
+# The domains of a suffix have different owners, so one of them may never speak for all.
+_LEAST_SPREAD = {"site": 0.001, "domain": 0.2, "suffix": 0.001}
+_MOST_SPREAD, _DEFAULT_SPREAD = 0.5, 0.1
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame, policy: ReputationPo
     levels = []
     for depth in range(len(_LEVELS) - 1):
         nodes, ancestors = checkpoint(nodes), _LEVELS[depth + 1 :]
-        spread = _sibling_spread(nodes, ancestors)
+        spread = min(max(_sibling_spread(nodes, ancestors), _LEAST_SPREAD[_LEVELS[depth]]), _MOST_SPREAD)
         levels.append((nodes, ancestors, spread))
         labelled, bad = _evidence_for_parent(spread)
         nodes = nodes.groupBy(*ancestors).agg(F.sum(labelled).alias("labelled"), F.sum(bad).alias("bad"))
@@ -181,7 +183,7 @@ def _sibling_spread(nodes: DataFrame, ancestors: Sequence[str]) -> float:
         return _DEFAULT_SPREAD
     between, within = total.between / total.between_freedom, total.within / total.within_freedom
     variance = between + (total.size / total.between_freedom - 1) * within
-    return min(max((between - within) / variance, _LEAST_SPREAD), _MOST_SPREAD) if variance > 1e-9 else _DEFAULT_SPREAD
+    return (between - within) / variance if variance > 1e-9 else _DEFAULT_SPREAD
 
 
 def _evidence_for_parent(spread: float) -> tuple[Column, Column]:

@@ -56,14 +56,18 @@ def test_hosts_with_few_labels_inherit_their_domains_reputation(spark, tight_lim
 
 def test_hosts_with_many_labels_speak_for_themselves(spark):
     exceptions = outcomes("honest.spam.co.uk", 0, 300) + outcomes("rogue.fine1.test", 60, 2)
-    verdicts = {"honest.spam.co.uk": "allow", "h0.spam.co.uk": "block", "rogue.fine1.test": "block", "h0.fine1.test": "allow"}
+    verdicts = {
+        "honest.spam.co.uk": "allow", "h0.spam.co.uk": "block", "rogue.fine1.test": "block", "h0.fine1.test": "allow"
+    }
     assert_verdicts(spark, exceptions, verdicts)
 
 
 def test_shrunken_rates_are_closer_to_the_truth_than_raw_ones(spark):
     rng = np.random.default_rng(5)
     domains = rng.beta(2, 5, 40)
-    truth = {f"h{h}.d{d}.test": rng.beta(30 * mean, 30 * (1 - mean)) for d, mean in enumerate(domains) for h in range(10)}
+    truth = {
+        f"h{h}.d{d}.test": rng.beta(30 * mean, 30 * (1 - mean)) for d, mean in enumerate(domains) for h in range(10)
+    }
     labelled = [(f"http://{host}/", bool(rng.random() < rate)) for host, rate in truth.items() for _ in range(5)]
     found = by_id(urls.host_reputations(table(spark, PAGES, []), table(spark, OUTCOMES, labelled)), "site")
     shrunken = np.mean([(found[host]["bad_rate"] - rate) ** 2 for host, rate in truth.items()])
