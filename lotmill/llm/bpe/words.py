@@ -20,7 +20,9 @@ _SIGN, _LETTER, _NUMBER, _SPACE = range(4)
 # What may follow an apostrophe as a word of its own.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 
 
 @cache

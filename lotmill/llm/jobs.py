@@ -61,7 +61,9 @@ def is_held_out() -> Column:
 
 def train_toxicity_detector(spark: SparkSession, data_dir: str) -> ToxicityDetector:
     """Fit the detector to a folder's documents and to those of its labels that are not held out."""
-    return ToxicityDetector.fit(read_documents(spark, data_dir), read_table(spark, data_dir, LABELS).where(~is_held_out()))
+    return ToxicityDetector.fit(
+        read_documents(spark, data_dir), read_table(spark, data_dir, LABELS).where(~is_held_out())
+    )
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 2, 1) + 1), lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))
+        list_transform(
+            range(1, greatest(len(words) - 2, 1) + 1), lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2])
+        )
     ) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
@@ -41,7 +43,9 @@ WITH parts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start, len(words) AS n FROM parts
 ), windows AS (
     SELECT doc_id, start,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS passage
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+           ) AS passage
     FROM placed QUALIFY start + 7 <= n
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1

@@ -161,4 +161,6 @@ def _variable_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     constant = F.ceil(F.size("supports") * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
     line_support = F.element_at(F.sort_array("supports", asc=False), constant)
     fields = let(line_support, lambda whole: F.transform("supports", lambda support: support * 2 <= whole))
-    return profiles.select("shape_id", F.explode(F.array(fields)).alias("fields")).where(F.array_contains("fields", True))
+    return profiles.select(
+        "shape_id", F.explode(F.array(fields)).alias("fields")
+    ).where(F.array_contains("fields", True))

@@ -107,7 +107,7 @@ def assign_shards(docs: DataFrame, tree: HashTree) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: HashTree, folder: Location) -> DataFrame:
-    """Write the rows of `assign_shards` to a new folder, as Parquet files under `shard=N`, and return them from there."""
+    """Write the rows of `assign_shards` to a new folder, as Parquet under `shard=N`, and return them from there."""
     assigned = assign_shards(docs, tree)
     assigned.write.partitionBy("shard").parquet(folder.path)
     stored = StructType([*assigned.drop("shard").schema, assigned.schema["shard"]])

@@ -45,7 +45,7 @@ def place_in_cells(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def find_probes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For placed sets, a row of `set_no`, `n_shingles` and `cell` for each cell that may hold a partner of lower rank."""
+    """A placed set's `set_no` and `n_shingles`, with each `cell` that may hold a partner of lower rank."""
     postings = sets.select("set_no", "n_shingles", "cell", "size", "rank", F.explode("prefix").alias("signature"))
     inverted = checkpoint(_lists(postings))
     boundary = settings.boundary

@@ -33,7 +33,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     Null ids come last. Of rows that are equal in id and text, one stays.
     """
     stays = F.col("row_key") == F.col("keeper_key")
-    fates = _classify(docs, settings).groupBy("row_key").agg(F.count("*").alias("rows"), F.bool_or(stays).alias("stays"))
+    fates = _classify(docs, settings).groupBy("row_key").agg(
+        F.count("*").alias("rows"), F.bool_or(stays).alias("stays")
+    )
     exceptions = Lookup.of(fates.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"), ["row_key"])
     marked = attach(docs.select(whole_row(docs).alias("row"), _row_key().alias("row_key")), exceptions)
     kept = marked.where(F.isnull("stays")).select("row")
@@ -80,7 +82,9 @@ def _linked_sets(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
     labelled = attach(involved.withColumn("node", F.col("set_no")), labels)
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
-    heads = firsts.select("label", F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("keeper_key"))
+    heads = firsts.select(
+        "label", F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("keeper_key")
+    )
     totals = links.groupBy("set_no").agg(F.sum("links").alias("links"))
     counted = attach(labelled, Lookup.of(heads, ["label"])).join(totals, "set_no", "left")
     n_links = F.col("copies") - 1 + F.zeroifnull("links")

@@ -86,7 +86,12 @@ def _shared_shingles(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _links(
-    similar: np.ndarray, set_no: np.ndarray, rank: np.ndarray, copies: np.ndarray, probes: np.ndarray, resides: np.ndarray
+    similar: np.ndarray,
+    set_no: np.ndarray,
+    rank: np.ndarray,
+    copies: np.ndarray,
+    probes: np.ndarray,
+    resides: np.ndarray,
 ) -> np.ndarray:
     """The rows of `_LINKS` for the pairs that this tile answers for: a probing set and a resident of lower rank."""
     linked = similar & probes[:, None] & resides & (rank[:, None] > rank)

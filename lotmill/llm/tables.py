@@ -32,5 +32,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The address of the byte-level tokenizer in the local folder that the environment names."""
     if TOKENIZER_FOLDER_VARIABLE not in os.environ:
-        raise MissingInputError(f"give a tokenizer file, or set {TOKENIZER_FOLDER_VARIABLE} to the folder of {TOKENIZER_FILE}")
+        raise MissingInputError(
+            f"give a tokenizer file, or set {TOKENIZER_FOLDER_VARIABLE} to the folder of {TOKENIZER_FILE}"
+        )
     return f"file://{Path(os.environ[TOKENIZER_FOLDER_VARIABLE], TOKENIZER_FILE).resolve()}"

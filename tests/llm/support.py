@@ -20,7 +20,9 @@ CLASHING = ("row", "words", "lines", "leaf", "dropped", "block", "row_key", "sit
 
 def sentence(rng, length=12):
     def word():
-        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.4 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        return rng.choice(_FUNCTION_WORDS) if rng.random() < 0.4 else "".join(
+            rng.choices(_SYLLABLES, k=rng.randint(2, 4))
+        )
 
     return " ".join(word() for _ in range(length)).capitalize() + "."
 

@@ -21,7 +21,9 @@ from lotmill.llm.bpe.words import split_words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import records_of
 
-PIECES = ["'", "s", "ll", "re", "'t", " ", "  ", "\n", "\u00a0", "\x1c", "a", "É", "7", "²", "!", "😀", "<|endoftext|>", "<|"]
+PIECES = [
+    "'", "s", "ll", "re", "'t", " ", "  ", "\n", "\u00a0", "\x1c", "a", "É", "7", "²", "!", "😀", "<|endoftext|>", "<|"
+]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -68,7 +70,9 @@ def test_every_character_is_of_the_kind_that_the_library_takes_it_for(tokenizer)
 
 def test_any_ids_decode_as_in_the_library(tokenizer, vocabulary):
     rng = random.Random(10)
-    id_lists = [[rng.choice([rng.randrange(256), rng.randrange(50_250, 50_260)]) for _ in range(n % 9)] for n in range(500)]
+    id_lists = [
+        [rng.choice([rng.randrange(256), rng.randrange(50_250, 50_260)]) for _ in range(n % 9)] for n in range(500)
+    ]
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in id_lists]
     assert vocabulary.decode(pa.array(id_lists)).to_pylist() == expected
 
@@ -91,7 +95,9 @@ def test_words_share_their_endings(tmp_path):
 @pytest.mark.parametrize("known_texts", [0, 20])
 def test_columns_encode_as_in_the_library_and_back(spark, tokenizer, tokenizer_path, known_texts):
     long_word = "".join(random.Random(12).choices("etaoinshr", k=30_000))
-    texts = [*map(prose, range(30)), *ODD_TEXTS * 2, long_word, " " * 999, "<|endoftext|>it's<|endoftext|> <|endoftext|>"]
+    texts = [
+        *map(prose, range(30)), *ODD_TEXTS * 2, long_word, " " * 999, "<|endoftext|>it's<|endoftext|> <|endoftext|>"
+    ]
     codec = Codec.load(spark, str(tokenizer_path)).with_lexicon(documents(spark, texts[len(texts) - known_texts :]))
     ids = codec.encode(F.col("text"))
     results = {"ids": ids, "back": codec.decode(ids), "n": codec.count_tokens(F.col("text"))}

@@ -23,7 +23,9 @@ def read_back(formatted):
 
 
 def test_neighbours_merge_and_only_assistant_text_is_under_the_mask(spark):
-    turns = [(1, 3, "assistant", "Bye </s>"), (1, 0, "user", "Hi 😀"), (1, 2, "assistant", "Yes"), (1, 1, "user", "Well?")]
+    turns = [
+        (1, 3, "assistant", "Bye </s>"), (1, 0, "user", "Hi 😀"), (1, 2, "assistant", "Yes"), (1, 1, "user", "Well?")
+    ]
     row = format_conversations(with_clashing_columns(table(spark, TURNS, turns))).first()
     assert row.formatted == (
         "<s><|start|>user<|message|>Hi 😀<|continue|>Well?<|end|>"
@@ -39,7 +41,9 @@ def test_any_text_and_role_survive_the_round_trip(spark):
     def forged():
         return "".join(rng.choices(pieces, k=rng.randint(0, 6)))
 
-    talks = [[(rng.choice(["user", "assistant", "assistant", forged()]), forged()) for _ in range(6)] for _ in range(80)]
+    talks = [
+        [(rng.choice(["user", "assistant", "assistant", forged()]), forged()) for _ in range(6)] for _ in range(80)
+    ]
     talks.append([("assistant", text or "") for text in ODD_TEXTS])
     rows = [(number, turn, *said) for number, talk in enumerate(talks) for turn, said in enumerate(talk)]
     expected = {n: (talk, [text for role, text in talk if role == "assistant"]) for n, talk in enumerate(talks)}
@@ -47,7 +51,9 @@ def test_any_text_and_role_survive_the_round_trip(spark):
 
 
 def test_nulls_ties_repeats_and_no_rows(spark):
-    rows = [(0, None, "user", "last"), (0, 1, "user", "b"), (0, 1, "user", "a"), (0, 1, "user", "a"), (0, 0, None, None)]
+    rows = [
+        (0, None, "user", "last"), (0, 1, "user", "b"), (0, 1, "user", "a"), (0, 1, "user", "a"), (0, 0, None, None)
+    ]
     found = read_back(format_conversations(table(spark, TURNS, [*rows, (None, 0, "assistant", "lost")])))
     assert found[0] == ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], [])
     assert found[None] == ([("assistant", "lost")], ["lost"])

@@ -42,7 +42,9 @@ def test_recurring_lines_go_and_everything_else_stays(spark, tight_limits):
 def test_the_first_text_and_its_copies_can_keep_their_lines(spark):
     signed = [(number, f"{prose(number)}\n{FOOTER}") for number in range(1, 6)]
     extra = [(9, signed[0][1]), signed[1], (None, f"{prose(7)}\n{FOOTER}"), (8, FOOTER), (10, None)]
-    docs = with_clashing_columns(documents(spark, signed + extra)).withColumn("n_chars", F.length("text").cast("bigint"))
+    docs = with_clashing_columns(documents(spark, signed + extra)).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
     result = without_template_lines(docs, TemplateTree(keep_first=True))
     assert result.dtypes == docs.dtypes
     assert_clashing_columns_survive(result)

@@ -51,7 +51,9 @@ def test_every_token_is_in_one_full_batch_within_the_budget(spark, configure):
 
 
 def test_odd_rows(spark):
-    plan = plan_batches(table(spark, COUNTS, [(1, None), (2, 0), (3, -4), (None, 5), (4, 5), (4, 5)]), F.col("n"), SHAPE)
+    plan = plan_batches(
+        table(spark, COUNTS, [(1, None), (2, 0), (3, -4), (None, 5), (4, 5), (4, 5)]), F.col("n"), SHAPE
+    )
     expected = [(None, 5, 0), (1, 0, None), (2, 0, None), (3, 0, None), (4, 5, 0), (4, 5, 0)]
     assert rows(plan, "doc_id", "length", "batch_id") == expected
     assert plan_batches(table(spark, COUNTS, []), F.col("n")).count() == 0

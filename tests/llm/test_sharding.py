@@ -16,7 +16,9 @@ KEYS = 60_000
 
 def moves(spark, before, after):
     """How many keys go from each shard to each shard."""
-    placed = spark.range(KEYS).select(before.shard_of(F.col("id")).alias("old"), after.shard_of(F.col("id")).alias("new"))
+    placed = spark.range(KEYS).select(
+        before.shard_of(F.col("id")).alias("old"), after.shard_of(F.col("id")).alias("new")
+    )
     return {(old, new): count for old, new, count in placed.groupBy("old", "new").count().collect()}
 
 
@@ -50,7 +52,9 @@ def test_weight_shifted_inside_a_rack_moves_nothing_outside_it(spark):
 
 
 def test_slots_are_gapless_and_independent_of_the_plan(spark, configure, tight_limits):
-    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *map(str, range(300)), (None, "a"), (None, "b"), (3, "one")]))
+    docs = with_clashing_columns(
+        documents(spark, [*ODD_TEXTS, *map(str, range(300)), (None, "a"), (None, "b"), (3, "one")])
+    )
     assigned = assign_shards(docs.withColumn("shard", F.lit("old")), TREE)
     assert_clashing_columns_survive(assigned)
     places = rows(assigned, "shard", "slot", "doc_id", "text")

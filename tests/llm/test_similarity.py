@@ -79,7 +79,9 @@ def test_the_threshold_is_inclusive(spark, tight_limits):
 
 def test_one_row_of_each_group_stays(spark):
     one, two, three = map(prose, range(3))
-    given = [(5, one), (3, f"{one} more"), (None, one), (7, two), (7, two), (None, three), (8, None), (9, None), (5, "x")]
+    given = [
+        (5, one), (3, f"{one} more"), (None, one), (7, two), (7, two), (None, three), (8, None), (9, None), (5, "x")
+    ]
     docs = with_clashing_columns(documents(spark, given))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
