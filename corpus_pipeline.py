@@ -31,7 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop recurring lines, and documents of nothing else. Their first text keeps them, so near copies leave an original."""
+    """Drop recurring lines, and documents of nothing else.
+
+    Their first text keeps them, so near copies leave an original.
+    """
     return lines.without_template_lines(docs, lines.TemplateTree(keep_first=True))
 
 
