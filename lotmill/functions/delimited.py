@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_REST_OF_FIELD = r'(?:[^"]++|"")*+"'
 
 
 def split_fields(line: Column) -> Column:
@@ -28,13 +26,3 @@ def unquote(field: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-
-
-def opens_quotes(line: Column) -> Column:
-    """Whether the line could begin a record and ends inside a quoted field."""
-    return line.rlike(rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z")
-
-
-def closes_quotes(line: Column) -> Column:
-    """Whether the line could begin inside a quoted field and end a record."""
-    return line.rlike(rf"^{_REST_OF_FIELD}(?:,{_FIELD})*+\r?\z")

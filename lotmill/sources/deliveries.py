@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotmill.functions.delimited import closes_quotes, has_odd_quotes, opens_quotes
+from lotmill.functions.conditions import holds
+from lotmill.functions.delimited import has_odd_quotes, split_fields
 from lotmill.operators.lookups import Lookup, attach
 from lotmill.operators.ranking import running_totals
 from lotmill.sources.files import Location
@@ -89,14 +90,21 @@ def _record_spans(lines: DataFrame) -> DataFrame:
     """The `first` and `last` row of each record of several lines.
 
     Only a line with an odd number of quotes can begin or end one. It begins one if it ends inside a
-    well-formed field and the next such line completes it. So a line that was cut off spoils no other.
+    well-formed field, and the next such line completes it without giving it more fields than the header has.
+    So a line that was cut off does not swallow the rest of its file.
     """
-    line, in_order = F.col("line"), Window.partitionBy("file_id").orderBy("row_no")
-    odd = lines.where(has_odd_quotes(line)).select(
-        "file_id", "row_no", opens_quotes(line).alias("opens"), closes_quotes(line).alias("closes")
+
+    def width(*parts: Column) -> Column:
+        return F.array_size(split_fields(F.concat(*parts)))
+
+    line, quote = F.regexp_replace("line", r"\r\z", ""), F.lit('"')
+    headers = Lookup.of(lines.where("line_no = 1").select("file_id", width(line).alias("width")), ["file_id"])
+    odd = attach(lines.where(has_odd_quotes(F.col("line"))), headers).select(
+        "file_id", "row_no", "width", width(line, quote).alias("as_first"), width(quote, line).alias("as_last")
     )
-    last = F.lead("row_no").over(in_order)
-    fits = F.col("opens") & F.lead("closes", default=False).over(in_order) & (last - F.col("row_no") < _MAX_RECORD_LINES)
+    in_order = Window.partitionBy("file_id").orderBy("row_no")
+    last, fields = F.lead("row_no").over(in_order), F.col("as_first") + F.lead("as_last").over(in_order) - 1
+    fits = holds((fields <= F.coalesce("width", fields)) & (last - F.col("row_no") < _MAX_RECORD_LINES))
     paired = odd.withColumns({"last": last, "fits": fits, "place": F.row_number().over(in_order)})
     # In a run of lines that each fit the next, every second one has already ended a record.
     before_run = F.zeroifnull(F.max(F.when(~F.col("fits"), F.col("place"))).over(in_order))
