@@ -7,6 +7,7 @@ them, and the `next_value` above the range, which interpolation may need.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +37,8 @@ def grouped_quantiles(
     """
     weight = F.col(copies) if copies else F.lit(1)
     values = rows.select(*keys, F.col(column).cast("double").alias("value"), weight.alias("copies")).dropna()
-    return _quantiles(_cells(values, keys, value_cell(F.col("value"))), values, keys, probabilities)
+    brackets = _first_brackets(_cells(values, keys, value_cell(F.col("value"))), keys, set(probabilities.values()))
+    return _quantiles(brackets, values, probabilities)
 
 
 def value_cell(value: Column) -> Column:
@@ -44,63 +46,71 @@ def value_cell(value: Column) -> Column:
     return coarse_cell(value, _CELL_WIDTH)
 
 
-def nested_medians(cells: DataFrame, rows: DataFrame, groupings: Sequence[Sequence[str]], column: str) -> list[DataFrame]:
+def nested_medians(
+    cells: DataFrame, rows: DataFrame, groupings: Sequence[Sequence[str]], column: str
+) -> list[DataFrame]:
     """The `median` per group for several groupings, the finest first, from one scan of the rows for all.
 
     `cells` has the `low`, `high` and `size` of the values per finest group and `value_cell`.
     """
-    finest, median = list(groupings[0]), {"median": 0.5}
+    finest, spark = list(groupings[0]), rows.sparkSession
     extent = [F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size")]
-    histograms = [cells.dropna(subset=[*keys, "cell"]).groupBy(*keys, "cell").agg(*extent) for keys in groupings]
 
-    def bounds(number: int) -> Lookup:
-        keys = groupings[number]
-        brackets = _first_brackets(histograms[number], keys, [0.5])
-        return Lookup.of(brackets.select(*keys, *(F.col(end).alias(f"{end}_{number}") for end in ("low", "high"))), keys)
+    def first_brackets(keys: Sequence[str]) -> Lookup:
+        own = cells.dropna(subset=[*keys, "cell"]).select(*keys, "cell", "low", "high", "size")
+        return _first_brackets(own if list(keys) == finest else own.groupBy(*keys, "cell").agg(*extent), keys, {0.5})
 
-    numbers, spark = range(len(groupings)), rows.sparkSession
-    values = rows.select(*finest, F.col(column).cast("double").alias("value"))
-    bounded = attach(values, *concurrently(spark, *(partial(bounds, number) for number in numbers)))
-    wanted = any_of(F.col("value").between(F.col(f"low_{number}"), F.col(f"high_{number}")) for number in numbers)
-    inside = checkpoint(bounded.where(wanted).groupBy(*finest, "value").agg(F.count("*").alias("copies")))
-    searches = (partial(_quantiles, histogram, inside, keys, median) for histogram, keys in zip(histograms, groupings))
-    return concurrently(spark, *searches)
+    brackets = concurrently(spark, *(partial(first_brackets, keys) for keys in groupings))
+    values = rows.select(*finest, F.col(column).cast("double").alias("value"), F.lit(1).alias("copies"))
+    if len(brackets) > 1:
+        wanted = _inside_any(values, brackets).groupBy(*finest, "value")
+        values = checkpoint(wanted.agg(F.sum("copies").alias("copies")))
+    return concurrently(spark, *(partial(_quantiles, own, values, {"median": 0.5}) for own in brackets))
 
 
-def _quantiles(cells: DataFrame, values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """From the cells of all values, and at least those `values` that lie in the wanted cells."""
-    settled = _narrow_to_one_value(_first_brackets(cells, keys, sorted(set(probabilities.values()))), values, keys)
+def _inside_any(values: DataFrame, brackets: Sequence[Lookup]) -> DataFrame:
+    bounds = [
+        replace(own, frame=own.frame.select(*own.keys, "low", "high").toDF(*own.keys, f"low_{n}", f"high_{n}"))
+        for n, own in enumerate(brackets)
+    ]
+    inside = (F.col("value").between(F.col(f"low_{n}"), F.col(f"high_{n}")) for n in range(len(brackets)))
+    return attach(values, *bounds).where(any_of(inside))
+
+
+def _quantiles(brackets: Lookup, values: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """From the first brackets, and at least those `values` that lie inside them."""
+    settled, keys = _narrow_to_one_value(brackets, values), brackets.keys
     low, fraction = F.col("low"), F.col("position") - (F.col("size") - 1)
     quantile = F.when(fraction <= 0, low).otherwise(low * (1 - fraction) + F.col("next_value") * fraction)
     named = [F.max(F.when(F.col("probability") == p, quantile)).alias(name) for name, p in probabilities.items()]
     return settled.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *named)
 
 
-def _first_brackets(cells: DataFrame, keys: Sequence[str], probabilities: list[float]) -> DataFrame:
-    searches = _histograms(cells, keys, []).withColumn("probability", F.explode(F.lit(probabilities))).withColumns(
+def _first_brackets(cells: DataFrame, keys: Sequence[str], probabilities: set[float]) -> Lookup:
+    per_search = _histograms(cells, keys, []).withColumn("probability", F.explode(F.lit(sorted(probabilities))))
+    searches = per_search.withColumns(
         {
             "value_count": F.col("total"),
             "position": (F.col("total") - 1) * F.col("probability"),
             "next_value": F.lit(None).cast("double"),
         }
     )
-    return _choose_cells(searches, keys)
+    return Lookup.of(_choose_cells(searches, keys), keys)
 
 
-def _narrow_to_one_value(brackets: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow_to_one_value(known: Lookup, values: DataFrame) -> DataFrame:
     """Only the first step reads all values. Further ones read a copy of those that were still inside."""
     value, low, high = map(F.col, ("value", "low", "high"))
     too_full = (low < high) & (F.col("size") > task_max_rows(values.sparkSession))
-    join_keys = list(keys)
+    keys = known.keys
     while True:
-        known = Lookup.of(brackets, join_keys)
         inside = attach(values, known).where(value.between(low, high))
         if known.frame.where(too_full).isEmpty():
             return _divide(inside, keys, value)
         inside = materialize(inside)
         brackets = _divide(inside, keys, F.when(too_full, fine_cell(value, low, high)).otherwise(value))
-        join_keys = [*keys, "probability"]
-        values = inside.select(*join_keys, "value", "copies")
+        known = Lookup.of(brackets, [*keys, "probability"])
+        values = inside.select(*known.keys, "value", "copies")
 
 
 def _divide(inside: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
@@ -82,21 +82,20 @@ def _whole_series(listings: DataFrame, schemas: Sequence[Schema], settings: Sett
             F.sum("size").alias("listing_count"),
             F.min("low").alias("min_price"),
             F.max("high").alias("max_price"),
+            _spread_of_cells().alias("std_price"),
             *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in means),
         )
-        if "std_price" in schema:
-            figures = figures.join(_spread(cells, figures, keys), keys)
         whole = figures.join(medians.withColumnRenamed("median", "median_price"), keys, "left")
         series.append(_as_published(whole, keys[:-1], [name for name in schema if name not in BRAND_MONTH]))
     return series
 
 
-def _spread(cells: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
-    """Each group's `std_price`, from the variance within its cells and that between them."""
-    offset = F.try_divide("avg_price_sum", "size") - F.col("avg_price")
-    squares = F.sum(F.col("size") * (F.col("variance") + offset * offset))
-    centred = cells.join(figures.select(*keys, "avg_price"), keys)
-    return centred.groupBy(*keys).agg(F.sqrt(F.try_divide(squares, F.sum("size") - 1)).alias("std_price"))
+def _spread_of_cells() -> Column:
+    """A group's sample standard deviation, from the variance within its cells and that between them."""
+    size, total = F.sum("size"), F.sum("avg_price_sum")
+    between = F.sum(F.try_divide(F.col("avg_price_sum") ** 2, "size")) - F.try_divide(total**2, size)
+    squares = F.sum(F.col("size") * F.col("variance")) + F.greatest(between, F.lit(0.0))
+    return F.sqrt(F.try_divide(squares, size - 1))
 
 
 def _as_published(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
