@@ -106,7 +106,10 @@ class ForestModel:
 
 
 def _in_feature_ranges(examples: DataFrame, count: int, tasks: int) -> DataFrame:
-    """Equal partitions of similar rows. They are cut by exact rank, since Spark's sampled ranges vary from run to run."""
+    """Equal partitions of similar rows.
+
+    They are cut by exact rank, since Spark's sampled ranges vary from run to run.
+    """
     ranked = number_rows(examples, [*present(examples, _LOCALITY), "listing_id"], "_rank", start=0)
     task = F.floor(F.col("_rank") / count * tasks).cast("int")
     return ranked.repartitionById(tasks, task).sortWithinPartitions("_rank")

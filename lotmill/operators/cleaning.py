@@ -63,14 +63,19 @@ def drop_repeats(raw: DataFrame) -> DataFrame:
 
 
 def with_row_no(raw: DataFrame) -> DataFrame:
-    """Give listings that have only an origin a `row_no` in its order. It has gaps, and no listing is shuffled for it."""
+    """Give listings that have only an origin a `row_no` in its order.
+
+    It has gaps, and no listing is shuffled for it.
+    """
     if ROW_NO in raw.columns or present(raw, ORIGIN) != list(ORIGIN):
         return raw
     block = ["file_id", "_block"]
     blocks = raw.withColumn("_block", F.shiftright("line_no", _BLOCK_BITS))
     ranked = running_totals(measure(blocks.select(block).distinct()), [], block, F.lit(1 << _BLOCK_BITS))
     started = attach(blocks, Lookup.of(ranked.drop("group_weight"), block))
-    return started.select((F.col("weight_before") + F.pmod("line_no", F.lit(1 << _BLOCK_BITS))).alias(ROW_NO), *raw.columns)
+    return started.select(
+        (F.col("weight_before") + F.pmod("line_no", F.lit(1 << _BLOCK_BITS))).alias(ROW_NO), *raw.columns
+    )
 
 
 def split_names(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def feature_drift(listings: DataFrame, requests: DataFrame, features: Sequence[s
         return rows.select(F.posexplode(numbers).alias("number", "value"), F.lit(is_listing).alias("is_listing"))
 
     both = values(listings, True).union(values(requests, False)).groupBy("number", "value")
-    counts = measure(both.agg(F.count_if("is_listing").alias("listing"), F.count_if(~F.col("is_listing")).alias("request")))
+    counts = measure(
+        both.agg(F.count_if("is_listing").alias("listing"), F.count_if(~F.col("is_listing")).alias("request"))
+    )
     sides = ("listing", "request")
     size = counts.frame.where("number = 0").agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in sides)).first()
 

@@ -25,7 +25,9 @@ _UNDATED = -(2**31) + 1
 def average_prices(listings: DataFrame) -> list[Lookup]:
     """The mean price of each brand and of each model, in whole euros. A model is pooled across brands."""
     car = list(AVERAGE_COLUMNS)
-    totals = Lookup.of(listings.groupBy(car).agg(F.sum(TARGET).alias("turnover"), F.count(TARGET).alias("listings")), car)
+    totals = Lookup.of(
+        listings.groupBy(car).agg(F.sum(TARGET).alias("turnover"), F.count(TARGET).alias("listings")), car
+    )
     mean = F.rint(F.try_divide(F.sum("turnover"), F.sum("listings")))
     return [totals.reduced_to(totals.frame.groupBy(key).agg(mean.alias(AVERAGE_COLUMNS[key])), [key]) for key in car]
 

@@ -52,7 +52,9 @@ def _with_json_fields(bodies: DataFrame) -> DataFrame:
     values_in_array = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
     is_single_value = F.isnull("_parsed.unreadable") & (values_in_array == 1)
     unusual = is_unusual(F.col("body"))
-    readable = bodies.where(~unusual).union(bodies.where(unusual).withColumn("body", reduced(F.col("body"), REQUEST_FIELDS)))
+    readable = bodies.where(~unusual).union(
+        bodies.where(unusual).withColumn("body", reduced(F.col("body"), REQUEST_FIELDS))
+    )
     parsed = readable.withColumn("_parsed", in_object)
     return parsed.withColumn("json", F.when(is_single_value, F.col("_parsed.request"))).drop("_parsed")
 

@@ -65,7 +65,9 @@ def clean_delivered_files(
     cleaned, (*_, dates) = publish_cleaned(cleaning.with_row_no(raw), warehouse, settings)
     filled = dates["rows_changed"]
     warehouse.write_report(DATE_REPORT, {"parsed": dates["rows_out"] - filled, "filled": filled})
-    return cleaned.select("listing_id", *ORIGIN, *LISTING_DETAILS, "parsed_date", EXTRAS, *dict(settings.csv.extra_columns))
+    return cleaned.select(
+        "listing_id", *ORIGIN, *LISTING_DETAILS, "parsed_date", EXTRAS, *dict(settings.csv.extra_columns)
+    )
 
 
 def publish_cleaned(raw: DataFrame, warehouse: Warehouse, settings: Settings) -> tuple[DataFrame, list[dict[str, Any]]]:

@@ -159,7 +159,9 @@ def load_csv_folder(csv_path: str, warehouse: Warehouse, csv: CsvSettings = CsvS
     if new_ids or not ledger.exists():
         lines = read_csv_lines(spark, csv_path, csv.multiline, only=new_ids)
         files = ParsedFiles(lines.withColumn("row_no", F.col("row_no") + last_row_no), csv)
-        _append_run(files, lambda: files.ledger(F.max("row_no").alias("last_row_no")).join(offered, "file_id"), warehouse)
+        _append_run(
+            files, lambda: files.ledger(F.max("row_no").alias("last_row_no")).join(offered, "file_id"), warehouse
+        )
     return attach(read_loaded(warehouse), Lookup.of(ledger.read().select("file_id", "source_file"), ["file_id"]))
 
 

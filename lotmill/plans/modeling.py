@@ -63,7 +63,9 @@ def train_from_feature_table(
     tested = test.withColumns({"split": F.lit("test"), "linear_price": linear.prediction()})
     trained_on = examples.where(~comparison.held_out).withColumn("split", F.lit("train"))
     return tested.unionByName(trained_on, allowMissingColumns=True).select(
-        "listing_id", "split", "selling_price", "linear_price", "forest_price", F.lit(comparison.best.name).alias("best_model")
+        "listing_id", "split", "selling_price", "linear_price", "forest_price", F.lit(
+            comparison.best.name
+        ).alias("best_model")
     )
 
 

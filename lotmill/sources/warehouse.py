@@ -72,7 +72,10 @@ class Warehouse:
         return self.spark.read.parquet(self.table(name).require(f"table {name}").path)
 
     def replace_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace a folder of CSV files with headers. Null is written as nothing, empty text as "", an array as JSON."""
+        """Replace a folder of CSV files with headers.
+
+        Null is written as nothing, empty text as "", an array as JSON.
+        """
         arrays = {name: F.to_json(name) for name, sql_type in rows.dtypes if sql_type.startswith("array")}
         writer = replacing(rows.withColumns(arrays)).options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
         writer.csv(self.csv(name).path)

@@ -58,7 +58,9 @@ def test_a_refreshed_series_follows_a_listing_that_keeps_moving(spark, tmp_path,
     data_dir = add_file(tmp_path, "stored_listings", [listing(1), listing(2)])
     for number, (brand, month) in enumerate([("Velmora", 1), ("Velmora", 2), ("Korvane", 2)]):
         moved = update(number, 1, changed_at=at(number), brand=brand, listing_date=date(2024, month, 1))
-        changes = maintenance.refresh_brand_monthly_series(spark, add_file(data_dir, "listing_updates", [moved]), output_dir)
+        changes = maintenance.refresh_brand_monthly_series(
+            spark, add_file(data_dir, "listing_updates", [moved]), output_dir
+        )
         expected = sorted([("Velmora", "2023-03", 1), (brand, f"2024-0{month}", 1)])
         series = warehouse.read_table("brand_monthly_forecasting_data")
         assert rows(series, "brand", "year_month", "listing_count") == expected
@@ -104,7 +106,9 @@ def test_training_from_the_feature_table_uses_the_random_split(spark, small_dir,
     result = rows(modeling.train_from_feature_table(spark, small_dir, output_dir, settings))
     sides = [(row["listing_id"], row["split"]) for row in result]
     assert sides == rows(modeling.split_train_test(spark, small_dir, settings), "listing_id", "split")
-    assert all((row["split"] == "train") == (row["linear_price"] is None) == (row["forest_price"] is None) for row in result)
+    assert all(
+        (row["split"] == "train") == (row["linear_price"] is None) == (row["forest_price"] is None) for row in result
+    )
     report = warehouse.read_report("model_metrics")
     assert report["training_info"]["test_samples"] == -(-len(result) * 3 // 10)
     assert {row["best_model"] for row in result} == {report["best_model"]["model"]}
@@ -113,7 +117,8 @@ def test_training_from_the_feature_table_uses_the_random_split(spark, small_dir,
 def test_drift_is_the_widest_gap_between_the_cumulative_shares(spark, tmp_path, tight_limits):
     add_file(tmp_path, "stored_listings", [listing(n, year=year) for n, year in enumerate([2010, 2012, 2012, 2020])])
     asked = [request(n, year=year) for n, year in enumerate([2012, 2015, 2021, 1900])]
-    found = {row["feature"]: row for row in rows(features.measure_feature_drift(spark, add_file(tmp_path, "price_requests", asked)))}
+    drift = features.measure_feature_drift(spark, add_file(tmp_path, "price_requests", asked))
+    found = {row["feature"]: row for row in rows(drift)}
     assert list(found["year"].values())[1:] == [4, 3, 2013.5, 2016, pytest.approx(3 / 4 - 1 / 3)]
     assert (len(found), found["km_driven"]["distance"], found["brand_average_price"]["distance"]) == (11, 1, 0)
 

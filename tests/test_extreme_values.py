@@ -37,7 +37,9 @@ def test_ignored_fields_have_no_limits_and_numbers_are_exact(spark):
 
 
 def test_whole_numbers_with_exponents_are_exact(spark):
-    cases = {"9007199254740993e0": 9007199254740993, "20180E-1": 2018, "-0.0e-9": 0, "1e-400": None, "1e999999999": None}
+    cases = {
+        "9007199254740993e0": 9007199254740993, "20180E-1": 2018, "-0.0e-9": 0, "1e-400": None, "1e999999999": None
+    }
     assert evaluate(spark, parse_whole, list(cases)) == list(cases.values())
 
 

@@ -119,7 +119,9 @@ def test_quoted_line_breaks_survive_and_a_cut_line_spoils_no_other(spark, tmp_pa
     configure("spark.sql.files.maxPartitionBytes", 30)
     records = ['1,"one,\n\n""two""\r\nthree"', '2,"cut off', '3,",\n"', '4,",\n"', "5, back\\slash "]
     path = deliver(tmp_path / "in", {"a b+%/x.csv": "\r\n".join(["Message ID,name", *records, ""])})
-    assert rows(ingestion.load_csv_folder(path, warehouse, ingestion.DAILY_FILES), "message_id", "name", "source_file") == [
+    assert rows(
+        ingestion.load_csv_folder(path, warehouse, ingestion.DAILY_FILES), "message_id", "name", "source_file"
+    ) == [
         (1, 'one,\n\n"two"\r\nthree', "a b+%/x.csv"),
         (3, ",\n", "a b+%/x.csv"),
         (4, ",\n", "a b+%/x.csv"),

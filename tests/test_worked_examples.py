@@ -52,7 +52,9 @@ def test_dearest_models_need_five_listings_and_tie_after_rounding(spark, tmp_pat
 def test_trends_round_twice_and_skip_gaps(spark, tmp_path):
     may = priced([10, 21], listing_date=date(2023, 5, 31), brand="VELMORA")
     data = stored(tmp_path, *priced([100.496]), *may, *priced([7], listing_date=None))
-    assert in_order(reports.monthly_listing_trend(spark, data)) == [("2023-03", 1, 100.5, 101), ("2023-05", 2, 15.5, 16)]
+    assert in_order(reports.monthly_listing_trend(spark, data)) == [
+        ("2023-03", 1, 100.5, 101), ("2023-05", 2, 15.5, 16)
+    ]
     assert in_order(reports.brand_trend_over_time(spark, data)) == [("Velmora", "2023-03", 1, 101)]
     assert whole(listings.stream_brand_monthly_series(spark, data)) == [
         ("VELMORA", "2023-05", 2, 15.5, 10, 21, 7.78, 40_000),
@@ -85,7 +87,9 @@ def test_previews_of_a_delivery_drop_repeats_fill_and_cap(spark, tmp_path):
     ]
     data = add_file(tmp_path, "raw_listings", delivery)
     assert whole(reports.top_brands_from_raw(spark, data)) == [(1, "Korvane", 3, 2094), (2, "Velmora", 1, 100)]
-    assert whole(forecasting.monthly_series_from_raw(spark, data)) == [("2023-03", 183.33, 3, 40_000, 6, 200, 100, 250, 76.38)]
+    assert whole(forecasting.monthly_series_from_raw(spark, data)) == [
+        ("2023-03", 183.33, 3, 40_000, 6, 200, 100, 250, 76.38)
+    ]
 
 
 def test_the_panel_and_the_backtest_count_calendar_months(spark, tmp_path):
@@ -97,7 +101,9 @@ def test_the_panel_and_the_backtest_count_calendar_months(spark, tmp_path):
         ("Velmora", "2023-04", 0, None, 130, 1, None, 1),
         ("Velmora", "2023-05", 1, 150, 150, 0, None, pytest.approx(2 / 3)),
     ]
-    assert whole(forecasting.backtest_price_forecast(spark, data)) == [("Velmora", "2023-09", 6, 500, pytest.approx(190), 170)]
+    assert whole(forecasting.backtest_price_forecast(spark, data)) == [
+        ("Velmora", "2023-09", 6, 500, pytest.approx(190), 170)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -109,13 +115,16 @@ def market(tmp_path_factory):
         {"selling_price": 200.0, "year": 2018},
         {"selling_price": 300.0, "year": 2017, "brand": "Korvane"},
     ]
-    asked = [request(1, brand=" VELMORA"), request(2, brand=None, fuel="petrol"), request(3, year=None), request(4, year=2031)]
+    asked = [request(1, brand=" VELMORA"), request(2, brand=None, fuel="petrol")]
+    asked += [request(3, year=None), request(4, year=2031)]
     terms = [{"term": "intercept", "weight": 10.0}, {"term": "brand_average_price", "weight": 1.0}]
     return add_file(add_file(stored(folder, *cars), "price_requests", asked), "saved_model_terms", terms)
 
 
 def test_codes_of_training_and_scoring(spark, market):
-    assert whole(features.category_code_dictionary(spark, market).where("column_name = 'fuel'").drop("column_name")) == [
+    assert whole(
+        features.category_code_dictionary(spark, market).where("column_name = 'fuel'").drop("column_name")
+    ) == [
         ("Diesel", 0, 1, False, 1, 0),
         ("Petrol", 1, 4, False, 2, 3),
         ("petrol", None, 0, False, 0, 1),
@@ -138,7 +147,9 @@ def test_errors_of_the_saved_model(spark, market):
 
 
 def test_market_averages_and_request_problems(spark, market):
-    assert whole(scoring.score_with_market_averages(spark, market)) == [(1, 150, 200, 5010, 160), (2, 5000, 200, 5010, 5010)]
+    assert whole(scoring.score_with_market_averages(spark, market)) == [
+        (1, 150, 200, 5010, 160), (2, 5000, 200, 5010, 5010)
+    ]
     assert whole(scoring.request_problem_report(spark, market).where("requests > 0")) == [
         ("fuel", "unknown_value", 1, 0.25, False),
         ("year", "missing", 1, 0.25, True),
@@ -156,7 +167,8 @@ def test_a_header_audit(spark, tmp_path):
 
 def test_checks_and_features_of_the_dealer_feed(spark, tmp_path):
     twice = update(1, 7, km_driven=15.0, selling_price=150.0, fuel="Coal")
-    feed = [twice, twice, update(2, 7, changed_at=at(24), brand=" ", km_driven=math.nan), update(3, None, changed_at=None, year=0)]
+    feed = [twice, twice, update(2, 7, changed_at=at(24), brand=" ", km_driven=math.nan)]
+    feed.append(update(3, None, changed_at=None, year=0))
     data = add_file(stored(tmp_path, *priced([100, 200])), "listing_updates", feed)
     assert whole(quality.check_table_constraints(spark, data).where("status = 'FAIL'")) == [
         ("not_null", "km_driven", 1, "FAIL", 2),
@@ -183,4 +195,6 @@ def test_invalid_categories_are_folded_and_ranked(spark, tmp_path):
 def test_reposts_count_each_message_once(spark, tmp_path):
     feed = [message(1, received_at=at(9)), message(5), message(4), message(4), message(6, name="velmora Tavik")]
     distinct = listings.stream_drop_reposts(spark, add_file(tmp_path, "incoming_listings", feed))
-    assert rows(distinct, "first_message_id", "first_seen", "last_seen", "messages") == [(4, at(0), at(9), 3), (6, at(0), at(0), 1)]
+    assert rows(
+        distinct, "first_message_id", "first_seen", "last_seen", "messages"
+    ) == [(4, at(0), at(9), 3), (6, at(0), at(0), 1)]
