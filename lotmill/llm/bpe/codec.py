@@ -18,6 +18,7 @@ from lotmill.llm.bpe.lexicon import Lexicon, compile_lexicon
 from lotmill.llm.bpe.vocabulary import SHORT_WORD_BYTES, Vocabulary
 from lotmill.llm.bpe.words import split_words
 from lotmill.llm.support import ragged
+from lotmill.llm.support.selection import highest
 from lotmill.llm.support.tasks import portions, share_file, ship_package, text_function, valid_text
 from lotmill.sources.files import Location
 
@@ -49,7 +50,7 @@ class Codec:
         texts = docs.select(valid_text("text").alias("text"))
         counted = texts.mapInArrow(self._count_words, "word binary, count bigint").groupBy("word").sum("count")
         repeated = counted.toDF("word", "count").where(F.col("count") > 1)
-        words = repeated.orderBy(F.desc("count"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+        words = highest(repeated, "count", max_words).toArrow()["word"].combine_chunks()
 
         content = compile_lexicon(dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist())))
         address = share_file(spark, "lexicon", ".bin", content)
@@ -80,7 +81,9 @@ class Codec:
             id_lists = self._encode(texts)
             ids, offsets = ragged.unlist(id_lists)
             packed = ragged.pack(ids.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
-            return pa.StructArray.from_arrays([packed, self.vocabulary.value.decode(id_lists)], ["packed_ids", "decoded"])
+            return pa.StructArray.from_arrays(
+                [packed, self.vocabulary.value.decode(id_lists)], ["packed_ids", "decoded"]
+            )
 
         return text_function(there_and_back, "packed_ids binary, decoded string", _PORTION_BYTES)(text)
 
