@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lotmill.llm.support import ragged
 from lotmill.llm.support.hashing import KeyIndex
+from lotmill.llm.support.selection import highest
 from lotmill.llm.support.tasks import portions, ship_package, text_function, valid_text
 from lotmill.llm.toxicity.characters import CharacterModel, grams
 from lotmill.llm.toxicity.cues import CueModel, features, find_cues
@@ -52,7 +53,7 @@ class Deobfuscator:
         ship_package(docs.sparkSession)
         partial = docs.select(valid_text("text").alias("text")).mapInArrow(_count_grams, "gram bigint, count bigint")
         counted = partial.groupBy("gram").agg(F.sum("count").alias("count"))
-        commonest = counted.orderBy(F.desc("count"), "gram").limit(settings.max_grams).toArrow()
+        commonest = highest(counted, "count", settings.max_grams).toArrow()
         model = CharacterModel(commonest["gram"].to_numpy().view(np.uint64), commonest["count"].to_numpy())
         return cls(docs.sparkSession.sparkContext.broadcast(model))
 
@@ -85,7 +86,10 @@ class ToxicityDetector:
         return cls(deobfuscator, docs.sparkSession.sparkContext.broadcast(classifier), settings.threshold)
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. It depends on the whole text alone, and is lowest for a null or empty one."""
+        """The probability that a text is toxic.
+
+        It depends on the whole text alone, and is lowest for a null or empty one.
+        """
         model, classifier = self.deobfuscator.model, self.classifier
 
         def scores(texts: pa.Array) -> pa.Array:
@@ -112,7 +116,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     """At most so many rows of `text` and `toxic`. The ids are chosen first, so only their texts are shuffled."""
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     verdicts = usable.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").max("toxic")
-    chosen = verdicts.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = highest(verdicts.toDF("doc_id", "toxic").withColumn("lot", F.xxhash64("doc_id")), "lot", max_examples)
     texts = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     per_id = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     return per_id.groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic"))
