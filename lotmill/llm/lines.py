@@ -107,14 +107,14 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines with their `template`, but for those in leaves too small for any template to recur."""
     keyed = docs.select("doc_id", "text", *_text_key())
     lines = keyed.select("doc_id", *_TEXT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokenized = lines.select("doc_id", *_TEXT, "line_no", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth))
-    routed = tokenized.where(F.size("tokens") > 0).withColumn("leaf", leaf)
+    shaped = lines.select("doc_id", *_TEXT, "line_no", F.explode(F.array(_shape(F.col("line")))).alias("shape"))
+    gaps = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
+    leaf = F.xxhash64(gaps, F.substring_index("shape", " ", tree.depth))
+    routed = shaped.where(F.col("shape") != "").withColumn("leaf", leaf)
 
     busy = routed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
     in_busy = keep_listed(routed, Lookup.of(busy, ["leaf"]))
-    shapes = in_busy.withColumn("shape", F.array_join("tokens", " ")).drop("tokens")
-    candidates = materialize(shapes.withColumn("shape_id", F.xxhash64("shape")))
+    candidates = materialize(in_busy.withColumn("shape_id", F.xxhash64("shape")))
 
     fields = Lookup.of(_variable_fields(candidates, tree), ["shape_id"])
     generalised = attach(candidates, fields)
@@ -128,14 +128,18 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _tokens(line: Column) -> Column:
-    """A line's tokens, those with a digit masked. If nothing else would be left, the line is taken literally."""
+def _shape(line: Column) -> Column:
+    """A line's tokens with single spaces between them, and those with a digit masked unless all have one.
+
+    Most lines are like that already, and are not split.
+    """
 
     def masked(tokens: Column) -> Column:
         masks = F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
         return F.when(F.forall(tokens, lambda token: token.rlike("[0-9]")), tokens).otherwise(masks)
 
-    return F.when(line.rlike("[0-9]"), let(words(line), masked)).otherwise(words(line))
+    untidy = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.rlike(r"[0-9\x09-\x0D]")
+    return F.when(untidy, F.array_join(let(words(line), masked), " ")).otherwise(line)
 
 
 def _with_wildcards(tokens: Column, fields: Column) -> Column:
