@@ -1,7 +1,7 @@
 """The noisy channel: what a written character may stand for, and the likeliest reading of a whole span.
 
 A character can be itself, a look-alike for a letter (`1d10t`), a separator between the letters of one
-word (`i d i o t`, `i.d.i.o.t`), a repeat of the one before (`idiooot`) or a break between words. These
+word (`i d i o t`, `i.d.i.o.t`, `id iot`), a repeat of the one before (`idiooot`) or a break between words. These
 choices form a lattice. The Viterbi algorithm finds the path with the lowest sum of channel costs and
 language-model costs, for all spans of a batch at once.
 """
@@ -19,6 +19,9 @@ from lotmill.llm.toxicity.characters import BREAK, ORDER, SYMBOL_BITS, Character
 SKIP = -1
 END = 0
 
+# Stands for the white space between two longer pieces. It is a noncharacter, which no text should hold.
+GAP = "\ufffe"
+
 # Characters that are written for Latin letters: digits, signs, and Cyrillic and Greek twins.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -31,6 +34,7 @@ _LOOK_ALIKE, _DIGIT, _SIGN, _SPACE = 4.0, 4.0, 1.5, 1.0
 _SKIPPED_SIGN, _SKIPPED_SPACE = 1.5, 0.5
 _UNDOUBLED, _UNSTRETCHED = 8.0, 0.5
 _LONGEST_RUN = 3
+SKIPPED_GAP = 10.0
 
 # A lattice has one step per character, so longer spans are decoded in windows.
 _WINDOW = 256
@@ -63,6 +67,8 @@ def _options(character: str) -> list[tuple[int, float]]:
         return [(ord(character), 0.0), *disguised]
     if ord(character) == END:
         return [(BREAK, 0.0)]
+    if character == GAP:
+        return [(BREAK, 0.0), (SKIP, SKIPPED_GAP)]
     if character == " ":
         return [(BREAK, _SPACE), (SKIP, _SKIPPED_SPACE)]
     if character.isdigit():

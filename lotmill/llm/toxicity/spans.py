@@ -7,23 +7,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lotmill.llm.support import ragged
-from lotmill.llm.toxicity import channel
+from lotmill.llm.toxicity import channel, gaps
 from lotmill.llm.toxicity.characters import BREAK, SYMBOL_BITS, CharacterModel
 
 _BYTES_OF_CHARACTER = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), "right").astype(np.uint8)
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
 
+# Closing one gap can expose the next, as in `stu pi d`.
+_MENDING_PASSES = 3
+
 
 @dataclass(frozen=True)
 class Reading:
     """What a batch of texts spells.
 
-    Text i consists of the spans `spans[text_offsets[i] : text_offsets[i + 1]]`. Distinct span j spells
-    `symbols[offsets[j] : offsets[j + 1]]`: lower-case words, each followed by one break.
+    Text i consists of the spans `spans[text_offsets[i] : text_offsets[i + 1]]`. Distinct span j is
+    `written[j]`, and spells `symbols[offsets[j] : offsets[j + 1]]`: lower-case words, each followed by one break.
     """
 
     spans: np.ndarray
     text_offsets: np.ndarray
+    written: pa.Array
     symbols: np.ndarray
     offsets: np.ndarray
 
@@ -32,16 +36,13 @@ class Reading:
         """Decode the texts under a language model or, without one, take them literally."""
         spans, text_offsets = _cut(texts)
         encoded = pc.dictionary_encode(spans)
-        plain = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary, "NFKC"))
-        points, offsets = ragged.code_points(plain)
-        written = np.insert(np.minimum(points, (1 << SYMBOL_BITS) - 1).astype(np.uint16), offsets[1:], channel.END)
-        offsets = offsets + np.arange(len(offsets))
-
-        readings = channel.read_literally(written) if model is None else channel.decode(written, offsets, model)
-        spelled = np.flatnonzero(readings != channel.SKIP)
-        is_letter = readings[spelled] != BREAK
-        spelled = spelled[is_letter | np.roll(is_letter, 1)]
-        return cls(encoded.indices.to_numpy(), text_offsets, readings[spelled], np.searchsorted(spelled, offsets))
+        reading = cls(encoded.indices.to_numpy(), text_offsets, encoded.dictionary, *_spell(encoded.dictionary, model))
+        for _ in range(0 if model is None else _MENDING_PASSES):
+            doubtful = reading._doubtful_gaps(model)
+            if not len(doubtful):
+                break
+            reading = reading._joined_at(doubtful, model)
+        return reading
 
     def texts(self) -> pa.Array:
         """Each text as its words, with single spaces between them."""
@@ -60,6 +61,44 @@ class Reading:
         pairs = ragged.distinct(np.repeat(text, per_span[span]) << 32 | items)
         return pairs >> 32, pairs & 0xFFFFFFFF
 
+    def _doubtful_gaps(self, model: CharacterModel) -> np.ndarray:
+        """The positions of the spans that may continue a word of the same text."""
+        torn = gaps.inside_words(self.spans, self.symbols, self.offsets, model)
+        return np.setdiff1d(np.append(torn, gaps.beside_look_alikes(self.spans, self.written)), self.text_offsets)
+
+    def _joined_at(self, positions: np.ndarray, model: CharacterModel) -> "Reading":
+        """With the spans at some positions decoded anew, each in one lattice with those before it."""
+        continues = np.zeros(len(self.spans) + 1, bool)
+        continues[positions] = True
+        pieces = np.flatnonzero(continues[:-1] | continues[1:])
+        firsts = np.flatnonzero(~continues[pieces])
+        groups = ragged.lists(self.written.take(self.spans[pieces]), np.append(firsts, len(pieces)))
+        joined = pc.binary_join(groups, pa.scalar(channel.GAP, self.written.type))
+        symbols, offsets = _spell(joined, model)
+
+        spans, kept = self.spans.copy(), np.flatnonzero(~continues[:-1])
+        spans[pieces[firsts]] = len(self.written) + np.arange(len(joined))
+        return Reading(
+            spans[kept],
+            np.searchsorted(kept, self.text_offsets),
+            pa.concat_arrays([self.written, joined]),
+            np.concatenate([self.symbols, symbols]),
+            np.concatenate([self.offsets, offsets[1:] + self.offsets[-1]]),
+        )
+
+
+def _spell(spans: pa.Array, model: CharacterModel | None) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols that some spans spell, and the offsets of each span among them."""
+    points, offsets = ragged.code_points(pc.utf8_lower(pc.utf8_normalize(spans, "NFKC")))
+    written = np.insert(np.minimum(points, (1 << SYMBOL_BITS) - 1).astype(np.uint16), offsets[1:], channel.END)
+    offsets = offsets + np.arange(len(offsets))
+
+    readings = channel.read_literally(written) if model is None else channel.decode(written, offsets, model)
+    spelled = np.flatnonzero(readings != channel.SKIP)
+    is_letter = readings[spelled] != BREAK
+    spelled = spelled[is_letter | np.roll(is_letter, 1)]
+    return readings[spelled], np.searchsorted(spelled, offsets)
+
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """A span is what lies between white space, except that three or more lone characters in a row are one span."""

@@ -37,6 +37,9 @@ DISGUISES = {
     "ｉｄｉｏｔ": "idiot",
     "l\u043es\u0435r": "loser",
     "s t u p i d l o s e r": "stupid loser",
+    "stu pid": "stupid",
+    "the TR4\nSH was": "the trash was",
+    "stu pi d id iot": "stupid idiot",
 }
 LABELS = "doc_id bigint, toxic int"
 
@@ -89,6 +92,17 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, detector):
     assert restored == [*DISGUISES.values(), " ".join(plain.lower().replace(".", "").split()) + " good", "", ""]
 
 
+def test_a_torn_word_is_joined_only_within_its_text(language_model):
+    texts = ["stu", "pid", "", "stu pid", "stu 42 pid", None, "stu pid stu pid"]
+    restored = Reading.of(pa.array(texts), language_model).texts().to_pylist()
+    assert restored == ["stu", "pid", "", "stupid", "stu pid", "", "stupid stupid"]
+
+
+def test_ordinary_words_are_not_joined(language_model):
+    plain = pa.array([prose(seed) for seed in range(5000, 5300)])
+    assert Reading.of(plain, language_model).texts() == Reading.of(plain, None).texts()
+
+
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, detector):
     toxic = [f"{prose(n, 2)} {disguise} {prose(n, 1)}" for n, disguise in enumerate(DISGUISES, 1000)]
     clean = [*map(prose, range(2000, 2050)), prose(1, 3000), *ODD_TEXTS, "$1" * 20_000 + "a"]
