@@ -65,7 +65,7 @@ def append_cleaned_batch(
         return known
     batch = table.next_batch()
     table.write(statistics.clean(numbered, settings).select(current.columns), batch)
-    return known.unionByName(table.read([batch]))
+    return known.unionByName(table.read(range(batch, batch + 1)))
 
 
 def merge_listing_updates(

@@ -1,10 +1,13 @@
 """Tables that change batch by batch and stay right when a batch is written twice.
 
-Each batch is one Parquet folder, `batch=<number>`. It counts once Spark has marked the write
-as complete, and a repeated write replaces it. A table takes one writer at a time.
+Each batch is one Parquet folder, `batch=<number>`, counting from 0. It counts once Spark has marked the
+write as complete, and a repeated write replaces it. A table takes one writer at a time.
+
+Readers never list a table's folders, and open only a few hundred however many there are.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +20,14 @@ BATCH = "batch"
 # However small they are, reading more batches of changes than this is too slow.
 _MAX_CHANGES = 256
 
+# How many appended batches make up a bundle. Each size divides the next.
+BUNDLE_SIZES = (256, 65_536)
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
-class AppendTable:
-    """A table to which each batch adds rows, all or none."""
+class BatchLog:
+    """Folders that are written in turn, so that only the last can be unfinished."""
 
     def __init__(self, location: Location):
         self.location = location
@@ -29,36 +35,71 @@ class AppendTable:
     def folder(self, batch: int) -> Location:
         return self.location / f"{BATCH}={batch}"
 
-    def batches(self) -> list[int]:
-        """The complete batches in order. Batches are written in turn, so only the last can be unfinished."""
-        prefix = f"{BATCH}="
-        names = self.location.child_names()
-        numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        if numbers and not self.folder(numbers[-1]).is_complete():
-            numbers.pop()
-        return numbers
+    def exists(self) -> bool:
+        return self.folder(0).is_complete()
 
     def next_batch(self) -> int:
-        """The number to write next: that of an unfinished batch, if a run left one."""
-        return max(self.batches(), default=-1) + 1
+        """The number to write next: that of an unfinished batch, if a run left one. Found by doubling and halving."""
+        low, high = 0, 0
+        while self.folder(high).is_complete():
+            low, high = high + 1, 2 * high + 1
+        return bisect_left(range(high), True, low, key=lambda batch: not self.folder(batch).is_complete())
 
-    def exists(self) -> bool:
-        return bool(self.batches())
+    def batches(self) -> range:
+        """The numbers of the complete batches."""
+        return range(self.next_batch())
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        """Add the next batch or replace the last. Any other number raises `ValueError`: its rows might go unread."""
+        if (batch and not self.folder(batch - 1).is_complete()) or self.folder(batch + 1).is_complete():
+            raise ValueError(f"batch {batch} is out of turn at {self.location}, where {self.next_batch()} is next")
         replacing(rows).parquet(self.folder(batch).path)
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
+    def read_numbered(self, batches: range) -> DataFrame:
         """The rows of some batches, with their number in a `batch` column."""
         reader = self.location.spark.read.option("basePath", self.location.path)
         return reader.parquet(*(self.folder(batch).path for batch in batches))
 
-    def read(self, only: Sequence[int] | None = None) -> DataFrame:
+
+class AppendTable(BatchLog):
+    """A table to which each batch adds rows, all or none.
+
+    Runs of earlier batches are copied into bundles, which are read in their place. A row is copied
+    once for each of the `BUNDLE_SIZES`.
+    """
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        super().write(rows, batch)
+        for size in BUNDLE_SIZES:
+            if batch >= size:
+                self._bundle_before(batch, size)
+
+    def read(self, only: range | None = None) -> DataFrame:
         """The rows of all complete batches, or of some. Raises `MissingInputError` if there is none."""
         batches = self.batches() if only is None else only
         if not batches:
             raise MissingInputError(f"no complete batch found at {self.location}")
-        return self.read_numbered(batches).drop(BATCH)
+        return self.location.spark.read.parquet(*self._paths(batches))
+
+    def _bundles(self, size: int) -> BatchLog:
+        return BatchLog(self.location / f"_bundles/of-{size}")
+
+    def _bundle_before(self, batch: int, size: int) -> None:
+        """Bundle earlier batches only: the current one may still be replayed."""
+        bundles, reader = self._bundles(size), self.location.spark.read.option("mergeSchema", True)
+        for number in range(bundles.next_batch(), batch // size):
+            bundles.write(reader.parquet(*self._paths(range(number * size, (number + 1) * size))), number)
+
+    def _paths(self, batches: range) -> list[str]:
+        """Folders that hold exactly these batches: the largest finished bundles first."""
+        folders = []
+        for size in reversed(BUNDLE_SIZES):
+            if len(batches) >= size and batches.start % size == 0:
+                bundles = self._bundles(size)
+                numbers = bundles.batches()[batches.start // size : batches.stop // size]
+                folders += map(bundles.folder, numbers)
+                batches = batches[len(numbers) * size :]
+        return [folder.path for folder in (*folders, *map(self.folder, batches))]
 
 
 class UpsertTable:
@@ -71,45 +112,51 @@ class UpsertTable:
     """
 
     def __init__(self, location: Location, merge: Merge, compact_every: int = 16):
-        self._changes = AppendTable(location / "changes")
-        self._snapshots = AppendTable(location / "snapshots")
+        self._changes = BatchLog(location / "changes")
+        self._snapshots = BatchLog(location / "compacted")
         self._merge = merge
         self._compact_every = compact_every
 
     def exists(self) -> bool:
-        return bool(self._live_parts())
+        return self._changes.exists()
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if batch % self._compact_every == 0:
-            self._compact_before(batch)
         self._changes.write(rows, batch)
+        if batch and batch % self._compact_every == 0:
+            self._compact_before(batch)
 
     def read(self) -> DataFrame:
         """One row per key. Raises `MissingInputError` if no batch is complete."""
-        parts = self._live_parts()
+        parts = self._live_parts(self._changes.next_batch())
         if not parts:
             raise MissingInputError(f"no complete batch found at {self._changes.location}")
         return self._merged(parts)
 
-    def _live_parts(self, before: float = float("inf")) -> dict[AppendTable, list[int]]:
+    def _coverage(self, snapshot: int) -> Location:
+        """The note of how many batches a snapshot holds. It is written first, so a complete snapshot has one."""
+        return self._snapshots.location / f"coverage-{snapshot}.json"
+
+    def _live_parts(self, before: int) -> dict[BatchLog, range]:
         """The last snapshot and the changes since, as far as there are any."""
         snapshot = self._snapshots.batches()[-1:]
-        covered = max(snapshot, default=-1)
-        changes = [batch for batch in self._changes.batches() if covered < batch < before]
-        parts = {self._snapshots: snapshot, self._changes: changes}
+        covered = self._coverage(snapshot[0]).read_json()["batches"] if snapshot else 0
+        parts = {self._snapshots: snapshot, self._changes: range(covered, before)}
         return {part: batches for part, batches in parts.items() if batches}
 
-    def _merged(self, parts: dict[AppendTable, list[int]]) -> DataFrame:
+    def _merged(self, parts: dict[BatchLog, range]) -> DataFrame:
+        """Each snapshot adds a batch or more, so its own number is lower than that of any later change."""
         rows, *more = (part.read_numbered(batches) for part, batches in parts.items())
         return self._merge(rows.unionByName(*more) if more else rows).drop(BATCH)
 
     def _compact_before(self, batch: int) -> None:
         """Snapshot earlier batches only: the current one may still be replayed."""
-        parts = self._live_parts(before=batch)
-        changes = parts.get(self._changes, [])
+        parts = self._live_parts(batch)
+        changes = parts.get(self._changes, ())
         sizes = {part: sum(part.folder(number).size_bytes() for number in parts[part]) for part in parts}
         if sizes.get(self._changes, 0) > sizes.get(self._snapshots, 0) or len(changes) > _MAX_CHANGES:
-            self._snapshots.write(self._merged(parts), changes[-1])
+            snapshot = self._snapshots.next_batch()
+            self._coverage(snapshot).write_json({"batches": batch})
+            self._snapshots.write(self._merged(parts), snapshot)
 
 
 def last_write_wins(*keys: str) -> Merge:

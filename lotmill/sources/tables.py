@@ -84,8 +84,9 @@ def read_listings(spark: SparkSession, data_dir: str, other_than: tuple[str, ...
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether `read_table` has something to read. What an unfinished write has left is nothing."""
     location = table_location(spark, data_dir, name)
-    is_plain = location.is_file() or any(child.endswith(TABLE_SUFFIX) for child in location.child_names())
-    return is_plain or bool(_finished_batches(spark, data_dir, name))
+    if location.is_file() or _finished_batches(spark, data_dir, name):
+        return True
+    return any(child.endswith(TABLE_SUFFIX) for child in location.child_names())
 
 
 def _first_present(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
@@ -95,10 +96,9 @@ def _first_present(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -
     raise MissingInputError(f"none of the tables {', '.join(names)} found at {data_dir}")
 
 
-def _finished_batches(spark: SparkSession, data_dir: str, name: str) -> list[int]:
+def _finished_batches(spark: SparkSession, data_dir: str, name: str) -> range:
     witness = FILE_LEDGER if name in (LOADED_LISTINGS, LOADED_MALFORMED_LINES) else name
-    table = AppendTable(table_location(spark, data_dir, witness))
-    return table.batches() if table.folder(0).exists() else []
+    return AppendTable(table_location(spark, data_dir, witness)).batches()
 
 
 def _read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

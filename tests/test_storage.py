@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from lotmill.errors import MissingInputError
-from lotmill.sources import scratch
+from lotmill.sources import batches, scratch
 from lotmill.sources.batches import AppendTable, UpsertTable, last_write_wins
+from lotmill.sources.files import Location
 from tests.support import rows, table_of
 
 
@@ -25,7 +26,57 @@ def test_batches_count_on_a_cluster_that_writes_no_success_marks(spark, warehous
     configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     table = AppendTable(warehouse.table("numbers"))
     table.write(spark.range(2), batch=0)
-    assert table.batches() == [0]
+    assert list(table.batches()) == [0]
+
+
+def folders_read(frame):
+    return {path.rpartition("/")[0] for path in frame.inputFiles()}
+
+
+def test_readers_open_few_folders_and_replays_count_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BUNDLE_SIZES", (2, 6))
+    monkeypatch.delattr(Location, "child_names")
+    table = AppendTable(warehouse.table("numbers"))
+    for batch in range(15):
+        if batch in (5, 6):
+            table.write(spark.range(100, 103), batch)
+        table.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert rows(table.read(), "id") == [(number,) for number in range(15)]
+    assert len(folders_read(table.read())) == 4
+    for some in (range(5), range(6, 13), range(3, 9)):
+        assert rows(table.read(some), "id") == [(number,) for number in some]
+    assert spark.read.parquet(table.location.path).count() == 15
+
+
+def test_an_unfinished_bundle_is_passed_over_and_written_again(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BUNDLE_SIZES", (3,))
+    table = AppendTable(warehouse.table("numbers"))
+    for batch in range(4):
+        table.write(spark.range(batch, batch + 1), batch)
+    next(Path(table.location.path).glob("_bundles/*/*/_SUCCESS")).unlink()
+    assert (table.read().count(), len(folders_read(table.read()))) == (4, 4)
+    table.write(spark.range(4, 5), 4)
+    assert (table.read().count(), len(folders_read(table.read()))) == (5, 3)
+
+
+def test_a_batch_out_of_turn_is_refused(spark, warehouse):
+    table = AppendTable(warehouse.table("numbers"))
+    for batch in range(2):
+        table.write(spark.range(1), batch)
+    for batch in (0, 3):
+        with pytest.raises(ValueError, match="where 2 is next"):
+            table.write(spark.range(1), batch)
+
+
+def test_upserts_are_read_from_the_last_complete_snapshot(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(Location, "child_names")
+    table = UpsertTable(warehouse.table("versions"), last_write_wins("key"), compact_every=2)
+    for batch in range(7):
+        table.write(table_of(spark, key=["always", f"only {batch}"], version=[batch] * 2), batch)
+    expected = {"always": 6} | {f"only {batch}": batch for batch in range(7)}
+    assert (dict(rows(table.read(), "key", "version")), len(folders_read(table.read()))) == (expected, 2)
+    max(Path(warehouse.table("versions").path).glob("compacted/*/_SUCCESS")).unlink()
+    assert (dict(rows(table.read(), "key", "version")), len(folders_read(table.read()))) == (expected, 4)
 
 
 def test_upserts_survive_replays_and_compaction(spark, warehouse):

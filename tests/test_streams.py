@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lotmill.sources.batches import AppendTable
+from lotmill.sources.batches import BatchLog
 from lotmill.streaming import listings, listings_sql, requests, requests_sql, updates, updates_sql
 from lotmill.streaming.runner import Pace
 from tests.support import add_file, assert_matches_sql, listing, message, records_of, request, rows, update
@@ -34,7 +34,7 @@ def test_shuffled_feed_with_a_stop_after_a_batch_was_written(spark, odd_dir, tmp
         add_file(data_dir, table, records_of(odd_dir, table))
     records = records_of(odd_dir, feed)
     random.Random(1).shuffle(records)
-    write = AppendTable.write
+    write = BatchLog.write
 
     def write_then_stop(table, batch_rows, batch):
         write(table, batch_rows, batch)
@@ -44,7 +44,7 @@ def test_shuffled_feed_with_a_stop_after_a_batch_was_written(spark, odd_dir, tmp
     add_file(data_dir, feed, records[0::3])
     add_file(data_dir, feed, records[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-        patch.setattr(AppendTable, "write", write_then_stop)
+        patch.setattr(BatchLog, "write", write_then_stop)
         stream(spark, data_dir, output_dir, pace=Pace(files_per_batch=1))
     add_file(data_dir, feed, records[2::3])
     assert_matches_sql(stream(spark, data_dir, output_dir), data_dir, statement)
