@@ -1,7 +1,7 @@
 """The cleaning steps put together: for a bulk delivery, and for listings that arrive later."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmill.config import CATEGORIES, DEFAULTS, Settings
-from lotmill.functions.conditions import holds
+from lotmill.functions.conditions import all_of, holds, how_many
 from lotmill.functions.dates import listing_day
 from lotmill.functions.fences import Fences
 from lotmill.functions.rules import plausible_ranges, range_problems
 from lotmill.operators import cleaning, routing
 from lotmill.operators.cleaning import COPIES, NUMBERS, ROW_NO, TEXTS, Fills
-from lotmill.operators.ranking import number_by_key, number_rows
+from lotmill.operators.ranking import block_of, number_by_key, number_rows
 from lotmill.schemas import LISTING, present
 from lotmill.session import concurrently
-from lotmill.sources.scratch import materialize
+from lotmill.sources.scratch import Measured, materialize, measure
 
 _RANGE_STEPS = {"year": "years", "km_driven": "mileage", "selling_price": "prices"}
+_NAMES = ("brand", "model")
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,9 @@ class _Step(NamedTuple):
 class DeliveryCleaner:
     """Cleans a bulk delivery with statistics learned from that delivery.
 
-    Repeats are removed, texts normalised and dates parsed once, into a scratch table. Each statistic
-    is then a scan of a few of its columns, made when it is first needed. Rows count as repeats by all
-    their columns, but a caller that needs only some afterwards can say so with `keep`.
+    Repeats are removed, texts normalised and dates parsed once, into a scratch table. Medians and
+    fences take narrow scans of its numbers; all other statistics and counts come from one census. Rows count
+    as repeats by all their columns, but a caller that needs only some afterwards can say so with `keep`.
     """
 
     def __init__(self, raw: DataFrame, settings: Settings = DEFAULTS, keep: tuple[str, ...] | None = None):
@@ -95,24 +96,53 @@ class DeliveryCleaner:
         self._distinct = materialize(parsed.select(*present(parsed, keep), COPIES) if keep else parsed)
 
     @cached_property
-    def _fills(self) -> Fills:
-        """Medians and modes of the distinct rows, before any is dropped."""
-        return cleaning.learn_fills(self._distinct)
+    def _medians(self) -> Fills:
+        """The medians of the distinct rows, before any is dropped."""
+        return cleaning.learn_medians(self._distinct, cleaning.number_columns(self._distinct))
 
     @cached_property
     def _plausible(self) -> DataFrame:
-        return cleaning.keep_plausible(cleaning.fill_missing(self._distinct.drop(COPIES), self._fills), self._settings)
+        filled = cleaning.fill_missing(self._distinct.drop(COPIES), self._medians)
+        return cleaning.keep_plausible(filled, self._settings)
+
+    @cached_property
+    def _fences(self) -> Fences:
+        return cleaning.learn_fences(self._plausible, self._settings)
+
+    @cached_property
+    def _census(self) -> Measured:
+        """The number of `_rows` per brand and model, per block of believable rows, and per fate, from one scan.
+
+        A fate is a row's categories with what the steps do to it. Columns of the other groupings are null.
+        """
+        rows = cleaning.fill_missing(self._distinct, self._medians, count_as="_numbers_filled")
+        ranges, names = plausible_ranges(self._settings), present(rows, _NAMES)
+        checks = {f"_believable_{name}": holds(ranges[name]) for name in present(rows, ranges)}
+        marks = {
+            **checks,
+            "_survives": all_of(checks.values()),
+            "_names_filled": how_many(map(F.isnull, names)),
+            "_undated": how_many(map(F.isnull, present(rows, ["listing_date"]))),
+        }
+        if "selling_price" in rows.columns:
+            marks["_capped"] = self._fences.excludes(F.col("selling_price"))
+        rows = rows.withColumns(marks)
+        groupings = [[*present(rows, CATEGORIES), "_numbers_filled", *marks]]
+        if names:
+            groupings.append(names)
+        if ROW_NO in rows.columns:
+            rows = rows.withColumn("_block", F.when(F.col("_survives"), block_of(ROW_NO)))
+            groupings.append(["_block"])
+        grouped = rows.groupingSets(groupings, *(name for grouping in groupings for name in grouping))
+        return measure(grouped.agg(F.count("*").alias("_rows"), F.sum(COPIES).alias(COPIES)))
 
     @cached_property
     def statistics(self) -> CleaningStatistics:
         """The fills, and the price fences and most common valid categories of the believable rows."""
-        plausible = self._plausible
-        fences, replacements = concurrently(
-            plausible.sparkSession,
-            lambda: cleaning.learn_fences(plausible, self._settings),
-            lambda: cleaning.learn_replacements(plausible),
-        )
-        return CleaningStatistics(self._fills, fences, replacements)
+        census = self._census.frame
+        modes = cleaning.learn_modes(census, present(census, TEXTS), "_rows")
+        replacements = cleaning.learn_replacements(cleaning.fill_missing(census.where("_survives"), modes), "_rows")
+        return CleaningStatistics({**self._medians, **modes}, self._fences, replacements)
 
     def survivors(self) -> DataFrame:
         """The believable rows, filled, with capped prices and valid categories. Unreadable dates are null."""
@@ -120,24 +150,35 @@ class DeliveryCleaner:
 
     def listings(self) -> DataFrame:
         """The survivors with a date each, numbered in order of delivery or, failing that, of content."""
-        plausible = self._plausible
-        numbered, _ = concurrently(plausible.sparkSession, lambda: _with_listing_id(plausible), lambda: self.statistics)
+        numbered = self._numbered(self._plausible.drop("listing_id"))
         key = ROW_NO if ROW_NO in numbered.columns else "listing_id"
         dated = cleaning.repair_dates(self._corrected(numbered), key, self._settings)
         return dated.select(*present(dated, LISTING), *(name for name in dated.columns if name not in LISTING))
 
+    def _numbered(self, plausible: DataFrame) -> DataFrame:
+        if ROW_NO not in plausible.columns:
+            return number_rows(cleaning.fill_missing(plausible, self.statistics.fills), plausible.columns, "listing_id")
+        block_sizes = replace(self._census, frame=self._census.frame.select("_block", "_rows").dropna())
+        return number_by_key(plausible, ROW_NO, "listing_id", block_sizes)
+
     def _corrected(self, rows: DataFrame) -> DataFrame:
-        return cleaning.fix_categories(cleaning.cap_prices(rows, self.statistics.fences), self.statistics.replacements)
+        learned = self.statistics
+        filled = cleaning.fill_missing(rows, {name: learned.fills[name] for name in present(rows, TEXTS)})
+        return cleaning.fix_categories(cleaning.cap_prices(filled, learned.fences), learned.replacements)
 
     def step_counts(self) -> list[dict[str, Any]]:
-        """For each step in order: rows before and after it, and rows and values changed. Takes one scan."""
-        rows, steps = self._traced()
+        """For each step in order: rows before and after it, and rows and values changed."""
+        fates, steps = self._traced()
+
+        def total(per_row: Column) -> Column:
+            return F.zeroifnull(F.sum(per_row.cast("bigint") * F.col("_rows")))
+
         alive, counters = F.lit(True), []
         for step in steps:
             alive &= step.keeps
             changes = F.when(alive, step.changes)
-            counters.append(F.array(F.count_if(alive), F.count_if(changes > 0), F.zeroifnull(F.sum(changes))))
-        rows_in, *totals = rows.agg(F.zeroifnull(F.sum(COPIES)), *counters).first()
+            counters.append(F.array(total(alive), total(changes > 0), total(changes)))
+        rows_in, *totals = fates.agg(F.zeroifnull(F.sum(COPIES)), *counters).first()
         counts = []
         for number, (step, (rows_out, rows_changed, values_changed)) in enumerate(zip(steps, totals), start=1):
             counts.append(
@@ -154,29 +195,20 @@ class DeliveryCleaner:
         return counts
 
     def _traced(self) -> tuple[DataFrame, list[_Step]]:
-        """All distinct rows taken through the steps without dropping any, and the steps that apply."""
-        every_row, nothing = F.lit(True), F.lit(0)
-        texts = {name: value for name, value in self._fills.items() if name in TEXTS}
-        numbers = {name: value for name, value in self._fills.items() if name not in TEXTS}
-        rows = cleaning.fill_missing(self._distinct, numbers, count_as="_numbers_filled")
+        """The fates of the census taken through the steps on text, and all steps that apply."""
+        every_row, nothing, learned = F.lit(True), F.lit(0), self.statistics
+        fates = self._census.frame.where(F.isnotnull("_survives"))
+        categories = present(fates, CATEGORIES)
         steps = [_Step("duplicates", every_row, nothing), _Step("fill_numbers", every_row, F.col("_numbers_filled"))]
-        if texts:
-            rows = cleaning.fill_missing(rows, texts, count_as="_texts_filled")
-            steps.append(_Step("fill_texts", every_row, F.col("_texts_filled")))
-        ranges = plausible_ranges(self._settings)
-        steps += [_Step(_RANGE_STEPS[name], holds(ranges[name]), nothing) for name in present(rows, ranges)]
-        if "selling_price" in rows.columns:
-            is_outlier = self.statistics.fences.excludes(F.col("selling_price"))
-            steps.append(_Step("cap_prices", every_row, is_outlier.cast("int")))
-        if present(rows, CATEGORIES):
-            rows = cleaning.fix_categories(rows, self.statistics.replacements, count_as="_replaced")
+        if present(fates, TEXTS):
+            fates = cleaning.fill_missing(fates, {name: learned.fills[name] for name in categories}, count_as="_filled")
+            steps.append(_Step("fill_texts", every_row, F.col("_names_filled") + F.col("_filled")))
+        checked = present(self._distinct, _RANGE_STEPS)
+        steps += [_Step(_RANGE_STEPS[name], F.col(f"_believable_{name}"), nothing) for name in checked]
+        if "selling_price" in checked:
+            steps.append(_Step("cap_prices", every_row, F.col("_capped").cast("int")))
+        if categories:
+            fates = cleaning.fix_categories(fates, learned.replacements, count_as="_replaced")
             steps.append(_Step("categories", every_row, F.col("_replaced")))
-        steps.append(_Step("dates", every_row, F.isnull("listing_date").cast("int")))
-        return rows, steps
-
-
-def _with_listing_id(rows: DataFrame) -> DataFrame:
-    rows = rows.drop("listing_id")
-    if ROW_NO in rows.columns:
-        return number_by_key(rows, ROW_NO, "listing_id")
-    return number_rows(rows, rows.columns, "listing_id")
+        steps.append(_Step("dates", every_row, F.col("_undated")))
+        return fates, steps

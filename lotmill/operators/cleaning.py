@@ -129,15 +129,20 @@ def _as_fills(rows: DataFrame, medians: Mapping[str, float | None]) -> Fills:
     return {**medians, **{name: math.floor(medians[name]) for name in whole if medians[name] is not None}}
 
 
-def learn_modes(rows: DataFrame, columns: Sequence[str]) -> Fills:
-    """Each column's most common value, Unknown without values."""
-    modes = most_common(rows, columns)
+def learn_modes(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Fills:
+    """Each column's most common value, Unknown without values. A row counts `weight` times, or once."""
+    modes = most_common(rows, columns, weight)
     return {name: modes.get(name, UNKNOWN) for name in columns}
 
 
+def number_columns(rows: DataFrame) -> list[str]:
+    """The numeric columns that describe a listing."""
+    return [field.name for field in rows.drop(ROW_NO, COPIES).schema if isinstance(field.dataType, NumericType)]
+
+
 def learn_fills(rows: DataFrame) -> Fills:
     """The stand-ins for missing values: medians of all numbers, modes of brand, model and the categories."""
-    numbers = [field.name for field in rows.drop(ROW_NO, COPIES).schema if isinstance(field.dataType, NumericType)]
+    numbers = number_columns(rows)
     medians, modes = concurrently(
         rows.sparkSession, lambda: learn_medians(rows, numbers), lambda: learn_modes(rows, present(rows, TEXTS))
     )
@@ -171,10 +176,10 @@ def cap_prices(rows: DataFrame, fences: Fences) -> DataFrame:
     return rows.withColumns({name: fences.clip(F.col(name)) for name in present(rows, ["selling_price"])})
 
 
-def learn_replacements(rows: DataFrame) -> dict[str, str]:
+def learn_replacements(rows: DataFrame, weight: str | None = None) -> dict[str, str]:
     """The most common valid value of each category that has one, counted over all its spellings."""
     names = present(rows, CATEGORIES)
-    return most_common(rows.withColumns({name: valid_spelling(name) for name in names}), names)
+    return most_common(rows.withColumns({name: valid_spelling(name) for name in names}), names, weight)
 
 
 def fix_categories(rows: DataFrame, replacements: Mapping[str, str], count_as: str | None = None) -> DataFrame:

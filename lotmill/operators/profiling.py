@@ -42,12 +42,13 @@ def column_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return rows.unpivot(list(keep), list(columns), "column_name", "value").dropna(subset="value")
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `row_count` of each `column_name` and non-null `value`."""
-    return column_values(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+def value_counts(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The `row_count` of each `column_name` and non-null `value`. A row counts `weight` times, or once."""
+    values = column_values(rows, columns, keep=[weight] if weight else [])
+    return values.groupBy("column_name", "value").agg((F.sum(weight) if weight else F.count("*")).alias("row_count"))
 
 
-def most_common(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+def most_common(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, str]:
     """The mode of each text column that has values; ties go to the smallest by code point.
 
     Counting first spreads the distinct values over the cluster, where `mode` holds them in one task.
@@ -55,7 +56,7 @@ def most_common(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     if not columns:
         return {}
     commonest = F.min(F.struct(-F.col("row_count"), "value"))["value"]
-    return dict(value_counts(rows, columns).groupBy("column_name").agg(commonest).collect())
+    return dict(value_counts(rows, columns, weight).groupBy("column_name").agg(commonest).collect())
 
 
 def invalid_categories(raw: DataFrame) -> DataFrame:

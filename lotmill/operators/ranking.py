@@ -1,6 +1,7 @@
 """Numbering and ranking that never send a table, or a large group, through one task."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +20,20 @@ _BLOCK_BITS = 12
 Order = Sequence[Column | str]
 
 
-def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
+def block_of(key: str) -> Column:
+    """The block of neighbouring keys that `number_by_key` numbers together."""
+    return F.zeroifnull(F.shiftright(key, _BLOCK_BITS))
+
+
+def number_by_key(rows: DataFrame, key: str, name: str, block_sizes: Measured | None = None) -> DataFrame:
     """Put a gap-free number in front of the rows, counting from 1 in the order of a unique integer key.
 
-    A scan of the keys tells at which number each block of them starts. The rows themselves are
-    shuffled once, by block, and need no intermediate copy.
+    A scan of the keys tells at which number each block of them starts, unless `block_sizes` gives every
+    `block_of` the key and its count. The rows themselves are shuffled once, by block, and need no intermediate copy.
     """
-    blocks = rows.withColumn("_block", F.zeroifnull(F.shiftright(key, _BLOCK_BITS)))
-    sizes = measure(blocks.groupBy("_block").count())
+    blocks = rows.withColumn("_block", block_of(key))
+    sizes = block_sizes or measure(blocks.groupBy("_block").count())
+    sizes = replace(sizes, frame=sizes.frame.toDF("_block", "count"))
     starts = running_totals(sizes, [], ["_block"], F.col("count")).select("_block", "weight_before")
     started = blocks.join(Lookup(starts, ["_block"], sizes.size_bytes).join_side(), "_block")
     number = F.col("weight_before") + F.row_number().over(Window.partitionBy("_block").orderBy(key))
