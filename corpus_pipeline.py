@@ -31,11 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop recurring lines, and documents of nothing else.
+    """Drop recurring lines and passages, and documents of nothing else.
 
-    Their first text keeps them, so near copies leave an original.
+    Their first text keeps them, so near copies leave an original. Those keep the passages that they share with it,
+    so that the next stage finds them and drops them whole.
     """
-    return lines.without_template_lines(docs, lines.TemplateTree(keep_first=True))
+    tree = lines.TemplateTree(keep_first=True, near_copies=similarity.JoinSettings())
+    return lines.without_template_lines(docs, tree)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def judge_page_urls(spark: SparkSession, data_dir: str, rules: Sequence[urls.Url
 
 
 def strip_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's `text` without the lines whose template five or more different texts have."""
+    """Each document's `text` without the line templates of five different texts, and the long passages of two."""
     return lines.drop_template_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 

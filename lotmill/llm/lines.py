@@ -7,7 +7,10 @@ matters: a token is a variable field if it is much rarer at its position than it
 
     Session opened for alice from 10.0.0.7 via ssh  ->  Session opened for <*> from <*> via ssh
 
-All of it is counting with partial aggregation, so no leaf or template is ever gathered in one task.
+Only leaves of a few lines are gathered in one task. All the rest is counting with partial aggregation.
+
+Short lines can coincide by chance, so it takes several texts to make them recur. For a long line, or a long
+passage of short ones, two are enough.
 """
 
 from dataclasses import dataclass
@@ -15,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotmill.llm.passages import copies_of_first, occurrences, shared_passage_lines
+from lotmill.llm.similarity import JoinSettings
 from lotmill.llm.support.expressions import NOT_SPACE, indexes, let, whole_row, words
 from lotmill.operators.lookups import Lookup, attach, keep_listed
 from lotmill.sources.scratch import materialize
@@ -24,24 +29,34 @@ WILDCARD = "<*>"
 # Two hashes identify a text, since 64 bits alone would collide in a corpus of billions.
 _TEXT = ["text_hash", "text_crc"]
 
+# Up to so many lines, comparing each with each is cheaper than shuffling their tokens.
+_FEW_LINES = 12
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are generalised, and when a template counts as recurring.
 
     `depth` leading tokens choose the leaf. At least `similarity` of a line's tokens stay as they are.
-    A template recurs if `min_documents` different texts have it; copies of one text count once. With
-    `keep_first`, the text with the smallest `doc_id` keeps its lines, so that no content vanishes entirely.
+    A template recurs if `min_documents` different texts have it; copies of one text count once. Two are enough
+    for a passage: over `passage_words` words, either fixed in one template or word for word in consecutive lines.
+
+    With `keep_first`, the text with the smallest `doc_id` keeps its lines, so that no content vanishes entirely.
+    Its `near_copies`, if given, then keep their passages too: stripped, they could no longer be told as copies.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 5
     keep_first: bool = False
+    passage_words: int = 50
+    near_copies: JoinSettings | None = None
 
     def __post_init__(self):
         if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError("depth must be at least 1, similarity in (0, 1] and min_documents at least 2")
+        if self.passage_words < 0 or (self.near_copies and not self.keep_first):
+            raise ValueError("passage_words must not be negative, and near_copies needs keep_first")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -71,10 +86,13 @@ def without_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
 def _stripped(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each `row` as it is afterwards, and the numbers of its `dropped` lines, if any."""
     lines = _parsed_lines(docs, tree).drop("template")
-    hits = attach(lines, Lookup.of(_recurring(lines, tree), ["template_id"])).where(F.isnotnull("n_documents"))
-    spared = F.coalesce(F.lit(tree.keep_first) & (F.col("doc_id") == F.col("first_doc_id")), F.lit(False))
-    doomed = hits.groupBy(*_TEXT, "line_no").agg(F.bool_or(spared).alias("spared")).where(~F.col("spared"))
-    per_text = Lookup.of(doomed.groupBy(*_TEXT).agg(F.collect_list("line_no").alias("dropped")), _TEXT)
+    recurring = attach(lines, Lookup.of(_recurring(lines, tree), ["template_id"])).where(F.isnotnull("n_documents"))
+    passages = shared_passage_lines(_lines(docs), _TEXT, tree.passage_words)
+    common = (F.col("n_documents") >= tree.min_documents).alias("common")
+    hits = recurring.select(*passages.columns, common).unionByName(passages.withColumn("common", F.lit(False)))
+    if tree.near_copies:
+        hits = _sparing_near_copies(docs, materialize(hits), tree)
+    per_text = Lookup.of(_dropped_per_text(hits, tree), _TEXT)
 
     marked = attach(docs.select(whole_row(docs).alias("row"), *_text_key()), per_text)
     row, dropped = F.col("row"), F.col("dropped")
@@ -88,6 +106,23 @@ def _stripped(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return marked.select(F.when(dropped.isNull(), row).otherwise(let(rest, shortened)).alias("row"), dropped)
 
 
+def _dropped_per_text(hits: DataFrame, tree: TemplateTree) -> DataFrame:
+    spared = F.coalesce(F.lit(tree.keep_first) & (F.col("doc_id") == F.col("first_doc_id")), F.lit(False))
+    judged = hits.groupBy(*_TEXT, "line_no", "first_doc_id").agg(F.bool_or(spared).alias("spared"))
+    return judged.where(~F.col("spared")).groupBy(*_TEXT).agg(F.collect_set("line_no").alias("dropped"))
+
+
+def _sparing_near_copies(docs: DataFrame, hits: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The hits but for passages in near copies of their first text. Texts are compared without their common lines."""
+    common, passages = hits.where("common"), hits.where(~F.col("common"))
+    holders = keep_listed(docs.select("text", *_text_key()), Lookup.of(passages.select(*_TEXT).distinct(), _TEXT))
+    marked = holders.distinct().join(_dropped_per_text(common, tree), _TEXT, "left")
+    rest = let(F.split("text", "\n"), lambda split: _without(split, F.col("dropped")))
+    copies = copies_of_first(passages, marked.withColumn("text", F.coalesce(rest, "text")), _TEXT, tree.near_copies)
+    spared = Lookup.of(copies.withColumn("copy", F.lit(True)), copies.columns)
+    return common.unionByName(attach(passages, spared).where(F.isnull("copy")).drop("copy"))
+
+
 def _text_key() -> list[Column]:
     return [F.xxhash64("text").alias("text_hash"), F.crc32(F.col("text").cast("binary")).alias("text_crc")]
 
@@ -98,34 +133,46 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     spread = lines.groupBy("template_id").agg(
-        F.count_distinct(*_TEXT).alias("n_documents"), F.min("doc_id").alias("first_doc_id")
+        F.count_distinct(*_TEXT).alias("n_documents"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("fixed_words").alias("fixed_words"),
     )
-    return spread.where(F.col("n_documents") >= tree.min_documents)
+    return spread.where(F.col("n_documents") >= _texts_needed(F.col("fixed_words"), tree)).drop("fixed_words")
+
+
+def _texts_needed(n_words: Column, tree: TemplateTree) -> Column:
+    return F.when(n_words > tree.passage_words, 2).otherwise(tree.min_documents)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    keyed = docs.select("doc_id", "text", *_text_key())
+    return keyed.select("doc_id", *_TEXT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines with their `template`, but for those in leaves too small for any template to recur."""
-    keyed = docs.select("doc_id", "text", *_text_key())
-    lines = keyed.select("doc_id", *_TEXT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    shaped = lines.select("doc_id", *_TEXT, "line_no", F.explode(F.array(_shape(F.col("line")))).alias("shape"))
-    gaps = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
-    leaf = F.xxhash64(gaps, F.substring_index("shape", " ", tree.depth))
-    routed = shaped.where(F.col("shape") != "").withColumn("leaf", leaf)
-
-    busy = routed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    in_busy = keep_listed(routed, Lookup.of(busy, ["leaf"]))
+    shaped = _lines(docs).select("doc_id", *_TEXT, "line_no", F.explode(F.array(_shape(F.col("line")))).alias("shape"))
+    sized = shaped.where(F.col("shape") != "").withColumn("n_words", occurrences(F.col("shape"), " ") + 1)
+    routed = sized.withColumn("leaf", F.xxhash64("n_words", F.substring_index("shape", " ", tree.depth)))
+
+    leaves = routed.groupBy("leaf", "n_words").count()
+    busy = leaves.where(F.col("count") >= _texts_needed(F.col("n_words"), tree))
+    sizes = Lookup.of(busy.select("leaf", (F.col("count") <= _FEW_LINES).alias("few")), ["leaf"])
+    in_busy = attach(routed, sizes).where(F.isnotnull("few"))
     candidates = materialize(in_busy.withColumn("shape_id", F.xxhash64("shape")))
 
     fields = Lookup.of(_variable_fields(candidates, tree), ["shape_id"])
     generalised = attach(candidates, fields)
     template = let(F.split("shape", " "), lambda tokens: _with_wildcards(tokens, F.col("fields")))
-    return generalised.select(
+    parsed = generalised.select(
         "doc_id",
         *_TEXT,
         "line_no",
+        "n_words",
         F.when(F.isnull("fields"), F.col("shape")).otherwise(template).alias("template"),
         F.when(F.isnull("fields"), F.col("shape_id")).otherwise(F.xxhash64(template)).alias("template_id"),
     )
+    return parsed.withColumn("fixed_words", F.col("n_words") - occurrences(F.col("template"), WILDCARD))
 
 
 def _shape(line: Column) -> Column:
@@ -143,28 +190,49 @@ def _shape(line: Column) -> Column:
 
 
 def _with_wildcards(tokens: Column, fields: Column) -> Column:
-    marks = F.zip_with(tokens, fields, lambda token, variable: F.when(variable, WILDCARD).otherwise(token))
+    marks = F.zip_with(tokens, F.split(fields, ""), lambda token, mark: F.when(mark == "*", WILDCARD).otherwise(token))
     return F.array_join(marks, " ")
 
 
 def _variable_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each distinct masked line that has variable fields: `fields`, true at their positions.
+    """For each distinct masked line that has variable fields: `fields`, a character per token and `*` for those.
 
     A token's support is the number of the leaf's distinct lines that have it at the same position. The
     line's own support is the highest that `similarity` of its tokens reach. Tokens with at most half of
     that are variable.
     """
-    shapes = materialize(lines.select("shape_id", "leaf", "shape").distinct())
+    shapes = materialize(lines.select("shape_id", "leaf", "few", "shape").distinct())
+    profiles = _compared_supports(shapes.where("few")).unionByName(_counted_supports(shapes.where(~F.col("few"))))
+    constant = F.ceil(F.size("supports") * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
+    line_support = F.element_at(F.sort_array("supports", asc=False), constant)
+
+    def marks(whole: Column) -> Column:
+        return F.transform("supports", lambda support: F.when(support * 2 <= whole, "*").otherwise("-"))
+
+    fields = F.explode(F.array(F.array_join(let(line_support, marks), "")))
+    return profiles.select("shape_id", fields.alias("fields")).where(F.col("fields").contains("*"))
+
+
+def _compared_supports(shapes: DataFrame) -> DataFrame:
+    """The `supports` of each line's tokens, from gathered leaves. A lone line has no fields, and is left out."""
+    leaves = shapes.groupBy("leaf").agg(F.collect_list(F.struct("shape_id", "shape")).alias("lines"))
+    split = F.transform("lines.shape", lambda shape: F.split(shape, " "))
+    shared = leaves.where(F.size("lines") > 1).select("lines.shape_id", split.alias("split"))
+    lines = shared.select("split", F.posexplode("shape_id").alias("at", "shape_id"))
+    tokens = F.col("split")[F.col("at")]
+
+    def support(token: Column, position: Column) -> Column:
+        return F.size(F.filter("split", lambda other: other[position] == token)).cast("bigint")
+
+    return lines.select("shape_id", F.transform(tokens, support).alias("supports"))
+
+
+def _counted_supports(shapes: DataFrame) -> DataFrame:
+    """The `supports` of each line's tokens, in leaves of any size."""
     tokens = shapes.select("shape_id", "leaf", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     cells = tokens.select("shape_id", "position", F.xxhash64("leaf", "position", "token").alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("support")).where(F.col("support") > 1)
 
     supported = attach(cells, Lookup.of(shared, ["cell"])).fillna({"support": 1})
     in_order = F.sort_array(F.collect_list(F.struct("position", "support"))).support
-    profiles = supported.groupBy("shape_id").agg(in_order.alias("supports"))
-    constant = F.ceil(F.size("supports") * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
-    line_support = F.element_at(F.sort_array("supports", asc=False), constant)
-    fields = let(line_support, lambda whole: F.transform("supports", lambda support: support * 2 <= whole))
-    return profiles.select(
-        "shape_id", F.explode(F.array(fields)).alias("fields")
-    ).where(F.array_contains("fields", True))
+    return supported.groupBy("shape_id").agg(in_order.alias("supports"))

@@ -93,6 +93,14 @@ def _frequent_part(lookup: Lookup, rows: DataFrame) -> DataFrame:
     """
     counts = rows.groupBy(*lookup.keys).count()
     allowance = F.col("count") / counts.agg(F.sum("count")).scalar() * broadcast_max_bytes(rows.sparkSession)
-    keys = checkpoint(counts.where(row_bytes(lookup.frame) <= allowance).drop("count"))
+    variable = [name for name, kind in lookup.frame.select(lookup.facts).dtypes if kind.startswith(("string", "array"))]
+    frequent = counts.where(row_bytes(lookup.frame.drop(*variable)) <= allowance)
+    if variable:
+        # What a text or an array takes up is known only once it has been looked up.
+        allowed = checkpoint(frequent.select(*lookup.keys, allowance.alias("_allowance")))
+        sized = lookup.frame.join(F.broadcast(allowed), lookup.keys)
+        too_large = sized.where(row_bytes(lookup.frame) > F.col("_allowance")).select(*lookup.keys)
+        frequent = allowed.join(F.broadcast(too_large), lookup.keys, "left_anti")
+    keys = checkpoint(frequent.select(*lookup.keys))
     known = lookup.frame.join(F.broadcast(keys), lookup.keys, "left_semi")
     return checkpoint(keys.join(F.broadcast(known), lookup.keys, "left"))

@@ -1,14 +1,19 @@
+import random
+
 from pyspark.sql import functions as F
 
 from lotmill.llm import jobs
 from lotmill.llm.lines import TemplateTree, drop_template_lines, recurring_templates, without_template_lines
+from lotmill.llm.similarity import JoinSettings
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
     by_id,
     documents,
     prose,
+    sentence,
     with_clashing_columns,
+    words_of,
 )
 from tests.support import records_of, rows
 
@@ -21,6 +26,21 @@ def log_line(number):
     return f"Session opened for {USERS[number % 8]} from 10.0.0.{number} via ssh in zone {USERS[number // 3 % 4]}"
 
 
+def line_of(n_words, seed=0):
+    return sentence(random.Random(f"{n_words} {seed}"), n_words)
+
+
+def long_passages(text):
+    """Every run of lines with over 50 words: a hash of its lines, and their numbers."""
+    lines = [(number, tuple(words_of(line))) for number, line in enumerate(text.split("\n")) if words_of(line)]
+    for start in range(len(lines)):
+        key, n_words, numbers = 0, 0, ()
+        for number, words in lines[start:]:
+            key, n_words, numbers = hash((key, words)), n_words + len(words), (*numbers, number)
+            if n_words > 50:
+                yield key, numbers
+
+
 def test_variable_fields_are_generalised(spark):
     texts = [f"{log_line(number)}\n{prose(number)}\n{FOOTER}\n{number}" for number in range(24)]
     assert rows(recurring_templates(documents(spark, texts)), "template", "n_documents", "first_doc_id") == [
@@ -54,17 +74,57 @@ def test_the_first_text_and_its_copies_can_keep_their_lines(spark):
     assert all(n_chars == len(text) for _, text, n_chars in kept if text)
 
 
+def test_a_long_line_recurs_from_two_texts(spark):
+    going = [[line_of(51)] * 2, [f"{line_of(60)} {user} {len(user)}" for user in ("ada", "cy")]]
+    readings = [" ".join(["Readings", *map(str, range(start, start + 60))]) for start in (0, 100)]
+    staying = [[line_of(50)] * 2, readings]
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate(sum(going + staying, []))] + [line_of(70)] * 3
+    found = rows(drop_template_lines(documents(spark, texts)), "doc_id", "text")
+    assert found == list(enumerate([*map(prose, range(4)), *texts[4:]]))
+
+
+def test_a_passage_of_short_lines_recurs_from_two_texts(spark, tight_limits):
+    passage, too_short = [line_of(n) for n in (3, 30, 25, 26, 2)], [line_of(24), line_of(26, 1)]
+    middles = ["\n".join(passage), " \r\n\n".join(passage), "\n".join(passage[::-1]), *["\n".join(too_short)] * 2]
+    texts = [f"{prose(n)}\n{middle}\n{prose(n + 10)}" for n, middle in enumerate(middles)]
+    found = rows(drop_template_lines(documents(spark, texts)), "doc_id", "text")
+    assert found == list(enumerate([f"{prose(0)}\n{prose(10)}", prose(1) + "\n" * 5 + prose(11), *texts[2:]]))
+
+
+def test_a_passage_stays_only_in_its_first_text_and_the_near_copies_of_that(spark):
+    original = f"{prose(1)}\n{line_of(60)}\n{prose(2)}"
+    whole = [original, original, f"{original} The end."]
+    docs = documents(spark, [*whole, f"{prose(3)}\n{line_of(60)}", f"{prose(1)}\n{prose(4)}"])
+    kept = without_template_lines(docs, TemplateTree(keep_first=True, near_copies=JoinSettings()))
+    assert rows(kept, "doc_id", "text") == list(enumerate([*whole, prose(3), prose(4)]))
+
+
 def test_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).count() == 0
 
 
-def test_the_job_drops_what_five_texts_share_and_little_else(spark, medium_dir):
+def test_the_job_drops_lines_of_five_texts_passages_of_two_and_little_else(spark, medium_dir):
     texts = {record["doc_id"]: record["text"] for record in records_of(medium_dir, "documents")}
-    holders = {}
+    holders, leaves = {}, {}
     for text in texts.values():
         for line in text.split("\n"):
             holders.setdefault(line, set()).add(text)
+            words = words_of(line)
+            leaves.setdefault((len(words), *words[:2]), []).append((text, words))
+        for key, _ in long_passages(text):
+            holders.setdefault(key, set()).add(text)
+
+    def has_long_template(text, words):
+        others = (other for holder, other in leaves[len(words), *words[:2]] if holder != text)
+        agreeing = max((sum(a == b for a, b in zip(words, other)) for other in others), default=0)
+        return agreeing > 50 and agreeing >= 0.7 * len(words)
+
+    def stripped(text):
+        copied = {number for key, numbers in long_passages(text) if len(holders[key]) > 1 for number in numbers}
+        copied |= {number for number, line in enumerate(text.split("\n")) if has_long_template(text, words_of(line))}
+        return "\n".join(line for n, line in enumerate(text.split("\n")) if len(holders[line]) < 5 and n not in copied)
+
     found = by_id(jobs.strip_recurring_lines(spark, medium_dir))
     assert not any(len(holders[line]) >= 5 for record in found.values() for line in record["text"].split("\n") if line)
-    by_hand = {n: "\n".join(line for line in text.split("\n") if len(holders[line]) < 5) for n, text in texts.items()}
+    by_hand = {n: stripped(text) for n, text in texts.items()}
     assert sum(found[number]["text"] == text for number, text in by_hand.items()) >= 0.99 * len(texts)

@@ -62,3 +62,14 @@ def test_keep_listed_is_a_semi_join(cars, configure, limit):
     brands, _ = lookups_of(cars)
     expected = cars.join(brands.frame, "brand", "left_semi").select(cars.columns)
     assert rows(keep_listed(cars, brands)) == rows(expected)
+
+
+def test_a_large_lookup_may_hold_texts_and_arrays(spark, tight_limits):
+    keyed = spark.range(300).selectExpr("id", "if(id < 240, id % 3, id - 240) AS key")
+    facts = spark.range(1, 50).selectExpr(
+        "id AS key", "repeat('x', id) AS note", "sequence(0, if(id = 2, 500, id)) AS numbers"
+    )
+    lookup = Lookup.of(facts, ["key"])
+    assert not lookup.fits_broadcast
+    attached = attach(keyed, lookup)
+    assert sorted(attached.collect()) == sorted(keyed.join(facts, "key", "left").select(attached.columns).collect())
