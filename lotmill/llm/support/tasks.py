@@ -4,7 +4,7 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -21,7 +21,7 @@ _served_contexts = weakref.WeakSet()
 _serving = threading.Lock()
 
 
-def share_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+def share_file(spark: SparkSession, label: str, suffix: str, content: bytes | Iterable[bytes]) -> str:
     """Put a file with a unique name in the shared folder, where any new executor can fetch it. Returns its address."""
     folder = new_location(spark, label).make_temporary_folder()
     file = folder / (folder.path.rpartition("/")[2] + suffix)

@@ -1,7 +1,7 @@
 """Fitting the language model and the classifier with Spark, and applying them to columns.
 
-The language model counts the characters of all documents. The classifier learns from a bounded sample
-of the labelled ones, after they were restored. Both have a fixed largest size and are broadcast, so
+The language model counts the characters of all documents, and keeps every gram. The classifier learns from a
+bounded sample of the labelled ones, after they were restored. Every executor gets both, so
 scoring is one pass without a shuffle.
 """
 
@@ -20,8 +20,9 @@ from lotmill.llm.support.selection import highest
 from lotmill.llm.support.tasks import portions, ship_package, text_function, valid_text
 from lotmill.llm.toxicity.characters import CharacterModel, grams
 from lotmill.llm.toxicity.cues import CueModel, features, find_cues
+from lotmill.llm.toxicity.mapped import MappedCharacterModel
 from lotmill.llm.toxicity.spans import Reading
-from lotmill.sources.scratch import materialize
+from lotmill.sources.scratch import materialize, measure
 
 _PORTION_BYTES = 4 << 20
 _TRAINING_PORTION_BYTES = 2 << 20
@@ -31,12 +32,13 @@ _TRAINING_PORTION_BYTES = 2 << 20
 class ToxicitySettings:
     """The score from which a text counts as toxic, and the bounds on what is learned.
 
-    The language model keeps the `max_grams` commonest grams. The classifier learns from at most
+    A language model of over `max_broadcast_grams` grams is read from files instead of being held in
+    memory, with the same costs. The classifier learns from at most
     `max_examples` labelled documents, chosen by a hash of their id, and weighs at most `max_cues` cues.
     """
 
     threshold: float = 0.3
-    max_grams: int = 500_000
+    max_broadcast_grams: int = 500_000
     max_examples: int = 20_000
     max_cues: int = 10_000
 
@@ -52,9 +54,12 @@ class Deobfuscator:
         """Learn the language model from the whole `text` of all rows."""
         ship_package(docs.sparkSession)
         partial = docs.select(valid_text("text").alias("text")).mapInArrow(_count_grams, "gram bigint, count bigint")
-        counted = partial.groupBy("gram").agg(F.sum("count").alias("count"))
-        commonest = highest(counted, "count", settings.max_grams).toArrow()
-        model = CharacterModel(commonest["gram"].to_numpy().view(np.uint64), commonest["count"].to_numpy())
+        counted = measure(partial.groupBy("gram").agg(F.sum("count").alias("count")))
+        if counted.rows > settings.max_broadcast_grams:
+            model = MappedCharacterModel(counted)
+        else:
+            table = counted.frame.toArrow()
+            model = CharacterModel(table["gram"].to_numpy().view(np.uint64), table["count"].to_numpy())
         return cls(docs.sparkSession.sparkContext.broadcast(model))
 
     def restore(self, text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -76,10 +77,12 @@ class Location:
         """The absolute address, with the scheme of its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
-    def write_bytes(self, content: bytes) -> None:
+    def write_bytes(self, content: bytes | Iterable[bytes]) -> None:
+        """Write a file, given whole or in parts."""
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(content)
+            for part in [content] if isinstance(content, bytes | bytearray) else content:
+                stream.write(part)
         finally:
             stream.close()
 

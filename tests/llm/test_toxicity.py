@@ -8,7 +8,7 @@ import pytest
 
 from lotmill.llm import jobs
 from lotmill.llm.support import ragged
-from lotmill.llm.toxicity import ToxicityDetector, channel
+from lotmill.llm.toxicity import Deobfuscator, ToxicityDetector, ToxicitySettings, channel
 from lotmill.llm.toxicity.characters import BREAK, CharacterModel, grams
 from lotmill.llm.toxicity.spans import Reading
 from tests.llm.support import (
@@ -66,6 +66,24 @@ def test_the_language_model_is_a_distribution(language_model):
         assert np.exp(-language_model.costs(keys)).sum() == pytest.approx(1)
 
 
+def test_the_language_model_keeps_every_gram_of_a_large_alphabet(spark):
+    # The words are made up of random Chinese characters.
+    rng, letters = random.Random(4), [*map(chr, range(0x7800, 0x8800))]
+    texts = corpus() + [" ".join("".join(rng.choices(letters, k=8)) for _ in range(800)) for _ in range(100)]
+    reading = Reading.of(pa.array(texts), None)
+    seen = grams(reading.symbols)
+    assert len(ragged.distinct(seen)) > 600_000
+    whole = CharacterModel(seen, np.repeat(np.bincount(reading.spans), np.diff(reading.offsets)))
+    keys = np.concatenate([seen, seen[::9] ^ np.uint64(1), seen[::9] ^ np.uint64(1 << 46)])
+    fitted = Deobfuscator.fit(documents(spark, texts)).model.value
+    np.testing.assert_allclose(fitted.costs(keys), whole.costs(keys), rtol=0, atol=1e-12)
+
+
+def test_tasks_restore_words_from_a_model_in_files(spark):
+    mapped = Deobfuscator.fit(documents(spark, corpus()), ToxicitySettings(max_broadcast_grams=0))
+    assert evaluate(spark, mapped.restore, list(DISGUISES)) == list(DISGUISES.values())
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(language_model):
     rng, alphabet = random.Random(9), channel.alphabet()
     spans = [[*map(ord, rng.choices("t1d0$ .e", k=rng.randint(1, 5))), channel.END] for _ in range(40)]
