@@ -12,7 +12,7 @@ doubled. So no text can forge a turn, and the exact turns can be read back.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotmill.llm.support.expressions import let, or_empty, runs
@@ -23,6 +23,7 @@ from lotmill.sources.scratch import measure
 # A turn counts for this much more than its text, which also bounds the number of turns in a segment.
 _TURN_BYTES = 256
 _CONVERSATION = ["id_or_zero", "has_id"]
+_SEGMENT = [*_CONVERSATION, "segment"]
 _TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 
 
@@ -64,11 +65,13 @@ class Template:
 def format_conversations(turns: DataFrame, template: Template = Template(), segment_bytes: int = 1 << 20) -> DataFrame:
     """Format the rows `conv_id`, `turn`, `role`, `text`; other columns are ignored.
 
-    Returns `conv_id`, `segment`, `whole`, `formatted` and `loss_spans`. The spans, as `start` from 0 and
-    `length` in code points, cover exactly the escaped texts of the trained roles.
+    Returns `conv_id`, `segment`, `whole`, `role_before`, `formatted` and `loss_spans`. The spans, as `start` from 0
+    and `length` in code points, cover exactly the escaped texts of the trained roles.
 
     A conversation is one `whole` row with segment 0, unless it is larger than `segment_bytes`. Then no
-    task gathers it: it is cut between turns into well-formed segments of about that size, with rising numbers.
+    task gathers it: it is cut between turns into segments of about that size. In the order of their numbers they
+    concatenate to exactly the uncut text, so one may begin inside a block. `role_before` is the role of the turn
+    before a segment, if there is one. Spans count from the start of their segment.
 
     A null text or role is empty. Rows without a turn number come last; ties go by role, then text.
     Repeated rows are repeated turns. Rows without `conv_id` form one conversation. No rows give no rows.
@@ -82,12 +85,22 @@ def format_conversations(turns: DataFrame, template: Template = Template(), segm
         or_empty("text").alias("text"),
     )
     short, long = _segments(keyed, segment_bytes)
-    formatted = _format(short, template, whole=True)
-    return formatted if long is None else formatted.unionByName(_format(long, template, whole=False))
+    alone = dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string"))
+    formatted = _format(_gather(short).withColumns(alone), template, whole=True)
+    if long is None:
+        return formatted
+    return formatted.unionByName(_format(_gather(long).join(_roles_around(long), _SEGMENT), template, whole=False))
 
 
-def read_turns(formatted: Column, template: Template = Template()) -> Column:
-    """The original turns of a formatted text, as an array of `role` and `text`."""
+def read_turns(formatted: Column, template: Template = Template(), role_before: Column | None = None) -> Column:
+    """The original turns of a formatted text, as an array of `role` and `text`.
+
+    A segment that begins inside a block needs its `role_before`, and fails without it.
+    """
+    missing = F.raise_error(F.lit("a segment that begins inside a block needs its role_before"))
+    open_role = F.coalesce(F.lit(role_before).cast("string"), missing)
+    reopened = F.concat(_header(open_role, template), F.substr(formatted, F.lit(len(template.next_turn) + 1)))
+    formatted = F.when(formatted.startswith(template.next_turn), reopened).otherwise(formatted)
 
     def turns_of(parts: Column) -> Column:
         body = F.substring_index(parts[1], template.block_end, 1)
@@ -125,17 +138,41 @@ def _segments(turns: DataFrame, segment_bytes: int) -> tuple[DataFrame, DataFram
     )
 
 
-def _format(turns: DataFrame, template: Template, whole: bool) -> DataFrame:
-    gathered = turns.groupBy(*_CONVERSATION, "segment").agg(F.collect_list(F.struct(*_TURN_ORDER)).alias("turns"))
-    blocks = F.transform(runs(F.sort_array("turns"), "role"), lambda run: _block(run, template))
-    merged = gathered.withColumn("blocks", blocks)
-    text = F.concat(F.lit(template.begin), F.array_join(F.col("blocks.text"), ""), F.lit(template.finish))
+def _gather(turns: DataFrame) -> DataFrame:
+    return turns.groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_TURN_ORDER)).alias("turns"))
+
+
+def _roles_around(turns: DataFrame) -> DataFrame:
+    """For each segment, the roles of the turns before and after it. They are null at the conversation's ends."""
+    place = F.struct("unnumbered", "turn", "role")
+    ends = turns.groupBy(*_SEGMENT).agg(F.min(place).role.alias("first"), F.max(place).role.alias("last"))
+    in_order = Window.partitionBy(*_CONVERSATION).orderBy("segment")
+    return ends.select(
+        *_SEGMENT, F.lag("last").over(in_order).alias("role_before"), F.lead("first").over(in_order).alias("role_after")
+    )
+
+
+def _format(segments: DataFrame, template: Template, whole: bool) -> DataFrame:
+    def blocks(all_runs: Column) -> Column:
+        def block(run: Column, at: Column) -> Column:
+            is_open = (at == 0) & (run[0].role == F.col("role_before"))
+            stays_open = (at == F.size(all_runs) - 1) & (run[0].role == F.col("role_after"))
+            opening = F.when(is_open, template.next_turn).otherwise(_header(run[0].role, template))
+            return _block(run, opening, F.when(stays_open, "").otherwise(template.block_end), template)
+
+        return F.transform(all_runs, block)
+
+    merged = segments.withColumn("blocks", let(runs(F.sort_array("turns"), "role"), blocks))
+    begin = F.when(F.isnull("role_before"), template.begin).otherwise("")
+    finish = F.when(F.isnull("role_after"), template.finish).otherwise("")
+    text = F.concat(begin, F.array_join(F.col("blocks.text"), ""), finish)
     return merged.select(
         F.when(F.col("has_id"), F.col("id_or_zero")).alias("conv_id"),
         "segment",
         F.lit(whole).alias("whole"),
+        "role_before",
         text.alias("formatted"),
-        _loss_spans(F.col("blocks"), len(template.begin)).alias("loss_spans"),
+        _loss_spans(F.col("blocks"), F.length(begin)).alias("loss_spans"),
     )
 
 
@@ -149,26 +186,29 @@ def _laid_out(position: Column, spans: Column | None = None) -> Column:
     return F.struct(position.alias("position"), spans.alias("spans"))
 
 
-def _block(run: Column, template: Template) -> Column:
+def _header(role: Column, template: Template) -> Column:
+    return F.concat(F.lit(template.block_start), template.escape(role), F.lit(template.message))
+
+
+def _block(run: Column, opening: Column, closing: Column, template: Template) -> Column:
     """Neighbouring turns of one role, merged: the block's `text` and the `spans` to train on within it."""
-    header = F.concat(F.lit(template.block_start), template.escape(run[0].role), F.lit(template.message))
 
     def place(so_far: Column, text: Column) -> Column:
         spans = F.array_append(so_far.spans, _span(so_far.position, F.length(text)))
         return _laid_out(so_far.position + F.length(text) + len(template.next_turn), spans)
 
     def merge(texts: Column) -> Column:
-        text = F.concat(header, F.array_join(texts, template.next_turn), F.lit(template.block_end))
+        text = F.concat(opening, F.array_join(texts, template.next_turn), closing)
         trained = F.filter(texts, lambda _: run[0].role.isin(*template.trained_roles))
-        spans = F.aggregate(trained, _laid_out(F.length(header)), place).spans
+        spans = F.aggregate(trained, _laid_out(F.length(opening)), place).spans
         return F.struct(text.alias("text"), spans.alias("spans"))
 
     return let(F.transform(run, lambda turn: template.escape(turn.text)), merge)
 
 
-def _loss_spans(blocks: Column, first_position: int) -> Column:
+def _loss_spans(blocks: Column, first_position: Column) -> Column:
     def place(so_far: Column, block: Column) -> Column:
         moved = F.transform(block.spans, lambda span: _span(so_far.position + span.start, span.length))
         return _laid_out(so_far.position + F.length(block.text), F.concat(so_far.spans, moved))
 
-    return F.aggregate(blocks, _laid_out(F.lit(first_position)), place).spans
+    return F.aggregate(blocks, _laid_out(first_position), place).spans

@@ -13,7 +13,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 def read_back(formatted):
     """Per conversation, its turns and the texts under its loss mask."""
     text = F.col("formatted")
-    read = formatted.withColumns({"turns": read_turns(text), "loss": read_loss_texts(text, F.col("loss_spans"))})
+    said = read_turns(text, role_before=F.col("role_before"))
+    read = formatted.withColumns({"turns": said, "loss": read_loss_texts(text, F.col("loss_spans"))})
     found = {}
     for row in sorted(read.collect(), key=lambda row: row.segment):
         turns, loss = found.setdefault(row.conv_id, ([], []))
@@ -69,6 +70,19 @@ def test_an_oversized_conversation_is_cut_into_segments(spark, tight_limits):
     assert sizes == {(7, False): 14, (8, True): 1}
 
 
+@pytest.mark.parametrize("segment_bytes", [100, 1500])
+def test_segments_concatenate_to_the_uncut_text(spark, segment_bytes):
+    roles = ["user"] * 9 + ["assistant"] * 20 + ["", "", "<|end|>", "<|end|>", "user", "assistant"] * 3
+    talk = [(role, "<|continue|>😀" * (turn % 3)) for turn, role in enumerate(roles)]
+    turns = table(spark, TURNS, [(conv_id, turn, *said) for conv_id in (0, None) for turn, said in enumerate(talk)])
+    uncut, cut = format_conversations(turns), format_conversations(turns, segment_bytes=segment_bytes)
+    segments = sorted(cut.collect(), key=lambda row: row.segment)
+    assert len(segments) > 10
+    for whole in uncut.collect():
+        assert "".join(row.formatted for row in segments if row.conv_id == whole.conv_id) == whole.formatted
+    assert read_back(cut) == dict.fromkeys((0, None), (talk, [text for role, text in talk if role == "assistant"]))
+
+
 @pytest.mark.parametrize("change", [{"begin": "<"}, {"begin": "<a<b>"}, {"begin": "<|end|>x"}, {"begin": "<\\s>"}])
 def test_ambiguous_templates_are_refused(change):
     with pytest.raises(ValueError):
