@@ -1,157 +1,147 @@
-"""The random-forest price model, on MLlib."""
+"""The random-forest price model."""
 
 import math
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, reduce
 from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
-from lotmill.errors import NoTrainingDataError
-from lotmill.operators.ranking import number_rows
-from lotmill.schemas import MODEL_FEATURES, TARGET, present
-from lotmill.session import concurrently, executor_size, heap_mb
-from lotmill.sources.files import Location
-from lotmill.sources.scratch import checkpoint
+from lotmill.errors import InputError, NoTrainingDataError
+from lotmill.models import splits
+from lotmill.models.growing import TREE_SCHEMA, Thresholds, grow_trees, in_blocks, learn_thresholds
+from lotmill.schemas import MODEL_FEATURES, TARGET
+from lotmill.session import executor_size, heap_mb
+from lotmill.sources.files import Location, replacing
+from lotmill.sources.scratch import materialize
 
-# The trees are divided into just enough groves to give this many tasks in all. A large table has one grove, so
-# that it is binned and cached once and all trees share each pass.
-_MAX_GROVES = 8
-_TASKS_WANTED = 16
+# The most rows of one node that a single task gets. Larger nodes are split by all tasks together.
+_ROWS_PER_TASK = 500_000
 
-# Every task sends split statistics for every open node, however few rows it has, so tasks are kept large.
-_ROWS_PER_TASK = 250_000
+# Blocks of training rows are this many times smaller still, so that one stays in the CPU's cache for all trees.
+_BLOCKS_PER_NODE = 5
 
-# Each grove caches the training rows while it is fitted, so only enough run at once to keep the cores this busy.
-_TASKS_PER_CORE = 2
+# At most, a row adds this to the cells that are shuffled for one tree. A task sorts its cells in a share of its heap.
+_BYTES_PER_ROW = 20
+_CELLS_HEAP_SHARE = 1 / 4
+_TASKS_PER_CORE = 4
 
-# The heap that a grove may need while it grows.
-_HEAP_MB_PER_GROVE = 512
+# The share of the session's own heap that the trees of one grove may take up on their way to the executors.
+_GROVE_HEAP_SHARE = 1 / 64
 
-# Memory for the split statistics of one pass, shared among an executor's tasks. More of it means fewer passes.
-_MAX_STATISTICS_MB = 256
-_STATISTICS_HEAP_SHARE = 1 / 16
+_MAX_DEPTH = 30
 
-# Rows that are close in these features take the same paths through the trees. A task with such rows fills few
-# nodes, and its statistics for all others are zeros, which compress to almost nothing.
-_LOCALITY = ("year", "model_average_price", "km_driven")
+
+@dataclass(frozen=True)
+class Grove:
+    """Some trees of a forest, one per row of a table, that are sent to the executors together."""
+
+    trees: DataFrame
+    getNumTrees: int
+
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        packed = sorted(map(tuple, self.trees.select("tree", "features", "cuts", "prices").collect()))
+        return self.trees.sparkSession.sparkContext.broadcast(packed)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """One forest, held as several MLlib forests ("groves") whose trees all weigh the same.
+    """A forest whose trees all weigh the same. They split features at `thresholds`, and take six bytes per node.
 
-    MLlib does its per-node bookkeeping in a single thread, and with deep trees on a moderate table
-    that takes longer than the passes over the data. Trees are independent, so groves are fitted side
-    by side, each on all training rows. The larger the table, the fewer groves there are.
+    MLlib's forest holds every node as objects in the session's JVM, and has every task send statistics for
+    every node. With millions of nodes that exhausts the heap and takes longer than the passes over the rows.
     """
 
     name: ClassVar[str] = "Random Forest"
 
     features: tuple[str, ...]
-    groves: tuple[RandomForestRegressionModel, ...]
+    groves: tuple[Grove, ...]
     price_range: tuple[float, float]
+    thresholds: Thresholds = ()
 
     @classmethod
     def fit(
         cls, examples: DataFrame, features: Sequence[str] = MODEL_FEATURES, settings: Settings = DEFAULTS
     ) -> "ForestModel":
         """The result depends on the examples and the seed, not on their order or the cluster's size."""
+        shape = settings.forest
+        if shape.trees < 1 or shape.min_rows_per_leaf < 1 or not 0 <= shape.max_depth <= _MAX_DEPTH:
+            raise InputError(f"a forest needs a tree, a row per leaf, and a depth from 0 to {_MAX_DEPTH}")
         count, lowest, highest = examples.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
         if not count:
             raise NoTrainingDataError("there are no listings to fit the random forest on")
-        tasks = math.ceil(count / _ROWS_PER_TASK)
-        groves = min(_MAX_GROVES, math.ceil(_TASKS_WANTED / tasks), settings.forest.trees)
-        training = checkpoint(_assemble(_in_feature_ranges(examples, count, tasks), features).select("_vector", TARGET))
-        spark = examples.sparkSession
-        running, statistics_mb = _resources(spark, tasks, groves)
-        fits = [partial(estimator.fit, training) for estimator in _estimators(settings, groves, statistics_mb)]
-        return cls(tuple(features), tuple(concurrently(spark, *fits, at_most=running)), (lowest, highest))
+        if not (math.isfinite(lowest) and math.isfinite(highest)):
+            raise InputError("the random forest needs finite prices")
+        thresholds = learn_thresholds(examples, features)
+        blocks = in_blocks(examples, features, thresholds, count, math.ceil(count * _BLOCKS_PER_NODE / _ROWS_PER_TASK))
+        tasks = _branch_tasks(examples.sparkSession, count, shape.trees)
+        trees = grow_trees(blocks, thresholds, count, settings, _ROWS_PER_TASK, tasks)
+        return cls(tuple(features), _in_groves(trees), (lowest, highest), thresholds)
 
     def predict(self, rows: DataFrame, output: str = "predicted_price") -> DataFrame:
-        """The mean over all trees, which rounding may not push out of the range of training prices."""
-        voted = _assemble(rows if rows.isStreaming else _with_similar_rows_together(rows), self.features)
-        for grove in self.groves:
-            voted = grove.transform(voted)
-        trees = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
-        mean = sum(F.col(vote) * count for vote, count in trees.items()) / sum(trees.values())
-        lowest, highest = map(F.lit, self.price_range)
-        return voted.withColumn(output, F.least(F.greatest(mean, lowest), highest)).drop("_vector", *trees)
+        """The mean over all trees, which rounding may not push out of the range of training prices.
+
+        It is null where a feature is missing.
+        """
+        groves, count = [grove.broadcast for grove in self.groves], sum(grove.getNumTrees for grove in self.groves)
+        thresholds, price_range = self.thresholds, self.price_range
+
+        def mean_price(*columns: pa.Array) -> pa.Array:
+            values = [column.to_numpy(zero_copy_only=False) for column in columns]
+            bins, total = splits.to_bins(values, thresholds), 0.0
+            for _, features, cuts, prices in (tree for grove in groves for tree in grove.value):
+                leaves = splits.find_leaves(bins, np.frombuffer(features, np.uint8), np.frombuffer(cuts, np.uint8))
+                total += np.frombuffer(prices, "<f8").take(leaves)
+            return pa.array(np.clip(total / count, *price_range), mask=np.isnan(values).any(axis=0))
+
+        inputs = [F.col(name).cast("double") for name in self.features]
+        return rows.withColumn(output, F.arrow_udf(mean_price, "double")(*inputs))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the variance that the splits remove."""
-        shares = [grove.featureImportances.toArray() for grove in self.groves]
-        mean = np.average(shares, axis=0, weights=[grove.getNumTrees for grove in self.groves])
-        return dict(zip(self.features, mean.tolist()))
+        """Each feature's share of the variance that a tree's splits remove, averaged over the trees that have any."""
+        gains = [np.array(row.gains) for row in sorted(self._trees().select("tree", "gains").collect())]
+        shares = [gain / gain.sum() for gain in gains if gain.any()] or [np.zeros(len(self.features))]
+        return dict(zip(self.features, np.mean(shares, axis=0).tolist()))
 
     def save(self, folder: Location, slot: str) -> dict[str, Any]:
         """Replace the forest in a slot of the folder, and return the parameters for the manifest."""
-        paths = [f"{slot}/grove-{number}" for number in range(len(self.groves))]
-        writers = (grove.write().overwrite() for grove in self.groves)
-        writes = [partial(writer.save, (folder / path).path) for writer, path in zip(writers, paths)]
-        concurrently(folder.spark, *writes)
-        return {"groves": paths, "price_range": self.price_range}
+        path = f"{slot}/trees"
+        replacing(self._trees()).parquet((folder / path).path)
+        return {"trees": path, "price_range": self.price_range, "thresholds": self.thresholds}
 
     @classmethod
     def load(cls, folder: Location, features: Sequence[str], parameters: dict[str, Any]) -> "ForestModel":
-        reads = [partial(RandomForestRegressionModel.load, (folder / path).path) for path in parameters["groves"]]
-        return cls(tuple(features), tuple(concurrently(folder.spark, *reads)), tuple(parameters["price_range"]))
-
-
-def _in_feature_ranges(examples: DataFrame, count: int, tasks: int) -> DataFrame:
-    """Equal partitions of similar rows.
-
-    They are cut by exact rank, since Spark's sampled ranges vary from run to run.
-    """
-    ranked = number_rows(examples, [*present(examples, _LOCALITY), "listing_id"], "_rank", start=0)
-    task = F.floor(F.col("_rank") / count * tasks).cast("int")
-    return ranked.repartitionById(tasks, task).sortWithinPartitions("_rank")
+        if "trees" not in parameters:
+            raise InputError(f"the forest at {folder} was saved in MLlib's format; train it again")
+        table = (folder / parameters["trees"]).require("saved model")
+        groves = _in_groves(folder.spark.read.schema(TREE_SCHEMA).parquet(table.path))
+        return cls(tuple(features), groves, tuple(parameters["price_range"]), parameters["thresholds"])
 
+    def _trees(self) -> DataFrame:
+        return reduce(DataFrame.union, (grove.trees for grove in self.groves))
 
-def _resources(spark: SparkSession, tasks: int, groves: int) -> tuple[int, int]:
-    """How many groves to fit at once, and the megabytes of split statistics per task. Neither changes the trees.
 
-    Growing trees live in the session's own JVM, and split statistics in the executors.
-    """
-    for_cores = math.ceil(spark.sparkContext.defaultParallelism * _TASKS_PER_CORE / tasks)
-    running = min(groves, for_cores, math.ceil(heap_mb(spark) / _HEAP_MB_PER_GROVE))
+def _branch_tasks(spark: SparkSession, rows: int, trees: int) -> int:
+    """Enough tasks to keep the cores busy, and for each to sort its cells in memory. They don't change the trees."""
     executor_mb, cores = executor_size(spark)
-    per_task = executor_mb * _STATISTICS_HEAP_SHARE / min(cores, running * tasks)
-    return running, math.ceil(min(_MAX_STATISTICS_MB, per_task))
-
-
-def _estimators(settings: Settings, groves: int, statistics_mb: int) -> list[RandomForestRegressor]:
-    """One estimator per grove. MLlib adds partition numbers to a seed, so the groves' seeds lie far apart."""
-    shape, seeds = settings.forest, random.Random(settings.seed)
-    return [
-        RandomForestRegressor(
-            featuresCol="_vector",
-            labelCol=TARGET,
-            predictionCol=f"_grove_{number}",
-            numTrees=len(range(number, shape.trees, groves)),
-            maxDepth=shape.max_depth,
-            minInstancesPerNode=shape.min_rows_per_leaf,
-            featureSubsetStrategy="all",
-            seed=seeds.getrandbits(48) if number else settings.seed,
-            cacheNodeIds=True,
-            maxMemoryInMB=statistics_mb,
-        )
-        for number in range(groves)
-    ]
-
-
-def _with_similar_rows_together(rows: DataFrame) -> DataFrame:
-    """Such rows take the same paths through the trees, which then stay in the CPU's cache."""
-    order = present(rows, _LOCALITY)
-    return rows.sortWithinPartitions(*order) if order else rows
-
-
-def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_vector").transform(rows)
+    for_memory = math.ceil(rows * trees * _BYTES_PER_ROW / ((executor_mb << 20) * _CELLS_HEAP_SHARE / cores))
+    for_cores = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    return min(max(for_memory, for_cores), trees * math.ceil(rows / _ROWS_PER_TASK))
+
+
+def _in_groves(trees: DataFrame) -> tuple[Grove, ...]:
+    """Keep the trees in a scratch table, where no later training can replace them, and divide them by size."""
+    table = materialize(trees)
+    count, largest = table.agg(F.count("*"), F.max(sum(map(F.length, ["features", "cuts", "prices"])))).first()
+    size = math.ceil((heap_mb(trees.sparkSession) << 20) * _GROVE_HEAP_SHARE / largest)
+    return tuple(
+        Grove(table.where(F.col("tree").between(first, first + size - 1)), min(size, count - first))
+        for first in range(0, count, size)
+    )
