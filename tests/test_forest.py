@@ -93,3 +93,10 @@ def test_the_default_forest_grows_and_predicts_in_a_small_heap(tmp_path):
     run = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, timeout=300)
     assert run.returncode == 0, run.stderr.decode()[-2000:]
     assert float(run.stdout) > 0.99
+
+
+def test_trees_reach_the_executors_in_portions_that_suit_the_heap(spark, monkeypatch):
+    monkeypatch.setattr("lotmill.models.forest.heap_mb", lambda _: 1)
+    portions = [grove.broadcast.value for grove in fit(made_up_examples(spark, 1000), trees=12).groves]
+    assert [tree[0] for portion in portions for tree in portion] == list(range(12))
+    assert all(sum(len(part) for tree in portion for part in tree[1:]) < 2**20 / 32 for portion in portions)
