@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotmill import ForestSettings, Settings
 from lotmill.models import splits
 from lotmill.models.forest import ForestModel
+from lotmill.models.store import load_model, save_model
 from tests.support import column
 
 FEATURES = ["year", "km_driven", "model_average_price"]
@@ -100,3 +101,15 @@ def test_trees_reach_the_executors_in_portions_that_suit_the_heap(spark, monkeyp
     portions = [grove.broadcast.value for grove in fit(made_up_examples(spark, 1000), trees=12).groves]
     assert [tree[0] for portion in portions for tree in portion] == list(range(12))
     assert all(sum(len(part) for tree in portion for part in tree[1:]) < 2**20 / 32 for portion in portions)
+
+
+def test_a_saved_forest_is_small_and_once_loaded_outlasts_retraining(spark, warehouse):
+    examples, folder = made_up_examples(spark, 5000), warehouse.model("any")
+    model, stump = fit(examples, trees=10), fit(examples, trees=1, max_depth=1)
+    save_model(model, folder)
+    assert folder.size_bytes() < 10 * 5000 * 6
+    loaded = load_model(folder)
+    for _ in range(2):
+        save_model(stump, folder)
+    found, expected = (column(each.predict(examples), "predicted_price", by="listing_id") for each in (loaded, model))
+    assert found == expected
