@@ -113,3 +113,17 @@ def test_a_saved_forest_is_small_and_once_loaded_outlasts_retraining(spark, ware
         save_model(stump, folder)
     found, expected = (column(each.predict(examples), "predicted_price", by="listing_id") for each in (loaded, model))
     assert found == expected
+
+
+def test_deeper_trees_take_no_more_passes(spark):
+    def jobs(depth):
+        context, tag = spark.sparkContext, f"depth-{depth}"
+        context.addJobTag(tag)
+        try:
+            fit(made_up_examples(spark, 3000), trees=2, max_depth=depth)
+        finally:
+            context.removeJobTag(tag)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+    assert 0 < jobs(15) <= jobs(2)
