@@ -127,3 +127,15 @@ def test_deeper_trees_take_no_more_passes(spark):
         return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
 
     assert 0 < jobs(15) <= jobs(2)
+
+
+@pytest.mark.parametrize("depth", [2, 15])
+def test_nodes_too_large_for_a_task_get_the_splits_of_a_direct_search(spark, monkeypatch, depth):
+    monkeypatch.setattr("lotmill.models.forest._ROWS_PER_TASK", 150)
+    monkeypatch.setattr("lotmill.models.forest._BLOCKS_PER_NODE", 1)
+    is_common = F.col("listing_id") % 3 == 0
+    one_car = {name: F.when(is_common, value).otherwise(F.col(name)) for name, value in zip(FEATURES, [2030, 0, 9e4])}
+    examples = made_up_examples(spark, 600).withColumns(one_car)
+    model = fit(examples, trees=2, max_depth=depth)
+    expected, _ = direct_forest(examples, model.thresholds, trees=2, depth=depth, blocks=4)
+    assert column(model.predict(examples), "predicted_price", by="listing_id") == pytest.approx(expected)
