@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--date-format", action="append", help="accept dates in this pattern too, such as dd/MM/yyyy")
     rules.add_argument("--keep-extras", action="store_true", help="keep unknown CSV columns, in the column extras")
     rules.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
+    rules.add_argument("--plain-csv", action="store_true", help="don't gzip the cleaned and the feature table's CSV")
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("--data", required=True, help="the folder of input tables, or the output of a run")
     query.add_argument("--result", help="write the result to this new Parquet folder instead of showing its start")
@@ -109,6 +110,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         random_split=options.random_split,
         date_formats=(*DEFAULTS.date_formats, *(options.date_format or ())),
         csv=CsvSettings(multiline=options.multiline, keep_extras=options.keep_extras),
+        export_compression="none" if options.plain_csv else DEFAULTS.export_compression,
     )
 
 

@@ -59,6 +59,7 @@ class Settings:
     models get brand and model price averages to which no held-out listing has contributed.
     Listings are held out by id or, with `random_split`, as a seeded draw of `test_share` of them.
     `date_formats` are the patterns, made of yyyy, MM, dd, HH, mm and ss, in which cleaning reads dates.
+    `export_compression` is the codec for the CSV exports of the cleaned and the feature table, or "none".
     """
 
     current_year: int = 2024
@@ -77,6 +78,7 @@ class Settings:
     date_formats: tuple[str, ...] = ("yyyy-MM-dd",)
     csv: CsvSettings = CsvSettings()
     forest: ForestSettings = ForestSettings()
+    export_compression: str = "gzip"
 
     def __post_init__(self):
         if not 0 < self.test_share < 1:

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from lotmill.config import CATEGORIES
 from lotmill.functions.rules import valid_spelling
 from lotmill.functions.text import fold
+from lotmill.limits import broadcast_max_bytes
 from lotmill.operators.ranking import rank_within
-from lotmill.sources.scratch import measure
+from lotmill.sources.scratch import checkpoint, measure
+
+# What one 64-bit word of a bit set takes up in a join's hash table, at most.
+_BYTES_PER_WORD = 64
 
 
 def stack_records(records: Sequence[Mapping[str, object]]) -> Column:
@@ -21,15 +25,36 @@ def stack_records(records: Sequence[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def mark_possible_repeats(rows: DataFrame, name: str) -> DataFrame:
+    """Add a flag that is true for every row that has an equal, and by chance for some others.
+
+    Only hashes are shuffled. Those that repeat set a bit in a set that always fits a broadcast; the fuller it is,
+    the more rows are flagged by chance.
+    """
+    words = max(broadcast_max_bytes(rows.sparkSession) // _BYTES_PER_WORD, 1)
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    word, bit = F.pmod(F.shiftright("_hash", 6), F.lit(words)), F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    bit_set = checkpoint(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    probed = hashed.withColumn("_word", word).join(F.broadcast(bit_set), "_word", "left")
+    return probed.select(*rows.columns, (F.zeroifnull("_bits").bitwiseAND(bit) != 0).alias(name))
+
+
 def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with its type and nulls, beside the table's rows, nulls and repeated rows."""
+    """One row per column with its type and nulls, beside the table's rows, nulls and repeated rows.
+
+    Rows that may repeat are shuffled and compared whole. All others are only counted, by where they have nulls.
+    """
     types = dict(rows.dtypes)
-    copies = F.col("_copies")
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    totals = distinct.agg(
-        F.array(*(F.zeroifnull(F.sum(F.when(F.isnull(name), copies))) for name in columns)).alias("nulls"),
+    copies, may_repeat = F.col("_copies"), F.col("_may_repeat")
+    gaps = {f"_null_{number}": F.isnull(name) for number, name in enumerate(columns)}
+    marked = mark_possible_repeats(rows.select(*columns), "_may_repeat").withColumns(gaps)
+    content = [F.when(may_repeat, F.col(name)) for name in columns]
+    groups = marked.groupBy(may_repeat, *gaps, *content).agg(F.count("*").alias("_copies"))
+    totals = groups.agg(
+        F.array(*(F.zeroifnull(F.sum(F.when(F.col(gap), copies))) for gap in gaps)).alias("nulls"),
         F.zeroifnull(F.sum(copies)).alias("total_rows"),
-        F.zeroifnull(F.sum(copies - 1)).alias("duplicate_rows"),
+        F.zeroifnull(F.sum(F.when(may_repeat, copies - 1))).alias("duplicate_rows"),
     )
     nulls = {name: F.get("nulls", index) for index, name in enumerate(columns)}
     records = [{"column_name": name, "data_type": types[name], "missing": nulls[name]} for name in columns]

@@ -75,7 +75,9 @@ def publish_cleaned(raw: DataFrame, warehouse: Warehouse, settings: Settings) ->
     cleaner = DeliveryCleaner(raw, settings)
     listings = cleaner.listings()
     cleaned, steps = concurrently(
-        warehouse.spark, lambda: warehouse.publish(CLEANED_TABLE, listings), cleaner.step_counts
+        warehouse.spark,
+        lambda: warehouse.publish(CLEANED_TABLE, listings, csv_compression=settings.export_compression),
+        cleaner.step_counts,
     )
     warehouse.write_report(CLEANING_REPORT, steps)
     warehouse.write_report(CLEANING_STATISTICS, cleaner.statistics.to_document())

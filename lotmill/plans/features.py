@@ -34,7 +34,7 @@ def publish_features(listings: DataFrame, warehouse: Warehouse, settings: Settin
     featured, codes = features.engineer(listings, settings)
     table, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.publish(FEATURE_TABLE, featured),
+        lambda: warehouse.publish(FEATURE_TABLE, featured, csv_compression=settings.export_compression),
         lambda: warehouse.replace_table(CATEGORY_CODES, codes),
     )
     return table

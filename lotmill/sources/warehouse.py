@@ -71,14 +71,14 @@ class Warehouse:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table(name).require(f"table {name}").path)
 
-    def replace_csv(self, name: str, rows: DataFrame) -> None:
+    def replace_csv(self, name: str, rows: DataFrame, compression: str | None = None) -> None:
         """Replace a folder of CSV files with headers.
 
         Null is written as nothing, empty text as "", an array as JSON.
         """
         arrays = {name: F.to_json(name) for name, sql_type in rows.dtypes if sql_type.startswith("array")}
         writer = replacing(rows.withColumns(arrays)).options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
-        writer.csv(self.csv(name).path)
+        writer.csv(self.csv(name).path, compression=compression)
 
     def read_csv(self, name: str, schema: Schema) -> DataFrame:
         """Read back exactly what `replace_csv` wrote."""
@@ -86,10 +86,12 @@ class Warehouse:
         reader = self.spark.read.options(nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
         return reader.schema(ddl(schema)).csv(self.csv(name).require(f"CSV export {name}").path)
 
-    def publish(self, name: str, rows: DataFrame, csv_order: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, csv_order: Sequence[str] = (), csv_compression: str | None = None
+    ) -> DataFrame:
         """Replace a table and its CSV export, computing the rows once. Returns the table."""
         table = self.replace_table(name, rows)
-        self.replace_csv(name, table.orderBy(*csv_order) if csv_order else table)
+        self.replace_csv(name, table.orderBy(*csv_order) if csv_order else table, csv_compression)
         return table
 
     def write_report(self, name: str, document: Any) -> None:
