@@ -165,8 +165,10 @@ def _split_nodes(summed: DataFrame, widths: Sequence[int], shape: ForestSettings
         ids = parts["node"][:1].to_numpy()
         whole = sum(np.frombuffer(part, complex) for part in parts.sort_by("block")["totals"].to_pylist())
         by_feature = np.split(whole[None], np.cumsum(widths[:-1], dtype=int), axis=1)
-        candidates = () if ids[0] >> max_depth else by_feature
+        order = splits.feature_order(parts["tree"][0].as_py(), len(widths))
+        candidates = () if ids[0] >> max_depth else [by_feature[feature] for feature in order]
         (node,) = splits.best_splits(ids, by_feature[0].sum(axis=1), candidates, min_rows)
+        node["feature"] = order[node["feature"]]
         sides = [] if node["cut"] == splits.LEAF else np.split(by_feature[node["feature"]][0].real, [node["cut"] + 1])
         children = pa.array([[side.sum() for side in sides]], pa.list_(pa.float64()))
         return pa.table({"tree": parts["tree"][:1], "node": ids, "packed": [node.tobytes()], "children": children})
@@ -183,9 +185,11 @@ def _grow_branches(cells: DataFrame, widths: Sequence[int], shape: ForestSetting
 
     def grow(parts: pa.Table) -> pa.Table:
         own = parts.sort_by("block").to_pydict()
-        bins = joined(own["bins"], len(widths))
+        order = splits.feature_order(own["tree"][0], len(widths))
+        bins = joined(own["bins"], len(widths))[order]
         totals = np.frombuffer(joined(own["totals"], np.dtype(complex).itemsize).T.copy(), complex)
-        nodes = splits.grow_branch(own["node"][0], bins, totals, widths, max_depth, min_rows)
+        nodes = splits.grow_branch(own["node"][0], bins, totals, np.take(widths, order), max_depth, min_rows)
+        nodes["feature"] = order[nodes["feature"]]
         return pa.table({"tree": own["tree"][:1], "nodes": [nodes.tobytes()]})
 
     return cells.repartition(tasks, "tree", "node").groupBy("tree", "node").applyInArrow(grow, _NODES_SCHEMA)

@@ -39,6 +39,11 @@ def bootstrap(rows: int, seed: Sequence[int]) -> np.ndarray:
             return times
 
 
+def feature_order(tree: int, features: int) -> np.ndarray:
+    """Each tree tries another feature first, so that those which tie, like year and age, share the splits."""
+    return np.roll(np.arange(features), -tree)
+
+
 def sum_by(group: np.ndarray, totals: np.ndarray, groups: int) -> np.ndarray:
     sums = np.zeros(groups, complex)
     np.add.at(sums, group, totals)

@@ -33,14 +33,14 @@ def fit(examples, **shape):
     return ForestModel.fit(examples, FEATURES, Settings(forest=ForestSettings(**shape)))
 
 
-def search_directly(bins, prices, drawn, asked, depth, predictions, gains):
+def search_directly(tree, bins, prices, drawn, asked, depth, predictions, gains):
     """Grow a tree on the drawn rows by trying every split, and add up its predictions and gains."""
 
     def error(rows):
         return ((prices[rows] - prices[rows].mean()) ** 2).sum()
 
     best, choice = 1e-6, None
-    for feature in range(len(bins) if depth else 0):
+    for feature in (tree + np.arange(len(bins) if depth else 0)) % len(bins):
         for cut in np.unique(bins[feature, drawn]):
             is_left = bins[feature] <= cut
             left, right = drawn[is_left[drawn]], drawn[~is_left[drawn]]
@@ -51,7 +51,7 @@ def search_directly(bins, prices, drawn, asked, depth, predictions, gains):
         return
     gains[choice[0]] += best
     for side in (choice[1], ~choice[1]):
-        search_directly(bins, prices, drawn[side[drawn]], asked[side[asked]], depth - 1, predictions, gains)
+        search_directly(tree, bins, prices, drawn[side[drawn]], asked[side[asked]], depth - 1, predictions, gains)
 
 
 def direct_forest(examples, thresholds, trees, depth, blocks):
@@ -60,11 +60,12 @@ def direct_forest(examples, thresholds, trees, depth, blocks):
     bins = np.array([(table[[name]].to_numpy() > edges).sum(axis=1) for name, edges in zip(FEATURES, thresholds)])
     order = np.lexsort([table["selling_price"], *bins[::-1]])
     table, bins, everyone = table.iloc[order], bins[:, order], np.arange(len(table))
+    prices = table["selling_price"].to_numpy()
     predictions, gains = np.zeros(len(table)), np.zeros((trees, len(FEATURES)))
     for tree in range(trees):
         sizes = enumerate(np.bincount(everyone * blocks // len(table)))
         drawn = everyone.repeat(np.concatenate([splits.bootstrap(size, [42, tree, block]) for block, size in sizes]))
-        search_directly(bins, table["selling_price"].to_numpy(), drawn, everyone, depth, predictions, gains[tree])
+        search_directly(tree, bins, prices, drawn, everyone, depth, predictions, gains[tree])
     return predictions[table["listing_id"].to_numpy().argsort()] / trees, gains
 
 
@@ -139,3 +140,18 @@ def test_nodes_too_large_for_a_task_get_the_splits_of_a_direct_search(spark, mon
     model = fit(examples, trees=2, max_depth=depth)
     expected, _ = direct_forest(examples, model.thresholds, trees=2, depth=depth, blocks=4)
     assert column(model.predict(examples), "predicted_price", by="listing_id") == pytest.approx(expected)
+
+
+def test_importances_are_those_of_a_direct_search_and_fetch_no_trees(spark, monkeypatch):
+    monkeypatch.delattr("lotmill.models.forest.Grove.broadcast")
+    examples = made_up_examples(spark, 400)
+    model = fit(examples, trees=3, max_depth=6)
+    _, gains = direct_forest(examples, model.thresholds, trees=3, depth=6, blocks=1)
+    shares = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+    assert model.importances() == pytest.approx(dict(zip(FEATURES, shares)))
+
+
+def test_features_that_say_the_same_share_their_importance(spark):
+    examples = made_up_examples(spark, 400).withColumn("car_age", 2024 - F.col("year"))
+    model = ForestModel.fit(examples, ["year", "car_age"], Settings(forest=ForestSettings(trees=4)))
+    assert model.importances() == pytest.approx({"year": 0.5, "car_age": 0.5})
