@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lotmill.config import DEFAULTS, Settings
 from lotmill.errors import InputError, NoTrainingDataError
 from lotmill.models import splits
-from lotmill.models.growing import TREE_SCHEMA, Thresholds, grow_trees, in_blocks, learn_thresholds
+from lotmill.models.growing import TREE_SCHEMA, grow_trees, in_blocks
+from lotmill.models.thresholds import Thresholds, learn_thresholds
 from lotmill.schemas import MODEL_FEATURES, TARGET
 from lotmill.session import executor_size, heap_mb
 from lotmill.sources.files import Location, replacing
@@ -82,6 +83,8 @@ class ForestModel:
         thresholds = learn_thresholds(examples, features)
         blocks = in_blocks(examples, features, thresholds, count, math.ceil(count * _BLOCKS_PER_NODE / _ROWS_PER_TASK))
         tasks = _branch_tasks(examples.sparkSession, count, shape.trees)
+        # A single block is too little work to repay starting a task in every pass.
+        blocks = blocks.coalesce(examples.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE)
         trees = grow_trees(blocks, thresholds, count, settings, _ROWS_PER_TASK, tasks)
         return cls(tuple(features), _in_groves(trees), (lowest, highest), thresholds)
 

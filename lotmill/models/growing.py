@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 
 from lotmill.config import ForestSettings, Settings
 from lotmill.models import splits
-from lotmill.operators.ranking import number_rows, running_totals
-from lotmill.schemas import AVERAGE_COLUMNS, TARGET
+from lotmill.models.thresholds import Thresholds
+from lotmill.operators.ranking import number_rows
+from lotmill.schemas import TARGET
 from lotmill.session import small_frame
-from lotmill.sources.scratch import checkpoint, measure
+from lotmill.sources.scratch import checkpoint
 
 # Tasks get this module along with their function, so executors need no lotmill of their own.
 cloudpickle.register_pickle_by_value(splits)
 
-Thresholds = Sequence[Sequence[float]]
-
 # A tree's number and the id of one of its nodes.
 NodeKey = tuple[int, int]
 
@@ -33,28 +32,6 @@ TREE_SCHEMA = "tree int, features binary, cuts binary, prices binary, gains arra
 
 _NODES_SCHEMA = "tree bigint, nodes binary"
 
-# The price averages tell most about a price, so they get all the bins that a byte has room for.
-_BINS = 32
-_MAX_BINS = splits.LEAF
-
-
-def learn_thresholds(examples: DataFrame, features: Sequence[str]) -> Thresholds:
-    """Where each feature may be split: between all its values or, if they are many, at their quantiles."""
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
-    counts = measure(examples.select(values.alias("feature", "value")).groupBy("feature", "value").count())
-    few = [feature for feature, size in counts.frame.groupBy("feature").count().collect() if size <= _MAX_BINS]
-    ranked = running_totals(counts, ["feature"], ["value"], F.col("count"))
-    wanted = F.lit([_MAX_BINS if name in AVERAGE_COLUMNS.values() else _BINS for name in features])[F.col("feature")]
-    quantile = F.floor((F.col("weight_before") + F.col("count") / 2) * wanted / F.col("group_weight"))
-    bins = ranked.groupBy("feature", F.when(F.col("feature").isin(few), F.col("value")).otherwise(quantile))
-    ranges = sorted(bins.agg(F.min("value").alias("low"), F.max("value").alias("high")).collect())
-    thresholds = [[] for _ in features]
-    for below, above in zip(ranges, ranges[1:]):
-        if below.feature == above.feature:
-            middle = below.high / 2 + above.low / 2
-            thresholds[below.feature].append(middle if middle < above.low else below.high)
-    return thresholds
-
 
 def in_blocks(
     examples: DataFrame, features: Sequence[str], thresholds: Thresholds, count: int, blocks: int
@@ -126,32 +103,30 @@ def _deal_to_nodes(
     A draw depends on the seed, the tree and the block alone, so each pass repeats it rather than store it.
     """
 
-    def parcels(bins: np.ndarray, totals: np.ndarray, crown: tuple) -> Iterator[dict]:
-        features, cuts, leaves = crown
-        drawn = np.flatnonzero(totals.real > 0)
-        leaf = splits.find_leaves(bins.take(drawn, axis=1), features, cuts).astype(np.min_scalar_type(len(leaves)))
-        by_leaf = np.split(drawn.take(leaf.argsort(kind="stable")), np.bincount(leaf).cumsum())
-        for node, own in zip(leaves, by_leaf):
-            if node and len(own):
-                own_bins, own_totals = bins.take(own, axis=1), totals.take(own)
-                if as_histograms:
-                    summed = splits.histograms(own_bins, own_totals, np.zeros_like(own), 1, widths)
-                    yield {"node": node, "bins": b"", "totals": np.hstack(list(summed)).tobytes()}
-                else:
-                    # With like bytes side by side, most of them zeros, the shuffle compresses far better.
-                    by_byte = own_totals[:, None].view(np.uint8).T.copy()
-                    yield {"node": node, "bins": own_bins.tobytes(), "totals": by_byte.tobytes()}
+    def parcel(bins: np.ndarray, bundles: list[splits.Bundle], own: np.ndarray, totals: np.ndarray) -> dict:
+        if as_histograms:
+            return {"bins": b"", "totals": splits.totals_by_bin(bundles, own, totals, widths).tobytes()}
+        # With like bytes side by side, most of them zeros, the shuffle compresses far better.
+        return {"bins": bins.take(own, axis=1).tobytes(), "totals": totals[:, None].view(np.uint8).T.copy().tobytes()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             bins = np.frombuffer(block["bins"], np.uint8).reshape(len(widths), -1)
+            bundles = splits.in_bundles(bins, widths) if as_histograms else []
             cells = np.frombuffer(block["cells"], np.int32).astype(np.intp)
             rows = 1 + 1j * np.frombuffer(block["prices"])
-            for tree, crown in crowns.items():
+            for tree, (features, cuts, ids) in crowns.items():
+                reached = {ids[leaf]: mask for leaf, mask in splits.reach_leaves(bins, features, cuts) if ids[leaf]}
+                if not reached:
+                    continue
                 times = splits.bootstrap(len(rows), [seed, tree, block["block"]])
                 totals = splits.sum_by(cells, rows * times, bins.shape[1])
-                origin = {"tree": tree, "block": block["block"]}
-                if records := [origin | parcel for parcel in parcels(bins, totals, crown)]:
+                drawn, records = totals.real > 0, []
+                for node, mask in reached.items():
+                    if len(own := np.flatnonzero(mask & drawn)):
+                        origin = {"tree": tree, "block": block["block"], "node": node}
+                        records.append(origin | parcel(bins, bundles, own, totals.take(own)))
+                if records:
                     yield pa.RecordBatch.from_pylist(records)
 
     return blocks.mapInArrow(deal, "tree bigint, block bigint, node bigint, bins binary, totals binary")
@@ -164,12 +139,11 @@ def _split_nodes(summed: DataFrame, widths: Sequence[int], shape: ForestSettings
     def split(parts: pa.Table) -> pa.Table:
         ids = parts["node"][:1].to_numpy()
         whole = sum(np.frombuffer(part, complex) for part in parts.sort_by("block")["totals"].to_pylist())
-        by_feature = np.split(whole[None], np.cumsum(widths[:-1], dtype=int), axis=1)
-        order = splits.feature_order(parts["tree"][0].as_py(), len(widths))
-        candidates = () if ids[0] >> max_depth else [by_feature[feature] for feature in order]
-        (node,) = splits.best_splits(ids, by_feature[0].sum(axis=1), candidates, min_rows)
-        node["feature"] = order[node["feature"]]
-        sides = [] if node["cut"] == splits.LEAF else np.split(by_feature[node["feature"]][0].real, [node["cut"] + 1])
+        by_feature = np.split(whole, np.cumsum(widths[:-1], dtype=int))
+        order = () if ids[0] >> max_depth else splits.feature_order(parts["tree"][0].as_py(), len(widths))
+        candidates = {feature: splits.node_histogram(by_feature[feature]) for feature in order}
+        (node,) = splits.best_splits(ids, by_feature[0].sum(keepdims=True), candidates, min_rows)
+        sides = [] if node["cut"] == splits.LEAF else np.split(by_feature[node["feature"]].real, [node["cut"] + 1])
         children = pa.array([[side.sum() for side in sides]], pa.list_(pa.float64()))
         return pa.table({"tree": parts["tree"][:1], "node": ids, "packed": [node.tobytes()], "children": children})
 
@@ -185,11 +159,9 @@ def _grow_branches(cells: DataFrame, widths: Sequence[int], shape: ForestSetting
 
     def grow(parts: pa.Table) -> pa.Table:
         own = parts.sort_by("block").to_pydict()
-        order = splits.feature_order(own["tree"][0], len(widths))
-        bins = joined(own["bins"], len(widths))[order]
+        bins = joined(own["bins"], len(widths))
         totals = np.frombuffer(joined(own["totals"], np.dtype(complex).itemsize).T.copy(), complex)
-        nodes = splits.grow_branch(own["node"][0], bins, totals, np.take(widths, order), max_depth, min_rows)
-        nodes["feature"] = order[nodes["feature"]]
+        nodes = splits.grow_branch(own["node"][0], bins, totals, widths, max_depth, min_rows, own["tree"][0])
         return pa.table({"tree": own["tree"][:1], "nodes": [nodes.tobytes()]})
 
     return cells.repartition(tasks, "tree", "node").groupBy("tree", "node").applyInArrow(grow, _NODES_SCHEMA)

@@ -6,7 +6,8 @@ The root is node 1, and node n has the children 2n and 2n + 1.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,6 +19,13 @@ NODE = np.dtype([("id", "<i8"), ("feature", "u1"), ("cut", "u1"), ("gain", "<f8"
 # Relative differences below this are rounding noise.
 _NOISE = 1e-9
 
+# A feature joins a bundle if that leaves few combinations, or multiplies them by little, as age does beside year.
+_FEW_COMBINATIONS = 2048
+_BUNDLE_GROWTH = 1.5
+
+# The more rows a task takes at once, the more of them are equal and need to be handled only once.
+_ROWS_PER_PORTION = 200_000
+
 # Evenly spaced quantiles of the Poisson distribution with mean 1. Looking one up is much faster than sampling.
 _LOTS = 1 << 16
 _TIMES_DRAWN = np.searchsorted(
@@ -25,6 +33,29 @@ _TIMES_DRAWN = np.searchsorted(
 ).astype(np.uint8)
 
 
+def in_portions(batches: Iterable[Sequence[Sequence[float]]]) -> Iterator[np.ndarray]:
+    """Batches of feature columns joined into larger portions, with a row per feature and NaN for null."""
+    waiting, rows = [], 0
+    for columns in batches:
+        waiting.append(np.array([np.asarray(column) for column in columns]))
+        rows += waiting[-1].shape[1]
+        if rows >= _ROWS_PER_PORTION:
+            yield np.hstack(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield np.hstack(waiting)
+
+
+def sort_keys(values: np.ndarray) -> np.ndarray:
+    """An integer for each double, in Spark's order: the two zeros are equal, and NaN comes last."""
+    bits = np.where(np.isnan(values), np.nan, np.abs(values)).view(np.int64)
+    return np.where(values < 0, -bits, bits)
+
+
+def from_sort_keys(keys: np.ndarray) -> np.ndarray:
+    return np.copysign(np.abs(keys).view(np.float64), keys)
+
+
 def to_bins(values: Sequence[np.ndarray], thresholds: Sequence[Sequence[float]]) -> np.ndarray:
     """How many of its feature's thresholds each value exceeds."""
     return np.array([np.searchsorted(edges, column) for edges, column in zip(thresholds, values)], np.uint8)
@@ -50,53 +81,169 @@ def sum_by(group: np.ndarray, totals: np.ndarray, groups: int) -> np.ndarray:
     return sums
 
 
-def histograms(
-    bins: np.ndarray, totals: np.ndarray, node: np.ndarray, nodes: int, widths: Sequence[int]
-) -> Iterator[np.ndarray]:
-    """For one feature after the other, the totals per node and bin."""
-    starts = {width: node * width for width in set(widths)}
+class Bundle(NamedTuple):
+    """Neighbouring features with few combinations of bins. Summing cells by combination serves them all at once."""
+
+    combination: np.ndarray
+    bins: np.ndarray
+
+
+class Histogram(NamedTuple):
+    """A feature's totals in each bin that a node has rows in, ordered by node and bin."""
+
+    node: np.ndarray
+    bin: np.ndarray
+    totals: np.ndarray
+
+
+def in_bundles(bins: np.ndarray, widths: Sequence[int]) -> list[Bundle]:
+    """All features in order, each in a bundle that has every cell's combination and every combination's bins."""
+
+    def widened(bundle: Bundle, feature: np.ndarray, width: int) -> Bundle:
+        code, seen = bundle.combination * width + feature, np.zeros(bundle.bins.shape[1] * width, bool)
+        seen[code] = True
+        earlier, own = np.divmod(np.flatnonzero(seen), width)
+        return Bundle((seen.cumsum() - 1).take(code), np.vstack([bundle.bins.take(earlier, axis=1), own]))
+
+    empty, bundles = Bundle(np.zeros(1, np.intp), np.zeros((0, 1), np.intp)), []
     for feature, width in zip(bins, widths):
-        yield sum_by(starts[width] + feature, totals, nodes * width).reshape(nodes, width)
+        if bundles:
+            wider = widened(bundles[-1], feature, width)
+            if wider.bins.shape[1] <= max(_FEW_COMBINATIONS, _BUNDLE_GROWTH * bundles[-1].bins.shape[1]):
+                bundles[-1] = wider
+                continue
+        bundles.append(widened(empty, feature, width))
+    return bundles
+
 
+def totals_by_bin(bundles: list[Bundle], cells: np.ndarray, totals: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """For one feature after the other, what some cells with these totals add to each of its bins."""
+    sums = [sum_by(bundle.combination.take(cells), totals, bundle.bins.shape[1]) for bundle in bundles]
+    features = [(feature, summed) for bundle, summed in zip(bundles, sums) for feature in bundle.bins]
+    return np.concatenate([sum_by(*feature, width) for feature, width in zip(features, widths)])
 
-def best_splits(ids: np.ndarray, totals: np.ndarray, by_feature: Iterable[np.ndarray], min_rows: int) -> np.ndarray:
+
+def node_histogram(by_bin: np.ndarray) -> Histogram:
+    """The histogram of a single node, from its totals in all bins of a feature."""
+    occupied = np.flatnonzero(by_bin.real > 0)
+    return Histogram(np.zeros_like(occupied), occupied, by_bin.take(occupied))
+
+
+def best_splits(ids: np.ndarray, totals: np.ndarray, by_feature: Mapping[int, Histogram], min_rows: int) -> np.ndarray:
     """Each node with the split that removes most squared error, the first on a tie, or else as a leaf."""
-    nodes, each = np.zeros(len(ids), NODE), np.arange(len(ids))
-    mean = totals.imag / totals.real
+    nodes, rows, mean = np.zeros(len(ids), NODE), totals.real.copy(), totals.imag / totals.real
     nodes["id"], nodes["cut"], nodes["price"] = ids, LEAF, mean
     with np.errstate(all="ignore"):
         best = (_NOISE * mean) ** 2
-        for feature, histogram in enumerate(by_feature):
-            left = histogram.cumsum(axis=1)
+        for feature, histogram in by_feature.items():
+            node, left = histogram.node, _running_totals(histogram, totals)
             rows_left = left.real.copy()
-            rows_right = totals.real[:, None] - rows_left
-            variance = (left.imag - rows_left * mean[:, None]) ** 2 / (rows_left * rows_right)
-            np.putmask(variance, np.minimum(rows_left, rows_right) < min_rows, 0)
-            cut = variance.argmax(axis=1)
-            removed = variance[each, cut]
-            better = removed > best * (1 + _NOISE)
-            best[better], nodes["feature"][better], nodes["cut"][better] = removed[better], feature, cut[better]
-        nodes["gain"] = np.where(nodes["cut"] == LEAF, 0, best * totals.real)
+            rows_right = rows.take(node) - rows_left
+            variance = (left.imag - rows_left * mean.take(node)) ** 2 / (rows_left * rows_right)
+            allowed = np.minimum(rows_left, rows_right) >= min_rows
+            better = np.flatnonzero(allowed & (variance > (best * (1 + _NOISE)).take(node)))
+            np.maximum.at(best, node[better], variance[better])
+            peaks = better[variance[better] == best[node[better]]]
+            improved, first = np.unique(node[peaks], return_index=True)
+            nodes["feature"][improved], nodes["cut"][improved] = feature, histogram.bin[peaks[first]]
+        nodes["gain"] = np.where(nodes["cut"] == LEAF, 0, best * rows)
     return nodes
 
 
 def grow_branch(
-    root: int, bins: np.ndarray, totals: np.ndarray, widths: Sequence[int], max_depth: int, min_rows: int
+    root: int,
+    bins: np.ndarray,
+    totals: np.ndarray,
+    widths: Sequence[int],
+    max_depth: int,
+    min_rows: int,
+    tree: int = 0,
 ) -> np.ndarray:
-    """A node and all below it, level by level, from the cells that reach it."""
-    ids, node, levels = np.array([root]), np.zeros(len(totals), np.intp), []
-    while len(ids):
-        candidates = () if ids[0] >> max_depth else histograms(bins, totals, node, len(ids), widths)
-        level = best_splits(ids, sum_by(node, totals, len(ids)), candidates, min_rows)
-        levels.append(level)
+    """A node and all below it, level by level, from the cells that reach it.
+
+    Cells are summed by node and combination, and those sums by node and bin. Only pairs that have rows are kept,
+    since a deep node has few. A leaf stays among the nodes with the id 0, which is cheaper than removing its cells.
+    """
+    bundles, order = in_bundles(bins, widths), feature_order(tree, len(widths))
+    sums = [_BundleSums.at_root(bundle, totals) for bundle in bundles]
+    ids, levels, columns = np.array([root]), [], np.arange(len(totals))
+    while True:
+        by_feature = [histogram for bundle in sums for histogram in bundle.histograms]
+        whole = sum_by(by_feature[0].node, by_feature[0].totals, len(ids))
+        candidates = {} if ids.max() >> max_depth else {feature: by_feature[feature] for feature in order}
+        level = best_splits(ids, whole, candidates, min_rows)
+        levels.append(level[ids > 0])
         split = level["cut"] != LEAF
-        if not split.all():
-            moving = np.flatnonzero(split.take(node))
-            bins, totals, node = bins.take(moving, axis=1), totals.take(moving), node.take(moving)
-        first_child = 2 * (split.cumsum() - 1)
-        node = first_child.take(node) + _goes_right(bins, level["feature"].take(node), level["cut"].take(node))
-        ids = (2 * ids[split, None] + [0, 1]).ravel()
-    return np.concatenate(levels)
+        if not split.any():
+            return np.concatenate(levels)
+        node, slot = by_feature[0].node.take(sums[0].entries[0]), sums[0].slot
+        starts, cuts = (level["feature"].astype(np.intp) * len(totals)).take(node), level["cut"].take(node)
+        right = (bins.take(starts.take(slot) + columns) > cuts.take(slot)).astype(np.intp)
+        ids = np.concatenate([2 * ids * split, 2 * ids[split] + 1])
+        if ids.max() >> max_depth:
+            sums = [_BundleSums(slot, sums[0].entries[:1], by_feature[:1])]
+        sums = [bundle.divided(right, totals, split) for bundle in sums]
+
+
+class _BundleSums(NamedTuple):
+    """A slot is a node's share of a combination. Each cell has one, and each slot an entry in every histogram."""
+
+    slot: np.ndarray
+    entries: Sequence[np.ndarray]
+    histograms: Sequence[Histogram]
+
+    @classmethod
+    def at_root(cls, bundle: Bundle, totals: np.ndarray) -> "_BundleSums":
+        by_slot = sum_by(bundle.combination, totals, bundle.bins.shape[1])
+        histograms = [node_histogram(sum_by(feature, by_slot, LEAF + 1)) for feature in bundle.bins]
+        entries = [histogram.bin.searchsorted(feature) for histogram, feature in zip(histograms, bundle.bins)]
+        return cls(bundle.combination, entries, histograms)
+
+    def divided(self, right: np.ndarray, totals: np.ndarray, split: np.ndarray) -> "_BundleSums":
+        """The sums a level further down. Left children take their parents' places, and the right ones follow."""
+        slot, parent, side, by_slot = _divide(self.slot, len(self.entries[0]), right, totals)
+        children = np.concatenate([np.arange(len(split)), len(split) + split.cumsum() - 1])
+        entries, histograms = [], []
+        for entry, above in zip(self.entries, self.histograms):
+            entry, origin, own_side, by_entry = _divide(entry.take(parent), len(above.bin), side, by_slot)
+            node = children.take(above.node.take(origin) + own_side * len(split))
+            entries.append(entry)
+            histograms.append(Histogram(node, above.bin.take(origin), by_entry))
+        return _BundleSums(slot, entries, histograms)
+
+
+def _divide(group: np.ndarray, groups: int, right: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Divide groups by side: each member's part, and for the parts with rows their group, side and total."""
+    part = right * groups
+    part += group
+    sums = sum_by(part, totals, 2 * groups)
+    kept, numbers = np.flatnonzero(sums.real > 0), np.empty(2 * groups, np.intp)
+    numbers[kept] = np.arange(len(kept))
+    side = (kept >= groups).astype(np.intp)
+    return numbers.take(part), kept - side * groups, side, sums.take(kept)
+
+
+def _running_totals(histogram: Histogram, totals: np.ndarray) -> np.ndarray:
+    """Each node's total up to each bin. The sum is taken back after a node, lest dear ones blur the cheap ones."""
+    places = np.arange(len(histogram.node)) + histogram.node + 1
+    ends = (np.bincount(histogram.node) + 1).cumsum()
+    steps = np.zeros(ends[-1] + 1, complex)
+    steps[places], steps[ends] = histogram.totals, -totals
+    running = steps.cumsum()
+    return running.take(places) - running.take(np.append(0, ends[:-1])).take(histogram.node)
+
+
+def reach_leaves(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The leaves that columns of bins end in, each with a mask of them. For few leaves this beats `find_leaves`."""
+    splits_so_far, pending = (cuts != LEAF).cumsum(), [(0, np.ones(bins.shape[1], bool))]
+    while pending:
+        node, inside = pending.pop()
+        if cuts[node] == LEAF:
+            yield node - splits_so_far[node], inside
+        else:
+            right = inside & (bins[features[node]] > cuts[node])
+            sides = enumerate([inside ^ right, right], 2 * splits_so_far[node] - 1)
+            pending += [(child, mask) for child, mask in sides if mask.any()]
 
 
 def find_leaves(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:

@@ -2,9 +2,11 @@
 
 import subprocess
 import sys
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +157,44 @@ def test_features_that_say_the_same_share_their_importance(spark):
     examples = made_up_examples(spark, 400).withColumn("car_age", 2024 - F.col("year"))
     model = ForestModel.fit(examples, ["year", "car_age"], Settings(forest=ForestSettings(trees=4)))
     assert model.importances() == pytest.approx({"year": 0.5, "car_age": 0.5})
+
+
+def test_deep_nodes_take_no_room_for_bins_that_they_have_no_rows_in():
+    random = np.random.default_rng(0)
+    bins = random.integers(255, size=(3, 20_000), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        nodes = splits.grow_branch(1, bins, 1 + 1j * bins.sum(axis=0), [255] * 3, max_depth=15, min_rows=2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    widest_level = np.bincount(np.log2(nodes["id"]).astype(int)).max()
+    assert peak < widest_level * 255 * np.dtype(complex).itemsize
+
+
+def test_an_absurd_price_leaves_the_splits_of_other_nodes_alone():
+    random = np.random.default_rng(0)
+    bins, totals = random.integers(1, 30, size=(2, 300), dtype=np.uint8), 2 + 1j * random.uniform(500, 9000, 300)
+    alone = splits.grow_branch(3, bins, totals, [30, 30], max_depth=8, min_rows=2)
+    beside = splits.grow_branch(1, np.insert(bins, 0, 0, axis=1), np.append(2 + 1e30j, totals), [30, 30], 8, 2)
+    fields = ["id", "feature", "cut"]
+    assert sorted(beside[fields].tolist())[2:] == sorted(alone[fields].tolist())
+
+
+def test_thresholds_are_those_of_sorting_all_values(spark):
+    random = np.random.default_rng(0)
+    columns = {
+        "few": random.choice([-np.inf, -3.5, -0.0, 0.0, 1.0, 1 + 2**-52, 1e300, np.inf], 4000),
+        "as_many_as_bins": 2000 + np.arange(4000) % 255 / 1e6,
+        "one_too_many": 2000 + np.arange(4000) % 256 / 1e6,
+        "km_driven": np.where(random.random(4000) < 0.4, 50_000, random.normal(0, 1e5, 4000)),
+        "model_average_price": 1 + random.integers(3000, size=4000) * 2.0**-52,
+    }
+    examples = spark.createDataFrame(pa.table({"listing_id": range(4000), "selling_price": np.ones(4000), **columns}))
+    model = ForestModel.fit(examples.repartition(3), list(columns), Settings(forest=ForestSettings(1, 1)))
+    for (name, own), found in zip(columns.items(), model.thresholds, strict=True):
+        values, rows = np.unique(own, return_counts=True)
+        quantiles = np.floor((rows.cumsum() - rows / 2) * (255 if name == "model_average_price" else 32) / 4000)
+        last = np.flatnonzero(np.diff(values if len(values) <= 255 else quantiles))
+        middle = values[last] / 2 + values[last + 1] / 2
+        assert found == np.where(middle < values[last + 1], middle, values[last]).tolist()
