@@ -1,7 +1,7 @@
 """The random-forest price model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any, ClassVar
@@ -96,16 +96,14 @@ class ForestModel:
         groves, count = [grove.broadcast for grove in self.groves], sum(grove.getNumTrees for grove in self.groves)
         thresholds, price_range = self.thresholds, self.price_range
 
-        def mean_price(*columns: pa.Array) -> pa.Array:
-            values = [column.to_numpy(zero_copy_only=False) for column in columns]
-            bins, total = splits.to_bins(values, thresholds), 0.0
-            for _, features, cuts, prices in (tree for grove in groves for tree in grove.value):
-                leaves = splits.find_leaves(bins, np.frombuffer(features, np.uint8), np.frombuffer(cuts, np.uint8))
-                total += np.frombuffer(prices, "<f8").take(leaves)
-            return pa.array(np.clip(total / count, *price_range), mask=np.isnan(values).any(axis=0))
+        def mean_price(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for values in splits.in_portions(batch.flatten() for batch in batches):
+                trees = (tree[1:] for grove in groves for tree in grove.value)
+                total = splits.sum_prices(splits.to_bins(values, thresholds), trees)
+                yield pa.array(np.clip(total / count, *price_range), mask=np.isnan(values).any(axis=0))
 
-        inputs = [F.col(name).cast("double") for name in self.features]
-        return rows.withColumn(output, F.arrow_udf(mean_price, "double")(*inputs))
+        inputs = F.struct(*(F.col(name).cast("double").alias(name) for name in self.features))
+        return rows.withColumn(output, F.arrow_udf(mean_price, "double")(inputs))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the variance that a tree's splits remove, averaged over the trees that have any."""

@@ -246,6 +246,20 @@ def reach_leaves(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> It
             pending += [(child, mask) for child, mask in sides if mask.any()]
 
 
+def sum_prices(bins: np.ndarray, trees: Iterable[tuple[bytes, bytes, bytes]]) -> np.ndarray:
+    """For each column of bins, the sum of the trees' prices. Equal columns go down each tree only once."""
+    order = np.lexsort(bins[::-1])
+    ordered = bins.take(order, axis=1)
+    is_first = np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0))
+    cells, total = ordered.compress(is_first, axis=1), np.zeros(is_first.sum())
+    for features, cuts, prices in trees:
+        leaves = find_leaves(cells, np.frombuffer(features, np.uint8), np.frombuffer(cuts, np.uint8))
+        total += np.frombuffer(prices, "<f8").take(leaves)
+    sums = np.empty(len(order))
+    sums[order] = total.take(is_first.cumsum() - 1)
+    return sums
+
+
 def find_leaves(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Which leaf each column of bins ends in. Nodes are given, and leaves counted, in the order of their ids."""
     split = cuts != LEAF

@@ -198,3 +198,29 @@ def test_thresholds_are_those_of_sorting_all_values(spark):
         last = np.flatnonzero(np.diff(values if len(values) <= 255 else quantiles))
         middle = values[last] / 2 + values[last + 1] / 2
         assert found == np.where(middle < values[last + 1], middle, values[last]).tolist()
+
+
+def test_like_cars_go_down_each_tree_once_whichever_batch_they_come_in(monkeypatch):
+    walked, find_leaves = [], splits.find_leaves
+
+    def counting(bins, *tree):
+        walked.append(bins.shape[1])
+        return find_leaves(bins, *tree)
+
+    monkeypatch.setattr(splits, "find_leaves", counting)
+    (years,) = splits.in_portions([[pa.array([2020.0, 2001.0, 2022.0])]] * 50)
+    stump = bytes(3), bytes([0, splits.LEAF, splits.LEAF]), np.array([1000, 9000], "<f8").tobytes()
+    assert splits.sum_prices(splits.to_bins(years, [[2010]]), [stump] * 2).tolist() == [18_000, 2000, 18_000] * 50
+    assert walked == [2, 2]
+
+
+def test_each_row_keeps_its_own_price_across_batches_and_portions(spark, configure, monkeypatch):
+    examples = made_up_examples(spark, 300)
+    model = fit(examples, trees=2, max_depth=4)
+    expected, _ = direct_forest(examples, model.thresholds, trees=2, depth=4, blocks=1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(splits, "_ROWS_PER_PORTION", 20)
+    asked = examples.withColumn("year", F.when(F.col("listing_id") > 0, F.col("year")))
+    priced = model.predict(model.predict(asked, "first"), "second")
+    first, second = zip(*priced.orderBy("listing_id").select("first", "second").collect())
+    assert first == second == pytest.approx((None, *expected[1:]))
