@@ -5,6 +5,7 @@ histograms, which all blocks contribute to in one pass per level. The rows of ea
 to one task, which grows the branch below it. Nearly all nodes lie in such branches, and these go straight to a table.
 """
 
+import heapq
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -77,8 +78,22 @@ def grow_trees(
             sizes |= {(tree, 2 * node + side): rows for side, rows in enumerate(children)}
     cells = _deal_to_nodes(blocks, _crowns(decided, sizes, set(sizes)), widths, settings.seed, as_histograms=False)
     upper = [{"tree": tree, "nodes": packed} for (tree, _), packed in decided.items()]
-    nodes = _grow_branches(cells, widths, shape, tasks).union(small_frame(blocks.sparkSession, upper, _NODES_SCHEMA))
-    return _assemble(nodes, len(widths))
+    branches = _grow_branches(share_evenly(cells, sizes, tasks), widths, shape)
+    return _assemble(branches.union(small_frame(blocks.sparkSession, upper, _NODES_SCHEMA)), len(widths))
+
+
+def share_evenly(cells: DataFrame, sizes: dict[NodeKey, float], tasks: int) -> DataFrame:
+    """Send each node's cells to one `task`, the largest node first and always to the task with the fewest rows.
+
+    Nodes are few, so by hash some tasks would get twice their share while the other cores wait.
+    """
+    loads, shares = [(0.0, task) for task in range(tasks)], []
+    for (tree, node), rows in sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0])):
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + rows, task))
+        shares.append({"tree": tree, "node": node, "task": task})
+    task_of_node = small_frame(cells.sparkSession, shares, "tree bigint, node bigint, task int")
+    return cells.join(F.broadcast(task_of_node), ["tree", "node"]).repartitionById(tasks, "task")
 
 
 def _crowns(decided: dict[NodeKey, bytes], undecided: Iterable[NodeKey], wanted: set[NodeKey]) -> dict[int, tuple]:
@@ -151,7 +166,7 @@ def _split_nodes(summed: DataFrame, widths: Sequence[int], shape: ForestSettings
     return summed.groupBy("tree", "node").applyInArrow(split, schema)
 
 
-def _grow_branches(cells: DataFrame, widths: Sequence[int], shape: ForestSettings, tasks: int) -> DataFrame:
+def _grow_branches(cells: DataFrame, widths: Sequence[int], shape: ForestSettings) -> DataFrame:
     max_depth, min_rows = shape.max_depth, shape.min_rows_per_leaf
 
     def joined(parts: list[bytes], bytes_per_cell: int) -> np.ndarray:
@@ -164,7 +179,7 @@ def _grow_branches(cells: DataFrame, widths: Sequence[int], shape: ForestSetting
         nodes = splits.grow_branch(own["node"][0], bins, totals, widths, max_depth, min_rows, own["tree"][0])
         return pa.table({"tree": own["tree"][:1], "nodes": [nodes.tobytes()]})
 
-    return cells.repartition(tasks, "tree", "node").groupBy("tree", "node").applyInArrow(grow, _NODES_SCHEMA)
+    return cells.groupBy("task", "tree", "node").applyInArrow(grow, _NODES_SCHEMA)
 
 
 def _assemble(nodes: DataFrame, feature_count: int) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotmill import ForestSettings, Settings
-from lotmill.models import splits
+from lotmill.models import growing, splits
 from lotmill.models.forest import ForestModel
 from lotmill.models.store import load_model, save_model
 from tests.support import column
@@ -224,3 +224,12 @@ def test_each_row_keeps_its_own_price_across_batches_and_portions(spark, configu
     priced = model.predict(model.predict(asked, "first"), "second")
     first, second = zip(*priced.orderBy("listing_id").select("first", "second").collect())
     assert first == second == pytest.approx((None, *expected[1:]))
+
+
+def test_tasks_get_whole_branches_and_equal_shares_of_their_rows(spark):
+    sizes = {(tree, node): rows for tree in range(12) for node, rows in [(2, 700), (6, 200), (7, 100)]}
+    halves = [(*key, rows // 2) for key, rows in sizes.items()] * 2
+    cells = spark.createDataFrame(halves, "tree bigint, node bigint, rows bigint")
+    shared = growing.share_evenly(cells, sizes, tasks=6).withColumn("part", F.spark_partition_id()).toPandas()
+    assert shared.groupby("part")["rows"].sum().tolist() == [2000] * 6
+    assert set(shared.groupby(["tree", "node"])["part"].nunique()) == {1}
