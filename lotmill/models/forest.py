@@ -18,7 +18,7 @@ from lotmill.models import splits
 from lotmill.models.growing import TREE_SCHEMA, grow_trees, in_blocks
 from lotmill.models.thresholds import Thresholds, learn_thresholds
 from lotmill.schemas import MODEL_FEATURES, TARGET
-from lotmill.session import executor_size, heap_mb
+from lotmill.session import executor_size, heap_mb, release_unused
 from lotmill.sources.files import Location, replacing
 from lotmill.sources.scratch import materialize
 
@@ -48,6 +48,7 @@ class Grove:
 
     @cached_property
     def broadcast(self) -> Broadcast:
+        release_unused(self.trees.sparkSession)
         packed = sorted(map(tuple, self.trees.select("tree", "features", "cuts", "prices").collect()))
         return self.trees.sparkSession.sparkContext.broadcast(packed)
 

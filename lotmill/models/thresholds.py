@@ -48,7 +48,7 @@ def learn_thresholds(examples: DataFrame, features: Sequence[str]) -> Thresholds
     for bits in _IGNORED_BITS:
         prefix = F.shiftright("key", bits).alias("prefix")
         histogram = inside.groupBy("feature", prefix).agg(F.min("key"), F.max("key"), F.sum("rows"))
-        for feature, _, *span in histogram.collect():
+        for feature, _, *span in zip(*histogram.toArrow().to_pydict().values()):
             spans[feature].append(_Span(*span))
         to_divide = []
         for feature, bins in enumerate(wanted):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotmill.config import DEFAULTS, Settings
 from lotmill.models.store import manifest_of
+from lotmill.session import release_unused
 from lotmill.sources.files import Location
 from lotmill.sources.warehouse import Warehouse
 
@@ -82,6 +83,7 @@ def run_stages(run: Run, stages: Sequence[Stage]) -> dict[str, Any]:
         stage_started = time.monotonic()
         outcomes[stage.name] = outcome = {"status": "running"}
         record("running")
+        release_unused(run.warehouse.spark)
         try:
             outcome.update(counts=stage.work(run), status="success", duration_sec=_seconds_since(stage_started))
         except Exception as error:

@@ -1,5 +1,6 @@
 """Starting a Spark session and submitting work to it."""
 
+import gc
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -31,6 +32,17 @@ def heap_mb(spark: SparkSession) -> int:
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let go of what finished work has left in the session, so that the next work's memory does not add to it.
+
+    Spark drops broadcasts and shuffles only after Python and then the JVM have collected the frames that used
+    them. Unasked, the JVM enlarges its heap instead, and only a full collection gives that memory back.
+    Py4J tells the JVM in the background, so what Python has only just dropped goes with the next call.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def executor_size(spark: SparkSession) -> tuple[int, int]:
     """The heap of an executor in megabytes, and how many tasks may share it."""
     context = spark.sparkContext

@@ -1,3 +1,6 @@
+import gc
+import time
+import weakref
 from dataclasses import replace
 from pathlib import Path
 
@@ -181,3 +184,31 @@ def test_the_readme_lists_every_job(command, capsys):
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert "clean_listings" in names
     assert [name for name in names if f"`{name}`" not in readme] == []
+
+
+def test_a_stage_starts_without_the_garbage_of_the_one_before(spark, warehouse, tmp_path):
+    frames, references = [], []
+
+    def litter(run):
+        cycle = spark.range(1)
+        cycle.itself = cycle
+        holder = spark._jvm.java.util.concurrent.atomic.AtomicReference()
+        held = spark._jvm.java.lang.Object()
+        holder.set(held)
+        frames.append(weakref.ref(cycle))
+        references.append(spark._jvm.java.lang.ref.WeakReference(held))
+        del held
+        # Py4J passes dropped objects on to the JVM once a second.
+        time.sleep(3)
+        # What has survived a collection, like a long stage's broadcasts, is passed over by the routine ones.
+        gc.collect()
+        spark._jvm.java.lang.System.gc()
+        holder.set(None)
+        return {}
+
+    def look(run):
+        return {"in_python": frames[0]() is not None, "in_jvm": references[0].get() is not None}
+
+    without_input = Run(Location(spark, str(tmp_path / "none")), warehouse)
+    summary = run_stages(without_input, [Stage("litter", litter), Stage("look", look)])
+    assert summary["stages"]["look"]["counts"] == {"in_python": False, "in_jvm": False}
